@@ -8,7 +8,7 @@ from carrel.functions.dates import parse_date
 from carrel.functions.members import canonical_room_key, is_valid_student_id, numbered_room_key
 from carrel.operators.components import connected_components
 from carrel.operators.frames import computed_once
-from carrel.operators.joins import lookup
+from carrel.operators.joins import lookup, sized
 from carrel.operators.spans import count_boundaries, with_running
 from carrel.rules import ALL_DATE_FORMATS
 from carrel.sources.scratch import materialize
@@ -81,8 +81,8 @@ def study_groups(bookings: DataFrame) -> DataFrame:
     )
     meeting = F.struct(*_ROOM_DAY, "time_slot").alias("meeting")
     seats = materialize(placed_bookings(teams, "time_slot", "student_id").select(meeting, "student_id"))
-    hosts = materialize(seats.groupBy("meeting").agg(F.min("student_id").alias("host")))
+    hosts = sized(seats.groupBy("meeting").agg(F.min("student_id").alias("host")))
     links = lookup(seats, hosts, "meeting", "inner").select("student_id", "host").distinct()
     members = connected_components(links).toDF("student_id", "component")
     groups = members.groupBy("component").agg(F.min("student_id").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, materialize(groups), "component", "inner").drop("component")
+    return lookup(members, sized(groups), "component", "inner").drop("component")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carrel.analytics.circulation import attributable, borrowings
 from carrel.concurrency import concurrently
 from carrel.models.effects import category
-from carrel.operators.joins import lookup
+from carrel.operators.joins import lookup, sized
 from carrel.operators.numbering import number_rows
 from carrel.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def _usual_departments(loans: DataFrame) -> DataFrame:
 def _reading_lists(borrowed: DataFrame, departments: DataFrame) -> DataFrame:
     """All lists end to end, each best first, with one consecutive ``position`` throughout."""
     borrowers = F.count("*")
-    overall = materialize(borrowed.groupBy("book_isbn").agg((borrowers / (borrowers + 1)).alias("score")))
+    overall = borrowed.groupBy("book_isbn").agg((borrowers / (borrowers + 1)).alias("score"))
     counts = lookup(borrowed, departments, "student_id", "inner").groupBy("list_name", "book_isbn").count()
     by_department = counts.join(overall, "book_isbn").withColumn("score", F.col("count") + F.col("score"))
     lists = by_department.drop("count").unionByName(overall.withColumn("list_name", F.lit(_LIBRARY_WIDE)))
@@ -40,9 +40,8 @@ def _reading_lists(borrowed: DataFrame, departments: DataFrame) -> DataFrame:
 
 def _positions_to_try(depths: DataFrame, lists: DataFrame) -> DataFrame:
     """The first ``depth`` places of each student's list, and of the library-wide one if that is too short."""
-    extents = materialize(
-        lists.groupBy("list_name").agg(F.struct(F.min("position").alias("first"), F.count("*").alias("size")).alias("own"))
-    )
+    extent = F.struct(F.min("position").alias("first"), F.count("*").alias("size"))
+    extents = sized(lists.groupBy("list_name").agg(extent.alias("own")))
     library_wide = extents.where(F.col("list_name") == _LIBRARY_WIDE).select("own").scalar()
     consulted = F.array_compact(F.array("own", F.when(F.col("own.size") < F.col("depth"), F.col("fallback"))))
     last = F.col("first") + F.least("size", "depth") - 1

@@ -11,6 +11,11 @@ from pyspark.sql import types as T
 from carrel.sources.scratch import materialize
 
 
+def _plain_names(labels: list[object]) -> list[str]:
+    """Names to work with in place of the labels, which may hold dots or backticks or differ only in case."""
+    return [f"column_{index}" for index in range(len(labels))]
+
+
 @dataclass(frozen=True)
 class CrossTab:
     """``wide`` has the row label first and then one column for each of ``labels``, the values of ``across``."""
@@ -21,10 +26,11 @@ class CrossTab:
 
     def cells(self, value: str) -> DataFrame:
         """One row for every combination of a row label and a column label."""
-        row_label, *columns = (self.wide[position] for position in range(len(self.labels) + 1))
+        row_label, columns = self.wide.columns[0], _plain_names(self.labels)
         labels = F.lit(self.labels).cast(T.ArrayType(self.across.dataType))
         by_label = F.map_from_arrays(labels, F.array(*columns).cast("array<bigint>"))
-        return self.wide.select(row_label, F.explode(by_label).alias(self.across.name, value))
+        plainly_named = self.wide.toDF(row_label, *columns)
+        return plainly_named.select(row_label, F.explode(by_label).alias(self.across.name, value))
 
     def summary(self) -> DataFrame:
         """One row with the table's size, its number of zeros, its grand total and its largest cell."""
@@ -60,9 +66,6 @@ def crosstab(rows: DataFrame, down: str, across: str, value: str) -> CrossTab:
     labels = sorted(row[0] for row in sums.select(across).distinct().take(most + 1))
     if len(labels) > most:
         raise ValueError(f"{across} has more than {most} values, too many columns for a cross-tab")
-    cells = (
-        F.sum(F.when(F.col(across) == label, F.col(value)).otherwise(0)).alias(f"column_{position}")
-        for position, label in enumerate(labels)
-    )
-    wide = sums.groupBy(down).agg(*cells) if labels else sums.select(down)
-    return CrossTab(wide.orderBy(down).toDF(*distinct_names([down, *labels])), sums.schema[across], labels)
+    pivoted = sums.groupBy(down).pivot(across, labels).sum(value) if labels else sums.select(down)
+    wide = pivoted.toDF(down, *_plain_names(labels)).fillna(0).orderBy(down)
+    return CrossTab(wide.toDF(*distinct_names([down, *labels])), sums.schema[across], labels)

@@ -19,6 +19,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """A derived table made ready for ``lookup``.
+
+    Spark takes an aggregate to be as large as its input. Unless even that is small, the table is stored so
+    that its true size decides whether the other side of the join has to be shuffled.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 class JoinKey:
     """A key column and its hot values, which are looked for at most once and only if a join must shuffle.
 

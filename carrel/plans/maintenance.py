@@ -12,7 +12,7 @@ from carrel.functions.members import canonical_room_key
 from carrel.operators.frames import union_all
 from carrel.operators.joins import lookup
 from carrel.operators.replays import find_replays
-from carrel.plans.dimensions import rebuild_rooms
+from carrel.plans.dimensions import rebuild_rooms, without_junk_rooms
 from carrel.schema import DIMENSIONS, FACTS, ROOMS
 from carrel.sources.scratch import materialize
 from carrel.sources.store import BASE_PART, TableStore, Transaction
@@ -75,8 +75,8 @@ def remap_purged_rooms(spark: SparkSession, location: str) -> DataFrame:
     The dimension and the facts change in one commit. Returns one row per old key with what was moved.
     """
     with TableStore(spark, location).transaction() as changes:
+        rooms = without_junk_rooms(changes.read(ROOMS)).select("room_key")
         rebuild_rooms(changes)
-        rooms = changes.read(ROOMS).select("room_key")
         used = Warehouse(changes).totals("room_key", "load_id").dropna(subset="room_key")
         homeless = used.join(rooms, "room_key", "left_anti").select("room_key", "load_id", "facts", "minutes")
         homeless = materialize(homeless.withColumn("canonical_key", canonical_room_key("room_key")))
@@ -92,3 +92,16 @@ def remap_purged_rooms(spark: SparkSession, location: str) -> DataFrame:
 
         rewrite_loads(changes, homeless, move)
     return moves.select(F.col("room_key").alias("old_room_key"), "new_room_key", "facts", "total_minutes")
+
+
+def compact_warehouse(spark: SparkSession, location: str, include_facts: bool = False) -> None:
+    """Rewrite the dimensions, and on request the facts, as one part each. No row changes.
+
+    Every load adds parts, so a warehouse that is loaded often reads faster after this.
+    """
+    with TableStore(spark, location).transaction() as changes:
+        tables = {dimension.table: changes.read(dimension.table) for dimension in DIMENSIONS}
+        if include_facts:
+            tables[FACTS] = Warehouse(changes).facts
+        scattered = {table: rows for table, rows in tables.items() if len(changes.parts(table)) > 1}
+        concurrently(spark, *(partial(changes.replace, table, rows) for table, rows in scattered.items()))

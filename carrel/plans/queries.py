@@ -31,25 +31,19 @@ SOURCE_DEPARTMENTS = rules.LoadPolicy(source_departments=True)
 FEWEST_STAND_INS = rules.LoadPolicy(rules.RECOVERY_DATE_FORMATS, source_departments=True)
 
 
-def working_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> TableStore:
-    """A clone of the stored warehouse that a job may change."""
+def _working_copy(spark: SparkSession, data_dir: str, output: str | None) -> TableStore:
     return TableStore(spark, data_dir).clone(output_folder(spark, output))
 
 
-def loaded_facts(result: load.LoadResult) -> DataFrame:
-    """The facts that a load wrote, with natural ids in place of keys."""
-    return extracts.with_natural_ids(result.warehouse.with_facts(result.facts))
-
-
 def load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the three feeds into the stored warehouse and return the new facts."""
-    location = working_copy(spark, data_dir, output).location
-    return loaded_facts(load.load_warehouse(spark, Delivery.read(spark, data_dir), location))
+    location = _working_copy(spark, data_dir, output).location
+    return load.load_warehouse(spark, Delivery.read(spark, data_dir), location).readable_facts
 
 
 def load_warehouse_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the feeds term by term. Returns each student, the load that added them and their loans per load."""
-    store = working_copy(spark, data_dir, output)
+    store = _working_copy(spark, data_dir, output)
     states = [store.snapshot()]
     results = load.load_in_periods(spark, Delivery.read(spark, data_dir), store.location, TERM_STARTS)
     states += [result.warehouse.snapshot for result in results]
@@ -103,32 +97,32 @@ def _after(store: TableStore, step: Callable[[Transaction], object], table: Tabl
 
 def repair_dim_date(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repair the stored calendar and return it."""
-    return _after(working_copy(spark, data_dir, output), calendar.repair_calendar, DATES)
+    return _after(_working_copy(spark, data_dir, output), calendar.repair_calendar, DATES)
 
 
 def load_dim_student(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the new students of the loan and booking feeds and return the dimension."""
     delivery = Delivery(loans=read_table(spark, data_dir, LOANS), bookings=read_table(spark, data_dir, BOOKINGS))
     step = partial(dimensions.extend_students, delivery=delivery)
-    return _after(working_copy(spark, data_dir, output), step, STUDENTS)
+    return _after(_working_copy(spark, data_dir, output), step, STUDENTS)
 
 
 def load_dim_room(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Purge junk rooms, add the rooms of the booking feed and return the dimension."""
     step = partial(dimensions.rebuild_rooms, bookings=read_table(spark, data_dir, BOOKINGS))
-    return _after(working_copy(spark, data_dir, output), step, ROOMS)
+    return _after(_working_copy(spark, data_dir, output), step, ROOMS)
 
 
 def load_dim_resource(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the standard resources that are absent and return the dimension."""
-    return _after(working_copy(spark, data_dir, output), dimensions.extend_resources, RESOURCES)
+    return _after(_working_copy(spark, data_dir, output), dimensions.extend_resources, RESOURCES)
 
 
 def load_dim_department(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add ``Unknown`` and the departments that loans and sessions name, and return the dimension."""
     delivery = Delivery(loans=read_table(spark, data_dir, LOANS), sessions=read_table(spark, data_dir, SESSIONS))
     step = partial(dimensions.extend_departments, delivery=delivery, policy=SOURCE_DEPARTMENTS)
-    return _after(working_copy(spark, data_dir, output), step, DEPARTMENTS)
+    return _after(_working_copy(spark, data_dir, output), step, DEPARTMENTS)
 
 
 def _facts_only(store: TableStore, delivery: Delivery) -> DataFrame:
@@ -140,19 +134,19 @@ def _facts_only(store: TableStore, delivery: Delivery) -> DataFrame:
 def book_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build a fact for each loan against the dimensions as they are stored."""
     delivery = Delivery(loans=read_table(spark, data_dir, LOANS))
-    return _facts_only(working_copy(spark, data_dir, output), delivery)
+    return _facts_only(_working_copy(spark, data_dir, output), delivery)
 
 
 def digital_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build an anonymous fact for each session against the dimensions as they are stored."""
     delivery = Delivery(sessions=read_table(spark, data_dir, SESSIONS))
-    return _facts_only(working_copy(spark, data_dir, output), delivery)
+    return _facts_only(_working_copy(spark, data_dir, output), delivery)
 
 
 def room_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build a fact for each booking against the dimensions as they are stored."""
     delivery = Delivery(bookings=read_table(spark, data_dir, BOOKINGS))
-    return _facts_only(working_copy(spark, data_dir, output), delivery)
+    return _facts_only(_working_copy(spark, data_dir, output), delivery)
 
 
 def enforce_foreign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -190,12 +184,12 @@ def audit_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_replayed_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop the loads that were appended more than once, and list all loads with what they repeat."""
-    return maintenance.remove_replayed_loads(spark, working_copy(spark, data_dir, output).location)
+    return maintenance.remove_replayed_loads(spark, _working_copy(spark, data_dir, output).location)
 
 
 def remap_purged_rooms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Purge junk rooms, move their facts onto canonical rooms and list the moves."""
-    return maintenance.remap_purged_rooms(spark, working_copy(spark, data_dir, output).location)
+    return maintenance.remap_purged_rooms(spark, _working_copy(spark, data_dir, output).location)
 
 
 def upsert_latest_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

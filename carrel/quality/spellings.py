@@ -17,7 +17,7 @@ from carrel import rules
 from carrel.functions.members import is_valid_student_id, named_department
 from carrel.operators.components import connected_components
 from carrel.operators.frames import union_all
-from carrel.operators.joins import lookup
+from carrel.operators.joins import lookup, sized
 from carrel.sources.scratch import materialize
 
 # A form is a habit of a student if it is on this share of their loans. Shared accounts have no habits.
@@ -65,13 +65,13 @@ def _borrower_verdicts(loans: DataFrame) -> DataFrame:
     ).where(F.col("form") != _UNKNOWN_FORM)
     totals = uses.groupBy("student_id").agg(F.sum("loans").alias("all_loans")).where(F.col("all_loans") > 1)
     reach = uses.groupBy("form").agg(F.count("*").alias("reach"))
-    habits = lookup(lookup(uses, materialize(totals), "student_id", "inner"), materialize(reach), "form")
+    habits = lookup(lookup(uses, sized(totals), "student_id", "inner"), sized(reach), "form")
     homes = (
         habits.where(F.col("loans") >= HABIT_SHARE * F.col("all_loans"))
         .groupBy("student_id")
         .agg(F.max(F.struct("reach", "form"))["form"].alias("home"))
     )
-    votes = lookup(uses, materialize(homes), "student_id", "inner").groupBy("form", "home").count()
+    votes = lookup(uses, sized(homes), "student_id", "inner").groupBy("form", "home").count()
     winner, witnesses = F.max(F.struct("count", "home")), F.sum("count")
     is_clear = (winner["count"] >= MIN_VOTES) & (2 * winner["count"] > witnesses) & (winner["home"] != F.col("form"))
     return votes.groupBy("form").agg(witnesses.alias("witnesses"), F.when(is_clear, winner["home"]).alias("parent"))
@@ -116,5 +116,5 @@ def conform_departments(loans: DataFrame, sessions: DataFrame, departments: Data
     names = grouped.groupBy("group").agg(
         F.min_by(name, preference).alias("department_name"), F.min_by("stored_id", preference).alias("department_id")
     )
-    conformed = lookup(grouped, materialize(names), "group", "inner")
+    conformed = lookup(grouped, sized(names), "group", "inner")
     return conformed.select("spelling", "department_name", "department_id", "loans", "sessions")

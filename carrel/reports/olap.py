@@ -43,18 +43,13 @@ def rollup_year(warehouse: Warehouse) -> DataFrame:
 
 def slice_by_category(warehouse: Warehouse, category: str = DIGITAL_CATEGORY) -> DataFrame:
     """Daily quantity of one resource category."""
-    return (
-        warehouse.usage("full_date", "resource_category")
-        .where(F.col("resource_category") == category)
-        .groupBy("full_date")
-        .agg(F.sum("quantity").alias("digital_usage"))
-    )
+    days = warehouse.usage("full_date", resource_category=category).groupBy("full_date")
+    return days.agg(F.sum("quantity").alias("digital_usage"))
 
 
 def dice_by_category_year(warehouse: Warehouse, category: str = DIGITAL_CATEGORY, year: int = 2024) -> DataFrame:
     """Monthly quantity of one resource category in one year."""
-    usage = warehouse.usage("year", "month", "month_name", "resource_category")
-    diced = usage.where((F.col("resource_category") == category) & (F.col("year") == year))
+    diced = warehouse.usage("month", "month_name", resource_category=category, year=year)
     return by_month(diced, F.sum("quantity").alias("total_usage"), per_year=False)
 
 

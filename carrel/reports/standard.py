@@ -66,8 +66,7 @@ def usage_by_department(warehouse: Warehouse) -> DataFrame:
 
 def ebook_monthly_trend(warehouse: Warehouse) -> DataFrame:
     """E-book downloads month by month."""
-    usage = warehouse.usage("year", "month", "month_name", "resource_type")
-    ebooks = usage.where(F.col("resource_type") == EBOOK_TYPE)
+    ebooks = warehouse.usage("year", "month", "month_name", resource_type=EBOOK_TYPE)
     return by_month(ebooks, F.sum("quantity").alias("monthly_downloads"), per_year=True)
 
 

@@ -31,7 +31,9 @@ class Table:
 
     def project(self, rows: DataFrame) -> DataFrame:
         """``rows`` with this table's columns in order; those it lacks are null."""
-        present = set(rows.columns)
+        present = rows.columns
+        if present == self.columns:
+            return rows
         return rows.select(*(name if name in present else self.null(name) for name in self.columns))
 
 
@@ -161,3 +163,11 @@ STAR_TABLES = (FACTS, *(dimension.table for dimension in DIMENSIONS))
 
 def dimension_of(table: Table) -> Dimension:
     return next(dimension for dimension in DIMENSIONS if dimension.table is table)
+
+
+def owner_of(attribute: str) -> Dimension:
+    """The dimension that has the attribute."""
+    for dimension in DIMENSIONS:
+        if attribute in dimension.table.columns and attribute != dimension.key:
+            return dimension
+    raise ValueError(f"No dimension has the attribute {attribute!r}")

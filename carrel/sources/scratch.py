@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from carrel.sources.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a one-process session may leave it unset."""
@@ -22,8 +25,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return Folder(spark, shared_root(spark)).create_temporary("carrel")
+    """An unused shared location whose contents last as long as the application."""
+    owner = spark.sparkContext.applicationId, shared_root(spark)
+    if owner not in _application_folders:
+        _application_folders[owner] = Folder(spark, shared_root(spark)).create_temporary("carrel")
+    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -36,4 +42,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Besides cutting the lineage, this tells Spark the true size of the rows when it plans later joins.
     """
-    return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return write_parquet(rows, scratch_folder(rows.sparkSession))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from carrel import rules
 from carrel.functions.numbers import is_infinite, parse_number
+from carrel.operators.joins import sized
 from carrel.schema import DOUBLE, TEXT, declare
-from carrel.sources.scratch import materialize
 from carrel.staging import exports
 
 STAGED_BOOKINGS = declare(
@@ -75,7 +75,7 @@ def stage_bookings(lines: DataFrame) -> DataFrame:
         .when(is_infinite(F.col("duration_hours")), rules.BAD_HOURS)
     )
     parsed = (
-        exports.data_lines(lines, materialize(_layouts(lines)))
+        exports.data_lines(lines, sized(_layouts(lines)))
         .withColumn("cells", _split("line_text"))
         .withColumns({field: _unquoted(exports.raw_cell(field)) for field in SOURCE_COLUMNS})
         .withColumns({field: _text(field) for field in SOURCE_COLUMNS})

@@ -6,7 +6,6 @@ it starts afresh in scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from carrel import rules
 from carrel.feeds import FEEDS, Delivery
@@ -15,17 +14,11 @@ from carrel.reports.dashboards import DAILY_DASHBOARD
 from carrel.schema import BOOKINGS, FACTS, LOANS, SESSIONS, STUDENTS
 from carrel.sources.parquet import stream_table
 from carrel.sources.scratch import output_folder
-from carrel.sources.store import Snapshot, TableStore
 from carrel.streaming import loading, watches
+from carrel.streaming.sink import caught_up
 from carrel.warehouse import Warehouse
 
 
-def caught_up(spark: SparkSession, stream: StreamingQuery, location: str) -> Snapshot:
-    """Wait for a stream to end and return the store that it wrote."""
-    stream.awaitTermination()
-    return TableStore(spark, location).snapshot()
-
-
 def stream_load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the three feeds into a warehouse of their own and sum up each student's facts."""
     location = output_folder(spark, output)

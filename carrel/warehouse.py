@@ -1,17 +1,21 @@
 """Reading the star schema: one state of its six tables, and usage totals by any of their attributes."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel import rules
 from carrel.concurrency import concurrently
-from carrel.schema import DIMENSIONS, FACTS, STAR_TABLES, Table, dimension_of
+from carrel.schema import DIMENSIONS, FACTS, STAR_TABLES, Table, dimension_of, owner_of
 from carrel.sources.scratch import materialize
 from carrel.sources.store import BASE_PART, Snapshot, TableStore
 
+FACT_KINDS = ("is_loan", "is_session", "is_booking")
+
 _LOAD_PART_PREFIX = "load-"
 
 
@@ -22,11 +26,14 @@ def load_part(load_id: int) -> str:
 
 def fact_kinds() -> dict[str, Column]:
     """What a fact counts as. A booking's purpose is free text, so it can count as a loan or session too."""
-    return {
-        "is_loan": F.col("purpose") == rules.LOAN_PURPOSE,
-        "is_session": F.col("purpose") == rules.SESSION_PURPOSE,
-        "is_booking": F.col("room_key").isNotNull(),
-    }
+    purpose = F.col("purpose")
+    tests = purpose == rules.LOAN_PURPOSE, purpose == rules.SESSION_PURPOSE, F.col("room_key").isNotNull()
+    return dict(zip(FACT_KINDS, tests))
+
+
+def _within_range_of(members: DataFrame, key: str) -> Column:
+    """A filter that the join to ``members`` implies. Unlike the join, it lets the fact scan skip row groups."""
+    return F.col(key).between(members.agg(F.min(key)).scalar(), members.agg(F.max(key)).scalar())
 
 
 class Warehouse:
@@ -106,22 +113,26 @@ class Warehouse:
             F.max("max_quantity").alias("max_quantity"),
         )
 
-    def usage(self, *columns: str) -> DataFrame:
+    def usage(self, *columns: str, **fixed: object) -> DataFrame:
         """``totals`` labelled with dimension attributes, ready to be grouped by them.
 
-        ``columns`` are dimension attributes, fact keys or fact kinds. Only the dimensions that own a named
-        attribute are joined, and facts without a member in those drop out. Because the facts are added up
-        first, a student or day with a third of them reaches the joins as a handful of rows.
+        ``columns`` are dimension attributes or fact kinds; ``fixed`` keeps only the facts whose attributes
+        have the given values. Only the dimensions that own a named attribute are joined, and facts without
+        a member in those drop out. Because the facts are added up first, a student or day with a third of
+        them reaches the joins as a handful of rows.
         """
-        owned = {
-            dimension: [name for name in columns if name in dimension.table.columns and name != dimension.key]
-            for dimension in DIMENSIONS
-        }
-        joined = {dimension: names for dimension, names in owned.items() if names}
-        direct = [name for name in columns if not any(name in names for names in joined.values())]
-        usage = self.totals(*dict.fromkeys([*direct, *(dimension.fact_key for dimension in joined)]))
-        for dimension, names in joined.items():
-            usage = usage.join(self.members(dimension.table, *names), dimension.fact_key)
+        kinds = [name for name in columns if name in FACT_KINDS]
+        attributes = defaultdict(list)
+        for name in dict.fromkeys([*columns, *fixed]):
+            if name not in kinds:
+                attributes[owner_of(name)].append(name)
+        usage = self.totals(*kinds, *(dimension.fact_key for dimension in attributes))
+        for dimension, names in attributes.items():
+            members = self.members(dimension.table, *names)
+            if conditions := [F.col(name) == fixed[name] for name in names if name in fixed]:
+                members = members.where(reduce(and_, conditions))
+                usage = usage.where(_within_range_of(members, dimension.fact_key))
+            usage = usage.join(members, dimension.fact_key)
         return usage
 
     def summarized(self, *grains: Sequence[str]) -> "Warehouse":

@@ -1,14 +1,14 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,12 +22,33 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def values_of(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column function makes of each text."""
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return dict(rows.select("text", function(rows["text"])).collect())
+
+
 def write_rows(path: Path, table: Table, rows: Iterable[Mapping]) -> None:
     """Write rows as one Parquet file; columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), path)
 
 
+def write_tables(folder: Path, tables: Mapping[Table, Iterable[Mapping]]) -> str:
+    """Write a data folder with one file per table and return its path."""
+    for table, rows in tables.items():
+        write_rows(folder / f"{table.name}.parquet", table, rows)
+    return str(folder)
+
+
+def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    """Write export files with Windows line ends and return their folder."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    return str(folder)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a folder."""
     connection = duckdb.connect()
