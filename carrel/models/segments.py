@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.analytics.students import identified_students
@@ -13,10 +13,30 @@ from carrel.sources.scratch import materialize
 from carrel.warehouse import Warehouse, fact_kinds
 
 # K-means settles in a local optimum, so the best of a few differently started runs is kept.
-_STARTS = (("k-means||", 1), ("k-means||", 2), ("random", 3))
+_RUNS = 3
 _MAX_ITERATIONS = 100
 
 
+def _centers(points: DataFrame, count: int) -> list[list[float]]:
+    """The k-means centres of distinct, weighted points. With too few points, each is its own centre."""
+    few = points.take(count + 1)
+    if len(few) <= count:
+        return [row["point"] for row in few]
+    features = points.select(array_to_vector("point").alias("features"), "weight")
+    runs = (
+        KMeans(k=count, weightCol="weight", initMode="random", seed=seed, maxIter=_MAX_ITERATIONS)
+        for seed in range(_RUNS)
+    )
+    models = concurrently(points.sparkSession, *(partial(run.fit, features) for run in runs))
+    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    return [center.tolist() for center in best.clusterCenters()]
+
+
+def _nearest(point: Column, centers: list[list[float]]) -> Column:
+    distances = F.array(*(F.hypot(point[0] - x, point[1] - y) for x, y in centers)).cast("array<double>")
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
 def segment_students(warehouse: Warehouse, segments: int = 4) -> DataFrame:
     """The loans, bookings and ``segment`` of each identified student who has facts.
 
@@ -28,18 +48,6 @@ def segment_students(warehouse: Warehouse, segments: int = 4) -> DataFrame:
     counts = F.count_if(kinds["is_loan"]).alias("loans"), F.count_if(kinds["is_booking"]).alias("bookings")
     per_student = warehouse.facts.groupBy("student_key").agg(*counts)
     students = materialize(identified_students(warehouse).join(per_student, "student_key").drop("student_key"))
-    if students.isEmpty():
-        return students.withColumn("segment", F.lit(0))
-
-    features = array_to_vector(F.array(F.log1p("loans"), F.log1p("bookings"))).alias("features")
-    points = materialize(students.groupBy("loans", "bookings").count()).select(features, "count")
-    runs = (
-        KMeans(k=segments, weightCol="count", initMode=mode, seed=seed, maxIter=_MAX_ITERATIONS)
-        for mode, seed in _STARTS
-    )
-    models = concurrently(warehouse.spark, *(partial(run.fit, points) for run in runs))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    activity = [center.sum() for center in best.clusterCenters()]
-    by_activity = sorted(range(len(activity)), key=activity.__getitem__)
-    segment = (F.array_position(F.lit(by_activity), F.col("prediction")) - 1).cast("int")
-    return best.transform(students.select("*", features)).select(*students.columns, segment.alias("segment"))
+    point = F.array(F.log1p("loans"), F.log1p("bookings"))
+    points = materialize(students.groupBy(point.alias("point")).agg(F.count("*").alias("weight")))
+    return students.withColumn("segment", _nearest(point, sorted(_centers(points, segments), key=sum)))

@@ -39,6 +39,18 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A data set in which no table has a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(ODD_TABLES, ()))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    """Each of the three data sets in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def location(tmp_path):
     """A place for a store that does not exist yet."""
