@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carrel.functions.text import is_exactly, trimmed
+from carrel.functions.text import trimmed, trims_to
 from carrel.rules import CALENDAR_END, CALENDAR_START, ISO_DATE_FORMAT, STAND_IN_DATE, STANDARD_DATE_FORMATS
 
 _FIELD_SHAPES = {
@@ -36,11 +36,11 @@ def parse_date(text: Column | str, formats: Sequence[str] = STANDARD_DATE_FORMAT
     Spark's parser reports a mismatch by a costly exception, so it only sees texts of the right shape.
     ISO dates, which are most of them, take the cheaper cast.
     """
-    text = trimmed(text)
+    bare = trimmed(text)
 
     def reading(layout: str) -> Column:
-        day = text.try_cast("date") if layout == ISO_DATE_FORMAT else F.try_to_date(text, layout)
-        return F.when(is_exactly(text, _shape_of(layout)), day)
+        day = bare.try_cast("date") if layout == ISO_DATE_FORMAT else F.try_to_date(bare, layout)
+        return F.when(trims_to(text, _shape_of(layout)), day)
 
     return F.coalesce(*map(reading, formats))
 

@@ -15,6 +15,11 @@ def is_valid_student_id(student_id: Column) -> Column:
     return student_id.isNotNull() & (student_id != "") & ~blocked
 
 
+def valid_student_id(student_id: Column) -> Column:
+    """The id if it is valid, else null."""
+    return F.when(is_valid_student_id(student_id), student_id)
+
+
 def blocking_word(student_id: Column) -> Column:
     """The first of the blocked words that an id contains, else null."""
     upper = F.upper(student_id)
@@ -23,7 +28,7 @@ def blocking_word(student_id: Column) -> Column:
 
 def numbered_room_key(room: Column | str) -> Column:
     """``R`` followed by all the ASCII digits of a room's spelling; null if it has none."""
-    return F.nullif(F.concat(F.lit("R"), F.regexp_replace(room, "[^0-9]+", "")), F.lit("R"))
+    return F.when(F.rlike(room, F.lit("[0-9]")), F.concat(F.lit("R"), F.regexp_replace(room, "[^0-9]+", "")))
 
 
 def canonical_room_key(room: Column | str) -> Column:

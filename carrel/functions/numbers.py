@@ -3,18 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carrel.functions.text import is_exactly, trimmed
+from carrel.functions.text import trimmed, trims_to
 
 # Narrower than Spark's cast, which also takes ``1d``, ``0x1p3`` and ``NaN``.
 _NUMBER = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))"
-_LONG_LIMIT = float(2**63)
 MINUTES_PER_HOUR = 60
 
 
 def parse_number(text: Column | str) -> Column:
     """The trimmed text as a double if it is in decimal or exponent notation or infinite, else null."""
-    text = trimmed(text)
-    return F.when(is_exactly(text, _NUMBER), text.try_cast("double"))
+    return F.when(trims_to(text, _NUMBER), trimmed(text).try_cast("double"))
 
 
 def is_infinite(number: Column) -> Column:
@@ -24,8 +22,8 @@ def is_infinite(number: Column) -> Column:
 
 def truncated(number: Column) -> Column:
     """``number`` cut toward zero, or null if that does not fit 64 bits."""
-    # The cast alone lets exactly 2**63 through, as the largest long.
-    return F.nullif(number, F.lit(_LONG_LIMIT)).try_cast("bigint")
+    # The cast lets exactly 2**63 through as the largest long; adding 1 makes that overflow too.
+    return F.try_add(number.try_cast("bigint"), F.lit(1)) - 1
 
 
 def whole_measure(number: Column) -> Column:

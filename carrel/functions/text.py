@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _LAST_SPACE_CODE_POINT = 0x3000
 WHITE_SPACE = "".join(chr(point) for point in range(_LAST_SPACE_CODE_POINT + 1) if chr(point).isspace())
+_PADDING = r"[\t-\r\x1c-\x1f\x85\p{Z}]*+"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -20,3 +21,8 @@ def is_blank(text: Column | str) -> Column:
 def is_exactly(text: Column, pattern: str) -> Column:
     """Whether all of ``text`` matches ``pattern``. Unlike ``$``, this lets no final line break pass."""
     return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def trims_to(text: Column | str, pattern: str) -> Column:
+    """Whether all of the trimmed ``text`` matches ``pattern``, without the cost of trimming it."""
+    return F.rlike(text, F.lit(rf"\A{_PADDING}(?:{pattern}){_PADDING}\z"))

@@ -3,10 +3,12 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import JoinKey, lookup
+from carrel.operators.joins import JoinKey, fits_broadcast, lookup
 from carrel.sources.scratch import materialize
 
 
@@ -31,6 +33,20 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
 
 
+def _follow_leaders(levels: list[DataFrame]) -> DataFrame:
+    """Each node of the first level with the leader that it ends up under, working back from the last level."""
+    labels = levels[-1]
+    for deeper, leaders in pairwise(reversed(levels)):
+        finals = labels.toDF("leader", "final_leader")
+        # There is one final leader per node of the deeper level, so that level's size bounds theirs.
+        if fits_broadcast(deeper):
+            followed = leaders.join(F.broadcast(finals), "leader", "left")
+        else:
+            followed = lookup(leaders, materialize(finals), "leader")
+        labels = followed.select("node", F.coalesce("final_leader", "leader").alias("leader"))
+    return materialize(labels)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of a two-column table of undirected, non-null edges.
 
@@ -43,8 +59,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not levels or not edges.isEmpty():
         levels.append(materialize(_elect_leaders(edges, step=len(levels))))
         edges = materialize(_contract(edges, levels[-1]))
-    labels = levels.pop()
-    for leaders in reversed(levels):
-        followed = lookup(leaders, labels.toDF("leader", "final_leader"), "leader")
-        labels = materialize(followed.select("node", F.coalesce("final_leader", "leader").alias("leader")))
-    return labels.toDF("node", "component")
+    return _follow_leaders(levels).toDF("node", "component")

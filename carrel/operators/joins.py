@@ -61,14 +61,14 @@ def _with_spread(rows: DataFrame, key: JoinKey) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: str | JoinKey, how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to ``table`` in which no task gets all rows of a hot key.
 
-    Spark broadcasts a table that is small enough, and the rows stay where they are. Otherwise the rows of
+    A table that passes the size check is broadcast, and the rows stay where they are. Otherwise the rows of
     each hot value, null included, are salted over several partitions, and only that value's row of the
     table is repeated. The salt depends on a row's content and input partition, so a task that is run again
     sends its rows to the same places, and equal rows are spread too.
     """
     key = on if isinstance(on, JoinKey) else JoinKey(rows, on)
     if fits_broadcast(table):
-        return rows.join(table, key.name, how)
+        return rows.join(F.broadcast(table), key.name, how)
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("spread"))
     salted = _with_spread(rows, key).withColumn("salt", salt).drop("spread")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("spread") - 1))

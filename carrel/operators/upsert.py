@@ -2,20 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carrel.operators.frames import value_range
 from carrel.schema import Table
 from carrel.sources.store import Transaction
 
 
-def value_range(rows: DataFrame, low: str, high: str | None = None) -> tuple[Column, Column]:
-    """The smallest of one column and the largest of it or another, as literals that let a scan skip files."""
-    texts = rows.agg(F.min(low).cast("string"), F.max(high or low).cast("string")).first()
-    smallest, largest = (F.lit(text).cast(rows.schema[low].dataType) for text in texts)
-    return smallest, largest
-
-
 def rewrite_months(
     changes: Transaction, table: Table, time: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -13,33 +13,27 @@ from carrel.operators.frames import union_all
 from carrel.operators.joins import lookup
 from carrel.operators.replays import find_replays
 from carrel.plans.dimensions import rebuild_rooms, without_junk_rooms
-from carrel.schema import DIMENSIONS, FACTS, ROOMS
+from carrel.schema import DIMENSIONS, FACTS, ROOMS, Dimension
 from carrel.sources.scratch import materialize
 from carrel.sources.store import BASE_PART, TableStore, Transaction
 from carrel.warehouse import Warehouse, load_part
 
 
 def find_orphan_keys(warehouse: Warehouse) -> DataFrame:
-    """Each key of the facts that its dimension lacks, with how much usage reports lose through it.
-
-    One scan totals the facts by each of the five keys; only those totals meet the dimensions.
-    """
-    keys = [dimension.fact_key for dimension in DIMENSIONS]
-    used = warehouse.facts.groupingSets([[key] for key in keys], *keys).agg(
-        F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("key_column"),
-        F.coalesce(*(F.col(key).cast("string") for key in keys)).alias("missing_key"),
-        F.count("*").alias("facts"),
-        F.sum("quantity").alias("total_quantity"),
-        F.min("load_id").alias("first_load_id"),
-    )
-    known = union_all(
-        warehouse.members(dimension.table).select(
-            F.lit(dimension.fact_key).alias("key_column"),
-            F.col(dimension.fact_key).cast("string").alias("missing_key"),
+    """Each key of the facts that its dimension lacks, with how much usage reports lose through it."""
+
+    def orphans(dimension: Dimension) -> DataFrame:
+        key = dimension.fact_key
+        used = warehouse.facts.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.lit(key).alias("key_column"),
+            F.col(key).cast("string").alias("missing_key"),
+            F.count("*").alias("facts"),
+            F.sum("quantity").alias("total_quantity"),
+            F.min("load_id").alias("first_load_id"),
         )
-        for dimension in DIMENSIONS
-    )
-    return used.drop(*keys).dropna(subset="missing_key").join(known, ["key_column", "missing_key"], "left_anti")
+        return used.join(warehouse.members(dimension.table), key, "left_anti").drop(key)
+
+    return union_all(map(orphans, DIMENSIONS))
 
 
 def rewrite_loads(changes: Transaction, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:

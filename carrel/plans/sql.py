@@ -80,7 +80,8 @@ FROM ({usage_rows()}) WHERE is_endless IS NOT TRUE GROUP BY ALL
 CALENDAR_HEALTH = """
 SELECT min(date_key) AS min_key, max(date_key) AS max_key, count(*) AS row_count,
        count(*) FILTER (date_key BETWEEN 20100101 AND 20351231) AS keys_in_range,
-       CASE WHEN max_key < 1000000 THEN 'broken' WHEN keys_in_range > 9000 THEN 'healthy' ELSE 'incomplete' END AS status
+       CASE WHEN max_key < 1000000 THEN 'broken'
+            WHEN keys_in_range > 9000 THEN 'healthy' ELSE 'incomplete' END AS status
 FROM dim_date
 """
 

@@ -2,7 +2,7 @@
 
 Spellings that differ only in case, accents or punctuation share a *form*. Forms are then linked in two ways:
 
-* By borrowers. A loan names its borrower's department, so if most students who are filed under
+* By borrowers. A loan names its borrower's department, so if many students who are filed under
   ``Legal Studies`` are usually filed under ``Law``, the two are one department.
 * By abbreviation, where too few borrowers can tell: a form that is the beginning or the initials of exactly
   one stored department belongs to it.
@@ -22,8 +22,10 @@ from carrel.sources.scratch import materialize
 
 # A form is a habit of a student if it is on this share of their loans. Shared accounts have no habits.
 HABIT_SHARE = 0.2
-# A link needs this many students in favour; with this many witnesses, their verdict overrules an abbreviation.
+# A link needs this many of a form's witnesses in favour, and this share of them.
 MIN_VOTES = 2
+MIN_VOTE_SHARE = 1 / 3
+# With this many witnesses and no link, a form is a department of its own even if it looks like an abbreviation.
 CONCLUSIVE_WITNESSES = 20
 ABBREVIATION_LENGTHS = range(3, 13)
 
@@ -55,7 +57,7 @@ def _spellings(loans: DataFrame, sessions: DataFrame, departments: DataFrame) ->
 
 
 def _borrower_verdicts(loans: DataFrame) -> DataFrame:
-    """Per form, its ``witnesses`` (students with several loans) and the ``parent`` that most of them point to."""
+    """Per form, its ``witnesses`` (students with several loans) and the ``parent`` that many of them point to."""
     uses = materialize(
         loans.where(is_valid_student_id(F.col("student_id")))
         .groupBy("student_id", "department")
@@ -72,13 +74,13 @@ def _borrower_verdicts(loans: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("reach", "form"))["form"].alias("home"))
     )
     votes = lookup(uses, sized(homes), "student_id", "inner").groupBy("form", "home").count()
-    winner, witnesses = F.max(F.struct("count", "home")), F.sum("count")
-    is_clear = (winner["count"] >= MIN_VOTES) & (2 * winner["count"] > witnesses) & (winner["home"] != F.col("form"))
+    winner, witnesses = F.max(F.when(F.col("home") != F.col("form"), F.struct("count", "home"))), F.sum("count")
+    is_clear = (winner["count"] >= MIN_VOTES) & (winner["count"] >= MIN_VOTE_SHARE * witnesses)
     return votes.groupBy("form").agg(witnesses.alias("witnesses"), F.when(is_clear, winner["home"]).alias("parent"))
 
 
 def _abbreviations(stored_forms: DataFrame) -> DataFrame:
-    """Each ``form`` that abbreviates exactly one stored department, with that ``expansion``."""
+    """Each ``form`` that abbreviates a stored department, with that ``expansion`` unless there are several."""
     form = F.col("form")
     cut_mid_word = (
         F.when(~F.substring(form, length + 1, 1).isin("", " "), F.substring(form, 1, length))
@@ -88,8 +90,8 @@ def _abbreviations(stored_forms: DataFrame) -> DataFrame:
     short = stored_forms.select(form.alias("expansion"), F.explode(F.array(*cut_mid_word, initials)).alias("form"))
     # A stored department that is itself an abbreviation does not compete with its full name.
     full = short.join(short.select(form.alias("expansion")).distinct(), "expansion", "left_anti")
-    meanings = full.dropna().groupBy("form").agg(F.min("expansion").alias("expansion"), F.max("expansion").alias("last"))
-    return meanings.where(F.col("expansion") == F.col("last")).drop("last")
+    only_meaning = F.when(F.min("expansion") == F.max("expansion"), F.min("expansion"))
+    return full.dropna().groupBy("form").agg(only_meaning.alias("expansion"))
 
 
 def conform_departments(loans: DataFrame, sessions: DataFrame, departments: DataFrame) -> DataFrame:

@@ -57,26 +57,26 @@ def usage_cube(warehouse: Warehouse) -> DataFrame:
     """Facts, quantity, minutes and exact distinct students for every subset of ``CUBE_AXES``.
 
     ``level`` has a bit for each axis that is left out (4, 2, 1), which tells a subtotal from a null
-    resource type. The facts shrink to one row per student and cell before they are expanded eightfold.
+    resource type. A cell's students are kept as bits, 64 neighbouring keys to a row. Such rows merge like
+    sums, so the facts shrink before they are expanded eightfold, and no task holds a whole cell's students.
     """
-    per_student = (
+    sums = [F.sum(measure).alias(measure) for measure in ("facts", "total_quantity", "total_minutes")]
+    subsets = [axes for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
+    return (
         warehouse.facts.join(warehouse.members(DATES, "year"), "date_key")
-        .groupBy("year", "department_key", "resource_key", "student_key")
+        .groupBy("year", "department_key", "resource_key", F.shiftright("student_key", 6).alias("key_block"))
         .agg(
             F.count("*").alias("facts"),
             F.sum("quantity").alias("total_quantity"),
             F.sum("duration_minutes").alias("total_minutes"),
+            F.bit_or(F.expr("shiftleft(1L, int(student_key & 63))")).alias("student_bits"),
         )
         .join(warehouse.members(DEPARTMENTS, "department_name"), "department_key")
         .join(warehouse.members(RESOURCES, "resource_type"), "resource_key", "left")
-    )
-    subsets = [axes for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
-    sums = [F.sum(measure).alias(measure) for measure in ("facts", "total_quantity", "total_minutes")]
-    return (
-        per_student.groupingSets([("student_key", *axes) for axes in subsets], "student_key", *CUBE_AXES)
-        .agg(F.grouping_id().cast("int").alias("level"), *sums)
+        .groupingSets([("key_block", *axes) for axes in subsets], "key_block", *CUBE_AXES)
+        .agg(F.grouping_id().cast("int").alias("level"), *sums, F.bit_or("student_bits").alias("student_bits"))
         .groupBy("level", *CUBE_AXES)
-        .agg(*sums, F.count("*").alias("students"))
+        .agg(*sums, F.sum(F.bit_count("student_bits")).alias("students"))
     )
 
 

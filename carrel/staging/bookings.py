@@ -82,4 +82,4 @@ def stage_bookings(lines: DataFrame) -> DataFrame:
         .withColumn("duration_hours", F.coalesce(parse_number("duration_hours"), F.lit(0.0)))
         .withColumn("reason", reason)
     )
-    return exports.staged_or_rejected(parsed, rules.ROOM, {field: F.col(field) for field in SOURCE_COLUMNS})
+    return exports.staged_or_rejected(parsed, rules.ROOM, SOURCE_COLUMNS)

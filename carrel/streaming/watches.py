@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carrel.functions.dates import parse_date
 from carrel.functions.members import is_valid_student_id
+from carrel.operators.frames import value_range
 from carrel.operators.spans import merge_spans
-from carrel.operators.upsert import rewrite_months, upsert_greatest, value_range
+from carrel.operators.upsert import rewrite_months, upsert_greatest
 from carrel.schema import BOOKINGS, LOCAL_TIME, LONG, TEXT, Table, declare
 from carrel.sources.scratch import materialize
 from carrel.sources.store import Transaction

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carrel import rules
 from carrel.concurrency import concurrently
+from carrel.operators.frames import value_range
 from carrel.schema import DIMENSIONS, FACTS, STAR_TABLES, Table, dimension_of, owner_of
 from carrel.sources.scratch import materialize
 from carrel.sources.store import BASE_PART, Snapshot, TableStore
@@ -31,11 +32,6 @@ def fact_kinds() -> dict[str, Column]:
     return dict(zip(FACT_KINDS, tests))
 
 
-def _within_range_of(members: DataFrame, key: str) -> Column:
-    """A filter that the join to ``members`` implies. Unlike the join, it lets the fact scan skip row groups."""
-    return F.col(key).between(members.agg(F.min(key)).scalar(), members.agg(F.max(key)).scalar())
-
-
 class Warehouse:
     """The fact table and its five dimensions as one snapshot has them."""
 
@@ -131,7 +127,8 @@ class Warehouse:
             members = self.members(dimension.table, *names)
             if conditions := [F.col(name) == fixed[name] for name in names if name in fixed]:
                 members = members.where(reduce(and_, conditions))
-                usage = usage.where(_within_range_of(members, dimension.fact_key))
+                # The join implies this filter, but only a filter lets the fact scan skip row groups.
+                usage = usage.where(F.col(dimension.fact_key).between(*value_range(members, dimension.fact_key)))
             usage = usage.join(members, dimension.fact_key)
         return usage
 

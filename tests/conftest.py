@@ -1,3 +1,5 @@
+"""The Spark session and the data sets that the tests share."""
+
 import os
 
 import pytest

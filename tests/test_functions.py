@@ -7,7 +7,7 @@ import pytest
 from carrel import rules
 from carrel.functions import members, numbers, time_slots
 from carrel.functions.dates import calendar_key, parse_date
-from carrel.functions.text import trimmed
+from carrel.functions.text import WHITE_SPACE, trimmed
 from tests.support import settings, values_of
 
 
@@ -30,6 +30,11 @@ def test_trimming_takes_every_kind_of_white_space(check):
     check(trimmed, {" \t a b\r\n": "a b", " 　a ": "a", " ": "", None: None})
 
 
+def test_numbers_and_dates_may_be_padded_with_any_white_space(check):
+    check(numbers.parse_number, {f"{space}1{space}": 1 for space in WHITE_SPACE} | {"\u200b1": None, "1\x00": None})
+    check(date_key_of, {f"{space}2025-1-2{space}": 20250102 for space in WHITE_SPACE})
+
+
 def test_the_first_format_that_gives_a_real_day_wins(check):
     check(
         date_key_of,

@@ -106,7 +106,8 @@ def test_students_who_are_all_alike_share_one_segment(spark, tmp_path):
 
 
 def test_long_loan_predictions(spark, data_dir, sample_dir):
-    outcomes = f"SELECT transaction_id, ended - began > 28 FROM ({LOAN_PERIODS}) WHERE began >= '2025-09-01' AND ended NOTNULL"
+    outcomes = f"""SELECT transaction_id, ended - began > 28 FROM ({LOAN_PERIODS})
+                   WHERE began >= '2025-09-01' AND ended NOTNULL"""
     rows = queries.predict_long_loans(spark, data_dir).collect()
     assert_same_rows((row[:2] for row in rows), fetch(data_dir, outcomes))
     assert all(0 <= row.probability <= 1 for row in rows)
@@ -134,7 +135,8 @@ def test_session_minute_estimates(spark, data_dir, sample_dir):
     assert_same_rows((row[:5] for row in rows), fetch(data_dir, kinds))
     assert all(0 < row.estimated_minutes < math.inf for row in rows)
     if data_dir == sample_dir:
-        timed = f"SELECT user_type, resource_type, download_count, duration_minutes::INT FROM digital_usage WHERE {TIMED}"
+        timed = f"""SELECT user_type, resource_type, download_count, duration_minutes::INT
+                    FROM digital_usage WHERE {TIMED}"""
         earlier, later = (fetch(data_dir, f"{timed} AND recorded_at {side} '2025-10-01'") for side in ("<", ">="))
         mean, estimates = np.mean([row[3] for row in earlier]), {row[:3]: row.estimated_minutes for row in rows}
         error = sum(abs(row[3] - estimates[row[:3]]) for row in later)
