@@ -40,7 +40,7 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def loans_outstanding_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the books that went out, came back and were on loan each day."""
-    calendar = Warehouse.open(spark, data_dir).snapshot.read(DATES)
+    calendar = Warehouse.open(spark, data_dir).dimension(DATES)
     return circulation.outstanding_by_day(read_table(spark, data_dir, LOANS), calendar)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carrel import rules
 from carrel.functions.dates import key_of
-from carrel.schema import DATES, DEPARTMENTS, STUDENTS
+from carrel.schema import DEPARTMENTS, STUDENTS
 from carrel.warehouse import Warehouse, fact_kinds
 
 # 2**14 registers give a standard error of about 0.8 percent.
@@ -25,8 +25,7 @@ def top_students_per_department(warehouse: Warehouse, count: int = 5) -> DataFra
     """
     ranking = Window.partitionBy("year", "department_name").orderBy(F.desc("total_usage"), "student_id")
     return (
-        warehouse.facts.join(warehouse.members(DATES, "year"), "date_key")
-        .join(warehouse.members(DEPARTMENTS, "department_name"), "department_key")
+        warehouse.facts_with("year", "department_name")
         .groupBy("year", "department_name", "student_key")
         .agg(F.sum("quantity").alias("total_usage"))
         .join(identified_students(warehouse), "student_key")
@@ -39,7 +38,7 @@ def usage_profiles(warehouse: Warehouse) -> DataFrame:
     """For every student, even one without facts: loans, bookings, active days and the favourite room."""
     kinds = fact_kinds()
     activity = (
-        warehouse.facts.join(warehouse.members(DATES, "full_date"), "date_key", "left")
+        warehouse.facts_with(optional=["full_date"])
         .groupBy("student_key", "full_date")
         .agg(F.count_if(kinds["is_loan"]).alias("loans"))
         .groupBy("student_key")
@@ -76,12 +75,11 @@ def cohort_retention(warehouse: Warehouse) -> DataFrame:
     Facts on the stand-in date or of the stand-in student say nothing about when or who, and are left out.
     A student's set of months is bounded by the calendar.
     """
-    months = warehouse.members(DATES, "full_date").select("date_key", F.trunc("full_date", "month").alias("month"))
     cohort_size = F.max("active_students").over(Window.partitionBy("cohort_month"))
     return (
-        warehouse.facts.where(F.col("date_key") != key_of(rules.STAND_IN_DATE))
-        .join(months, "date_key")
-        .select("student_key", "month")
+        warehouse.facts_with("full_date")
+        .where(F.col("date_key") != key_of(rules.STAND_IN_DATE))
+        .select("student_key", F.trunc("full_date", "month").alias("month"))
         .distinct()
         .groupBy("student_key")
         .agg(F.collect_list("month").alias("months"))
@@ -100,7 +98,7 @@ def estimated_active_students(warehouse: Warehouse) -> DataFrame:
     """
     levels = ("department_name", "year", "month")
     return (
-        warehouse.facts.join(warehouse.members(DATES, "year", "month"), "date_key")
+        warehouse.facts_with("year", "month")
         .groupBy("department_key", "year", "month")
         .agg(F.count("*").alias("facts"), F.hll_sketch_agg("student_key", SKETCH_PRECISION).alias("sketch"))
         .join(warehouse.members(DEPARTMENTS, "department_name"), "department_key")

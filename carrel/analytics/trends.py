@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel import rules
-from carrel.schema import DATES
 from carrel.warehouse import Warehouse, fact_kinds
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
@@ -48,8 +47,8 @@ def duration_percentiles(warehouse: Warehouse) -> DataFrame:
     service = F.when(kinds["is_booking"], rules.ROOM).otherwise(rules.DIGITAL).alias("service")
     estimates = F.percentile_approx("duration_minutes", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
-        warehouse.facts.where((F.col("duration_minutes") > 0) & (kinds["is_booking"] | kinds["is_session"]))
-        .join(warehouse.members(DATES, "year", "month"), "date_key")
+        warehouse.facts_with("year", "month")
+        .where((F.col("duration_minutes") > 0) & (kinds["is_booking"] | kinds["is_session"]))
         .groupBy(service, "year", "month")
         .agg(F.count("*").alias("facts"), *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)))
     )

@@ -28,7 +28,11 @@ _PUBLICATIONS = {
     "dashboards": publish.export_dashboards,
 }
 _WRITERS = {"parquet": write_table, "csv": export_csv}
-_REPAIRS = {"replayed-loads": maintenance.remove_replayed_loads, "junk-rooms": maintenance.remap_purged_rooms}
+_REPAIRS = {
+    "replayed-loads": maintenance.remove_replayed_loads,
+    "junk-rooms": maintenance.remap_purged_rooms,
+    "serial-dates": maintenance.rekey_serial_dates,
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -71,10 +75,15 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop a warehouse's replayed loads, or purge its junk rooms and move their facts."""
+    """Drop a warehouse's replayed loads, or move facts off its junk rooms or serial date keys."""
     _REPAIRS[args.what](spark, args.warehouse).show(args.rows, truncate=False)
 
 
+def _drop_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one load's facts out of a warehouse."""
+    maintenance.drop_load(spark, args.warehouse, args.load_id)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the many small parts that frequent loads leave."""
     maintenance.compact_warehouse(spark, args.warehouse, args.facts)
@@ -118,10 +127,13 @@ def _parser() -> argparse.ArgumentParser:
     repairer = command("repair", _repair)
     repairer.add_argument("what", choices=_REPAIRS)
 
+    dropper = command("drop-load", _drop_load)
+    dropper.add_argument("load_id", type=int)
+
     compactor = command("compact", _compact)
     compactor.add_argument("--facts", action="store_true", help="rewrite the fact table too")
 
-    for on_warehouse in (from_tables, from_files, publisher, repairer, compactor):
+    for on_warehouse in (from_tables, from_files, publisher, repairer, dropper, compactor):
         on_warehouse.add_argument("--warehouse", required=True, help="location of the warehouse")
 
     runner = command("run", _run)

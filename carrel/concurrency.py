@@ -2,21 +2,19 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def concurrently[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The results of ``actions`` in order. All of them end before the first failure is raised.
 
-    They run in the caller's job group, so cancelling that group cancels them too.
+    They run in the caller's context and job group, so cancelling that group cancels them too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -61,6 +61,6 @@ def calendar_key(day: Column) -> Column:
     return date_key(F.least(F.greatest(known, F.lit(CALENDAR_START)), F.lit(CALENDAR_END)))
 
 
-def midnight(day: date) -> Column:
-    """The start of ``day`` as a local time, to compare with ``recorded_at`` in any session time zone."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+def is_before(local_time: str, day: date) -> Column:
+    """Whether a local time precedes ``day``, in any session time zone. Never null, so a split by it loses no row."""
+    return F.isnotnull(local_time) & (F.col(local_time) < F.lit(day.isoformat()).cast("timestamp_ntz"))

@@ -59,7 +59,7 @@ def forecast_usage(warehouse: Warehouse, start: date, end: date) -> DataFrame:
         history.groupBy("department_name")
         .agg(level.alias("level"))
         .withColumn("full_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
-        .join(_library_rhythm(history, warehouse.snapshot.read(DATES), start, end), "full_date")
+        .join(_library_rhythm(history, warehouse.dimension(DATES), start, end), "full_date")
         .join(daily, ["department_name", "full_date"], "left")
         .select("department_name", "full_date", "actual", (F.col("level") * F.col("weight")).alias("forecast"))
         .fillna(0, "actual")

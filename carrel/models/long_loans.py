@@ -22,13 +22,14 @@ def score_long_loans(loans: DataFrame, trained_before: date) -> DataFrame:
     The model learns from the finished loans that started earlier. ``is_long`` is the real outcome, null
     while the loan is open; it plays no part in the prediction.
     """
-    details = (F.min(column).alias(column) for column in ("student_id", "book_category"))
+    # The model only tells values apart, and hashes can be aggregated without sorting the rows as texts need.
+    texts = {"student_id": F.col("student_id"), "book_category": category("book_category")}
+    details = (F.min(F.when(F.isnotnull(name), F.xxhash64(text))).alias(name) for name, text in texts.items())
     cases = materialize(
         loan_periods(loans, *details).select(
             "transaction_id",
             "start",
-            "student_id",
-            category("book_category").alias("book_category"),
+            *texts,
             F.month("start").alias("month"),
             (F.datediff("end", "start") > LONG_LOAN_DAYS).alias("is_long"),
         )

@@ -1,14 +1,13 @@
 """The models over a folder that holds the feed tables and a stored warehouse.
 
-Each learns only from what precedes a cutoff, so that its output can be judged against what came after.
+Each learns only from what precedes a cutoff, so that its output can be compared with what came after.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carrel.functions.dates import midnight
+from carrel.functions.dates import is_before
 from carrel.models import forecast, long_loans, recommend, segments, session_minutes
 from carrel.schema import LOANS, SESSIONS
 from carrel.sources.parquet import read_table
@@ -25,7 +24,7 @@ def forecast_daily_usage(
 def recommend_titles(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 1)) -> DataFrame:
     """Recommend ten new titles to each student, from the loans recorded before the cutoff."""
     loans = read_table(spark, data_dir, LOANS)
-    return recommend.recommend_titles(loans.where(F.col("recorded_at") < midnight(cutoff)))
+    return recommend.recommend_titles(loans.where(is_before("recorded_at", cutoff)))
 
 
 def segment_students(spark: SparkSession, data_dir: str) -> DataFrame:

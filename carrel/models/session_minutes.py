@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.functions.dates import midnight
+from carrel.functions.dates import is_before
 from carrel.functions.text import is_exactly
 from carrel.models.effects import IDENTITY, category, fit_effects
 from carrel.rules import ABSENT_SESSION_COLUMNS
@@ -25,7 +25,7 @@ def estimate_session_minutes(sessions: DataFrame, trained_before: date) -> DataF
     """
     text = F.col("duration_minutes")
     log_minutes = F.log(F.nullif(F.when(is_exactly(text, "[0-9]{1,4}"), text.try_cast("int")), F.lit(0)))
-    learned_from = F.when(F.col("recorded_at") < midnight(trained_before), F.col("log_minutes"))
+    learned_from = F.when(is_before("recorded_at", trained_before), F.col("log_minutes"))
     features = {f"{trait}_category": category(trait) for trait in SESSION_TRAITS}
     combinations = materialize(
         sessions.withColumn("log_minutes", log_minutes)

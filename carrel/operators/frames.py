@@ -18,10 +18,13 @@ def default_missing_columns(rows: DataFrame, defaults: Mapping[str, object]) ->
     return rows.withColumns(absent) if absent else rows
 
 
-def value_range(rows: DataFrame, low: str, high: str | None = None) -> tuple[Column, Column]:
-    """The smallest of one column and the largest of it or another, as literals that let a scan skip files."""
-    texts = rows.agg(F.min(low).cast("string"), F.max(high or low).cast("string")).first()
-    smallest, largest = (F.lit(text).cast(rows.schema[low].dataType) for text in texts)
+def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A column's smallest and largest value, as literals that let another scan skip files.
+
+    They travel as text, because Python would turn a local time into an instant.
+    """
+    texts = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    smallest, largest = (F.lit(text).cast(rows.schema[column].dataType) for text in texts)
     return smallest, largest
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from carrel.sources.scratch import materialize
 
+# Shuffling the rows never pays for a table this small, whatever the session allows.
+TINY_TABLE_BYTES = 2**20
 # This many of the most frequent values are spread, so no other value has more than a thousandth of the rows.
 HOT_VALUES = 1000
 # The share of the key column that is counted to find them. It steers partitioning only, never the result.
@@ -14,9 +16,9 @@ COUNTED_SHARE = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
+    """Whether Spark's size estimate of ``table`` is tiny or within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, TINY_TABLE_BYTES)
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -63,13 +65,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | JoinKey, how: str = "lef
 
     A table that passes the size check is broadcast, and the rows stay where they are. Otherwise the rows of
     each hot value, null included, are salted over several partitions, and only that value's row of the
-    table is repeated. The salt depends on a row's content and input partition, so a task that is run again
-    sends its rows to the same places, and equal rows are spread too.
+    table is repeated. The salt comes from a row's input partition, so equal rows are spread too, and a task
+    that is run again sends its rows to the same places.
     """
     key = on if isinstance(on, JoinKey) else JoinKey(rows, on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key.name, how)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("spread"))
+    salt = F.spark_partition_id() % F.col("spread")
     salted = _with_spread(rows, key).withColumn("salt", salt).drop("spread")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("spread") - 1))
     repeated = _with_spread(table, key).withColumn("salt", every_salt).drop("spread")

@@ -1,4 +1,4 @@
-"""Finding batches of rows that are exact copies of earlier batches."""
+"""Finding batches of rows that were appended again, in whole or in part."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,3 +48,35 @@ def find_replays(rows: DataFrame, batch: str) -> DataFrame:
         undecided = suspects.join(differing, batch).select(batch, "checksum")
     replays = union_all(decided).where(F.col(batch) != F.col("original"))
     return replays.select(batch, F.col("original").alias("replay_of"))
+
+
+def _contained(rows: DataFrame, key: JoinKey, suspects: DataFrame, columns: list[str]) -> DataFrame:
+    """The suspects that hold no combination of ``columns`` more often than their ``successor`` does."""
+    suspect = F.col(key.name).alias("suspect")
+    roles = suspects.select(key.name, F.struct(suspect, F.lit(1).alias("sign")).alias("role")).union(
+        suspects.select("successor", F.struct(suspect, F.lit(-1).alias("sign")))
+    )
+    # A batch has at most two roles: as a suspect, and as the successor of one.
+    roles = roles.groupBy(key.name).agg(F.collect_list("role").alias("roles"))
+    signed = lookup(rows, roles, key, "inner").select(*columns, F.inline("roles"))
+    surplus = signed.groupBy("suspect", *columns).agg(F.sum("sign").alias("surplus")).where(F.col("surplus") > 0)
+    return suspects.join(surplus.select(F.col("suspect").alias(key.name)).distinct(), key.name, "left_anti")
+
+
+def find_fragments(rows: DataFrame, batch: str, screen_by: str) -> DataFrame:
+    """The batches whose rows all come again, at least as often, in the next batch, which is larger.
+
+    Returns column ``batch``, its ``size`` and its ``successor``. Comparing counts by the one column
+    ``screen_by`` first clears most batches without shuffling their rows. The window has one row per batch.
+    """
+    in_order, key = Window.orderBy(batch), JoinKey(rows, batch)
+    suspects = (
+        rows.groupBy(batch)
+        .agg(F.count("*").alias("size"))
+        .withColumns({"successor": F.lead(batch).over(in_order), "next_size": F.lead("size").over(in_order)})
+        .where(F.col("size") < F.col("next_size"))
+        .drop("next_size")
+    )
+    for columns in ([screen_by], [column for column in rows.columns if column != batch]):
+        suspects = _contained(rows, key, materialize(suspects), columns)
+    return suspects

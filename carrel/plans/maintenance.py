@@ -1,4 +1,4 @@
-"""Finding and repairing what earlier loads and hand edits left behind."""
+"""Finding and repairing what earlier loads and hand edits left behind. Each repair is one commit."""
 
 from collections.abc import Callable
 from functools import partial
@@ -8,35 +8,52 @@ from pyspark.sql import functions as F
 
 from carrel import rules
 from carrel.concurrency import concurrently
+from carrel.functions.dates import date_key
 from carrel.functions.members import canonical_room_key
 from carrel.operators.frames import union_all
-from carrel.operators.joins import lookup
-from carrel.operators.replays import find_replays
+from carrel.operators.joins import lookup, sized
+from carrel.operators.replays import find_fragments, find_replays
 from carrel.plans.dimensions import rebuild_rooms, without_junk_rooms
-from carrel.schema import DIMENSIONS, FACTS, ROOMS, Dimension
+from carrel.schema import DATES, DEPARTMENTS, DIMENSIONS, FACTS, ROOMS, Dimension
+from carrel.sources.literals import literal_rows
 from carrel.sources.scratch import materialize
 from carrel.sources.store import BASE_PART, TableStore, Transaction
 from carrel.warehouse import Warehouse, load_part
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def find_orphan_keys(warehouse: Warehouse) -> DataFrame:
     """Each key of the facts that its dimension lacks, with how much usage reports lose through it."""
 
     def orphans(dimension: Dimension) -> DataFrame:
         key = dimension.fact_key
-        used = warehouse.facts.where(F.col(key).isNotNull()).groupBy(key).agg(
-            F.lit(key).alias("key_column"),
-            F.col(key).cast("string").alias("missing_key"),
-            F.count("*").alias("facts"),
-            F.sum("quantity").alias("total_quantity"),
-            F.min("load_id").alias("first_load_id"),
+        return (
+            warehouse.facts.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(
+                F.lit(key).alias("key_column"),
+                F.col(key).cast("string").alias("missing_key"),
+                F.count("*").alias("facts"),
+                F.sum("quantity").alias("total_quantity"),
+                F.min("load_id").alias("first_load_id"),
+            )
+            .join(warehouse.members(dimension.table), key, "left_anti")
+            .drop(key)
         )
-        return used.join(warehouse.members(dimension.table), key, "left_anti").drop(key)
 
     return union_all(map(orphans, DIMENSIONS))
 
 
-def rewrite_loads(changes: Transaction, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+def find_abandoned_loads(warehouse: Warehouse) -> DataFrame:
+    """The loads whose facts all come again in the next, larger load: runs that stopped and were started over.
+
+    A very small load can look like this by chance, so they are only listed. ``drop_load`` removes one.
+    """
+    return find_fragments(warehouse.facts, "load_id", screen_by="date_key").toDF("load_id", "facts", "completed_by")
+
+
+def _rewrite_loads(changes: Transaction, affected: DataFrame, change: Transform) -> None:
     """Pass the parts of the fact table that hold a ``load_id`` of ``affected`` through ``change``.
 
     The other parts keep their files. One id per load is collected, as the manifest has one entry per load.
@@ -50,6 +67,18 @@ def rewrite_loads(changes: Transaction, affected: DataFrame, change: Callable[[D
     concurrently(changes.spark, *(partial(changes.put, FACTS, part, change(rows)) for part, rows in parts.items()))
 
 
+def _drop_loads(changes: Transaction, loads: DataFrame) -> None:
+    _rewrite_loads(changes, loads, lambda facts: lookup(facts, loads, "load_id", "left_anti"))
+
+
+def drop_load(spark: SparkSession, location: str, load_id: int) -> None:
+    """Take one load's facts out of the warehouse. Its members, quarantine and audit stay."""
+    with TableStore(spark, location).transaction() as changes:
+        if Warehouse(changes).facts_of(load_id).isEmpty():
+            raise ValueError(f"{location} has no facts of load {load_id}")
+        _drop_loads(changes, literal_rows(spark, FACTS, [{"load_id": load_id}]))
+
+
 def remove_replayed_loads(spark: SparkSession, location: str) -> DataFrame:
     """Drop the loads that repeat an earlier load fact for fact, and so multiply its totals.
 
@@ -59,33 +88,84 @@ def remove_replayed_loads(spark: SparkSession, location: str) -> DataFrame:
         warehouse = Warehouse(changes)
         loads = warehouse.totals("load_id").select("load_id", "facts", F.col("quantity").alias("total_quantity"))
         replays = materialize(find_replays(warehouse.facts, "load_id"))
-        rewrite_loads(changes, replays, lambda facts: lookup(facts, replays, "load_id", "left_anti"))
+        _drop_loads(changes, replays)
     return loads.join(replays, "load_id", "left")
 
 
+def _move_facts(changes: Transaction, key: str, choose: Transform) -> DataFrame:
+    """Change the ``key`` of some facts. Returns each old key with its ``new_key`` and the totals moved.
+
+    ``choose`` gets the totals per key and load, and returns those to be moved with a column ``new_key``.
+    """
+    affected = materialize(choose(Warehouse(changes).totals(key, "load_id").where(F.col(key).isNotNull())))
+    moves = affected.groupBy(key, "new_key").agg(
+        F.sum("facts").alias("facts"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("minutes").alias("total_minutes"),
+    )
+    new_keys = sized(moves.select(key, "new_key"))
+
+    def move(facts: DataFrame) -> DataFrame:
+        return lookup(facts, new_keys, key).withColumn(key, F.coalesce("new_key", key))
+
+    _rewrite_loads(changes, affected, move)
+    return moves
+
+
 def remap_purged_rooms(spark: SparkSession, location: str) -> DataFrame:
-    """Purge junk rooms and move the facts without a room onto the canonical one, else onto the unknown room.
+    """Purge junk rooms and move the facts left without a room onto its canonical one, else the unknown room.
 
-    The dimension and the facts change in one commit. Returns one row per old key with what was moved.
+    Returns one row per old key with what was moved.
     """
     with TableStore(spark, location).transaction() as changes:
-        rooms = without_junk_rooms(changes.read(ROOMS)).select("room_key")
+        survivors = without_junk_rooms(Warehouse(changes).members(ROOMS))
+        targets = survivors.select(F.col("room_key").alias("canonical_key"), F.col("room_key").alias("new_key"))
+
+        def choose(used: DataFrame) -> DataFrame:
+            homeless = used.join(survivors, "room_key", "left_anti")
+            spelled_out = homeless.withColumn("canonical_key", canonical_room_key("room_key"))
+            return lookup(spelled_out, targets, "canonical_key").fillna({"new_key": rules.UNKNOWN_ROOM})
+
         rebuild_rooms(changes)
-        used = Warehouse(changes).totals("room_key", "load_id").dropna(subset="room_key")
-        homeless = used.join(rooms, "room_key", "left_anti").select("room_key", "load_id", "facts", "minutes")
-        homeless = materialize(homeless.withColumn("canonical_key", canonical_room_key("room_key")))
-        moved = homeless.groupBy("room_key", "canonical_key").agg(
-            F.sum("facts").alias("facts"), F.sum("minutes").alias("total_minutes")
-        )
-        targets = rooms.select(F.col("room_key").alias("canonical_key"), F.col("room_key").alias("new_room_key"))
-        moves = materialize(lookup(moved, targets, "canonical_key").fillna({"new_room_key": rules.UNKNOWN_ROOM}))
+        moves = _move_facts(changes, "room_key", choose)
+    return moves.drop("total_quantity").withColumnsRenamed({"room_key": "old_room_key", "new_key": "new_room_key"})
 
-        def move(facts: DataFrame) -> DataFrame:
-            matched = lookup(facts, moves.select("room_key", "new_room_key"), "room_key")
-            return matched.withColumn("room_key", F.coalesce("new_room_key", "room_key"))
 
-        rewrite_loads(changes, homeless, move)
-    return moves.select(F.col("room_key").alias("old_room_key"), "new_room_key", "facts", "total_minutes")
+def rekey_serial_dates(spark: SparkSession, location: str) -> DataFrame:
+    """Give calendar rows with serial keys, and their facts, the yyyyMMdd key of their day.
+
+    Do this before loading into a warehouse whose calendar has only serial keys: the load would discard that
+    calendar, and its facts would vanish from the reports. Returns one row per old key with what was moved.
+    """
+    with TableStore(spark, location).transaction() as changes:
+        calendar = Warehouse(changes).dimension(DATES).withColumn("new_key", date_key(F.col("full_date")))
+        is_serial = F.col("date_key") != F.col("new_key")
+        serial_keys = calendar.where(is_serial).select("date_key", "new_key")
+        moves = _move_facts(changes, "date_key", lambda used: used.join(serial_keys, "date_key"))
+        # Of several rows for one day, the one that already has the right key is kept.
+        kept = F.min_by(F.struct(*DATES.columns), F.struct(is_serial, "date_key")).alias("day")
+        days = calendar.groupBy("new_key").agg(kept).select("new_key", "day.*")
+        changes.replace(DATES, days.withColumn("date_key", F.col("new_key")))
+    return moves.drop("total_minutes").withColumnsRenamed({"date_key": "old_date_key", "new_key": "new_date_key"})
+
+
+def merge_departments(spark: SparkSession, location: str, spellings: DataFrame) -> DataFrame:
+    """Move the facts of departments that are only spellings of another onto that other department.
+
+    ``spellings`` has one row per ``spelling`` with the ``department_id`` that it stands for, as
+    ``conform_departments`` gives it or a person has corrected it. The members themselves stay, without facts.
+    """
+    with TableStore(spark, location).transaction() as changes:
+        departments = Warehouse(changes).members(DEPARTMENTS, "department_name")
+        strays = (
+            departments.toDF("department_key", "spelling")
+            .join(spellings.select("spelling", F.col("department_id").alias("new_key")), "spelling")
+            .join(departments.toDF("new_key", "department_name"), "new_key")
+            .where(F.col("department_key") != F.col("new_key"))
+            .transform(materialize)
+        )
+        moves = _move_facts(changes, "department_key", lambda used: used.join(strays, "department_key"))
+    return moves.join(strays, "department_key").select("spelling", "department_name", "facts", "total_quantity")
 
 
 def compact_warehouse(spark: SparkSession, location: str, include_facts: bool = False) -> None:
@@ -94,7 +174,7 @@ def compact_warehouse(spark: SparkSession, location: str, include_facts: bool =
     Every load adds parts, so a warehouse that is loaded often reads faster after this.
     """
     with TableStore(spark, location).transaction() as changes:
-        tables = {dimension.table: changes.read(dimension.table) for dimension in DIMENSIONS}
+        tables = {dimension.table: changes.read(dimension.table).hint("rebalance") for dimension in DIMENSIONS}
         if include_facts:
             tables[FACTS] = Warehouse(changes).facts
         scattered = {table: rows for table, rows in tables.items() if len(changes.parts(table)) > 1}

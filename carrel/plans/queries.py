@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from carrel import rules
 from carrel.feeds import Delivery
-from carrel.functions.dates import midnight
+from carrel.functions.dates import is_before
 from carrel.operators.frames import union_all
 from carrel.plans import audit, calendar, dimensions, extracts, facts, load, maintenance
 from carrel.plans.current_loans import merge_loans
+from carrel.quality.spellings import conform_departments
 from carrel.reports.publish import export_dashboards
 from carrel.schema import BOOKINGS, DATES, DEPARTMENTS, FACTS, LOANS, RESOURCES, ROOMS, SESSIONS, STUDENTS, Table
 from carrel.sources.jdbc import DatabaseTable, embedded_table
@@ -85,7 +86,7 @@ def first_load_to_dashboards(spark: SparkSession, data_dir: str, output: str | N
 
 def audit_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the stored calendar is healthy, incomplete or broken."""
-    return calendar.audit_calendar(Warehouse.open(spark, data_dir).snapshot.read(DATES))
+    return calendar.audit_calendar(Warehouse.open(spark, data_dir).dimension(DATES))
 
 
 def _after(store: TableStore, step: Callable[[Transaction], object], table: Table) -> DataFrame:
@@ -126,9 +127,10 @@ def load_dim_department(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _facts_only(store: TableStore, delivery: Delivery) -> DataFrame:
-    """Append facts without adding members. Skipped rows are quarantined and counted by reason in the audit."""
+    """Fill the fact table from one delivery, adding no members. Skipped rows are quarantined and counted by reason."""
     with store.transaction() as changes:
-        return load.append_facts(changes, delivery).facts.drop("load_id")
+        changes.clear(FACTS)
+        return load.append_facts(changes, delivery, load_id=1).facts.drop("load_id")
 
 
 def book_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -192,9 +194,26 @@ def remap_purged_rooms(spark: SparkSession, data_dir: str, output: str | None =
     return maintenance.remap_purged_rooms(spark, _working_copy(spark, data_dir, output).location)
 
 
+def find_abandoned_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the loads that stopped partway and whose facts the next load appended again."""
+    return maintenance.find_abandoned_loads(Warehouse.open(spark, data_dir))
+
+
+def rekey_serial_dates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move the facts with old serial date keys onto the proper keys of their days and list the moves."""
+    return maintenance.rekey_serial_dates(spark, _working_copy(spark, data_dir, output).location)
+
+
+def merge_department_spellings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move the facts filed under stray spellings onto their real departments and list the moves."""
+    store, feeds = _working_copy(spark, data_dir, output), Delivery.read(spark, data_dir)
+    spellings = conform_departments(feeds.loans, feeds.sessions, store.snapshot().read(DEPARTMENTS))
+    return maintenance.merge_departments(spark, store.location, spellings)
+
+
 def upsert_latest_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the loan feed, half a year at a time, into a table with each loan's latest state."""
     loans, location = read_table(spark, data_dir, LOANS), output_folder(spark, output)
-    first_half = F.col("recorded_at") < midnight(MID_YEAR)
+    first_half = is_before("recorded_at", MID_YEAR)
     merge_loans(loans.where(first_half), location)
     return merge_loans(loans.where(~first_half), location)

@@ -228,6 +228,25 @@ FROM (SELECT load_id, count(*) AS facts, sum(quantity)::BIGINT AS total_quantity
       FROM fact_library_usage GROUP BY load_id)
 """
 
+ABANDONED_LOADS = """
+WITH loads AS (
+    SELECT load_id, count(*) AS facts, lead(load_id) OVER in_order AS completed_by FROM fact_library_usage
+    GROUP BY load_id WINDOW in_order AS (ORDER BY load_id) QUALIFY count(*) < lead(count(*)) OVER in_order
+), unmatched AS (
+    FROM fact_library_usage
+    EXCEPT ALL
+    SELECT later.* REPLACE (loads.load_id AS load_id)
+    FROM fact_library_usage later JOIN loads ON later.load_id = completed_by
+)
+FROM loads ANTI JOIN unmatched USING (load_id)
+"""
+
+DATE_MOVES = """
+SELECT date_key AS old_date_key, strftime(full_date, '%Y%m%d')::BIGINT AS new_date_key, count(*) AS facts,
+       sum(quantity)::BIGINT AS total_quantity
+FROM fact_library_usage JOIN dim_date USING (date_key) WHERE old_date_key <> new_date_key GROUP BY ALL
+"""
+
 ROOM_MOVES = f"""
 WITH survivors AS (SELECT room_key {_SURVIVING_ROOMS})
 SELECT room_key AS old_room_key,

@@ -28,13 +28,13 @@ def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonicalize_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the room that every spelling in the booking feed is filed under."""
-    rooms = Warehouse.open(spark, data_dir).snapshot.read(ROOMS)
+    rooms = Warehouse.open(spark, data_dir).dimension(ROOMS)
     return cleaning.room_spellings(read_table(spark, data_dir, BOOKINGS), rooms)
 
 
 def conform_resource_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the resource that every spelling in the session feed is filed under."""
-    resources = Warehouse.open(spark, data_dir).snapshot.read(RESOURCES)
+    resources = Warehouse.open(spark, data_dir).dimension(RESOURCES)
     return cleaning.resource_spellings(read_table(spark, data_dir, SESSIONS), resources)
 
 
@@ -50,5 +50,5 @@ def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_department_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling and abbreviation of a department to one name."""
-    departments = Warehouse.open(spark, data_dir).snapshot.read(DEPARTMENTS)
+    departments = Warehouse.open(spark, data_dir).dimension(DEPARTMENTS)
     return conform_departments(read_table(spark, data_dir, LOANS), read_table(spark, data_dir, SESSIONS), departments)

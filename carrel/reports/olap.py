@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.reports.standard import by_month
-from carrel.schema import DATES, DEPARTMENTS, RESOURCES
 from carrel.warehouse import Warehouse
 
 DIGITAL_CATEGORY = "Digital"
@@ -63,16 +62,14 @@ def usage_cube(warehouse: Warehouse) -> DataFrame:
     sums = [F.sum(measure).alias(measure) for measure in ("facts", "total_quantity", "total_minutes")]
     subsets = [axes for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
     return (
-        warehouse.facts.join(warehouse.members(DATES, "year"), "date_key")
-        .groupBy("year", "department_key", "resource_key", F.shiftright("student_key", 6).alias("key_block"))
+        warehouse.facts_with("year", "department_name", optional=["resource_type"])
+        .groupBy(*CUBE_AXES, F.shiftright("student_key", 6).alias("key_block"))
         .agg(
             F.count("*").alias("facts"),
             F.sum("quantity").alias("total_quantity"),
             F.sum("duration_minutes").alias("total_minutes"),
             F.bit_or(F.expr("shiftleft(1L, int(student_key & 63))")).alias("student_bits"),
         )
-        .join(warehouse.members(DEPARTMENTS, "department_name"), "department_key")
-        .join(warehouse.members(RESOURCES, "resource_type"), "resource_key", "left")
         .groupingSets([("key_block", *axes) for axes in subsets], "key_block", *CUBE_AXES)
         .agg(F.grouping_id().cast("int").alias("level"), *sums, F.bit_or("student_bits").alias("student_bits"))
         .groupBy("level", *CUBE_AXES)

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -55,8 +57,17 @@ class Folder:
         self._files.mkdirs(self._path_of(self.child(name)))
         return self.child(name)
 
-    def create_temporary(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
         location = self.ensure_subfolder(f"{prefix}-{uuid.uuid4().hex}")
         self._files.deleteOnExit(self._path_of(location))
         return location
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that is removed when the ``with`` block ends."""
+        location = self.ensure_subfolder(f"{prefix}-{uuid.uuid4().hex}")
+        try:
+            yield location
+        finally:
+            self._files.delete(self._path_of(location), True)

@@ -1,8 +1,14 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive lost executors."""
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive lost executors.
+
+Each application works in a subfolder of its own making, which is removed when the application ends.
+"""
 
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +18,11 @@ from carrel.sources.parquet import write_parquet
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -19,17 +30,33 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return os.path.join(tempfile.gettempdir(), "carrel-checkpoints")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """An unused shared location whose contents last as long as the application."""
-    owner = spark.sparkContext.applicationId, shared_root(spark)
+def _application_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    owner = spark.sparkContext.applicationId, root
     if owner not in _application_folders:
-        _application_folders[owner] = Folder(spark, shared_root(spark)).create_temporary("carrel")
-    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
+        _application_folders[owner] = Folder(spark, root).subfolder_until_exit("carrel")
+    return _application_folders[owner]
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused location in scratch space."""
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the ``with`` block at its end, so that a stream does not pile them up."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder("step") as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -38,7 +65,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a shared table, and continue from that table.
+    """Compute ``rows`` once, into a scratch table, and continue from that table.
 
     Besides cutting the lineage, this tells Spark the true size of the rows when it plans later joins.
     """

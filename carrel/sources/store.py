@@ -95,7 +95,8 @@ class Transaction(Snapshot):
     def put_checked(self, accepted: Table, rejected: Table, part: str, rows: DataFrame) -> DataFrame:
         """In one pass, put the rows that have a ``reason`` in one table and the others in another.
 
-        Returns all the rows as written, for counting.
+        The files of both have all the columns of ``rows``; each table's schema picks its own. Returns all the
+        rows as written, for counting.
         """
         flagged = rows.withColumn("rejected", F.col("reason").isNotNull())
         written = Folder(self.spark, self._write(accepted, flagged, "rejected"))

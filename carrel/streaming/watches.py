@@ -73,17 +73,18 @@ def track_visits(
     A late record may extend a stored visit or join two of them into one.
     """
 
-    def merged(visits: DataFrame) -> DataFrame:
-        return merge_spans(visits, *VISITS.columns, gap)
+    def absorb(changes: Transaction, batch: DataFrame) -> None:
+        def merge(stored: DataFrame) -> DataFrame:
+            return merge_spans(stored.unionByName(batch), *VISITS.columns, gap)
 
-    def absorb(changes: Transaction, records: DataFrame) -> None:
-        touched = fresh = materialize(merged(records))
+        touched = batch
         if changes.has(VISITS):
-            earliest, latest = value_range(fresh, "visit_start", "visit_end")
+            earliest, latest = value_range(batch, "visit_start")
             in_reach = (F.col("visit_end") >= earliest - F.lit(gap)) & (F.col("visit_start") <= latest + F.lit(gap))
-            touched = fresh.unionByName(changes.read(VISITS).where(in_reach))
-        rewrite_months(changes, VISITS, "visit_start", touched, lambda stored: merged(stored.unionByName(fresh)))
+            touched = batch.unionByName(changes.read(VISITS).where(in_reach))
+        rewrite_months(changes, VISITS, "visit_start", touched, merge)
 
+    # A record on its own is a visit of no length.
     records = loans.where(is_valid_student_id(F.col("student_id"))).select(
         "student_id", "recorded_at", "recorded_at", F.lit(1).cast("bigint")
     )

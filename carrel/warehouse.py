@@ -1,7 +1,6 @@
 """Reading the star schema: one state of its six tables, and usage totals by any of their attributes."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial, reduce
 from operator import and_
 
@@ -11,11 +10,13 @@ from pyspark.sql import functions as F
 from carrel import rules
 from carrel.concurrency import concurrently
 from carrel.operators.frames import value_range
-from carrel.schema import DIMENSIONS, FACTS, STAR_TABLES, Table, dimension_of, owner_of
+from carrel.operators.joins import JoinKey, lookup
+from carrel.schema import DIMENSIONS, FACTS, STAR_TABLES, Dimension, Table, dimension_of, owner_of
 from carrel.sources.scratch import materialize
 from carrel.sources.store import BASE_PART, Snapshot, TableStore
 
 FACT_KINDS = ("is_loan", "is_session", "is_booking")
+LAST_LOAD_MARK = "warehouse.last_load_id"
 
 _LOAD_PART_PREFIX = "load-"
 
@@ -32,6 +33,13 @@ def fact_kinds() -> dict[str, Column]:
     return dict(zip(FACT_KINDS, tests))
 
 
+def _by_owner(attributes: Iterable[str]) -> dict[Dimension, list[str]]:
+    grouped: dict[Dimension, list[str]] = {}
+    for name in dict.fromkeys(attributes):
+        grouped.setdefault(owner_of(name), []).append(name)
+    return grouped
+
+
 class Warehouse:
     """The fact table and its five dimensions as one snapshot has them."""
 
@@ -84,14 +92,36 @@ class Warehouse:
         return self.base_facts.where(F.col("load_id") == load_id)
 
     def last_load_id(self) -> int:
-        """The largest load id in use, 0 if there is none."""
-        in_base = self.base_facts.agg(F.max("load_id")).first()[0]
-        return max(self.separate_loads + ([] if in_base is None else [in_base]), default=0)
+        """The largest load id so far, 0 if there is none. The facts are scanned only until a load has noted it."""
+        known = self.snapshot.marks.get(LAST_LOAD_MARK)
+        if known is None:
+            known = self.base_facts.agg(F.max("load_id")).first()[0]
+        return max(self.separate_loads + ([] if known is None else [known]), default=0)
+
+    def dimension(self, table: Table) -> DataFrame:
+        """A dimension table as stored. A missing one is an error, because it would silently empty every join."""
+        if not self.snapshot.has(table):
+            raise FileNotFoundError(f"The warehouse has no table {table.name}")
+        return self.snapshot.read(table)
 
     def members(self, table: Table, *attributes: str) -> DataFrame:
         """A dimension's key, under the name that it has in the facts, and the given attributes."""
         dimension = dimension_of(table)
-        return self.snapshot.read(table).select(F.col(dimension.key).alias(dimension.fact_key), *attributes)
+        return self.dimension(table).select(F.col(dimension.key).alias(dimension.fact_key), *attributes)
+
+    def facts_with(self, *attributes: str, optional: Sequence[str] = ()) -> DataFrame:
+        """Each fact with the named dimension attributes, for questions that ``usage`` cannot answer.
+
+        A fact drops out if it has no member for one of ``attributes``; ``optional`` ones are null instead.
+        """
+        required, named = _by_owner(attributes), _by_owner([*attributes, *optional])
+        rows = self.facts
+        # Rooms and students may need a shuffle, so they come first, while the rows are still narrow.
+        for dimension in reversed(DIMENSIONS):
+            if dimension in named:
+                members, key = self.members(dimension.table, *named[dimension]), JoinKey(self.facts, dimension.fact_key)
+                rows = lookup(rows, members, key, "inner" if dimension in required else "left")
+        return rows
 
     def totals(self, *grain: str) -> DataFrame:
         """The facts added up by some of their keys and kinds.
@@ -101,7 +131,9 @@ class Warehouse:
         """
         covering = (summary for keys, summary in self._summaries.items() if keys.issuperset(grain))
         source = next(covering, None)
-        return (self._fact_measures() if source is None else source).groupBy(*grain).agg(
+        if source is None:
+            source = self._fact_measures()
+        return source.groupBy(*grain).agg(
             F.sum("facts").alias("facts"),
             F.sum("quantity").alias("quantity"),
             F.sum("minutes").alias("minutes"),
@@ -118,10 +150,7 @@ class Warehouse:
         them reaches the joins as a handful of rows.
         """
         kinds = [name for name in columns if name in FACT_KINDS]
-        attributes = defaultdict(list)
-        for name in dict.fromkeys([*columns, *fixed]):
-            if name not in kinds:
-                attributes[owner_of(name)].append(name)
+        attributes = _by_owner(name for name in [*columns, *fixed] if name not in kinds)
         usage = self.totals(*kinds, *(dimension.fact_key for dimension in attributes))
         for dimension, names in attributes.items():
             members = self.members(dimension.table, *names)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from carrel import build_session
+from carrel.operators import joins
 from tests.odd_tables import ODD_TABLES
 from tests.support import settings, write_tables
 
@@ -31,7 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """A realistic data set, large enough to judge the models on."""
+    """A realistic data set, large enough to evaluate the models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -60,8 +61,9 @@ def location(tmp_path):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark, monkeypatch):
     """Plan every table as if it were too large to broadcast, and keep all shuffle partitions."""
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
     at_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

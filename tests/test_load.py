@@ -12,6 +12,7 @@ from carrel.plans import queries, sql
 from carrel.plans.calendar import audit_calendar, build_calendar, repair_calendar
 from carrel.plans.dimensions import extend_students
 from carrel.plans.facts import build_facts, check_delivery, split_checked
+from carrel.plans.maintenance import compact_warehouse
 from carrel.rules import CALENDAR_START
 from carrel.sources.jdbc import embedded_table
 from carrel.sources.literals import literal_rows
@@ -102,6 +103,13 @@ def test_repeating_the_id_of_a_stored_load_replaces_that_load_only(spark, tmp_pa
     assert warehouse.last_load_id() == 2
 
 
+def test_the_next_load_id_stays_above_ids_that_callers_chose(spark, location):
+    delivery = Delivery(sessions=deliver(spark, sessions=[session()]).sessions)
+    assert [load_warehouse(spark, delivery, location, wanted).load_id for wanted in (None, 9)] == [1, 9]
+    compact_warehouse(spark, location, include_facts=True)
+    assert Warehouse.open(spark, location).last_load_id() == 9
+
+
 def test_a_load_gives_the_same_facts_when_no_dimension_can_be_broadcast(spark, no_broadcast, sample_dir):
     assert_matches_sql(queries.load_warehouse(spark, sample_dir), sample_dir, sql.LOADED_FACTS)
 

@@ -56,6 +56,7 @@ def small_dir(tmp_path):
         schema.DATES: [calendar_day(date(2024, 1, day)) for day in (1, 2, 3)],
         schema.DEPARTMENTS: [{"department_id": key, "department_name": name} for key, name in names],
         schema.RESOURCES: [{"resource_key": 1, "resource_id": "RES-JOURNAL", "resource_type": "Journal"}],
+        schema.STUDENTS: [],
     }
     return write_tables(tmp_path / "small", tables)
 
@@ -82,6 +83,11 @@ def test_a_mistyped_location_is_an_error_rather_than_an_empty_report(spark, loca
         Warehouse.open(spark, location)
 
 
+def test_a_missing_dimension_is_an_error_rather_than_an_empty_report(spark, small_dir):
+    with pytest.raises(FileNotFoundError, match="dim_room"):
+        standard.avg_duration_by_room(Warehouse.open(spark, small_dir))
+
+
 def test_an_unknown_attribute_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="faculty"):
         Warehouse.open(spark, small_dir).usage("faculty")

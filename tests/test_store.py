@@ -6,9 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from carrel.concurrency import concurrently
 from carrel.schema import DEPARTMENTS, LONG, TEXT, declare
 from carrel.sources.folders import Folder
-from carrel.sources.scratch import materialize, shared_root
+from carrel.sources.scratch import materialize, shared_root, short_lived_scratch
 from carrel.sources.store import TableStore
 from tests.support import frame, rows_of, write_tables
 
@@ -119,6 +120,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, numbers):
     assert all(root in path for path in rows.inputFiles())
 
 
+def test_short_lived_scratch_removes_its_own_tables_and_no_others(spark, numbers):
+    lasting = materialize(numbers(1))
+    with short_lived_scratch(spark):
+        (passing,) = concurrently(spark, lambda: materialize(numbers(2)))
+        assert rows_of(passing) == [(2,)]
+    assert not any(Folder(spark, path).exists() for path in passing.inputFiles())
+    assert rows_of(lasting) == [(1,)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
