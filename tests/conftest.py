@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # The tables are tiny, so quick compilation matters more than fast compiled code.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with clock changes shows up any job that treats local times as instants.
             "spark.sql.session.timeZone": "Europe/Berlin",
         }
