@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel import rules
 from carrel.feeds import Delivery
-from carrel.plans import load, maintenance
+from carrel.plans import load, maintenance, migration, upkeep
 from carrel.reports import publish
 from carrel.schema import LOANS
 from carrel.session import build_session
 from carrel.sources.csv_export import export_csv
 from carrel.sources.jdbc import DatabaseTable
 from carrel.sources.parquet import write_table
+from carrel.staging.loans import read_loan_dump
+from carrel.warehouse import Warehouse
 
 _JOB_PACKAGES = ("plans", "staging", "reports", "quality", "analytics", "streaming", "models")
 _PUBLICATIONS = {
@@ -50,6 +52,10 @@ def _policy(args: argparse.Namespace) -> rules.LoadPolicy:
     return rules.LoadPolicy(rules.RECOVERY_DATE_FORMATS if args.recover_dates else {}, args.source_departments)
 
 
+def _jdbc_options(args: argparse.Namespace) -> dict[str, str]:
+    return json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+
+
 def _print_audit(result: load.LoadResult) -> None:
     print(json.dumps({"load_id": result.load_id, **result.counts}, indent=2))
 
@@ -61,10 +67,24 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the loan table of a database and two folders of export files into a warehouse."""
-    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    sources = DatabaseTable(args.loans_url, args.loans_table, options), args.sessions, args.bookings
-    _print_audit(load.load_from_files(spark, *sources, args.warehouse, args.load_id, _policy(args)))
+    """Load the loan table and two folders of export files into a warehouse."""
+    if args.loans_csv:
+        loans = read_loan_dump(spark, args.loans_csv)
+    else:
+        loans = DatabaseTable(args.loans_url, args.loans_table, _jdbc_options(args))
+    folders = args.sessions, args.bookings
+    _print_audit(load.load_from_files(spark, loans, *folders, args.warehouse, args.load_id, _policy(args)))
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create a warehouse from the six star schema tables of a database."""
+    migration.import_warehouse(spark, args.url, _jdbc_options(args), args.warehouse)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the tables of a warehouse."""
+    Warehouse.open(spark, args.warehouse).create_views()
+    spark.sql(args.query).show(args.rows, truncate=False)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,7 +106,12 @@ def _drop_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the many small parts that frequent loads leave."""
-    maintenance.compact_warehouse(spark, args.warehouse, args.facts)
+    upkeep.compact_warehouse(spark, args.warehouse, args.facts)
+
+
+def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store daily totals of the new facts, so that most reports need not scan them."""
+    upkeep.store_daily_totals(spark, args.warehouse)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,15 +127,18 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
+        if action is not _run:
+            subparser.add_argument("--warehouse", required=True, help="location of the warehouse")
         return subparser
 
     from_tables = command("load", _load)
     from_tables.add_argument("--feeds", required=True, help="folder of the three feed tables")
 
     from_files = command("load-files", _load_files)
-    from_files.add_argument("--loans-url", required=True, help="JDBC url of the database with the loans")
+    loans = from_files.add_mutually_exclusive_group(required=True)
+    loans.add_argument("--loans-url", help="JDBC url of the database with the loans")
+    loans.add_argument("--loans-csv", help="CSV dump of the loan table")
     from_files.add_argument("--loans-table", default=LOANS.name, help="default: %(default)s")
-    from_files.add_argument("--jdbc-options", type=Path, help="JSON file with options such as user and password")
     from_files.add_argument("--sessions", required=True, help="folder of session exports")
     from_files.add_argument("--bookings", required=True, help="folder of booking exports")
 
@@ -119,6 +147,15 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--recover-dates", action="store_true", help="read month names and month-first sessions")
         loader.add_argument("--source-departments", action="store_true", help="keep the departments of the feeds")
 
+    importer = command("import", _import)
+    importer.add_argument("--url", required=True, help="JDBC url of the database")
+
+    for connecting in (from_files, importer):
+        connecting.add_argument("--jdbc-options", type=Path, help="JSON file with options such as user and password")
+
+    asker = command("sql", _sql)
+    asker.add_argument("query")
+
     publisher = command("publish", _publish)
     publisher.add_argument("what", choices=_PUBLICATIONS)
     publisher.add_argument("--output", required=True, help="folder to write to")
@@ -133,15 +170,14 @@ def _parser() -> argparse.ArgumentParser:
     compactor = command("compact", _compact)
     compactor.add_argument("--facts", action="store_true", help="rewrite the fact table too")
 
-    for on_warehouse in (from_tables, from_files, publisher, repairer, dropper, compactor):
-        on_warehouse.add_argument("--warehouse", required=True, help="location of the warehouse")
+    command("summarize", _summarize)
 
     runner = command("run", _run)
     runner.add_argument("job", choices=jobs(), metavar="job", help="one of %(choices)s")
     runner.add_argument("data_dir", help="a warehouse, or a folder of feed and warehouse tables")
     runner.add_argument("--output", help="where a job that writes keeps its tables")
 
-    for showing in (repairer, runner):
+    for showing in (asker, repairer, runner):
         showing.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
     return parser
 
@@ -153,4 +189,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(f"{args.job} writes no files, so it takes no --output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carrel").setLevel(logging.INFO)
-    args.action(spark or build_session(), args)
+    spark = spark or build_session()
+    if args.action in (_repair, _drop_load, _compact, _summarize):
+        # A mistyped location would otherwise pass for a warehouse with nothing to do.
+        Warehouse.open(spark, args.warehouse)
+    args.action(spark, args)

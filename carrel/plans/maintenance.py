@@ -166,16 +166,3 @@ def merge_departments(spark: SparkSession, location: str, spellings: DataFrame)
         )
         moves = _move_facts(changes, "department_key", lambda used: used.join(strays, "department_key"))
     return moves.join(strays, "department_key").select("spelling", "department_name", "facts", "total_quantity")
-
-
-def compact_warehouse(spark: SparkSession, location: str, include_facts: bool = False) -> None:
-    """Rewrite the dimensions, and on request the facts, as one part each. No row changes.
-
-    Every load adds parts, so a warehouse that is loaded often reads faster after this.
-    """
-    with TableStore(spark, location).transaction() as changes:
-        tables = {dimension.table: changes.read(dimension.table).hint("rebalance") for dimension in DIMENSIONS}
-        if include_facts:
-            tables[FACTS] = Warehouse(changes).facts
-        scattered = {table: rows for table, rows in tables.items() if len(changes.parts(table)) > 1}
-        concurrently(spark, *(partial(changes.replace, table, rows) for table, rows in scattered.items()))

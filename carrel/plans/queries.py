@@ -15,7 +15,7 @@ from carrel import rules
 from carrel.feeds import Delivery
 from carrel.functions.dates import is_before
 from carrel.operators.frames import union_all
-from carrel.plans import audit, calendar, dimensions, extracts, facts, load, maintenance
+from carrel.plans import audit, calendar, dimensions, extracts, facts, load, maintenance, upkeep
 from carrel.plans.current_loans import merge_loans
 from carrel.quality.spellings import conform_departments
 from carrel.reports.publish import export_dashboards
@@ -211,6 +211,11 @@ def merge_department_spellings(spark: SparkSession, data_dir: str, output: str |
     return maintenance.merge_departments(spark, store.location, spellings)
 
 
+def store_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the daily totals that let most reports skip the fact table, and return them."""
+    return upkeep.store_daily_totals(spark, _working_copy(spark, data_dir, output).location)
+
+
 def upsert_latest_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the loan feed, half a year at a time, into a table with each loan's latest state."""
     loans, location = read_table(spark, data_dir, LOANS), output_folder(spark, output)

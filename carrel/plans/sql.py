@@ -255,6 +255,14 @@ SELECT room_key AS old_room_key,
 FROM fact_library_usage ANTI JOIN survivors USING (room_key) WHERE room_key NOTNULL GROUP BY room_key
 """
 
+DAILY_TOTALS = """
+SELECT load_id, date_key, department_key, resource_key, purpose = 'Book Transaction' AS is_loan,
+       purpose = 'Digital Usage' AS is_session, room_key NOTNULL AS is_booking, count(*) AS facts,
+       sum(f.quantity)::BIGINT AS quantity, sum(duration_minutes)::BIGINT AS minutes,
+       min(f.quantity) AS min_quantity, max(f.quantity) AS max_quantity
+FROM fact_library_usage f GROUP BY ALL
+"""
+
 LATEST_LOANS = """
 SELECT DISTINCT ON (transaction_id) * FROM book_transactions
 ORDER BY recorded_at DESC, return_date DESC, student_id DESC, book_isbn DESC, checkout_date DESC,

@@ -61,15 +61,19 @@ def usage_cube(warehouse: Warehouse) -> DataFrame:
     """
     sums = [F.sum(measure).alias(measure) for measure in ("facts", "total_quantity", "total_minutes")]
     subsets = [axes for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
-    return (
-        warehouse.facts_with("year", "department_name", optional=["resource_type"])
-        .groupBy(*CUBE_AXES, F.shiftright("student_key", 6).alias("key_block"))
+    blocks = (
+        warehouse.facts_with("year")
+        .groupBy("year", "department_key", "resource_key", F.shiftright("student_key", 6).alias("key_block"))
         .agg(
             F.count("*").alias("facts"),
             F.sum("quantity").alias("total_quantity"),
             F.sum("duration_minutes").alias("total_minutes"),
             F.bit_or(F.expr("shiftleft(1L, int(student_key & 63))")).alias("student_bits"),
         )
+    )
+    return (
+        warehouse.with_facts(blocks)
+        .facts_with("department_name", optional=["resource_type"])
         .groupingSets([("key_block", *axes) for axes in subsets], "key_block", *CUBE_AXES)
         .agg(F.grouping_id().cast("int").alias("level"), *sums, F.bit_or("student_bits").alias("student_bits"))
         .groupBy("level", *CUBE_AXES)

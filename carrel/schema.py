@@ -1,5 +1,6 @@
 """Names and declared schemas of the feeds and of the star schema."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 LOCAL_TIME = T.TimestampNTZType()
 
@@ -36,6 +38,20 @@ class Table:
             return rows
         return rows.select(*(name if name in present else self.null(name) for name in self.columns))
 
+    def match(self, foreign_columns: Iterable[str]) -> dict[str, str]:
+        """What another system calls each of this table's columns that it has, such as ``StudentID``."""
+        by_bare_name = {_bare(column): column for column in foreign_columns}
+        return {name: by_bare_name[_bare(name)] for name in self.columns if _bare(name) in by_bare_name}
+
+    def adopt(self, rows: DataFrame) -> DataFrame:
+        """The columns of ``rows`` that ``match``, with this table's names and types."""
+        matched = self.match(rows.columns).items()
+        return rows.select(*(rows[source].cast(self.schema[name].dataType).alias(name) for name, source in matched))
+
+
+def _bare(column: str) -> str:
+    return column.replace("_", "").lower()
+
 
 def declare(name: str, /, **columns: T.DataType) -> Table:
     """A table of nullable columns, in the order given."""
@@ -137,6 +153,16 @@ QUARANTINED_LINES = declare(
 )
 LOAD_AUDIT = declare("load_audit", load_id=LONG, subject=TEXT, metric=TEXT, row_count=LONG)
 
+FACT_KINDS = ("is_loan", "is_session", "is_booking")
+_DAILY_KEYS = ("load_id", "date_key", "department_key", "resource_key")
+DAILY_GRAIN = (*_DAILY_KEYS, *FACT_KINDS)
+DAILY_TOTALS = declare(
+    "daily_totals",
+    **dict.fromkeys(_DAILY_KEYS, LONG),
+    **dict.fromkeys(FACT_KINDS, BOOLEAN),
+    **dict.fromkeys(("facts", "quantity", "minutes", "min_quantity", "max_quantity"), LONG),
+)
+
 # What a fact says, as opposed to which load appended it.
 FACT_COLUMNS = [column for column in FACTS.columns if column != "load_id"]
 

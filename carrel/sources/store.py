@@ -9,7 +9,7 @@ lists. Nothing is overwritten or deleted. A store takes one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Container, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,19 +78,22 @@ class Transaction(Snapshot):
         """Make ``rows``, which may be derived from the table itself, the whole table."""
         self.tables[table.name] = {BASE_PART: self._write(table, table.project(rows))}
 
+    def keep(self, table: Table, parts: Container[str]) -> None:
+        """Take all but the named parts out of the table. Earlier versions keep theirs."""
+        self.tables[table.name] = {part: path for part, path in self.parts(table).items() if part in parts}
+
     def clear(self, table: Table) -> None:
-        """Leave the table without rows. Earlier versions keep theirs."""
-        self.tables[table.name] = {}
+        self.keep(table, ())
 
-    def put_many(self, table: Table, parts: Iterable[str], rows: DataFrame, by: str) -> None:
+    def put_many(self, table: Table, parts: Collection[str], rows: DataFrame, by: str) -> None:
         """Replace several parts in one write. Column ``by`` names a row's part; a part without rows goes."""
-        written = Folder(self.spark, self._write(table, rows.select(*table.columns, by), by))
-        stored = self.tables.setdefault(table.name, {})
-        for part in parts:
-            if written.has(f"{by}={part}"):
-                stored[part] = written.child(f"{by}={part}")
-            else:
-                stored.pop(part, None)
+        folder, prefix = Folder(self.spark, self._write(table, rows.select(*table.columns, by), by)), f"{by}="
+        written = {name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)}
+        if strays := written.difference(parts):
+            raise ValueError(f"Rows of {table.name} fell into parts {sorted(strays)}, which were not to be replaced")
+        self.keep(table, self.parts(table).keys() - parts)
+        for part in sorted(written):
+            self._link(table, part, folder.child(prefix + part))
 
     def put_checked(self, accepted: Table, rejected: Table, part: str, rows: DataFrame) -> DataFrame:
         """In one pass, put the rows that have a ``reason`` in one table and the others in another.

@@ -9,13 +9,25 @@ from pyspark.sql import functions as F
 
 from carrel import rules
 from carrel.concurrency import concurrently
-from carrel.operators.frames import value_range
+from carrel.operators.frames import union_all, value_range
 from carrel.operators.joins import JoinKey, lookup
-from carrel.schema import DIMENSIONS, FACTS, STAR_TABLES, Dimension, Table, dimension_of, owner_of
+from carrel.schema import (
+    DAILY_GRAIN,
+    DAILY_TOTALS,
+    DIMENSIONS,
+    FACT_KINDS,
+    FACTS,
+    LOAD_AUDIT,
+    QUARANTINED_ROWS,
+    STAR_TABLES,
+    Dimension,
+    Table,
+    dimension_of,
+    owner_of,
+)
 from carrel.sources.scratch import materialize
 from carrel.sources.store import BASE_PART, Snapshot, TableStore
 
-FACT_KINDS = ("is_loan", "is_session", "is_booking")
 LAST_LOAD_MARK = "warehouse.last_load_id"
 
 _LOAD_PART_PREFIX = "load-"
@@ -26,11 +38,29 @@ def load_part(load_id: int) -> str:
     return f"{_LOAD_PART_PREFIX}{load_id}"
 
 
+def totals_part(fact_path: str) -> str:
+    """The part of ``DAILY_TOTALS`` for a folder of facts. Rewritten facts get a new folder, so none goes stale."""
+    return "/".join(fact_path.split("/")[-2:])
+
+
 def fact_kinds() -> dict[str, Column]:
     """What a fact counts as. A booking's purpose is free text, so it can count as a loan or session too."""
-    purpose = F.col("purpose")
-    tests = purpose == rules.LOAN_PURPOSE, purpose == rules.SESSION_PURPOSE, F.col("room_key").isNotNull()
-    return dict(zip(FACT_KINDS, tests))
+    return {
+        "is_loan": F.col("purpose") == rules.LOAN_PURPOSE,
+        "is_session": F.col("purpose") == rules.SESSION_PURPOSE,
+        "is_booking": F.col("room_key").isNotNull(),
+    }
+
+
+def _as_totals(facts: DataFrame) -> DataFrame:
+    """Each fact as a total of its own."""
+    measures = {
+        "facts": F.lit(1),
+        "minutes": F.col("duration_minutes"),
+        "min_quantity": F.col("quantity"),
+        "max_quantity": F.col("quantity"),
+    }
+    return facts.withColumns({**fact_kinds(), **measures})
 
 
 def _by_owner(attributes: Iterable[str]) -> dict[Dimension, list[str]]:
@@ -51,7 +81,7 @@ class Warehouse:
     ) -> None:
         self.snapshot = snapshot
         self.spark = snapshot.spark
-        self._facts = facts
+        self._other_facts = facts
         self._summaries = summaries or {}
 
     @classmethod
@@ -62,6 +92,25 @@ class Warehouse:
             raise FileNotFoundError(f"There is no warehouse at {location}")
         return cls(snapshot)
 
+    def with_facts(self, facts: DataFrame) -> "Warehouse":
+        """These dimensions with other facts, to ask the same questions of a subset or of new arrivals."""
+        return Warehouse(self.snapshot, facts)
+
+    def summarized(self, *grains: Sequence[str]) -> "Warehouse":
+        """The same state, with totals computed once at each grain for all the questions that they cover."""
+        summaries = concurrently(self.spark, *(partial(materialize, self.totals(*grain)) for grain in grains))
+        return Warehouse(self.snapshot, self._other_facts, dict(zip(map(frozenset, grains), summaries)))
+
+    def create_views(self) -> None:
+        """Make this state's tables available to ``spark.sql`` under their own names."""
+        for table in (*STAR_TABLES, QUARANTINED_ROWS, LOAD_AUDIT):
+            rows = self.facts if table is FACTS else self.snapshot.read(table)
+            rows.createOrReplaceTempView(table.name)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self._facts_in(self.snapshot.parts(FACTS)) if self._other_facts is None else self._other_facts
+
     @property
     def separate_loads(self) -> list[int]:
         """The loads that have a part of their own. The others lie together in the base part."""
@@ -70,25 +119,12 @@ class Warehouse:
 
     @property
     def base_facts(self) -> DataFrame:
-        """The facts of the base part, without those of loads that have been run again since."""
-        return self.snapshot.read(FACTS, [BASE_PART]).where(~F.col("load_id").isin(self.separate_loads))
-
-    @cached_property
-    def facts(self) -> DataFrame:
-        if self._facts is not None:
-            return self._facts
-        if not self.separate_loads:
-            return self.snapshot.read(FACTS)
-        return self.base_facts.unionByName(self.snapshot.read(FACTS, map(load_part, self.separate_loads)))
-
-    def with_facts(self, facts: DataFrame) -> "Warehouse":
-        """These dimensions around other facts, to ask the same questions of a subset or of new arrivals."""
-        return Warehouse(self.snapshot, facts)
+        return self._facts_in([BASE_PART])
 
     def facts_of(self, load_id: int) -> DataFrame:
         """The facts of one load, read from its own files alone if it has any."""
         if load_id in self.separate_loads:
-            return self.snapshot.read(FACTS, [load_part(load_id)])
+            return self._facts_in([load_part(load_id)])
         return self.base_facts.where(F.col("load_id") == load_id)
 
     def last_load_id(self) -> int:
@@ -119,8 +155,9 @@ class Warehouse:
         # Rooms and students may need a shuffle, so they come first, while the rows are still narrow.
         for dimension in reversed(DIMENSIONS):
             if dimension in named:
-                members, key = self.members(dimension.table, *named[dimension]), JoinKey(self.facts, dimension.fact_key)
-                rows = lookup(rows, members, key, "inner" if dimension in required else "left")
+                members = self.members(dimension.table, *named[dimension])
+                how = "inner" if dimension in required else "left"
+                rows = lookup(rows, members, JoinKey(self.facts, dimension.fact_key), how)
         return rows
 
     def totals(self, *grain: str) -> DataFrame:
@@ -129,11 +166,8 @@ class Warehouse:
         The measures are ``facts`` (a count), ``quantity`` and ``minutes`` (sums), ``min_quantity`` and
         ``max_quantity``. Spark drops those that go unused and moves filters on the grain into the scan.
         """
-        covering = (summary for keys, summary in self._summaries.items() if keys.issuperset(grain))
-        source = next(covering, None)
-        if source is None:
-            source = self._fact_measures()
-        return source.groupBy(*grain).agg(
+        by_grain = self._smallest_source(set(grain)).groupBy(*grain)
+        return by_grain.agg(
             F.sum("facts").alias("facts"),
             F.sum("quantity").alias("quantity"),
             F.sum("minutes").alias("minutes"),
@@ -161,22 +195,28 @@ class Warehouse:
             usage = usage.join(members, dimension.fact_key)
         return usage
 
-    def summarized(self, *grains: Sequence[str]) -> "Warehouse":
-        """The same state, with totals stored at each grain; questions that one covers skip the fact table."""
-
-        def summarize(grain: Sequence[str]) -> DataFrame:
-            return materialize(self.totals(*grain))
-
-        summaries = concurrently(self.spark, *(partial(summarize, grain) for grain in grains))
-        return Warehouse(self.snapshot, self._facts, dict(zip(map(frozenset, grains), summaries)))
-
-    def _fact_measures(self) -> DataFrame:
-        """Each fact as a total of its own."""
-        quantity = F.col("quantity")
-        measures = {
-            "facts": F.lit(1),
-            "minutes": F.col("duration_minutes"),
-            "min_quantity": quantity,
-            "max_quantity": quantity,
-        }
-        return self.facts.withColumns({**fact_kinds(), **measures})
+    def _smallest_source(self, grain: set[str]) -> DataFrame:
+        """Rows that add up to the totals at ``grain``: a summary, else stored totals, else the facts."""
+        for keys, summary in self._summaries.items():
+            if grain <= keys:
+                return summary
+        wanted = {part: totals_part(path) for part, path in self.snapshot.parts(FACTS).items()}
+        stored = {part: name for part, name in wanted.items() if name in self.snapshot.parts(DAILY_TOTALS)}
+        if stored and grain <= set(DAILY_GRAIN) and self._other_facts is None:
+            newer_facts = self._facts_in(wanted.keys() - stored.keys())
+            return union_all([self._current_rows(DAILY_TOTALS, stored), _as_totals(newer_facts)])
+        return _as_totals(self.facts)
+
+    def _facts_in(self, parts: Iterable[str]) -> DataFrame:
+        return self._current_rows(FACTS, {part: part for part in parts})
+
+    def _current_rows(self, table: Table, by_fact_part: Mapping[str, str]) -> DataFrame:
+        """The parts of ``table`` that stand for some parts of the facts.
+
+        Where a load of the base part has been run again, its own part counts and its rows in the base do not.
+        """
+        if BASE_PART not in by_fact_part or not self.separate_loads:
+            return self.snapshot.read(table, by_fact_part.values())
+        base = self.snapshot.read(table, [by_fact_part[BASE_PART]])
+        others = self.snapshot.read(table, (name for part, name in by_fact_part.items() if part != BASE_PART))
+        return base.where(~F.col("load_id").isin(self.separate_loads)).unionByName(others)

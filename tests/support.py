@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from carrel.schema import Table
+from carrel.schema import FACTS, Table
+from carrel.sources.literals import literal_rows
+from carrel.sources.store import TableStore
+from carrel.warehouse import load_part
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -49,6 +52,13 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
     return str(folder)
 
 
+def put_loads(store: TableStore, *facts: Mapping) -> None:
+    """Commit each fact as the whole of its load."""
+    with store.transaction() as changes:
+        for fact in facts:
+            changes.put(FACTS, load_part(fact["load_id"]), literal_rows(store.spark, FACTS, [fact]))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a folder."""
     connection = duckdb.connect()

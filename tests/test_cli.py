@@ -1,6 +1,8 @@
 """The command line, from feeds to published files."""
 
 import json
+import shlex
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from carrel import Warehouse, schema
 from carrel.cli import main
 from carrel.sources.jdbc import embedded_table
 from carrel.sources.literals import literal_rows
+from carrel.sources.parquet import read_table
 from tests.rows import booking, loan, session
 from tests.support import rows_of, write_files, write_tables
 
@@ -18,7 +21,7 @@ def carrel(spark, capsys):
     """Runs a command and returns what it printed."""
 
     def run(command: str) -> str:
-        main(command.split(), spark)
+        main(shlex.split(command), spark)
         return capsys.readouterr().out
 
     return run
@@ -33,6 +36,7 @@ def test_a_doubled_load_is_repaired_and_the_dashboard_published(carrel, tmp_path
 
     carrel(f"repair replayed-loads --warehouse {location}")
     carrel(f"compact --facts --warehouse {location}")
+    carrel(f"summarize --warehouse {location}")
     carrel(f"publish dashboards --warehouse {location} --output {tmp_path}/out")
 
     (sheet,) = Path(tmp_path, "out", "executive_dashboard.csv").glob("*.csv")
@@ -54,6 +58,26 @@ def test_files_are_loaded_with_the_chosen_options(spark, carrel, tmp_path, locat
     assert rows_of(usage, "department_name", "date_key") == [("Law", 20250305), ("Unknown", 20250304)]
 
 
+def test_a_relational_warehouse_is_imported_and_answers_sql(spark, carrel, odd_dir, location):
+    database = embedded_table(spark, schema.FACTS.name)
+    originals = {table: read_table(spark, odd_dir, table).drop("load_id") for table in schema.STAR_TABLES}
+    for table, rows in originals.items():
+        replace(database, name=table.name).append(rows)
+
+    carrel(f"import --url {database.url} --warehouse {location}")
+
+    imported = Warehouse.open(spark, location).snapshot
+    for table, rows in originals.items():
+        assert rows_of(imported.read(table).drop("load_id")) == rows_of(rows)
+    query = "SELECT max(load_id) || min(student_id) FROM fact_library_usage JOIN dim_student USING (student_key)"
+    assert "|0S1 " in carrel(f"sql --warehouse {location} '{query}'")
+
+
+def test_upkeep_of_a_mistyped_location_is_an_error(carrel, location):
+    with pytest.raises(FileNotFoundError):
+        carrel(f"compact --warehouse {location}")
+
+
 @pytest.mark.parametrize("command", ["run no_such_job data", "run top_students data --output out", "load"])
 def test_a_wrong_command_is_refused_before_spark_is_needed(command):
     with pytest.raises(SystemExit):

@@ -12,7 +12,7 @@ from carrel.plans import queries, sql
 from carrel.plans.calendar import audit_calendar, build_calendar, repair_calendar
 from carrel.plans.dimensions import extend_students
 from carrel.plans.facts import build_facts, check_delivery, split_checked
-from carrel.plans.maintenance import compact_warehouse
+from carrel.plans.upkeep import compact_warehouse
 from carrel.rules import CALENDAR_START
 from carrel.sources.jdbc import embedded_table
 from carrel.sources.literals import literal_rows

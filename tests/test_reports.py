@@ -10,10 +10,8 @@ import pytest
 from carrel import TableStore, Warehouse, schema
 from carrel.reports import dashboards, olap, publish, standard
 from carrel.sources.csv_export import export_csv
-from carrel.sources.literals import literal_rows
-from carrel.warehouse import load_part
 from tests.rows import calendar_day, fact
-from tests.support import plan_of, rows_of, write_tables
+from tests.support import plan_of, put_loads, rows_of, write_tables
 
 MONTHS = list(calendar.month_name)
 
@@ -61,12 +59,6 @@ def small_dir(tmp_path):
     return write_tables(tmp_path / "small", tables)
 
 
-def put_load(spark, warehouse_dir, load_id, **cells):
-    with TableStore(spark, warehouse_dir).transaction() as changes:
-        rows = literal_rows(spark, schema.FACTS, [fact(load_id=load_id, **cells)])
-        changes.put(schema.FACTS, load_part(load_id), rows)
-
-
 @pytest.mark.parametrize("report", ROW_ORDERS, ids=lambda report: report.__name__)
 def test_rows_come_in_the_documented_order(spark, sample_dir, report):
     keys = [ROW_ORDERS[report](row) for row in report(Warehouse.open(spark, sample_dir)).collect()]
@@ -95,7 +87,7 @@ def test_an_unknown_attribute_is_refused(spark, small_dir):
 
 def test_an_opened_warehouse_does_not_see_later_loads(spark, small_dir):
     before = Warehouse.open(spark, small_dir)
-    put_load(spark, small_dir, 3)
+    put_loads(TableStore(spark, small_dir), fact(load_id=3))
     assert rows_of(standard.total_book_transactions(before)) == [(0,)]
     assert rows_of(standard.total_book_transactions(Warehouse.open(spark, small_dir))) == [(1,)]
 
@@ -164,10 +156,9 @@ class TestDashboardRefresh:
         return days_after_refresh
 
     def test_new_loads_are_merged_once(self, spark, small_dir, refresh):
-        put_load(spark, small_dir, 3, date_key=20240102)
-        put_load(spark, small_dir, 4, date_key=20240103)
+        put_loads(TableStore(spark, small_dir), fact(load_id=3, date_key=20240102), fact(load_id=4, date_key=20240103))
         assert refresh() == refresh() == {1: (0, "unchanged"), 2: (23, "updated"), 3: (1, "inserted")}
 
     def test_a_merged_load_that_was_run_again_is_not_counted_twice(self, spark, small_dir, refresh):
-        put_load(spark, small_dir, 1, date_key=20240103, quantity=5)
+        put_loads(TableStore(spark, small_dir), fact(load_id=1, date_key=20240103, quantity=5))
         assert refresh() == {1: (0, "inserted"), 3: (5, "inserted")}

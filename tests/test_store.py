@@ -87,6 +87,12 @@ def test_many_parts_are_replaced_in_one_write(spark, store):
     assert (sorted(store.snapshot().parts(NUMBERS)), stored(store)) == (["a", "b"], [7, 8])
 
 
+def test_rows_for_a_part_that_was_not_to_be_replaced_are_refused(spark, store):
+    with pytest.raises(ValueError, match="first"), store.transaction() as changes:
+        changes.put_many(NUMBERS, ["a"], frame(spark, "n bigint, part string", [(7, "first")]), by="part")
+    assert stored(store) == [1, 2]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(2, "odd")], [(1, None), (2, "odd")]])
 def test_checked_rows_go_to_exactly_one_of_two_tables(spark, location, rows):
     with TableStore(spark, location).transaction() as changes:
