@@ -190,7 +190,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carrel").setLevel(logging.INFO)
     spark = spark or build_session()
-    if args.action in (_repair, _drop_load, _compact, _summarize):
-        # A mistyped location would otherwise pass for a warehouse with nothing to do.
-        Warehouse.open(spark, args.warehouse)
-    args.action(spark, args)
+    try:
+        if args.action in (_repair, _drop_load, _compact, _summarize):
+            # A mistyped location would otherwise pass for a warehouse with nothing to do.
+            Warehouse.open(spark, args.warehouse)
+        args.action(spark, args)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"carrel: {error}") from error

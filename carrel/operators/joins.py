@@ -21,6 +21,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, TINY_TABLE_BYTES)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcast if it passes the size check, for joins to rows that have no hot key."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def sized(table: DataFrame) -> DataFrame:
     """A derived table made ready for ``lookup``.
 

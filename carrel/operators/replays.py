@@ -9,7 +9,8 @@ from carrel.sources.scratch import materialize
 
 
 def row_hash(columns: list[str]) -> Column:
-    return F.xxhash64(*columns)
+    """A hash of only 20 bits, so that trillions of them add up without overflow."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 44)
 
 
 def _differing(rows: DataFrame, key: JoinKey, suspects: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def find_replays(rows: DataFrame, batch: str) -> DataFrame:
     suspects that merely share a checksum with their original are compared among themselves in turn.
     """
     content = [column for column in rows.columns if column != batch]
-    checksum = F.struct(F.count("*").alias("size"), F.sum(row_hash(content).cast("decimal(20,0)")).alias("hashes"))
+    checksum = F.struct(F.count("*").alias("size"), F.sum(row_hash(content)).alias("hashes"))
     undecided = rows.groupBy(batch).agg(checksum.alias("checksum"))
     alike, key = Window.partitionBy("checksum"), JoinKey(rows, batch)
     decided = []

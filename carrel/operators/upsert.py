@@ -15,10 +15,10 @@ def rewrite_months(
 ) -> None:
     """Pass the stored rows of every month that occurs in ``touched[time]`` through ``change``.
 
-    The changed rows must fall in those same months.
+    The changed rows must fall in those same months. Parts are named yyyyMM, or 0 for rows without a time.
     """
-    month = F.coalesce(F.date_format(F.to_date(time), "yyyy-MM"), F.lit("undated")).alias("month_part")
-    months = [row[0] for row in touched.select(month).distinct().collect()]
+    month = F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)).alias("month_part")
+    months = [str(row[0]) for row in touched.select(month).distinct().collect()]
     changes.put_many(table, months, change(changes.read(table, months)).select("*", month), by="month_part")
 
 

@@ -11,6 +11,7 @@ from carrel.feeds import Delivery, Feed
 from carrel.functions import members, numbers
 from carrel.functions.dates import calendar_key, parse_date
 from carrel.operators.frames import computed_once, default_missing_columns, union_all
+from carrel.operators.joins import lookup
 
 
 def _date_texts(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -78,11 +79,10 @@ def measure_outcomes(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def room_spellings(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Each spelling of a room with its canonical key and the key that the room dimension gives it."""
+    counts = bookings.groupBy("room_number").agg(F.count("*").alias("bookings"))
+    spellings = counts.withColumn("canonical_key", members.canonical_room_key("room_number"))
     return (
-        bookings.groupBy("room_number")
-        .agg(F.count("*").alias("bookings"))
-        .withColumn("canonical_key", members.canonical_room_key("room_number"))
-        .join(rooms.select("room_key"), F.col("canonical_key") == F.col("room_key"), "left")
+        lookup(spellings, rooms.select("room_key", F.col("room_key").alias("canonical_key")), "canonical_key")
         .fillna({"room_key": rules.UNKNOWN_ROOM})
         .select("room_number", "canonical_key", "room_key", "bookings")
     )
@@ -96,7 +96,7 @@ def resource_spellings(sessions: DataFrame, resources: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sessions"))
         .withColumn("resource_id", members.session_resource_id("resource_type"))
         .withColumn("is_alias", members.aliased_resource_id("resource_type").isNotNull())
-        .join(keys, "resource_id", "left")
+        .transform(lookup, keys, "resource_id")
         .select("resource_type", "resource_id", "is_alias", "resource_key", "sessions")
     )
 

@@ -59,7 +59,7 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot being changed. It reads its own writes; others see them after the commit.
 
-    Different tables may be written from different threads.
+    Different tables and parts may be written from different threads.
     """
 
     def __init__(self, start: Snapshot, folder: Folder) -> None:

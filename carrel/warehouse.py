@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carrel import rules
 from carrel.concurrency import concurrently
 from carrel.operators.frames import union_all, value_range
-from carrel.operators.joins import JoinKey, lookup
+from carrel.operators.joins import JoinKey, broadcast_if_small, lookup
 from carrel.schema import (
     DAILY_GRAIN,
     DAILY_TOTALS,
@@ -192,7 +192,7 @@ class Warehouse:
                 members = members.where(reduce(and_, conditions))
                 # The join implies this filter, but only a filter lets the fact scan skip row groups.
                 usage = usage.where(F.col(dimension.fact_key).between(*value_range(members, dimension.fact_key)))
-            usage = usage.join(members, dimension.fact_key)
+            usage = usage.join(broadcast_if_small(members), dimension.fact_key)
         return usage
 
     def _smallest_source(self, grain: set[str]) -> DataFrame:

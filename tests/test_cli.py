@@ -74,7 +74,7 @@ def test_a_relational_warehouse_is_imported_and_answers_sql(spark, carrel, odd_d
 
 
 def test_upkeep_of_a_mistyped_location_is_an_error(carrel, location):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(SystemExit, match="no warehouse"):
         carrel(f"compact --warehouse {location}")
 
 

@@ -1,6 +1,7 @@
 """The load: what it stores, what it rejects, and that stopping or repeating it does no harm."""
 
 import json
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -18,7 +19,7 @@ from carrel.sources.jdbc import embedded_table
 from carrel.sources.literals import literal_rows
 from carrel.sources.scratch import materialize
 from tests.rows import booking, calendar_day, fact, loan, session
-from tests.support import assert_matches_sql, frame, rows_of, write_files, write_tables
+from tests.support import assert_matches_sql, frame, plan_of, rows_of, write_files, write_tables
 
 
 def deliver(spark, loans=(), sessions=(), bookings=()):
@@ -114,6 +115,12 @@ def test_a_load_gives_the_same_facts_when_no_dimension_can_be_broadcast(spark, n
     assert_matches_sql(queries.load_warehouse(spark, sample_dir), sample_dir, sql.LOADED_FACTS)
 
 
+def test_building_facts_neither_shuffles_them_nor_calls_python_while_the_dimensions_are_small(spark, sample_dir):
+    plan = plan_of(build_facts(TableStore(spark, sample_dir).snapshot(), Delivery.read(spark, sample_dir), load_id=1))
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+    assert "Python" not in plan and "SinglePartition" not in plan
+
+
 def test_columns_that_a_feed_lacks_take_their_defaults(spark, location):
     bare = frame(spark, "note string", [("x",)])
     facts = load_warehouse(spark, Delivery(bare, bare, bare), location).readable_facts

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from carrel import TableStore, Warehouse, schema
+from carrel.plans.calendar import repair_calendar
 from carrel.reports import dashboards, olap, publish, standard
 from carrel.sources.csv_export import export_csv
 from tests.rows import calendar_day, fact
@@ -159,6 +160,14 @@ class TestDashboardRefresh:
         put_loads(TableStore(spark, small_dir), fact(load_id=3, date_key=20240102), fact(load_id=4, date_key=20240103))
         assert refresh() == refresh() == {1: (0, "unchanged"), 2: (23, "updated"), 3: (1, "inserted")}
 
+    def test_facts_appear_once_the_calendar_gains_their_day(self, spark, small_dir, refresh):
+        store = TableStore(spark, small_dir)
+        put_loads(store, fact(load_id=3, date_key=20240109))
+        assert 9 not in refresh()
+        with store.transaction() as changes:
+            repair_calendar(changes)
+        assert refresh()[9] == (1, "inserted")
+
     def test_a_merged_load_that_was_run_again_is_not_counted_twice(self, spark, small_dir, refresh):
         put_loads(TableStore(spark, small_dir), fact(load_id=1, date_key=20240103, quantity=5))
         assert refresh() == {1: (0, "inserted"), 3: (5, "inserted")}
