@@ -97,11 +97,14 @@ def estimated_active_students(warehouse: Warehouse) -> DataFrame:
     The facts are sketched once, by month; the coarser levels merge those sketches.
     """
     levels = ("department_name", "year", "month")
+    merged = F.hll_union_agg("sketch")
+    # Once merged with itself, a sketch estimates from its registers alone and not from the order of its rows.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         warehouse.facts_with("year", "month")
         .groupBy("department_key", "year", "month")
         .agg(F.count("*").alias("facts"), F.hll_sketch_agg("student_key", SKETCH_PRECISION).alias("sketch"))
         .join(warehouse.members(DEPARTMENTS, "department_name"), "department_key")
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
-        .agg(F.sum("facts").alias("facts"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_students"))
+        .agg(F.sum("facts").alias("facts"), estimate.alias("active_students"))
     )

@@ -4,9 +4,11 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from carrel import Warehouse
 from carrel.analytics import queries, sql
+from carrel.analytics.students import estimated_active_students
 from tests import brute_force
-from tests.support import assert_same_rows, fetch
+from tests.support import assert_same_rows, fetch, rows_of
 
 
 def test_active_students_are_estimated_within_five_percent(spark, data_dir):
@@ -23,6 +25,19 @@ def test_active_students_are_estimated_within_five_percent(spark, data_dir):
         assert row.active_students == pytest.approx(students[row[:4]], rel=0.05, abs=2)
 
 
+def test_estimates_of_many_students_do_not_depend_on_repeats_or_row_order(spark, odd_dir):
+    warehouse = Warehouse.open(spark, odd_dir)
+    facts = spark.range(0, 60_000, numPartitions=1).selectExpr(
+        "id AS student_key", "if(id < 1000, 20230105L, 20231231L) AS date_key", "1L AS department_key"
+    )
+    once, twice = (
+        rows_of(estimated_active_students(warehouse.with_facts(rows)), "active_students")
+        for rows in (facts, facts.union(facts).repartition(7))
+    )
+    assert once == twice
+    assert [n for n, in once] == pytest.approx([1_000, 59_000, 60_000, 60_000], rel=0.05)
+
+
 def test_percentiles_are_real_durations_close_to_their_rank(spark, data_dir):
     exact = fetch(
         data_dir,

@@ -182,10 +182,15 @@ class TestChecksAgainstSparseDimensions:
         loans = [loan(checkout_date="2025-03-04", student_id="S9"), loan(student_id="S9"), loan()]
         delivery = deliver(spark, loans, bookings=[booking(duration_hours="inf"), booking()])
         kept, rejected = split_checked(check_delivery(snapshot, delivery))
-        assert rows_of(kept, "student_key", "room_key") == [(3, "R-UNKNOWN")]
+        assert rows_of(kept, "feed", "student_id") == [("room", "S1")]
         assert rows_of(rejected, "reason") == [("bad_hours",), ("no_date",), ("no_resource",), ("no_student",)]
         assert rejected.where("raw_record IS NULL").count() == 0
 
+    def test_a_fact_takes_the_oldest_key_of_its_student_and_the_stand_in_for_its_room(self, spark, snapshot, tmp_path):
+        stored = write_tables(tmp_path, {schema.DEPARTMENTS: [{"department_id": 4, "department_name": "Unknown"}]})
+        built = build_facts(TableStore(spark, stored).snapshot(), deliver(spark, bookings=[booking()]), load_id=1)
+        assert rows_of(built, "student_key", "department_key", "room_key", "reason") == [(3, 4, "R-UNKNOWN", None)]
+
     def test_no_fact_is_built_without_the_unknown_department(self, spark, snapshot):
         built = build_facts(snapshot, deliver(spark, bookings=[booking()]), load_id=1)
         assert rows_of(built, "reason") == [("no_department",)]
