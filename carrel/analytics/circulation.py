@@ -42,7 +42,8 @@ def outstanding_by_day(loans: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     days = calendar.select(F.col("full_date").alias("moment"), "full_date").distinct()
     boundaries = count_boundaries(loan_periods(loans), "start", "end").join(days, "moment", "full").fillna(0)
-    return with_running(boundaries).dropna(subset="full_date").select(
+    on_calendar = with_running(boundaries).dropna(subset="full_date")
+    return on_calendar.select(
         "full_date",
         F.col("starts").alias("checked_out"),
         F.col("ends").alias("returned"),

@@ -19,6 +19,7 @@ from carrel.session import build_session
 from carrel.sources.csv_export import export_csv
 from carrel.sources.jdbc import DatabaseTable
 from carrel.sources.parquet import write_table
+from carrel.sources.store import TableStore
 from carrel.staging.loans import read_loan_dump
 from carrel.warehouse import Warehouse
 
@@ -114,6 +115,12 @@ def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.store_daily_totals(spark, args.warehouse)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a warehouse that its newest versions no longer need."""
+    for folder in TableStore(spark, args.warehouse).unused_folders(args.keep_versions):
+        print(folder)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job by name over a folder, which it only reads, and show the result."""
     output = {"output": args.output} if args.output else {}
@@ -171,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     compactor.add_argument("--facts", action="store_true", help="rewrite the fact table too")
 
     command("summarize", _summarize)
+    command("unused", _unused).add_argument("--keep-versions", type=int, default=10, help="default: %(default)s")
 
     runner = command("run", _run)
     runner.add_argument("job", choices=jobs(), metavar="job", help="one of %(choices)s")
@@ -191,7 +199,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("carrel").setLevel(logging.INFO)
     spark = spark or build_session()
     try:
-        if args.action in (_repair, _drop_load, _compact, _summarize):
+        if args.action in (_repair, _drop_load, _compact, _summarize, _unused):
             # A mistyped location would otherwise pass for a warehouse with nothing to do.
             Warehouse.open(spark, args.warehouse)
         args.action(spark, args)

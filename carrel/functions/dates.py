@@ -61,6 +61,11 @@ def calendar_key(day: Column) -> Column:
     return date_key(F.least(F.greatest(known, F.lit(CALENDAR_START)), F.lit(CALENDAR_END)))
 
 
-def is_before(local_time: str, day: date) -> Column:
-    """Whether a local time precedes ``day``, in any session time zone. Never null, so a split by it loses no row."""
-    return F.isnotnull(local_time) & (F.col(local_time) < F.lit(day.isoformat()).cast("timestamp_ntz"))
+def local_time(text: str) -> Column:
+    """An ISO date or time as a literal that means the same in every session time zone."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def is_before(time: str, day: date) -> Column:
+    """Whether a column of local times precedes ``day``. Never null, so a split by it loses no row."""
+    return F.isnotnull(time) & (F.col(time) < local_time(day.isoformat()))

@@ -1,6 +1,8 @@
-"""Changing rows of a stored table that is kept in one part per month, rewriting only the months concerned."""
+"""Changing rows of a stored table that has one part per month or day, rewriting only the parts concerned."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from enum import IntEnum
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,33 +12,47 @@ from carrel.schema import Table
 from carrel.sources.store import Transaction
 
 
-def rewrite_months(
-    changes: Transaction, table: Table, time: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Pass the stored rows of every month that occurs in ``touched[time]`` through ``change``.
+class Period(IntEnum):
+    """How much time one part covers, as the divisor that turns yyyyMMdd into the part's name."""
 
-    The changed rows must fall in those same months. Parts are named yyyyMM, or 0 for rows without a time.
-    """
-    month = F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)).alias("month_part")
-    months = [str(row[0]) for row in touched.select(month).distinct().collect()]
-    changes.put_many(table, months, change(changes.read(table, months)).select("*", month), by="month_part")
+    DAY = 1
+    MONTH = 100
 
 
-def upsert_greatest(
-    changes: Transaction, table: Table, rows: DataFrame, key: str, time: str, order_by: Sequence[str]
-) -> None:
-    """Keep, for each key, the greatest of its stored and new rows by ``order_by``, nulls lowest.
+@dataclass(frozen=True)
+class PeriodicTable:
+    """A table whose parts go by its ``time`` column. Shorter periods mean smaller rewrites but more files."""
 
-    Taking a maximum makes the result independent of the order of deliveries and of repeats.
-    """
-    touched = rows.select(time)
-    if changes.parts(table):
-        nearby = changes.read(table).where(F.col(key).between(*value_range(rows, key)))
-        touched = touched.union(nearby.join(rows.select(key).distinct(), key, "left_semi").select(time))
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, order_by)))
+    table: Table
+    time: str
+    period: Period = Period.MONTH
 
-    def winners(stored: DataFrame) -> DataFrame:
-        # Spark keeps only each task's best row of a key before the shuffle, so a hot key stays small.
-        return stored.unionByName(table.project(rows)).withColumn("place", place).where(F.col("place") == 1)
+    def rewrite(self, changes: Transaction, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the stored rows of every period that occurs in ``touched`` through ``change``.
 
-    rewrite_months(changes, table, time, touched, winners)
+        The changed rows must fall in those same periods. Rows without a time have a part of their own.
+        """
+        stored_as = Period(changes.marks.setdefault(f"{self.table.name}.period", self.period.value))
+        if stored_as != self.period:
+            raise ValueError(f"{self.table.name} is stored by {stored_as.name}, not by {self.period.name}")
+        day = F.year(self.time) * 10_000 + F.month(self.time) * 100 + F.day(self.time)
+        part = F.coalesce(F.floor(day / self.period.value), F.lit(0)).alias("period")
+        parts = [str(row[0]) for row in touched.select(part).distinct().collect()]
+        changes.put_many(self.table, parts, change(changes.read(self.table, parts)).select("*", part), by="period")
+
+    def upsert(self, changes: Transaction, rows: DataFrame, key: str, order_by: Sequence[str]) -> None:
+        """Keep, for each key, the greatest of its stored and new rows by ``order_by``, nulls lowest.
+
+        Taking a maximum makes the result independent of the order of deliveries and of repeats.
+        """
+        touched = rows.select(self.time)
+        if changes.parts(self.table):
+            nearby = changes.read(self.table).where(F.col(key).between(*value_range(rows, key)))
+            touched = touched.union(nearby.join(rows.select(key).distinct(), key, "left_semi").select(self.time))
+        place = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, order_by)))
+
+        def winners(stored: DataFrame) -> DataFrame:
+            # Spark keeps only each task's best row of a key before the shuffle, so a hot key stays small.
+            return stored.unionByName(self.table.project(rows)).withColumn("place", place).where(F.col("place") == 1)
+
+        self.rewrite(changes, touched, winners)

@@ -1,14 +1,12 @@
 """The table of current loans. A loan is delivered again when it is returned; this keeps its latest state."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
-from carrel.operators.upsert import upsert_greatest
-from carrel.schema import LOANS
+from carrel.operators.upsert import Period, PeriodicTable
+from carrel.schema import LOANS, Table
 from carrel.sources.store import TableStore
 
-CURRENT_LOANS = replace(LOANS, name="current_loans")
+CURRENT_LOANS = Table("current_loans", LOANS.schema)
 
 # The latest record wins. Among simultaneous ones a return wins; the other columns only make ties repeatable.
 _PRECEDENCE = (
@@ -22,8 +20,8 @@ _PRECEDENCE = (
 )
 
 
-def merge_loans(loans: DataFrame, location: str) -> DataFrame:
+def merge_loans(loans: DataFrame, location: str, period: Period = Period.MONTH) -> DataFrame:
     """Merge a delivery of loan rows into the table stored at ``location`` and return that table."""
     with TableStore(loans.sparkSession, location).transaction() as changes:
-        upsert_greatest(changes, CURRENT_LOANS, loans, "transaction_id", "recorded_at", _PRECEDENCE)
+        PeriodicTable(CURRENT_LOANS, "recorded_at", period).upsert(changes, loans, "transaction_id", _PRECEDENCE)
     return changes.read(CURRENT_LOANS)

@@ -23,7 +23,7 @@ from carrel.schema import BOOKINGS, DATES, DEPARTMENTS, FACTS, LOANS, RESOURCES,
 from carrel.sources.jdbc import DatabaseTable, embedded_table
 from carrel.sources.parquet import read_table, write_table
 from carrel.sources.scratch import output_folder
-from carrel.sources.store import TableStore, Transaction
+from carrel.sources.store import Snapshot, TableStore, Transaction
 from carrel.warehouse import Warehouse
 
 TERM_STARTS = (date(2025, 5, 1), date(2025, 9, 1))
@@ -42,19 +42,22 @@ def load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None
     return load.load_warehouse(spark, Delivery.read(spark, data_dir), location).readable_facts
 
 
+def _students_by_arrival(states: list[Snapshot]) -> DataFrame:
+    """The students of the last state, ``added_in`` the first state that has them. Loads only add parts."""
+    arrivals, known_parts = [], set()
+    for number, state in enumerate(states):
+        added = state.read(STUDENTS, state.parts(STUDENTS).keys() - known_parts)
+        arrivals.append(added.select("student_id", "student_key", F.lit(number).alias("added_in")))
+        known_parts.update(state.parts(STUDENTS))
+    return union_all(arrivals)
+
+
 def load_warehouse_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the feeds term by term. Returns each student, the load that added them and their loans per load."""
     store = _working_copy(spark, data_dir, output)
-    states = [store.snapshot()]
+    stored = store.snapshot()
     results = load.load_in_periods(spark, Delivery.read(spark, data_dir), store.location, TERM_STARTS)
-    states += [result.warehouse.snapshot for result in results]
-
-    # Loads only ever add parts to the student dimension, so a member's part tells which load added it.
-    parts = [set(), *(set(state.parts(STUDENTS)) for state in states)]
-    students = union_all(
-        states[-1].read(STUDENTS, after - before).select("student_id", "student_key", F.lit(n).alias("added_in"))
-        for n, (before, after) in enumerate(zip(parts, parts[1:]))
-    )
+    students = _students_by_arrival([stored, *(result.warehouse.snapshot for result in results)])
     per_load = {f"loans_{n}": F.col("load_id") == result.load_id for n, result in enumerate(results, start=1)}
     loans = (
         union_all(result.facts for result in results)
@@ -70,7 +73,8 @@ def load_warehouse_with_options(spark: SparkSession, data_dir: str, output: str
     delivery, location = Delivery.read(spark, data_dir), output_folder(spark, output)
     warehouse = load.load_warehouse(spark, delivery, location, load_id=1, policy=FEWEST_STAND_INS).warehouse
     labels = ("department_name", "year", "month")
-    return warehouse.usage(*labels).groupBy(*labels).agg(
+    months = warehouse.usage(*labels).groupBy(*labels)
+    return months.agg(
         F.sum("facts").alias("facts"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("minutes").alias("total_minutes"),

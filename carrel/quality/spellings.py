@@ -4,8 +4,8 @@ Spellings that differ only in case, accents or punctuation share a *form*. Forms
 
 * By borrowers. A loan names its borrower's department, so if many students who are filed under
   ``Legal Studies`` are usually filed under ``Law``, the two are one department.
-* By abbreviation, where too few borrowers can tell: a form that is the beginning or the initials of exactly
-  one stored department belongs to it.
+* By abbreviation, where too few borrowers can tell: a form that is the beginning, the initials or a
+  contraction of exactly one stored department belongs to it.
 """
 
 import unicodedata
@@ -28,6 +28,8 @@ MIN_VOTE_SHARE = 1 / 3
 # With this many witnesses and no link, a form is a department of its own even if it looks like an abbreviation.
 CONCLUSIVE_WITNESSES = 20
 ABBREVIATION_LENGTHS = range(3, 13)
+# A two-word name is shortened to this many letters of its first word and three of its second: MBio, MarBio.
+CONTRACTION_LENGTHS = (1, 3, 4)
 
 _UNKNOWN_FORM = rules.UNKNOWN_DEPARTMENT.lower()
 _LATIN_LETTERS = "".join(map(chr, range(0xC0, 0x250)))
@@ -57,7 +59,10 @@ def _spellings(loans: DataFrame, sessions: DataFrame, departments: DataFrame) ->
 
 
 def _borrower_verdicts(loans: DataFrame) -> DataFrame:
-    """Per form, its ``witnesses`` (students with several loans) and the ``parent`` that many of them point to."""
+    """Per form, its ``witnesses`` (students with several loans) and the ``parent`` that many of them point to.
+
+    A student points to their ``home``: of their habits, the form that the most students use.
+    """
     uses = materialize(
         loans.where(is_valid_student_id(F.col("student_id")))
         .groupBy("student_id", "department")
@@ -87,7 +92,12 @@ def _abbreviations(stored_forms: DataFrame) -> DataFrame:
         for length in ABBREVIATION_LENGTHS
     )
     initials = F.when(form.contains(" "), F.regexp_replace(form, r"(\S)\S* ?", "$1"))
-    short = stored_forms.select(form.alias("expansion"), F.explode(F.array(*cut_mid_word, initials)).alias("form"))
+    contractions = (
+        F.when(form.rlike(r"^\S+ \S+$"), F.regexp_replace(form, rf"(\S{{1,{first}}})\S* (\S{{1,3}})\S*", "$1$2"))
+        for first in CONTRACTION_LENGTHS
+    )
+    keys = F.explode(F.array(*cut_mid_word, initials, *contractions))
+    short = stored_forms.select(form.alias("expansion"), keys.alias("form"))
     # A stored department that is itself an abbreviation does not compete with its full name.
     full = short.join(short.select(form.alias("expansion")).distinct(), "expansion", "left_anti")
     only_meaning = F.when(F.min("expansion") == F.max("expansion"), F.min("expansion"))
@@ -111,9 +121,7 @@ def conform_departments(loans: DataFrame, sessions: DataFrame, departments: Data
         .select("form", F.coalesce("parent", F.when(in_doubt, F.col("expansion")), "form").alias("linked"))
     )
     grouped = lookup(spellings, connected_components(links).toDF("form", "group"), "form", "inner")
-    preference = F.struct(
-        F.col("stored_id").isNull(), -(F.col("loans") + F.col("sessions")), "stored_id", "spelling"
-    )
+    preference = F.struct(F.col("stored_id").isNull(), -(F.col("loans") + F.col("sessions")), "stored_id", "spelling")
     name = F.when(F.col("form") == _UNKNOWN_FORM, rules.UNKNOWN_DEPARTMENT).otherwise(named_department("spelling"))
     names = grouped.groupBy("group").agg(
         F.min_by(name, preference).alias("department_name"), F.min_by("stored_id", preference).alias("department_id")

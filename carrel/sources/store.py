@@ -161,6 +161,18 @@ class TableStore:
             changes.tables = self.snapshot().tables
         return clone
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders of written rows that none of the newest versions lists: replaced or abandoned ones.
+
+        They may be removed by hand, provided that no job is writing and no clone or reader still needs them.
+        """
+        newest = self.snapshot()
+        kept = map(self.snapshot, range(max(newest.version - keep_versions, 0) + 1, newest.version))
+        used = {path for state in (newest, *kept) for parts in state.tables.values() for path in parts.values()}
+        used |= {path.rpartition("/")[0] for path in used}
+        tables = (Folder(self.spark, self._folder.child(name)) for name in newest.tables if self._folder.has(name))
+        return sorted({table.child(name) for table in tables for name in table.names()} - used)
+
     def _commit(self, changes: Transaction) -> None:
         manifest = {"tables": _rebased(changes.tables, f"{self.location}/", "./"), "marks": changes.marks}
         try:

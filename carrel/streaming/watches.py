@@ -4,20 +4,20 @@ State that grows with the rows is kept in the output table, of which a batch rea
 that it covers, rather than in Spark's state store.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carrel.functions.dates import parse_date
+from carrel.functions.dates import local_time, parse_date
 from carrel.functions.members import is_valid_student_id
 from carrel.operators.frames import value_range
 from carrel.operators.spans import merge_spans
-from carrel.operators.upsert import rewrite_months, upsert_greatest
+from carrel.operators.upsert import Period, PeriodicTable
 from carrel.schema import BOOKINGS, LOCAL_TIME, LONG, TEXT, Table, declare
 from carrel.sources.scratch import materialize
-from carrel.sources.store import Transaction
+from carrel.sources.store import Transaction, new_part_name
 from carrel.streaming.sink import start_stream
 
 DISTINCT_BOOKINGS = Table("distinct_bookings", BOOKINGS.schema)
@@ -28,16 +28,24 @@ VISIT_GAP = timedelta(minutes=30)
 
 
 def drop_redelivered_bookings(bookings: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Append to ``DISTINCT_BOOKINGS`` each row that does not equal an earlier one in every column."""
+    """Append to ``DISTINCT_BOOKINGS`` each row that does not equal an earlier one in every column.
+
+    Copies share their ``recorded_at``. Each part is named after the latest one in it, so a batch opens only
+    the parts that reach into its own time, however long the stream has run.
+    """
+    recorded_at = F.col("recorded_at")
+    time = F.coalesce(recorded_at, local_time(date.min.isoformat()))
 
     def append_new(changes: Transaction, batch: DataFrame) -> None:
-        seen = changes.read(DISTINCT_BOOKINGS)
-        if changes.has(DISTINCT_BOOKINGS):
-            seen = seen.where(F.col("recorded_at").between(*value_range(batch, "recorded_at")))
+        first, last = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+        if first is None:
+            return
+        recent = changes.read(DISTINCT_BOOKINGS, [part for part in changes.parts(DISTINCT_BOOKINGS) if part >= first])
+        seen = recent.where(recorded_at.between(local_time(first), local_time(last)) | recorded_at.isNull())
         # Grouping both sides together combines copies before the shuffle, which an anti-join would not.
         both = batch.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
         distinct = both.groupBy(*BOOKINGS.columns).agg(F.bool_and("is_new").alias("is_new"))
-        changes.append(DISTINCT_BOOKINGS, distinct.where("is_new"))
+        changes.put(DISTINCT_BOOKINGS, f"{last} {new_part_name()}", distinct.where("is_new"))
 
     return start_stream(bookings, location, DISTINCT_BOOKINGS.name, append_new, every)
 
@@ -60,17 +68,23 @@ def watch_lateness(sessions: DataFrame, location: str, every: str | None = None)
     )
 
     def store(changes: Transaction, updated: DataFrame) -> None:
-        upsert_greatest(changes, FEED_LATENESS, materialize(updated), "hour_start", "hour_start", ["sessions"])
+        # An hour's count only grows, so the greater row is the newer one.
+        PeriodicTable(FEED_LATENESS, "hour_start").upsert(changes, materialize(updated), "hour_start", ["sessions"])
 
     return start_stream(hourly, location, FEED_LATENESS.name, store, every, output_mode="update")
 
 
 def track_visits(
-    loans: DataFrame, location: str, gap: timedelta = VISIT_GAP, every: str | None = None
+    loans: DataFrame,
+    location: str,
+    gap: timedelta = VISIT_GAP,
+    period: Period = Period.MONTH,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Group each student's desk records into ``VISITS``, which a pause longer than ``gap`` ends.
 
-    A late record may extend a stored visit or join two of them into one.
+    A late record may extend a stored visit or join two of them into one. A batch rewrites the periods that
+    it can affect, so a busy stream should use ``Period.DAY``.
     """
 
     def absorb(changes: Transaction, batch: DataFrame) -> None:
@@ -82,7 +96,7 @@ def track_visits(
             earliest, latest = value_range(batch, "visit_start")
             in_reach = (F.col("visit_end") >= earliest - F.lit(gap)) & (F.col("visit_start") <= latest + F.lit(gap))
             touched = batch.unionByName(changes.read(VISITS).where(in_reach))
-        rewrite_months(changes, VISITS, "visit_start", touched, merge)
+        PeriodicTable(VISITS, "visit_start", period).rewrite(changes, touched, merge)
 
     # A record on its own is a visit of no length.
     records = loans.where(is_valid_student_id(F.col("student_id"))).select(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from carrel import Delivery, TableStore, Warehouse, load_from_files, load_warehouse, schema
 from carrel.plans import queries, sql
 from carrel.plans.calendar import audit_calendar, build_calendar, repair_calendar
-from carrel.plans.dimensions import extend_students
 from carrel.plans.facts import build_facts, check_delivery, split_checked
+from carrel.plans.load import prepare_dimensions
 from carrel.plans.upkeep import compact_warehouse
 from carrel.rules import CALENDAR_START
 from carrel.sources.jdbc import embedded_table
@@ -162,11 +162,11 @@ def test_a_delivery_needs_a_feed():
         Delivery()
 
 
-def test_students_that_are_already_members_cause_no_write(spark, location):
-    store, delivery = TableStore(spark, location), deliver(spark, [loan()])
+def test_members_that_are_already_stored_cause_no_new_version(spark, location):
+    store, delivery = TableStore(spark, location), deliver(spark, [loan()], [session()], [booking()])
     for _ in range(2):
         with store.transaction() as changes:
-            extend_students(changes, delivery)
+            prepare_dimensions(changes, delivery)
     assert store.snapshot().version == 1
 
 

@@ -19,6 +19,7 @@ EXPECTED = {
     "Legal Studies": "Law",
     "etudes": "Études",
     "MB": "Marine Biology",
+    "MarBio": "Marine Biology",
     "Archit.": "Architecture",
     "PSY": "Psychology",
     "Psych": "Psychology",

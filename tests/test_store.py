@@ -113,6 +113,18 @@ def test_a_clone_of_plain_parquet_tables_leaves_them_untouched(spark, tmp_path,
         TableStore(spark, plain).clone(location)
 
 
+def test_unused_folders_are_those_that_no_kept_version_lists(spark, store, numbers):
+    replaced = store.snapshot().parts(NUMBERS)["first"]
+    with pytest.raises(KeyboardInterrupt), store.transaction() as stopped:
+        stopped.put(NUMBERS, "first", numbers(3))
+        raise KeyboardInterrupt
+    with store.transaction() as changes:
+        changes.put_checked(NUMBERS, REJECTS, "first", frame(spark, "n bigint, reason string", [(4, None)]))
+    abandoned = stopped.parts(NUMBERS)["first"]
+    assert store.unused_folders() == [replaced, abandoned]
+    assert store.unused_folders(keep_versions=2) == [abandoned]
+
+
 def test_a_copied_store_reads_its_own_files(spark, store, location, tmp_path):
     copy = TableStore(spark, str(shutil.copytree(location, tmp_path / "copy")))
     assert stored(copy) == [1, 2]

@@ -1,5 +1,6 @@
 """Streams end with the batch answer whatever the arrival order, the batch sizes and the restarts."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from carrel.staging.sessions import STAGED_SESSIONS
 from carrel.streaming import loading, queries, sql, watches
 from carrel.streaming.sink import caught_up
 from tests.odd_tables import ODD_TABLES, SESSION_FILES
+from tests.rows import booking, loan
 from tests.support import assert_matches_sql, rows_of, write_files, write_rows, write_tables
 
 STREAMS = {
@@ -71,6 +73,24 @@ def test_a_batch_that_was_not_committed_is_done_again(spark, monkeypatch, tmp_pa
     assert_matches_sql(snapshot.read(watches.VISITS), data_dir, sql.DESK_VISITS)
 
 
+def test_a_redelivery_is_recognised_after_later_days_have_arrived(spark, tmp_path, location):
+    times = [None, datetime(2025, 1, 1), datetime(2025, 6, 1)]
+    undated, early, late = (booking(recorded_at=time) for time in times)
+    for name, rows in enumerate([[early, undated], [late], [early], [late, undated]]):
+        write_rows(tmp_path / "room_bookings.parquet" / f"{name}.parquet", schema.BOOKINGS, rows)
+        stored = queries.stream_dedupe_bookings(spark, str(tmp_path), location)
+    assert rows_of(stored, "recorded_at") == list(zip(times))
+
+
+def test_a_late_record_joins_two_visits_across_the_turn_of_a_month(spark, tmp_path, location):
+    before, between, after = (datetime(2025, 2, 1) + timedelta(minutes=minutes) for minutes in (-20, 10, 40))
+    for name, times in enumerate([[before, after], [between]]):
+        rows = [loan(recorded_at=time) for time in times]
+        write_rows(tmp_path / "book_transactions.parquet" / f"{name}.parquet", schema.LOANS, rows)
+        visits = queries.stream_library_visits(spark, str(tmp_path), location)
+    assert rows_of(visits) == [("S1", before, after, 3)]
+
+
 def test_export_files_are_staged_once_each_as_they_land(spark, monkeypatch, tmp_path, location, odd_dir):
     early, late = dict(list(SESSION_FILES.items())[:2]), dict(list(SESSION_FILES.items())[2:])
     folder = write_files(tmp_path / "landing", early)
