@@ -20,7 +20,8 @@ from carrel.plans.current_loans import merge_loans
 from carrel.quality.spellings import conform_departments
 from carrel.reports.publish import export_dashboards
 from carrel.schema import BOOKINGS, DATES, DEPARTMENTS, FACTS, LOANS, RESOURCES, ROOMS, SESSIONS, STUDENTS, Table
-from carrel.sources.jdbc import DatabaseTable, embedded_table
+from carrel.sources.embedded import embedded_table
+from carrel.sources.jdbc import DatabaseTable
 from carrel.sources.parquet import read_table, write_table
 from carrel.sources.scratch import output_folder
 from carrel.sources.store import Snapshot, TableStore, Transaction

@@ -9,7 +9,7 @@ import pytest
 
 from carrel import Warehouse, schema
 from carrel.cli import main
-from carrel.sources.jdbc import embedded_table
+from carrel.sources.embedded import embedded_table
 from carrel.sources.literals import literal_rows
 from carrel.sources.parquet import read_table
 from tests.rows import booking, loan, session

@@ -15,7 +15,7 @@ from carrel.plans.facts import build_facts, check_delivery, split_checked
 from carrel.plans.load import prepare_dimensions
 from carrel.plans.upkeep import compact_warehouse
 from carrel.rules import CALENDAR_START
-from carrel.sources.jdbc import embedded_table
+from carrel.sources.embedded import embedded_table
 from carrel.sources.literals import literal_rows
 from carrel.sources.scratch import materialize
 from tests.rows import booking, calendar_day, fact, loan, session
