@@ -58,7 +58,10 @@ def popular_titles(loans: DataFrame, share: float = 0.002) -> DataFrame:
     those, with all other titles as one group, so the long tail of titles is never shuffled.
     """
     titles = loans.select("book_isbn").where(F.col("book_isbn").isNotNull())
-    candidates = titles.freqItems(["book_isbn"], share / 2).toDF("isbns").select(F.explode("isbns").alias("candidate"))
+    # One task merges the sketches, so their number should follow the size of the cluster, not of the data.
+    sketches = int(loans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = titles.coalesce(sketches).freqItems(["book_isbn"], share / 2).toDF("isbns")
+    candidates = frequent.select(F.explode("isbns").alias("candidate"))
     marked = titles.join(F.broadcast(candidates), F.col("book_isbn") == F.col("candidate"), "left")
     counts = marked.groupBy("candidate").count().withColumn("total", F.sum("count").over(Window.partitionBy()))
     popular = counts.where(F.col("candidate").isNotNull() & (F.col("count") / F.col("total") >= share))

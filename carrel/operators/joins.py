@@ -9,7 +9,8 @@ from carrel.sources.scratch import materialize
 
 # Shuffling the rows never pays for a table this small, whatever the session allows.
 TINY_TABLE_BYTES = 2**20
-# This many of the most frequent values are spread, so no other value has more than a thousandth of the rows.
+# This many of the most frequent values are spread. No other value has more than about a thousandth of the
+# rows, and adaptive execution splits those that still stand out.
 HOT_VALUES = 1000
 # The share of the key column that is counted to find them. It steers partitioning only, never the result.
 COUNTED_SHARE = 0.01

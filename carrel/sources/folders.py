@@ -21,7 +21,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        path = self._path_of(location)
+        path = self._path_of(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
         self.location: str = self._path.toString()
