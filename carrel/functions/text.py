@@ -15,7 +15,7 @@ def trimmed(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether ``text`` is empty or all white space; null for null."""
-    return trimmed(text) == ""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def is_exactly(text: Column, pattern: str) -> Column:

@@ -15,7 +15,7 @@ from carrel.operators.joins import lookup, sized
 from carrel.operators.replays import find_fragments, find_replays
 from carrel.plans.dimensions import rebuild_rooms, without_junk_rooms
 from carrel.schema import DATES, DEPARTMENTS, DIMENSIONS, FACTS, ROOMS, Dimension
-from carrel.sources.literals import literal_rows
+from carrel.sources.literals import no_rows
 from carrel.sources.scratch import materialize
 from carrel.sources.store import BASE_PART, TableStore, Transaction
 from carrel.warehouse import Warehouse, load_part
@@ -67,16 +67,12 @@ def _rewrite_loads(changes: Transaction, affected: DataFrame, change: Transform)
     concurrently(changes.spark, *(partial(changes.put, FACTS, part, change(rows)) for part, rows in parts.items()))
 
 
-def _drop_loads(changes: Transaction, loads: DataFrame) -> None:
-    _rewrite_loads(changes, loads, lambda facts: lookup(facts, loads, "load_id", "left_anti"))
-
-
 def drop_load(spark: SparkSession, location: str, load_id: int) -> None:
-    """Take one load's facts out of the warehouse. Its members, quarantine and audit stay."""
+    """Replace one load's facts by none, which rewrites no file. Its members, quarantine and audit stay."""
     with TableStore(spark, location).transaction() as changes:
         if Warehouse(changes).facts_of(load_id).isEmpty():
             raise ValueError(f"{location} has no facts of load {load_id}")
-        _drop_loads(changes, literal_rows(spark, FACTS, [{"load_id": load_id}]))
+        changes.put(FACTS, load_part(load_id), no_rows(spark, FACTS))
 
 
 def remove_replayed_loads(spark: SparkSession, location: str) -> DataFrame:
@@ -88,7 +84,7 @@ def remove_replayed_loads(spark: SparkSession, location: str) -> DataFrame:
         warehouse = Warehouse(changes)
         loads = warehouse.totals("load_id").select("load_id", "facts", F.col("quantity").alias("total_quantity"))
         replays = materialize(find_replays(warehouse.facts, "load_id"))
-        _drop_loads(changes, replays)
+        _rewrite_loads(changes, replays, lambda facts: lookup(facts, replays, "load_id", "left_anti"))
     return loads.join(replays, "load_id", "left")
 
 

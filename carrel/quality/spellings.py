@@ -4,8 +4,8 @@ Spellings that differ only in case, accents or punctuation share a *form*. Forms
 
 * By borrowers. A loan names its borrower's department, so if many students who are filed under
   ``Legal Studies`` are usually filed under ``Law``, the two are one department.
-* By abbreviation, where too few borrowers can tell: a form that is the beginning, the initials or a
-  contraction of exactly one stored department belongs to it.
+* By resemblance, where too few borrowers can tell: a form that abbreviates or slightly misspells exactly one
+  stored department belongs to it.
 """
 
 import unicodedata
@@ -22,14 +22,17 @@ from carrel.sources.scratch import materialize
 
 # A form is a habit of a student if it is on this share of their loans. Shared accounts have no habits.
 HABIT_SHARE = 0.2
-# A link needs this many of a form's witnesses in favour, and this share of them.
-MIN_VOTES = 2
+# A link needs this share of a form's witnesses, counting a few imaginary ones against, so that chance cannot make one.
 MIN_VOTE_SHARE = 1 / 3
-# With this many witnesses and no link, a form is a department of its own even if it looks like an abbreviation.
+DOUBTERS = 3
+# With this many witnesses and no link, a form is a department of its own, whatever it resembles.
 CONCLUSIVE_WITNESSES = 20
-ABBREVIATION_LENGTHS = range(3, 13)
+
+SHORTEST_ABBREVIATION = 3
 # A two-word name is shortened to this many letters of its first word and three of its second: MBio, MarBio.
 CONTRACTION_LENGTHS = (1, 3, 4)
+# Longer stored texts are junk rather than names, and have no variants.
+LONGEST_NAME = 100
 
 _UNKNOWN_FORM = rules.UNKNOWN_DEPARTMENT.lower()
 _LATIN_LETTERS = "".join(map(chr, range(0xC0, 0x250)))
@@ -80,28 +83,39 @@ def _borrower_verdicts(loans: DataFrame) -> DataFrame:
     )
     votes = lookup(uses, sized(homes), "student_id", "inner").groupBy("form", "home").count()
     winner, witnesses = F.max(F.when(F.col("home") != F.col("form"), F.struct("count", "home"))), F.sum("count")
-    is_clear = (winner["count"] >= MIN_VOTES) & (winner["count"] >= MIN_VOTE_SHARE * witnesses)
+    is_clear = winner["count"] >= MIN_VOTE_SHARE * (witnesses + DOUBTERS)
     return votes.groupBy("form").agg(witnesses.alias("witnesses"), F.when(is_clear, winner["home"]).alias("parent"))
 
 
-def _abbreviations(stored_forms: DataFrame) -> DataFrame:
-    """Each ``form`` that abbreviates a stored department, with that ``expansion`` unless there are several."""
-    form = F.col("form")
-    cut_mid_word = (
-        F.when(~F.substring(form, length + 1, 1).isin("", " "), F.substring(form, 1, length))
-        for length in ABBREVIATION_LENGTHS
-    )
-    initials = F.when(form.contains(" "), F.regexp_replace(form, r"(\S)\S* ?", "$1"))
+def _variants(name: Column) -> Column:
+    """An array, with nulls, of the likely abbreviations and typing slips of a form."""
+
+    def cut_mid_word(text: Column, at: Column) -> Column:
+        is_mid_word = ~F.substring(text, at + 1, 1).isin("", " ")
+        return F.when((at >= SHORTEST_ABBREVIATION) & is_mid_word, F.left(text, at))
+
+    def changed_at(at: Column) -> Column:
+        before, letter, following = F.left(name, at - 1), F.substring(name, at, 1), F.substring(name, at + 1, 1)
+        dropped = F.concat(before, F.substr(name, at + 1))
+        swapped = F.concat(before, following, letter, F.substr(name, at + 2))
+        return F.array(cut_mid_word(name, at), cut_mid_word(F.substring_index(name, " ", -1), at), dropped, swapped)
+
+    initials = F.when(name.contains(" "), F.regexp_replace(name, r"(\S)\S* ?", "$1"))
     contractions = (
-        F.when(form.rlike(r"^\S+ \S+$"), F.regexp_replace(form, rf"(\S{{1,{first}}})\S* (\S{{1,3}})\S*", "$1$2"))
-        for first in CONTRACTION_LENGTHS
+        F.regexp_replace(name, rf"^(\S{{1,{length}}})\S* (\S{{1,3}})\S*$", "$1$2") for length in CONTRACTION_LENGTHS
     )
-    keys = F.explode(F.array(*cut_mid_word, initials, *contractions))
-    short = stored_forms.select(form.alias("expansion"), keys.alias("form"))
+    by_position = F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), changed_at))
+    return F.concat(by_position, F.array(initials, *contractions))
+
+
+def _resemblances(stored_forms: DataFrame) -> DataFrame:
+    """Each ``form`` that is a variant of a stored department, with that ``full_form`` unless there are several."""
+    names = stored_forms.where(F.length("form") <= LONGEST_NAME).toDF("full_form")
+    variants = names.withColumn("form", F.explode(_variants(F.col("full_form")))).where("form <> full_form")
     # A stored department that is itself an abbreviation does not compete with its full name.
-    full = short.join(short.select(form.alias("expansion")).distinct(), "expansion", "left_anti")
-    only_meaning = F.when(F.min("expansion") == F.max("expansion"), F.min("expansion"))
-    return full.dropna().groupBy("form").agg(only_meaning.alias("expansion"))
+    of_full_names = variants.join(variants.select(F.col("form").alias("full_form")), "full_form", "left_anti")
+    only_meaning = F.when(F.min("full_form") == F.max("full_form"), F.min("full_form"))
+    return of_full_names.groupBy("form").agg(only_meaning.alias("full_form"))
 
 
 def conform_departments(loans: DataFrame, sessions: DataFrame, departments: DataFrame) -> DataFrame:
@@ -117,8 +131,8 @@ def conform_departments(loans: DataFrame, sessions: DataFrame, departments: Data
         spellings.select("form")
         .distinct()
         .join(_borrower_verdicts(loans), "form", "left")
-        .join(_abbreviations(stored_forms), "form", "left")
-        .select("form", F.coalesce("parent", F.when(in_doubt, F.col("expansion")), "form").alias("linked"))
+        .join(_resemblances(stored_forms), "form", "left")
+        .select("form", F.coalesce("parent", F.when(in_doubt, F.col("full_form")), "form").alias("linked"))
     )
     grouped = lookup(spellings, connected_components(links).toDF("form", "group"), "form", "inner")
     preference = F.struct(F.col("stored_id").isNull(), -(F.col("loans") + F.col("sessions")), "stored_id", "spelling")

@@ -20,6 +20,9 @@ EXPECTED = {
     "etudes": "Études",
     "MB": "Marine Biology",
     "MarBio": "Marine Biology",
+    "BIOL": "Marine Biology",
+    "Archeology": "Archaeology",
+    "Architectuer": "Architecture",
     "Archit.": "Architecture",
     "PSY": "Psychology",
     "Psych": "Psychology",
