@@ -28,15 +28,25 @@ BOOKING_FEED = Feed(rules.ROOM, BOOKINGS, "booking_date", "booking_id", None, ru
 FEEDS = (LOAN_FEED, SESSION_FEED, BOOKING_FEED)
 
 
-@dataclass(frozen=True)
+def _with_standard_names(rows: DataFrame | None, table: Table) -> DataFrame | None:
+    if rows is None:
+        return None
+    renames = {source: name for name, source in table.match(rows.columns).items() if source != name}
+    return rows.withColumnsRenamed(renames) if renames else rows
+
+
 class Delivery:
-    """Rows of one, two or all three feeds that are to be loaded together."""
+    """Rows of one, two or all three feeds that are to be loaded together.
 
-    loans: DataFrame | None = None
-    sessions: DataFrame | None = None
-    bookings: DataFrame | None = None
+    Columns are recognised in any naming style, so ``StudentID`` is ``student_id``.
+    """
 
-    def __post_init__(self) -> None:
+    def __init__(
+        self, loans: DataFrame | None = None, sessions: DataFrame | None = None, bookings: DataFrame | None = None
+    ) -> None:
+        self.loans = _with_standard_names(loans, LOANS)
+        self.sessions = _with_standard_names(sessions, SESSIONS)
+        self.bookings = _with_standard_names(bookings, BOOKINGS)
         if not list(self):
             raise ValueError("A delivery needs at least one of loans, sessions and bookings")
 

@@ -32,11 +32,15 @@ class Table:
         return F.lit(None).cast(self.schema[column].dataType.simpleString()).alias(column)
 
     def project(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with this table's columns in order; those it lacks are null."""
-        present = rows.columns
-        if present == self.columns:
-            return rows
-        return rows.select(*(name if name in present else self.null(name) for name in self.columns))
+        """``rows`` with this table's columns, in its order and types; those that it lacks are null."""
+        present = {field.name: field.dataType for field in rows.schema}
+
+        def column(field: T.StructField) -> Column | str:
+            if field.name not in present:
+                return self.null(field.name)
+            return field.name if present[field.name] == field.dataType else F.col(field.name).cast(field.dataType)
+
+        return rows.select(*map(column, self.schema))
 
     def match(self, foreign_columns: Iterable[str]) -> dict[str, str]:
         """What another system calls each of this table's columns that it has, such as ``StudentID``."""

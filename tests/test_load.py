@@ -131,6 +131,14 @@ def test_columns_that_a_feed_lacks_take_their_defaults(spark, location):
     ]
 
 
+def test_a_feed_may_use_other_naming_styles_and_types(spark, location):
+    columns = "BookingID string, StudentID string, RoomNumber int, BookingDate date, DurationHours float"
+    bookings = frame(spark, columns, [("1", "S1", 12, date(2025, 3, 3), 1.5), ("2", "S1", 12, None, float("inf"))])
+    result = load_warehouse(spark, Delivery(bookings=bookings), location)
+    assert rows_of(result.readable_facts) == [("room", 20250303, "S1", "Unknown", None, "R12", 90, 0, "Study")]
+    assert rows_of(result.quarantined, "source_id", "reason") == [(2, "bad_hours")]
+
+
 def test_loading_a_database_table_and_export_files(spark, tmp_path, location):
     loans = embedded_table(spark, "loans")
     loans.append(frame(spark, "TransactionID int, StudentID string, CheckoutDate date", [(1, "S1", date(2025, 3, 3))]))
