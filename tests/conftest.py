@@ -18,9 +18,12 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "3g",
-            # The tables are tiny, so quick compilation matters more than fast compiled code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The tables are tiny, so the fixed cost of each job and file decides how long the tests take.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # A zone with clock changes shows up any job that treats local times as instants.
             "spark.sql.session.timeZone": "Europe/Berlin",
         }
