@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept, matched by column name; a column that a frame lacks is null."""
@@ -18,6 +20,17 @@ def default_missing_columns(rows: DataFrame, defaults: Mapping[str, object]) ->
     return rows.withColumns(absent) if absent else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: a table's size on disk, or a generous guess for derived rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def on_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal out rows that are costly to work on but take too little disk for Spark to give each core a split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *unique_key) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """A column's smallest and largest value, as literals that let another scan skip files.
 

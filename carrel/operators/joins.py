@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.operators.frames import estimated_bytes
 from carrel.sources.scratch import materialize
 
 # Shuffling the rows never pays for a table this small, whatever the session allows.
@@ -19,7 +20,7 @@ COUNTED_SHARE = 0.01
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is tiny or within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, TINY_TABLE_BYTES)
+    return estimated_bytes(table) <= max(threshold, TINY_TABLE_BYTES)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
