@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from carrel import schema
+from carrel import Delivery, Warehouse, schema
 from carrel.reports.sql import DAILY_FIGURES
 from carrel.sources.parquet import stream_table
 from carrel.sources.store import TableStore
@@ -73,6 +73,28 @@ def test_a_batch_that_was_not_committed_is_done_again(spark, monkeypatch, tmp_pa
     assert_matches_sql(snapshot.read(watches.VISITS), data_dir, sql.DESK_VISITS)
 
 
+def test_a_running_load_takes_new_files_and_keeps_the_keys_it_gave_out(spark, tmp_path, location):
+    def deliver(name, *students):
+        write_rows(tmp_path / name, schema.LOANS, [loan(student_id=student) for student in students])
+        (tmp_path / name).rename(landing / name)
+
+    landing = tmp_path / "book_transactions.parquet"
+    landing.mkdir()
+    deliver("first.parquet", "S2")
+    streams = Delivery(loans=stream_table(spark, str(tmp_path), schema.LOANS))
+    running = loading.load_continuously(streams, location, every="1 second")
+    try:
+        running.processAllAvailable()
+        deliver("second.parquet", "S1", "S2")
+        # A trigger that was already under way may have missed the file.
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    facts = Warehouse.open(spark, location).facts_with("student_id")
+    assert rows_of(facts, "load_id", "student_id", "student_key") == [(1, "S2", 2), (2, "S1", 3), (2, "S2", 2)]
+
+
 def test_a_redelivery_is_recognised_after_later_days_have_arrived(spark, tmp_path, location):
     times = [None, datetime(2025, 1, 1), datetime(2025, 6, 1)]
     undated, early, late = (booking(recorded_at=time) for time in times)
