@@ -2,13 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carrel.operators.frames import estimated_bytes
 from carrel.sources.scratch import materialize
 
-# Shuffling the rows never pays for a table this small, whatever the session allows.
+# Shuffling the rows never pays for a table this small, so only a session that forbids broadcasts does it.
 TINY_TABLE_BYTES = 2**20
 # This many of the most frequent values are spread. No other value has more than about a thousandth of the
 # rows, and adaptive execution splits those that still stand out.
@@ -18,9 +19,9 @@ COUNTED_SHARE = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is tiny or within the session's broadcast threshold."""
+    """Whether the session allows broadcasts and Spark's size estimate of ``table`` is tiny or within its threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= max(threshold, TINY_TABLE_BYTES)
+    return threshold >= 0 and estimated_bytes(table) <= max(threshold, TINY_TABLE_BYTES)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -67,18 +68,26 @@ def _with_spread(rows: DataFrame, key: JoinKey) -> DataFrame:
     return marked.withColumn("spread", F.coalesce("spread", F.lit(1))).drop("hot_value")
 
 
+def _row_hash(rows: DataFrame, key: JoinKey) -> Column:
+    """A number that varies among the rows of one key. Texts, which may be long, count only if nothing else does."""
+    others = [field for field in rows.schema if field.name != key.name]
+    numbers = [field for field in others if isinstance(field.dataType, (T.NumericType, T.DatetimeType))]
+    texts = [field for field in others if isinstance(field.dataType, (T.StringType, T.BinaryType))]
+    return F.xxhash64(F.spark_partition_id(), *(rows[field.name] for field in numbers or texts))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | JoinKey, how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to ``table`` in which no task gets all rows of a hot key.
 
     A table that passes the size check is broadcast, and the rows stay where they are. Otherwise the rows of
     each hot value, null included, are salted over several partitions, and only that value's row of the
-    table is repeated. The salt comes from a row's input partition, so equal rows are spread too, and a task
-    that is run again sends its rows to the same places.
+    table is repeated. The salt comes from a row's values and its input partition, so a key is spread whether
+    its rows are equal or lie together, and a task that is run again sends its rows to the same places.
     """
     key = on if isinstance(on, JoinKey) else JoinKey(rows, on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key.name, how)
-    salt = F.spark_partition_id() % F.col("spread")
+    salt = F.when(F.col("spread") > 1, F.pmod(_row_hash(rows, key), F.col("spread"))).otherwise(0).cast("int")
     salted = _with_spread(rows, key).withColumn("salt", salt).drop("spread")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("spread") - 1))
     repeated = _with_spread(table, key).withColumn("salt", every_salt).drop("spread")

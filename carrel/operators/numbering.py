@@ -1,18 +1,13 @@
 """Consecutive numbers in sort order, without moving the rows to one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrel.schema import INT, LONG, declare
-from carrel.sources.literals import literal_rows
 from carrel.sources.scratch import materialize
 
-_SHIFTS = declare("shifts", range_id=INT, shift=LONG)
-
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -24,15 +19,14 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, af
 
     The rows are range-sorted and stored with ids that are consecutive within each range. Sampling picks
     the ranges, so storing them is what keeps the numbers the same when a task is run again. Only one row
-    per shuffle partition is collected and broadcast.
+    per shuffle partition is collected.
     """
     positions = {"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
     ranged = materialize(rows.orderBy(*order_by).withColumns(positions))
     ranges = sorted(ranged.groupBy("range_id").agg(F.count("*"), F.max("row_id")).collect())
-    sizes = [size for _, size, _ in ranges]
-    shifts = [
-        {"range_id": range_id, "shift": after + rows_so_far - last_id}
-        for (range_id, _, last_id), rows_so_far in zip(ranges, accumulate(sizes))
-    ]
-    shifted = ranged.join(F.broadcast(literal_rows(rows.sparkSession, _SHIFTS, shifts)), "range_id")
-    return Numbered(shifted.select(*rows.columns, (F.col("row_id") + F.col("shift")).alias(name)), sum(sizes))
+    shifts, total = [0] * (ranges[-1].range_id + 1 if ranges else 1), 0
+    for range_id, size, last_id in ranges:
+        total += size
+        shifts[range_id] = after + total - last_id
+    number = F.col("row_id") + F.lit(shifts)[F.col("range_id")]
+    return Numbered(ranged.select(*rows.columns, number.alias(name)), total)

@@ -45,16 +45,20 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._path_of(self.child(f"_draft-{uuid.uuid4().hex}"))
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path_of(self.child(draft)), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path_of(self.child(name))):
-            raise FileExistsError(self.child(name))
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file of this folder a name that is not taken."""
+        if self.has(new) or not self._files.rename(self._path_of(self.child(old)), self._path_of(self.child(new))):
+            raise FileExistsError(self.child(new))
 
     def ensure_subfolder(self, name: str) -> str:
         self._files.mkdirs(self._path_of(self.child(name)))

@@ -15,6 +15,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{folder}/{file_name(table.name)}")
 
 
+def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with the columns that its files have."""
+    return spark.read.parquet(f"{folder}/{file_name(name)}")
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -35,7 +35,8 @@ def shared_root(spark: SparkSession) -> str:
     return os.path.join(tempfile.gettempdir(), "carrel-checkpoints")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
     root = shared_root(spark)
     owner = spark.sparkContext.applicationId, root
     if owner not in _application_folders:
@@ -45,13 +46,13 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused location in scratch space."""
-    return f"{_short_lived_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_short_lived_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made in the ``with`` block at its end, so that a stream does not pile them up."""
-    with Folder(spark, _application_folder(spark)).temporary_subfolder("step") as folder:
+    with Folder(spark, application_folder(spark)).temporary_subfolder("step") as folder:
         token = _short_lived_folder.set(folder)
         try:
             yield

@@ -176,7 +176,7 @@ class TableStore:
     def _commit(self, changes: Transaction) -> None:
         manifest = {"tables": _rebased(changes.tables, f"{self.location}/", "./"), "marks": changes.marks}
         try:
-            self._manifests.create_text(_manifest_name(changes.version), json.dumps(manifest, indent=1))
+            self._manifests.create_file(_manifest_name(changes.version), json.dumps(manifest, indent=1).encode())
         except FileExistsError as error:
             raise RuntimeError(f"Another writer changed {self.location}; run the job again") from error
 

@@ -5,7 +5,6 @@ import os
 import pytest
 
 from carrel import build_session
-from carrel.operators import joins
 from tests.odd_tables import ODD_TABLES
 from tests.support import settings, write_tables
 
@@ -37,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic data set, large enough to evaluate the models on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data set sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -65,9 +66,8 @@ def location(tmp_path):
 
 
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
+def no_broadcast(spark):
     """Plan every table as if it were too large to broadcast, and keep all shuffle partitions."""
-    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", -1)
     at_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
