@@ -16,6 +16,7 @@ from carrel.sources.folders import Folder
 from carrel.sources.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
@@ -60,6 +61,20 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(token)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the ``with`` block as soon as that write is done.
+
+    Otherwise they stay until a garbage collection, and a job of many steps needs the disk of all steps at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that a caller chose for a job's results, or else a scratch folder."""
     return output or scratch_folder(spark)
