@@ -2,13 +2,32 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrel.llm import pieces
+from carrel.llm.decontamination import Benchmark, flag_contamination
 from carrel.llm.exact_dedup import find_exact_copies
+from carrel.llm.near_dedup import find_near_copies
+from carrel.llm.pii import find_personal_data
+from carrel.llm.pii_kinds import CERTAIN_KINDS
+from carrel.llm.quality import score_quality, train_quality_model
+from carrel.llm.sketches import Resemblance
+from carrel.llm.toxicity import REJECTION_SCORE, toxicity_score, train_toxicity_model
+from carrel.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from carrel.llm.warc import read_warc, write_warc
+from carrel.llm.web_archive import archive_pages, list_captures
 from carrel.sources.parquet import read_parquet
+from carrel.sources.scratch import output_folder, short_lived_shuffles
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+URL_RULES = (
+    Rule(ALLOW, "org"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def default_piece_model() -> str:
@@ -16,6 +35,24 @@ def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> Benchmark:
+    """The folder's test items. Each is one text, of which the last sentence is the answer if others precede it."""
+    items = read_parquet(spark, data_dir, "benchmark")
+    opening = F.regexp_extract("text", r"(?s)^.*[.?!:]\s(?=\s*+\S)", 0)
+    question = F.coalesce(F.nullif(opening, F.lit("")), "text")
+    answer = F.substr("text", F.length(question) + 1)
+    return Benchmark(items.select("item_id", question.alias("question"), answer.alias("answer")))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the third whose labels are kept back for measuring the classifiers."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_parquet(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the copy of it that stays, the newest one, when the case of A-Z is ignored."""
     return find_exact_copies(read_parquet(spark, data_dir, "documents"), keep="largest")
@@ -25,3 +62,60 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | N
     """Each document's piece ids, and whether they decode to its text."""
     model = pieces.load_model(model_path or default_piece_model())
     return pieces.tokenize(read_parquet(spark, data_dir, "documents"), model)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by ``URL_RULES`` or else by the models that they train."""
+    return judge_urls(read_parquet(spark, data_dir, "pages"), URL_RULES)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the counts and a digest of its certain spans, and all its spans as ``kind:start:end``."""
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_parquet(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind.name) for kind in CERTAIN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def warc_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, rebuild their records as WARC files, and list the captures that those files hold."""
+    folder = output_folder(spark, output)
+    with short_lived_shuffles(spark):
+        archive = archive_pages(read_parquet(spark, data_dir, "pages"), f"{folder}/archive")
+        write_warc(archive.records(), f"{folder}/warc")
+    return list_captures(read_warc(spark, f"{folder}/warc"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of near copies, which share 80% of their word pairs from one to the next."""
+    return find_near_copies(read_parquet(spark, data_dir, "documents"), Resemblance(shingle_words=2, threshold=0.8))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out labels."""
+    docs = read_parquet(spark, data_dir, "documents")
+    score = toxicity_score(docs["text"], train_toxicity_model(docs, _training_labels(spark, data_dir)))
+    scored = docs.select("doc_id", is_held_out(docs["doc_id"]).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= REJECTION_SCORE).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality. Its source is its host, and its language the section of that host that it is in."""
+    docs = read_parquet(spark, data_dir, "documents")
+    model = train_quality_model(docs, _training_labels(spark, data_dir))
+    return score_quality(docs, model, host_col="source", path_col="lang")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the test items that it gives away."""
+    return flag_contamination(read_parquet(spark, data_dir, "documents"), read_benchmark(spark, data_dir))
