@@ -34,8 +34,8 @@ IDENTITY_TERMS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 REJECTION_SCORE = 0.7
-# A term is a candidate if the G-test finds it this much more frequent in toxic texts than chance explains.
-MIN_EVIDENCE = 15.0
+# A term is a candidate if it is more frequent in toxic texts by this G statistic, which chance gives one in a thousand.
+MIN_EVIDENCE = 10.83
 
 _ENTRIES = "array<struct<column: int, value: float>>"
 
@@ -118,7 +118,7 @@ def train_toxicity_model(
     label_col: str = "toxic",
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     fairness: float = 1.0,
-    sparsity: float = 0.2,
+    sparsity: float = 5e-5,
     max_rows: int = 20_000,
     max_terms: int = 1024,
 ) -> ToxicityModel:

@@ -66,7 +66,7 @@ def featurize(texts: pa.Array, vocabulary: HashIndex) -> SparseRows:
 def fit_weights(
     features: SparseRows, labels: np.ndarray, changes: SparseRows, width: int, fairness: float, sparsity: float
 ) -> np.ndarray:
-    """Minimise log loss + ``fairness`` x squared changes of the logit + ``sparsity`` x the terms' weights.
+    """Minimise mean log loss + ``fairness`` x mean squared change of the logit + ``sparsity`` x the terms' weights.
 
     A row of ``changes`` is what swapping identity terms does to a text's features. Terms cannot have negative
     weights, so padding an insult with harmless words does not hide it. The method is accelerated projected gradient
@@ -78,7 +78,7 @@ def fit_weights(
     def gradient(weights: np.ndarray) -> np.ndarray:
         misfit = features.transposed_times(sigmoid(features.times(weights)) - labels, width)
         unfairness = 2 * fairness * changes.transposed_times(changes.times(weights), width)
-        return misfit + unfairness + sparsity * is_term + ridge * weights
+        return misfit + unfairness + sparsity * features.height * is_term + ridge * weights
 
     rates = 1 / (features.curvature_bound(width) / 4 + 2 * fairness * changes.curvature_bound(width) + ridge)
     weights = ahead = np.zeros(width)
