@@ -61,7 +61,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of a batch each term occurs, and in how many toxic ones."""
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"])):
-            hashes, texts = terms_of(Words.alphanumeric(batch["text"][rows]))
+            words = Words.alphanumeric(batch["text"][rows])
+            hashes, sources = terms_of(words)
+            texts = words.texts()[sources]
             toxic = batch["label"][rows].to_numpy()[texts]
             uses = pa.table({"term": hashes.view(np.int64), "text": texts, "toxic": toxic})
             present = uses.group_by(uses.column_names, use_threads=False).aggregate([])
@@ -69,11 +71,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from counts.rename_columns(["term", "texts", "toxic"]).to_batches()
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> HashIndex:
-    """The terms whose presence speaks most clearly for toxicity."""
+def _rough_model(sample: DataFrame, max_terms: int) -> ToxicityModel:
+    """The terms whose presence speaks most clearly for toxicity, each weighed on its own as in naive Bayes."""
     size, toxic_size = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < toxic_size < size:
-        return HashIndex(np.zeros(0, np.uint64))
+        return ToxicityModel(HashIndex(np.zeros(0, np.uint64)), np.zeros(2))
     ship_package(sample.sparkSession)
     counts = sample.mapInArrow(_count_terms, "term long, texts long, toxic long").groupBy("term")
 
@@ -83,9 +85,11 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> HashIndex:
     texts, toxic = F.sum("texts"), F.sum("toxic")
     apart = log_likelihood(toxic, texts) + log_likelihood(toxic_size - toxic, size - texts)
     evidence = F.when(toxic / texts > toxic_size / size, 2 * (apart - log_likelihood(F.lit(toxic_size), F.lit(size))))
-    telling = counts.agg(evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
+    log_ratio = F.log((toxic + 1) / (toxic_size + 2)) - F.log((texts - toxic + 1) / (size - toxic_size + 2))
+    telling = counts.agg(evidence.alias("evidence"), log_ratio.alias("weight")).where(F.col("evidence") >= MIN_EVIDENCE)
     best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    return HashIndex(np.array([row.term for row in best], np.int64).view(np.uint64))
+    terms = np.array([row.term for row in best], np.int64).view(np.uint64)
+    return ToxicityModel(HashIndex(terms), np.array([*(best[place].weight for place in np.argsort(terms)), 0, 0]))
 
 
 def _as_entries(matrix: SparseRows) -> pa.Array:
@@ -99,10 +103,12 @@ def _as_matrix(entries: pa.ChunkedArray) -> SparseRows:
     return SparseRows(len(entries), pc.list_parent_indices(entries).to_numpy(), columns, values)
 
 
-def _examples(texts: pa.Array, vocabulary: HashIndex, groups: Sequence[Sequence[str]]) -> pa.Array:
-    """Each text's features, and the change in them when its identity terms are swapped."""
-    width = len(vocabulary) + 2
-    original, swapped = featurize(texts, vocabulary), featurize(swap_identities(texts, groups), vocabulary)
+def _examples(texts: pa.Array, rough: ToxicityModel, groups: Sequence[Sequence[str]]) -> pa.Array:
+    """The features of each text's worst passage, and the change in them when its identity terms are swapped."""
+    width = len(rough.weights)
+    passages, counts = featurize(texts, rough.vocabulary)
+    worst = rough.worst_passages(passages, counts)
+    original, swapped = passages.take(worst), featurize(swap_identities(texts, groups), rough.vocabulary)[0].take(worst)
     both = np.concatenate([matrix.rows * width + matrix.columns for matrix in (original, swapped)])
     cells, cell_of_entry = np.unique(both, return_inverse=True)
     change = np.bincount(cell_of_entry, np.concatenate([original.values, -swapped.values]))
@@ -124,20 +130,23 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled documents; ``fairness`` is the weight of the counterfactual penalty.
 
-    Spark picks the ``max_terms`` most telling words and stems and counts them in each text. Only that sparse table
-    is collected for the fit. Null labels are not used. Without any labelled document, every score is 0.5.
+    Spark picks the ``max_terms`` most telling words and stems and counts them in each text's worst passage. Only that
+    sparse table is collected for the fit. Null labels are not used. Without any labelled document, every score is 0.5.
     """
+    terms = [term for group in identity_terms for term in group]
+    if np.any(Words.alphanumeric(pa.array(terms, pa.string())).counts != 1):
+        raise ValueError("Every identity term must be a single word")
     with short_lived_scratch(docs.sparkSession):
         sample = labelled_sample(ids_and_texts(docs, id_col, text_col), labels.select(id_col, label_col), max_rows)
         sample = materialize(sample.withColumn("text", F.make_valid_utf8("text")))
-        vocabulary = _telling_terms(sample, max_terms)
-        describe = partial(_examples, vocabulary=vocabulary, groups=identity_terms)
+        rough = _rough_model(sample, max_terms)
+        describe = partial(_examples, rough=rough, groups=identity_terms)
         example = map_texts(F.col("text"), describe, f"struct<features: {_ENTRIES}, changes: {_ENTRIES}>")
         examples = sample.select(F.xxhash64("text").alias("order"), "label", example.alias("example"))
         table = examples.select("order", "label", "example.*").toArrow().sort_by("order")
     features, changes = _as_matrix(table["features"]), _as_matrix(table["changes"])
-    weights = fit_weights(features, table["label"].to_numpy(), changes, len(vocabulary) + 2, fairness, sparsity)
-    return ToxicityModel(vocabulary, weights)
+    weights = fit_weights(features, table["label"].to_numpy(), changes, len(rough.weights), fairness, sparsity)
+    return ToxicityModel(rough.vocabulary, weights)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

@@ -6,25 +6,27 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from carrel.llm.arrays import GOLDEN, HashIndex, hash_spans
+from carrel.llm.arrays import GOLDEN, HashIndex, bounds_of, hash_spans, owners_of, ranges
 from carrel.llm.logistic import sigmoid
 from carrel.llm.words import Words
 
 # A word also counts by its first few bytes, so that forms which the labels never show are recognised.
 STEM_BYTES = (4, 5, 6, 7, 8)
+# A text is as toxic as its worst passage, so length neither dilutes abuse nor adds up harmless words to it.
+# A passage starts every so many words and is twice as long.
+PASSAGE_STRIDE = 200
 
 _MAX_STEPS = 1500
 
 
 def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and stem, and the number of the text that each is in."""
-    texts = words.texts()
-    hashes, owners = [words.hashes()], [texts]
+    """The hash of every word and stem, and the number of the word that each comes from."""
+    hashes, sources = [words.hashes()], [np.arange(len(words.starts))]
     for size in STEM_BYTES:
         long_enough = np.flatnonzero(words.lengths >= size)
         hashes.append(hash_spans(words.data, words.starts[long_enough], np.full(len(long_enough), size)) * GOLDEN)
-        owners.append(texts[long_enough])
-    return np.concatenate(hashes), np.concatenate(owners)
+        sources.append(long_enough)
+    return np.concatenate(hashes), np.concatenate(sources)
 
 
 class SparseRows(NamedTuple):
@@ -35,6 +37,13 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """The given distinct rows, numbered anew."""
+        numbers = np.full(self.height, -1)
+        numbers[rows] = np.arange(len(rows))
+        wanted = numbers[self.rows] >= 0
+        return SparseRows(len(rows), numbers[self.rows[wanted]], self.columns[wanted], self.values[wanted])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 
@@ -47,20 +56,28 @@ class SparseRows(NamedTuple):
         return sizes.transposed_times(sizes.times(np.ones(width)), width)
 
 
-def featurize(texts: pa.Array, vocabulary: HashIndex) -> SparseRows:
-    """A column per term with the logarithm of its count, then one for the text's length and one that is always 1.
+def featurize(texts: pa.Array, vocabulary: HashIndex) -> tuple[SparseRows, np.ndarray]:
+    """A row for each passage, and how many passages each text has. Even an empty text has one.
 
-    Counts are not divided by the length, so an insult still shows at the end of a long text.
+    There is a column per term with the logarithm of its count, then one for brevity and one that is always 1.
     """
     words = Words.alphanumeric(texts)
-    hashes, owners = terms_of(words)
+    hashes, sources = terms_of(words)
     positions, terms = vocabulary.find(hashes)
-    width, every_row = len(vocabulary) + 2, np.arange(len(texts))
-    cells, counts = np.unique(owners[positions] * width + terms, return_counts=True)
+    in_order = np.argsort(sources[positions], kind="stable")
+
+    counts, bounds = np.maximum(-(-words.counts // PASSAGE_STRIDE) - 1, 1), bounds_of(words.counts)
+    starts = np.repeat(bounds[:-1], counts) + PASSAGE_STRIDE * ranges(np.zeros_like(counts), counts)
+    ends = np.minimum(starts + 2 * PASSAGE_STRIDE, np.repeat(bounds[1:], counts))
+    firsts, lasts = np.searchsorted(sources[positions[in_order]], [starts, ends])
+
+    width, every_row = len(vocabulary) + 2, np.arange(len(starts))
+    uses = owners_of(lasts - firsts) * width + terms[in_order[ranges(firsts, lasts - firsts)]]
+    cells, times_used = np.unique(uses, return_counts=True)
     cells = np.concatenate([cells, every_row * width + width - 2, every_row * width + width - 1])
-    values = np.concatenate([np.log1p(counts), np.log1p(words.counts / 1000), np.ones(len(texts))])
-    order = np.argsort(cells, kind="stable")
-    return SparseRows(len(texts), *np.divmod(cells[order], width), values[order])
+    values = np.concatenate([np.log1p(times_used), -np.log1p((ends - starts) / PASSAGE_STRIDE), np.ones(len(starts))])
+    by_row = np.argsort(cells, kind="stable")
+    return SparseRows(len(starts), *np.divmod(cells[by_row], width), values[by_row]), counts
 
 
 def fit_weights(
@@ -68,11 +85,11 @@ def fit_weights(
 ) -> np.ndarray:
     """Minimise mean log loss + ``fairness`` x mean squared change of the logit + ``sparsity`` x the terms' weights.
 
-    A row of ``changes`` is what swapping identity terms does to a text's features. Terms cannot have negative
-    weights, so padding an insult with harmless words does not hide it. The method is accelerated projected gradient
-    descent with restarts.
+    A row of ``changes`` is what swapping identity terms does to a text's features. Only the intercept can be
+    negative, so friendly words do not cancel an insult and mere length is never suspect. The method is accelerated
+    projected gradient descent with restarts.
     """
-    is_term = np.arange(width) < width - 2
+    is_term, lowest = np.arange(width) < width - 2, np.append(np.zeros(width - 1), -np.inf)
     ridge = 0.01
 
     def gradient(weights: np.ndarray) -> np.ndarray:
@@ -85,7 +102,7 @@ def fit_weights(
     streak = 0
     for _ in range(_MAX_STEPS):
         slope = gradient(ahead)
-        stepped = np.maximum(ahead - rates * slope, np.where(is_term, 0, -np.inf))
+        stepped = np.maximum(ahead - rates * slope, lowest)
         move, weights = stepped - weights, stepped
         if np.abs(move).max() < 1e-5:
             break
@@ -99,5 +116,11 @@ class ToxicityModel:
     vocabulary: HashIndex
     weights: np.ndarray
 
+    def worst_passages(self, passages: SparseRows, counts: np.ndarray) -> np.ndarray:
+        """Given what ``featurize`` returns, the row of each text's passage with the highest score."""
+        return np.lexsort((-passages.times(self.weights), owners_of(counts)))[bounds_of(counts)[:-1]]
+
     def scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(featurize(texts, self.vocabulary).times(self.weights)), pa.float64())
+        passages, counts = featurize(texts, self.vocabulary)
+        worst = passages.take(self.worst_passages(passages, counts))
+        return pa.array(sigmoid(worst.times(self.weights)), pa.float64())
