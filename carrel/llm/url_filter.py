@@ -17,8 +17,6 @@ from carrel.sources.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 # Words that give away gambling, drug, adult and advertising sites when they stand in a host name.
 SUSPECT_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "warez", "xxx")
-# One example in this many is kept from the models and calibrates their scores.
-CALIBRATION_FOLDS = 5
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -57,9 +55,9 @@ def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _calibrated(log_ratio: Column, held_out: DataFrame) -> Column:
+def _calibrated(log_ratio: Column, examples: DataFrame) -> Column:
     """Platt scaling. Spark counts the examples by score in steps of 0.01, and smoothing bounds the scores' range."""
-    counts = held_out.groupBy(F.round(log_ratio, 2), F.col("rejected").cast("int")).count().collect()
+    counts = examples.groupBy(F.round(log_ratio, 2), F.col("rejected").cast("int")).count().collect()
     if len({rejected for _, rejected, _ in counts}) < 2:
         return F.lit(0.5)
     scores, targets, sizes = np.array(sorted(counts), float).T
@@ -80,9 +78,10 @@ def judge_urls(
 ) -> DataFrame:
     """For every row: its id, ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability``.
 
-    The longest fitting rule decides; without one, the calibrated models do. They learn from every distinct URL. It
-    counts as rejected or accepted by its rule, else by the boolean ``rejected_col``, else by whether its host has a
-    suspect word. Rules alone would be a biased sample, by which whole domains that no rule allows look rejected.
+    The longest fitting rule decides; without one, the calibrated models do. They learn from every distinct URL that
+    counts as rejected or accepted: by its rule, else by the boolean ``rejected_col``, else by whether its host has
+    one of the ``suspect_words``, if any are given. By rules alone, whole domains that none allows would look rejected.
+    Each half of the URLs is scored by the models of the other, so no score merely echoes a URL's own label.
 
     Until the calibration has examples of both kinds, the probability is 0.5. A null URL is empty, and so are its
     host and path. Null ids and repeated rows pass through, and an empty table gives no rows.
@@ -101,13 +100,13 @@ def judge_urls(
     evidence = [F.col("rule.verdict") == BLOCK, F.col("rejected")]
     if suspect_words:
         evidence.append(F.col("host").rlike(f"(?<![a-z])(?:{'|'.join(map(re.escape, suspect_words))})(?![a-z])"))
-    urls = materialize(parsed.withColumn("rejected", F.coalesce(*evidence, F.lit(False))))
+    urls = materialize(parsed.withColumn("rejected", F.coalesce(*evidence)))
 
-    held_out = F.pmod(F.xxhash64("url"), CALIBRATION_FOLDS) == 0
-    examples = urls.where(~held_out).select("url", "rejected").distinct()
-    models = train_models(examples, order, min_context_count)
-    scored = materialize(urls.join(log_ratios(urls, models, order, "row"), "row"))
-    calibration = scored.where(held_out).select("url", "rejected", "log_ratio").distinct()
+    fold = F.pmod(F.xxhash64("url"), F.lit(2))
+    examples = urls.select("url", "rejected").dropna().distinct()
+    models = train_models(examples.withColumn("fold", fold), order, min_context_count)
+    scored = materialize(urls.join(log_ratios(urls.withColumn("fold", 1 - fold), models, order, "row"), "row"))
+    calibration = scored.select("url", "rejected", "log_ratio").dropna().distinct()
     block_probability = _calibrated(F.col("log_ratio"), calibration)
     by_model = F.when(block_probability > block_above, BLOCK).otherwise(ALLOW)
     return scored.select(

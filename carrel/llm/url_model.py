@@ -3,6 +3,9 @@
 Each predicts a character from up to ``order`` characters before it. The orders are blended by Witten-Bell smoothing,
 and a context that is too rare is left out, so the order in use varies from place to place. Characters beyond ASCII
 count as their UTF-8 bytes. The models are tables that are joined, so they may be of any size.
+
+Every URL names a ``fold`` from 0 to 9. Each fold has a pair of models of its own, so that a URL can be scored by
+models that never saw it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,24 +20,23 @@ _EDGE = b"\0"
 
 
 def _grams(urls: DataFrame, order: int, *columns: str) -> DataFrame:
-    """A row for each character of each ``url``, and for its end, with the ``order`` characters before it."""
-    padded = F.concat(F.lit(_EDGE * order), F.col("url").cast("binary"), F.lit(_EDGE))
+    """A ``gram`` for each character of each ``url`` and for its end: the fold, ``order`` characters, and that one."""
+    padded = F.concat(F.lit(_EDGE * order), F.col("url").cast("binary"), F.lit(_EDGE)).alias("padded")
     places = F.explode(F.sequence(F.lit(1), F.length("padded") - order)).alias("place")
-    characters = urls.select(*columns, padded.alias("padded")).select("*", places)
-    return characters.select(*columns, F.substring("padded", F.col("place"), order + 1).alias("gram"))
+    characters = urls.select(*columns, F.col("fold").cast("string").cast("binary"), padded).select("*", places)
+    return characters.select(*columns, F.concat("fold", F.substring("padded", F.col("place"), order + 1)).alias("gram"))
 
 
 def _at_every_depth(grams: DataFrame, order: int) -> DataFrame:
-    """Each gram's last character as ``symbol``, with each ``context`` from none to the longest."""
+    """Each gram's last character as ``symbol``, with each ``context`` from the bare fold to the longest."""
     depth = F.col("depth")
+    context = F.concat(F.substring("gram", 1, 1), F.substring("gram", order + 2 - depth, depth))
     deepened = grams.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
-    return deepened.withColumns(
-        {"context": F.substring("gram", order + 1 - depth, depth), "symbol": F.hex(F.substring("gram", order + 1, 1))}
-    )
+    return deepened.withColumns({"context": context, "symbol": F.hex(F.substring("gram", -1, 1))})
 
 
 def train_models(examples: DataFrame, order: int, min_context_count: int) -> DataFrame:
-    """Both models from rows of ``url`` and ``rejected``, as one row per context.
+    """Both models from rows of ``url``, ``fold`` and ``rejected``, as one row per context.
 
     Under each model, P(symbol | context) = ``seen[symbol]`` + ``escape`` x P(symbol | the next shorter context).
     """
