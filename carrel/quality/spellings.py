@@ -4,11 +4,14 @@ Spellings that differ only in case, accents or punctuation share a *form*. Forms
 
 * By borrowers. A loan names its borrower's department, so if many students who are filed under
   ``Legal Studies`` are usually filed under ``Law``, the two are one department.
-* By resemblance, where too few borrowers can tell: a form that abbreviates or slightly misspells exactly one
-  stored department belongs to it.
+* By resemblance, where borrowers do not tell: a form that abbreviates or slightly misspells exactly one other,
+  stored or only in the feeds, belongs to it. A stored department joins another stored one only if both ways agree.
+
+All evidence is weighed in shares, so more data of the same kind gives the same groups.
 """
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +20,27 @@ from carrel import rules
 from carrel.functions.members import is_valid_student_id, named_department
 from carrel.operators.components import connected_components
 from carrel.operators.frames import union_all
-from carrel.operators.joins import lookup, sized
+from carrel.operators.joins import broadcast_if_small, lookup, sized
 from carrel.sources.scratch import materialize
 
 # A form is a habit of a student if it is on this share of their loans. Shared accounts have no habits.
 HABIT_SHARE = 0.2
-# A link needs this share of a form's witnesses, counting a few imaginary ones against, so that chance cannot make one.
-MIN_VOTE_SHARE = 1 / 3
-DOUBTERS = 3
-# With this many witnesses and no link, a form is a department of its own, whatever it resembles.
-CONCLUSIVE_WITNESSES = 20
+# Borrowers link a form to a home if more than this share of its witnesses have that home,
+MIN_VOTE_SHARE = 0.5
+# if they are this share of all who have that home, and use the form on this share of their loans,
+MIN_USAGE_SHARE = 0.08
+# and if the two do not differ in length by more than this, as a name and a stray sentence do.
+MAX_LENGTH_DIFFERENCE = 30
 
 SHORTEST_ABBREVIATION = 3
-# A two-word name is shortened to this many letters of its first word and three of its second: MBio, MarBio.
-CONTRACTION_LENGTHS = (1, 3, 4)
-# Longer stored texts are junk rather than names, and have no variants.
-LONGEST_NAME = 100
+# A two-word name is shortened to this many letters of its first word and of its second: MBio, MarBio, CompSci.
+CONTRACTION_LENGTHS = ((1, 3), (3, 3), (4, 3), (3, 4), (4, 4))
+# In a shorter word, one letter makes another word rather than a slip.
+SHORTEST_MISSPELT_WORD = 5
+# A text of the feeds is a full name only if it is used at least this share as often as its abbreviation.
+MIN_FULL_NAME_SHARE = 0.02
+# Subjects in their own right, although other subjects begin with them.
+WHOLE_SUBJECTS = ("art", "crop", "dance", "drama", "farm", "film", "food", "law", "media", "music", "sport", "urban")
 
 _UNKNOWN_FORM = rules.UNKNOWN_DEPARTMENT.lower()
 _LATIN_LETTERS = "".join(map(chr, range(0xC0, 0x250)))
@@ -61,8 +69,8 @@ def _spellings(loans: DataFrame, sessions: DataFrame, departments: DataFrame) ->
     return counted.withColumn("form", spelling_form("spelling"))
 
 
-def _borrower_verdicts(loans: DataFrame) -> DataFrame:
-    """Per form, its ``witnesses`` (students with several loans) and the ``parent`` that many of them point to.
+def _borrower_links(loans: DataFrame) -> DataFrame:
+    """The forms whose witnesses, their borrowers with several loans, clearly point to a ``parent``.
 
     A student points to their ``home``: of their habits, the form that the most students use.
     """
@@ -76,48 +84,94 @@ def _borrower_verdicts(loans: DataFrame) -> DataFrame:
     totals = uses.groupBy("student_id").agg(F.sum("loans").alias("all_loans")).where(F.col("all_loans") > 1)
     reach = uses.groupBy("form").agg(F.count("*").alias("reach"))
     habits = lookup(lookup(uses, sized(totals), "student_id", "inner"), sized(reach), "form")
-    homes = (
-        habits.where(F.col("loans") >= HABIT_SHARE * F.col("all_loans"))
-        .groupBy("student_id")
+    homes = materialize(
+        habits.where(F.col("loans") / F.col("all_loans") >= HABIT_SHARE)
+        .groupBy("student_id", "all_loans")
         .agg(F.max(F.struct("reach", "form"))["form"].alias("home"))
     )
-    votes = lookup(uses, sized(homes), "student_id", "inner").groupBy("form", "home").count()
-    winner, witnesses = F.max(F.when(F.col("home") != F.col("form"), F.struct("count", "home"))), F.sum("count")
-    is_clear = winner["count"] >= MIN_VOTE_SHARE * (witnesses + DOUBTERS)
-    return votes.groupBy("form").agg(witnesses.alias("witnesses"), F.when(is_clear, winner["home"]).alias("parent"))
-
+    votes = materialize(
+        lookup(uses, homes, "student_id", "inner")
+        .groupBy("form", "home")
+        .agg(F.count("*").alias("votes"), (F.sum("loans") / F.sum("all_loans")).alias("loan_share"))
+    )
+    witnesses = sized(votes.groupBy("form").agg(F.sum("votes").alias("witnesses")))
+    residents = sized(homes.groupBy("home").agg(F.count("*").alias("residents")))
+    weighed = lookup(lookup(votes.where("form <> home"), witnesses, "form"), residents, "home")
+    return weighed.where(
+        (F.col("votes") / F.col("witnesses") > MIN_VOTE_SHARE)
+        & (F.least(F.col("votes") / F.col("residents"), "loan_share") >= MIN_USAGE_SHARE)
+        & (F.abs(F.length("form") - F.length("home")) <= MAX_LENGTH_DIFFERENCE)
+    ).select("form", F.col("home").alias("parent"))
 
-def _variants(name: Column) -> Column:
-    """An array, with nulls, of the likely abbreviations and typing slips of a form."""
 
-    def cut_mid_word(text: Column, at: Column) -> Column:
-        is_mid_word = ~F.substring(text, at + 1, 1).isin("", " ")
-        return F.when((at >= SHORTEST_ABBREVIATION) & is_mid_word, F.left(text, at))
+def _abbreviations(name: Column, at: Column) -> Column:
+    """An array, with nulls, of what ``name`` may be shortened to by a cut after ``at`` letters, or as a whole."""
 
-    def changed_at(at: Column) -> Column:
-        before, letter, following = F.left(name, at - 1), F.substring(name, at, 1), F.substring(name, at + 1, 1)
-        dropped = F.concat(before, F.substr(name, at + 1))
-        swapped = F.concat(before, following, letter, F.substr(name, at + 2))
-        return F.array(cut_mid_word(name, at), cut_mid_word(F.substring_index(name, " ", -1), at), dropped, swapped)
+    def cut_mid_word(text: Column) -> Column:
+        two_letters_each_side = F.substring(text, at - 1, 4).rlike(r"^\p{L}{4}$")
+        return F.when((at >= SHORTEST_ABBREVIATION) & two_letters_each_side, F.left(text, at))
 
-    initials = F.when(name.contains(" "), F.regexp_replace(name, r"(\S)\S* ?", "$1"))
+    initials = F.regexp_replace(name, r"(\S)\S* ?", "$1")
     contractions = (
-        F.regexp_replace(name, rf"^(\S{{1,{length}}})\S* (\S{{1,3}})\S*$", "$1$2") for length in CONTRACTION_LENGTHS
+        F.regexp_replace(name, rf"^(\S{{1,{first}}})\S* (\S{{1,{second}}})\S*$", "$1$2")
+        for first, second in CONTRACTION_LENGTHS
     )
-    by_position = F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), changed_at))
-    return F.concat(by_position, F.array(initials, *contractions))
-
-
-def _resemblances(stored_forms: DataFrame) -> DataFrame:
-    """Each ``form`` that is a variant of a stored department, with that ``full_form`` unless there are several."""
-    names = stored_forms.where(F.length("form") <= LONGEST_NAME).toDF("full_form")
-    variants = names.withColumn("form", F.explode(_variants(F.col("full_form")))).where("form <> full_form")
-    # A stored department that is itself an abbreviation does not compete with its full name.
+    of_whole = (F.when((at == 1) & name.contains(" "), short) for short in (initials, *contractions))
+    plural, last_word = F.concat(cut_mid_word(name), F.lit("s")), F.substring_index(name, " ", -1)
+    return F.array(cut_mid_word(name), plural, cut_mid_word(last_word), *of_whole)
+
+
+def _slips(name: Column, at: Column) -> Column:
+    """An array of ``name`` with the letter at ``at`` left out, or swapped with the next; null in a short word."""
+    before, letter, after = F.left(name, at - 1), F.substring(name, at, 1), F.substr(name, at + 1)
+    word = F.concat(F.substring_index(before, " ", -1), letter, F.substring_index(after, " ", 1))
+    swapped = F.concat(before, F.left(after, F.lit(1)), letter, F.substr(after, F.lit(2)))
+    return F.when(word.rlike(rf"^\p{{L}}{{{SHORTEST_MISSPELT_WORD},}}$"), F.array(F.concat(before, after), swapped))
+
+
+def _variants(forms: DataFrame, make: Callable[[Column, Column], Column]) -> DataFrame:
+    """The rows of ``forms``, as ``source`` and ``variant``, that ``make`` turns into one another, spaces aside."""
+
+    def digest(text: Column) -> Column:
+        return F.md5(F.replace(text, F.lit(" "))).alias("digest")
+
+    row, form = F.struct("is_stored", "uses", "form"), F.col("form")
+    places = forms.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(form))))
+    made = places.select(row.alias("source"), F.explode(make(form, F.col("at"))).alias("text")).dropna()
+    known = broadcast_if_small(forms.select(row.alias("variant"), digest(form)))
+    return made.select("source", digest(F.col("text"))).join(known, "digest").where("source <> variant")
+
+
+def _resemblances(forms: DataFrame) -> DataFrame:
+    """Each ``form`` that abbreviates or misspells others, with that ``full_form`` if there is just one."""
+    source, variant = F.col("source"), F.col("variant")
+    is_a_name = source["is_stored"] | (F.try_divide(source["uses"], variant["uses"]) >= MIN_FULL_NAME_SHARE)
+    shortened = _variants(forms, _abbreviations).where(is_a_name & ~variant["form"].isin(*WHOLE_SUBJECTS))
+    # Of two spellings that a slip tells apart, the right one is the stored or else the more used.
+    misspelt = _variants(forms, _slips).select(F.least(source, variant)["form"], F.greatest(source, variant)["form"])
+    slips = materialize(misspelt.toDF("form", "full_form"))
+    cuts = shortened.select(variant["form"], source["form"]).subtract(slips.select("full_form", "form"))
+    variants = materialize(slips.union(cuts))
+    # A form that is itself a variant does not compete with its full name.
     of_full_names = variants.join(variants.select(F.col("form").alias("full_form")), "full_form", "left_anti")
     only_meaning = F.when(F.min("full_form") == F.max("full_form"), F.min("full_form"))
     return of_full_names.groupBy("form").agg(only_meaning.alias("full_form"))
 
 
+def _groups(forms: DataFrame, loans: DataFrame) -> DataFrame:
+    """``form`` and ``group``. A group has at most one stored department, besides stored variants of its name."""
+    resemblances = _resemblances(forms.where(F.col("form") != _UNKNOWN_FORM))
+    clues = materialize(forms.join(_borrower_links(loans), "form", "left").join(resemblances, "form", "left"))
+    linked = F.coalesce("parent", F.when(~F.col("is_stored"), F.col("full_form")), "form")
+    members = clues.join(connected_components(clues.select("form", linked)).toDF("form", "circle"), "form")
+    # Stored forms of one circle stay together only where they mean the same as its most used one.
+    meaning = F.coalesce("full_form", "form")
+    chief = F.max_by(meaning, F.struct("uses", "form")).alias("chief")
+    chiefs = members.where("is_stored").groupBy("circle").agg(chief)
+    dissent = F.when(F.col("is_stored") & (meaning != F.col("chief")), meaning).alias("dissent")
+    return lookup(members, sized(chiefs), "circle").select("form", F.struct("circle", dissent).alias("group"))
+
+
 def conform_departments(loans: DataFrame, sessions: DataFrame, departments: DataFrame) -> DataFrame:
     """One row per exact ``spelling`` of the feeds or the dimension, with the department it stands for.
 
@@ -125,16 +179,9 @@ def conform_departments(loans: DataFrame, sessions: DataFrame, departments: Data
     ``department_id`` is then null. ``loans`` and ``sessions`` count the rows with this very spelling.
     """
     spellings = materialize(_spellings(loans, sessions, departments))
-    stored_forms = spellings.where(F.col("stored_id").isNotNull()).select("form").distinct()
-    in_doubt = F.coalesce("witnesses", F.lit(0)) < CONCLUSIVE_WITNESSES
-    links = (
-        spellings.select("form")
-        .distinct()
-        .join(_borrower_verdicts(loans), "form", "left")
-        .join(_resemblances(stored_forms), "form", "left")
-        .select("form", F.coalesce("parent", F.when(in_doubt, F.col("full_form")), "form").alias("linked"))
-    )
-    grouped = lookup(spellings, connected_components(links).toDF("form", "group"), "form", "inner")
+    uses = F.sum(F.col("loans") + F.col("sessions")).alias("uses")
+    forms = materialize(spellings.groupBy("form").agg((F.count("stored_id") > 0).alias("is_stored"), uses))
+    grouped = lookup(spellings, materialize(_groups(forms, loans)), "form", "inner")
     preference = F.struct(F.col("stored_id").isNull(), -(F.col("loans") + F.col("sessions")), "stored_id", "spelling")
     name = F.when(F.col("form") == _UNKNOWN_FORM, rules.UNKNOWN_DEPARTMENT).otherwise(named_department("spelling"))
     names = grouped.groupBy("group").agg(

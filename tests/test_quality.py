@@ -28,7 +28,7 @@ EXPECTED = {
     "Psych": "Psychology",
     # Too few borrowers tell which of two departments this abbreviates.
     "ARCH": "ARCH",
-    # Its borrowers show that it is no abbreviation of Musicology.
+    # Nothing but its first letters suggests that it abbreviates Musicology.
     "Music": "Music",
     "Glassblowing": "Glassblowing",
     **dict.fromkeys([None, "", "NULL", "--"], "Unknown"),
@@ -40,7 +40,8 @@ def test_spellings_are_grouped_by_form_borrowers_and_abbreviation(spark, request
     request.getfixturevalue(plan)
     habits = {f"L{n}": ["Law", "Law", "Legal Studies"][: 2 + n % 2] for n in range(8)}
     habits |= {f"M{n}": ["Music", "Music"] for n in range(25)}
-    habits |= {"P1": ["Psychology"] * 3, "DESK": ["Law", "Music", "ARCH", "Glassblowing", "Études", "Archaeology"]}
+    habits |= {"P1": ["Psychology"] * 3, "P2": ["Psychology", "Psych"]}
+    habits |= {"DESK": ["Law", "Music", "ARCH", "Glassblowing", "Études", "Archaeology"]}
     loans = [loan(student_id=student, department=name) for student, names in habits.items() for name in names]
     departments = [{"department_id": key, "department_name": name} for key, name in enumerate(STORED)]
 
@@ -55,6 +56,41 @@ def test_spellings_are_grouped_by_form_borrowers_and_abbreviation(spark, request
         assert row.department_id == (STORED.index(row.department_name) if row.department_name in STORED else None)
 
 
+def names_given(spark, stored, habits, clones=1):
+    loans = [loan(student_id=f"S{n}", department=name) for n, names in enumerate(habits * clones) for name in names]
+    departments = [{"department_id": key, "department_name": name} for key, name in enumerate(stored)]
+    tables = zip((schema.LOANS, schema.SESSIONS, schema.DEPARTMENTS), (loans, [], departments))
+    conformed = conform_departments(*(literal_rows(spark, *table) for table in tables))
+    return dict(rows_of(conformed, "spelling", "department_name"))
+
+
+def test_abbreviations_group_although_only_the_feeds_have_the_full_names(spark):
+    groups = {
+        "Computer Science": ["CS", "CompSci", "Comp. Sci."],
+        "Physics": ["PHYS", "Physicss"],
+        "Chemistry": ["Chem"],
+        "Statistics": ["Stats"],
+        "Earth Sciences": ["Earth Sci"],
+        **dict.fromkeys(["Art", "Artificial Intelligence", "Music", "Musicology", "Surgery I", "Surgery II"], []),
+    }
+    habits = [[spelling] for name, spellings in groups.items() for spelling in (name, name, *spellings)]
+    expected = {spelling: name for name, spellings in groups.items() for spelling in (name, *spellings)}
+    assert names_given(spark, ["Unknown"], habits) == expected | {"Unknown": "Unknown"}
+
+
+@pytest.mark.parametrize("clones", [1, 10])
+def test_real_departments_and_junk_stay_apart_whatever_the_amount_of_data(spark, clones):
+    long_name, junk = "Institute for " + "Comparative and " * 7 + "Applied Studies", "see the note at the desk " * 7
+    stored = ["Art", "Artificial Intelligence", "Geo", "Geodesy", "Chemistry", "Physics", "Nursing", "Midwifery"]
+    stored.append(long_name)
+    joined = {"Chem": "Chemistry", "Phys": "Physics", "Care": "Nursing", long_name.replace("ppl", "pl"): long_name}
+    habits = [["Chem"] * 2] * 19 + [["Phys"] * 2] * 20
+    habits += [["Nursing", "Nursing", "Care", junk], ["Nursing", "Midwifery"]]
+    habits += [["Nursing"] * 19 + ["asdf"], list(joined)[-1:]]
+    apart = {name: name.strip() for name in [*stored, junk, "asdf"]}
+    assert names_given(spark, stored, habits, clones) == apart | joined
+
+
 def test_every_spelling_gets_exactly_one_name(spark, data_dir):
     spellings = """SELECT department FROM book_transactions UNION SELECT faculty FROM digital_usage
                    UNION SELECT department_name FROM dim_department"""
