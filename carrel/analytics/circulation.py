@@ -76,7 +76,7 @@ def borrowed_together(loans: DataFrame, min_students: int = 5, min_share: Fracti
     """
     borrowed = materialize(borrowings(loans))
     students = borrowed.select("student_id").distinct().count()
-    pairs = frequent_pairs(borrowed, students, min_shared=max(min_students, math.ceil(students * min_share)))
+    pairs = frequent_pairs(borrowed, min_shared=max(min_students, math.ceil(students * min_share)))
     confidence = F.col("shared") / F.col("baskets_a")
     return pairs.select(
         F.col("item_a").alias("isbn_a"),

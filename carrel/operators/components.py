@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import JoinKey, fits_broadcast, lookup
-from carrel.sources.scratch import materialize
+from carrel.sources.scratch import keeps_only_its_result, materialize
 
 
 def _elect_leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -44,9 +44,10 @@ def _follow_leaders(levels: list[DataFrame]) -> DataFrame:
         else:
             followed = lookup(leaders, materialize(finals), "leader")
         labels = followed.select("node", F.coalesce("final_leader", "leader").alias("leader"))
-    return materialize(labels)
+    return labels
 
 
+@keeps_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of a two-column table of undirected, non-null edges.
 

@@ -1,4 +1,8 @@
-"""Counting the baskets that two items share, without listing the pairs within any basket."""
+"""Counting the baskets that two items share, without listing the pairs within any large basket.
+
+Small baskets, which nearly all are, give their few pairs directly. Large ones, such as shared accounts, are usually
+too few to make a pair frequent on their own, so they are only asked about the pairs that they could tip over.
+"""
 
 import math
 
@@ -7,16 +11,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import lookup
+from carrel.operators.joins import lookup, sized
 from carrel.operators.numbering import number_rows
 from carrel.sources.scratch import materialize
 
+# A small basket has at most this many of the frequent items.
+SMALL_BASKET = 64
+# Up to this many large baskets are listed with each of their items.
+MAX_LISTED_BASKETS = 256
 # A task multiplies two 0/1 matrices of about this many rows and columns, 32 MiB each.
 BASKETS_PER_TILE = 8192
 ITEMS_PER_TILE = 1024
 
 
-def _shared_baskets(entries: DataFrame, baskets: int, items: int) -> DataFrame:
+def _matrix_product(entries: DataFrame, baskets: int, items: int) -> DataFrame:
     """For item numbers ``a < b``, how many baskets hold both: the product of the basket matrix with itself.
 
     The matrix is cut into tiles of bounded size. A basket is one row of a tile however full it is, so a
@@ -43,14 +51,41 @@ def _shared_baskets(entries: DataFrame, baskets: int, items: int) -> DataFrame:
         "basket",
         "number",
     )
-    products = tiles.groupBy("low", "high", "band").applyInArrow(multiply, "a bigint, b bigint, shared bigint")
-    return products.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return tiles.groupBy("low", "high", "band").applyInArrow(multiply, "a bigint, b bigint, shared bigint")
+
+
+def _pairs_within(small: DataFrame) -> DataFrame:
+    """For item numbers ``a < b``, how many of the small baskets hold both."""
+    baskets = small.groupBy("basket").agg(F.sort_array(F.collect_list("number")).alias("items"))
+    firsts = baskets.select("items", F.posexplode("items").alias("place", "a"))
+    later = F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b")
+    return firsts.select("a", later).groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def _plus_listed_baskets(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Add to each pair's count those of a few large baskets that hold both items."""
+    holders, pairs = sized(large.groupBy("number").agg(F.collect_list("basket").alias("baskets"))), materialize(pairs)
+    for end in "ab":
+        pairs = lookup(pairs, holders.toDF(end, f"holding_{end}"), end)
+    in_both = F.coalesce(F.array_size(F.array_intersect("holding_a", "holding_b")), F.lit(0))
+    return pairs.select("a", "b", (F.col("shared") + in_both).alias("shared"))
+
+
+def _shared_baskets(entries: DataFrame, items: int, min_shared: int) -> DataFrame:
+    """``a``, ``b`` and their ``shared`` baskets, for at least all pairs that reach ``min_shared``."""
+    large_baskets = materialize(entries.groupBy("basket").count().where(F.col("count") > SMALL_BASKET).select("basket"))
+    small, large = (lookup(entries, large_baskets, "basket", how) for how in ("left_anti", "left_semi"))
+    pairs, count = _pairs_within(small), large_baskets.count()
+    if count < min(min_shared, MAX_LISTED_BASKETS):
+        return _plus_listed_baskets(pairs.where(F.col("shared") >= min_shared - count), large)
+    counts = pairs.unionByName(_matrix_product(large, count, items))
+    return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def frequent_pairs(contents: DataFrame, baskets: int, min_shared: int) -> DataFrame:
+def frequent_pairs(contents: DataFrame, min_shared: int) -> DataFrame:
     """The item pairs that at least ``min_shared`` baskets hold, exactly.
 
-    ``contents`` has distinct rows of a basket and an item, and ``baskets`` is the number of baskets.
+    ``contents`` has distinct rows of a basket and an item.
     Returns ``item_a < item_b``, ``shared``, and each item's own count as ``baskets_a`` and ``baskets_b``.
     An item in fewer than ``min_shared`` baskets cannot be in such a pair and is left out beforehand.
     """
@@ -59,7 +94,7 @@ def frequent_pairs(contents: DataFrame, baskets: int, min_shared: int) -> DataFr
     numbered = number_rows(common, ["item"], "number", after=-1)
     items = materialize(numbered.rows)
     entries = lookup(contents, items.select("item", "number"), "item", "inner")
-    pairs = _shared_baskets(entries, baskets, numbered.size).where(F.col("shared") >= min_shared)
+    pairs = _shared_baskets(entries, numbered.size, min_shared).where(F.col("shared") >= min_shared)
     for end in "ab":
         pairs = pairs.join(items.toDF(f"item_{end}", f"baskets_{end}", end), end)
     return pairs.select("item_a", "item_b", "shared", "baskets_a", "baskets_b")

@@ -65,7 +65,7 @@ def crosstab(rows: DataFrame, down: str, across: str, value: str) -> CrossTab:
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     labels = sorted(row[0] for row in sums.select(across).distinct().take(most + 1))
     if len(labels) > most:
-        raise ValueError(f"{across} has more than {most} values, too many columns for a cross-tab")
+        raise ValueError(f"{across} has more than {most} values; raise spark.sql.pivotMaxValues for a wider table")
     pivoted = sums.groupBy(down).pivot(across, labels).sum(value) if labels else sums.select(down)
     wide = pivoted.toDF(down, *_plain_names(labels)).fillna(0).orderBy(down)
     return CrossTab(wide.toDF(*distinct_names([down, *labels])), sums.schema[across], labels)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carrel.concurrency import concurrently
 from carrel.operators.joins import JoinKey, lookup
-from carrel.sources.scratch import materialize
+from carrel.sources.scratch import keeps_only_its_result, materialize
 
 # A node with more edges than this is cut into slices that different tasks work on.
 EDGES_PER_SLICE = 20_000
@@ -47,6 +47,7 @@ def _spread(scores: DataFrame, outgoing: DataFrame, teleport: float, damping: fl
     return received.agg(F.count("*").alias("degree"), (teleport + damping * F.sum("share")).alias("score"))
 
 
+@keeps_only_its_result
 def bipartite_pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node``, ``degree`` and ``score`` of the right nodes of a two-column table of distinct edges.
 

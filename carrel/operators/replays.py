@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carrel.operators.frames import union_all
 from carrel.operators.joins import JoinKey, lookup
+from carrel.operators.numbering import number_rows
 from carrel.sources.scratch import materialize
 
 
@@ -68,16 +69,12 @@ def find_fragments(rows: DataFrame, batch: str, screen_by: str) -> DataFrame:
     """The batches whose rows all come again, at least as often, in the next batch, which is larger.
 
     Returns column ``batch``, its ``size`` and its ``successor``. Comparing counts by the one column
-    ``screen_by`` first clears most batches without shuffling their rows. The window has one row per batch.
+    ``screen_by`` first clears most batches without shuffling their rows.
     """
-    in_order, key = Window.orderBy(batch), JoinKey(rows, batch)
-    suspects = (
-        rows.groupBy(batch)
-        .agg(F.count("*").alias("size"))
-        .withColumns({"successor": F.lead(batch).over(in_order), "next_size": F.lead("size").over(in_order)})
-        .where(F.col("size") < F.col("next_size"))
-        .drop("next_size")
-    )
+    key, place = JoinKey(rows, batch), F.col("place")
+    batches = number_rows(rows.groupBy(batch).agg(F.count("*").alias("size")), [batch], "place").rows
+    successors = batches.select(batch, "size", place - 1).toDF("successor", "next_size", "place")
+    suspects = batches.join(successors, "place").where(F.col("size") < F.col("next_size")).drop("place", "next_size")
     for columns in ([screen_by], [column for column in rows.columns if column != batch]):
         suspects = _contained(rows, key, materialize(suspects), columns)
     return suspects

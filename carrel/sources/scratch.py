@@ -6,9 +6,10 @@ Each application works in a subfolder of its own making, which is removed when t
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,3 +87,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this tells Spark the true size of the rows when it plans later joins.
     """
     return write_parquet(rows, scratch_folder(rows.sparkSession))
+
+
+def keeps_only_its_result[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job of many steps store its result and remove its other scratch tables when it returns."""
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        spark = next(given for given in (*arguments, *options.values()) if isinstance(given, DataFrame)).sparkSession
+        result_folder = scratch_folder(spark)
+        with short_lived_scratch(spark):
+            return write_parquet(job(*arguments, **options), result_folder)
+
+    return run

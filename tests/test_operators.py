@@ -15,6 +15,8 @@ from carrel.operators.frames import computed_once
 from carrel.operators.joins import lookup
 from carrel.operators.numbering import number_rows
 from carrel.operators.spans import merge_spans
+from carrel.sources.folders import Folder
+from carrel.sources.scratch import application_folder
 from tests import brute_force
 from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
 
@@ -45,6 +47,12 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(no_broadcast, skewed, names
     assert max(share["count"] for share in shares) < 20_000
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark, no_broadcast, names):
+    rows = spark.range(0, 50_000, numPartitions=1).withColumn("key", F.lit(7).cast("bigint"))
+    shares = lookup(rows, names, "key").groupBy(F.spark_partition_id(), "name").count().collect()
+    assert max(share["count"] for share in shares) < 20_000
+
+
 def test_a_small_table_is_looked_up_without_moving_the_rows(skewed, names):
     plan = plan_of(lookup(skewed, names, "key"))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
@@ -101,6 +109,13 @@ def test_components_of_a_long_chain_a_hub_loops_and_a_random_graph(spark):
     assert components_found(spark, edges) == brute_force.components(edges)
 
 
+def test_components_leave_only_their_result_in_scratch_space(spark):
+    scratch = Folder(spark, application_folder(spark))
+    before = len(scratch.names())
+    components_found(spark, [(n, n + 1) for n in range(20)])
+    assert len(scratch.names()) == before + 1
+
+
 @pytest.mark.parametrize("edges", [[], [(1, 2), (2, 3), (3, 4), (4, 5), (7, 8), (9, 9)]])
 def test_components_without_broadcasts(spark, no_broadcast, edges):
     assert components_found(spark, edges) == brute_force.components(edges)
@@ -116,7 +131,9 @@ def test_pagerank_with_hubs_cut_into_slices(spark, monkeypatch, iterations):
     assert_same_rows(scores.collect(), brute_force.right_side_pagerank(edges, iterations, 0.85))
 
 
-def test_frequent_pairs_across_many_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("small_basket", [3, 7, 64], ids=["many large baskets", "one", "none"])
+def test_frequent_pairs_equal_brute_force(spark, monkeypatch, small_basket):
+    monkeypatch.setattr(cooccurrence, "SMALL_BASKET", small_basket)
     monkeypatch.setattr(cooccurrence, "ITEMS_PER_TILE", 4)
     monkeypatch.setattr(cooccurrence, "BASKETS_PER_TILE", 16)
     draw = random.Random(3)
@@ -126,10 +143,16 @@ def test_frequent_pairs_across_many_tiles(spark, monkeypatch):
     together = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = [(a, b, shared, alone[a], alone[b]) for (a, b), shared in together.items() if shared >= 5]
 
-    found = cooccurrence.frequent_pairs(frame(spark, "basket int, item int", contents), len(baskets), min_shared=5)
+    found = cooccurrence.frequent_pairs(frame(spark, "basket int, item int", contents), min_shared=5)
     assert expected and rows_of(found) == sorted(expected)
 
 
+def test_a_basket_with_every_item_gives_no_pairs_of_its_own(spark):
+    entries = [(-1, item) for item in range(3000)] + [(n, n // 4 * 2 + step) for n in range(6000) for step in (0, 1)]
+    counted = cooccurrence._shared_baskets(frame(spark, "basket int, number bigint", entries), 3000, min_shared=5)
+    assert rows_of(counted) == [(item, item + 1, 5) for item in range(0, 3000, 2)]
+
+
 def test_spans_join_across_a_gap_of_exactly_the_limit_and_inside_long_spans(spark):
     def spans(*rows):
         zero = datetime(2025, 3, 30)
