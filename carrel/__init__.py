@@ -1,18 +1,20 @@
 """Carrel: a library usage warehouse on Apache Spark."""
 
 from carrel.feeds import Delivery
-from carrel.plans.load import LoadResult, load_from_files, load_warehouse
+from carrel.plans.load import LoadResult, NoValidRowsError, load_from_files, load_warehouse
 from carrel.rules import LoadPolicy
 from carrel.session import build_session
-from carrel.sources.jdbc import DatabaseTable
+from carrel.sources.jdbc import Database, DatabaseTable
 from carrel.sources.store import TableStore
 from carrel.warehouse import Warehouse
 
 __all__ = [
+    "Database",
     "DatabaseTable",
     "Delivery",
     "LoadPolicy",
     "LoadResult",
+    "NoValidRowsError",
     "TableStore",
     "Warehouse",
     "build_session",

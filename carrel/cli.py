@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel import rules
 from carrel.feeds import Delivery
-from carrel.plans import load, maintenance, migration, upkeep
+from carrel.plans import load, maintenance, migration, publishing, upkeep
 from carrel.reports import publish
 from carrel.schema import LOANS
 from carrel.session import build_session
 from carrel.sources.csv_export import export_csv
-from carrel.sources.jdbc import DatabaseTable
+from carrel.sources.jdbc import Database
 from carrel.sources.parquet import write_table
 from carrel.sources.store import TableStore
 from carrel.staging.loans import read_loan_dump
@@ -35,6 +35,7 @@ _REPAIRS = {
     "replayed-loads": maintenance.remove_replayed_loads,
     "junk-rooms": maintenance.remap_purged_rooms,
     "serial-dates": maintenance.rekey_serial_dates,
+    "booking-departments": maintenance.backfill_booking_departments,
 }
 
 
@@ -50,11 +51,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _policy(args: argparse.Namespace) -> rules.LoadPolicy:
-    return rules.LoadPolicy(rules.RECOVERY_DATE_FORMATS if args.recover_dates else {}, args.source_departments)
+    formats = rules.RECOVERY_DATE_FORMATS if args.recover_dates else {}
+    return rules.LoadPolicy(formats, args.source_departments, args.time_slots)
 
 
-def _jdbc_options(args: argparse.Namespace) -> dict[str, str]:
-    return json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+def _database(url: str, args: argparse.Namespace) -> Database:
+    return Database(url, json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}, args.connections)
 
 
 def _print_audit(result: load.LoadResult) -> None:
@@ -72,14 +74,19 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.loans_csv:
         loans = read_loan_dump(spark, args.loans_csv)
     else:
-        loans = DatabaseTable(args.loans_url, args.loans_table, _jdbc_options(args))
+        loans = _database(args.loans_url, args).table(args.loans_table)
     folders = args.sessions, args.bookings
     _print_audit(load.load_from_files(spark, loans, *folders, args.warehouse, args.load_id, _policy(args)))
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create a warehouse from the six star schema tables of a database."""
-    migration.import_warehouse(spark, args.url, _jdbc_options(args), args.warehouse)
+    migration.import_warehouse(spark, _database(args.url, args), args.warehouse)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the dimensions and facts of a warehouse to a database, and show how many facts each member has there."""
+    publishing.publish_star(spark, args.warehouse, _database(args.url, args)).show(args.rows, truncate=False)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +103,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop a warehouse's replayed loads, or move facts off its junk rooms or serial date keys."""
+    """Drop a warehouse's replayed loads, or move facts off junk rooms, serial date keys or the unknown department."""
     _REPAIRS[args.what](spark, args.warehouse).show(args.rows, truncate=False)
 
 
@@ -153,12 +160,16 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--load-id", type=int, help="replaces the load of this id; default: the next free id")
         loader.add_argument("--recover-dates", action="store_true", help="read month names and month-first sessions")
         loader.add_argument("--source-departments", action="store_true", help="keep the departments of the feeds")
+    from_tables.add_argument("--time-slots", action="store_true", help="give bookings the key of their time slot")
+    from_files.set_defaults(time_slots=False)
 
-    importer = command("import", _import)
-    importer.add_argument("--url", required=True, help="JDBC url of the database")
+    importer, exporter = command("import", _import), command("export", _export)
+    for copying in (importer, exporter):
+        copying.add_argument("--url", required=True, help="JDBC url of the database")
 
-    for connecting in (from_files, importer):
+    for connecting in (from_files, importer, exporter):
         connecting.add_argument("--jdbc-options", type=Path, help="JSON file with options such as user and password")
+        connecting.add_argument("--connections", type=int, default=8, help="most per table (default: %(default)s)")
 
     asker = command("sql", _sql)
     asker.add_argument("query")
@@ -185,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("data_dir", help="a warehouse, or a folder of feed and warehouse tables")
     runner.add_argument("--output", help="where a job that writes keeps its tables")
 
-    for showing in (asker, repairer, runner):
+    for showing in (asker, exporter, repairer, runner):
         showing.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
     return parser
 
@@ -203,5 +214,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             # A mistyped location would otherwise pass for a warehouse with nothing to do.
             Warehouse.open(spark, args.warehouse)
         args.action(spark, args)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, load.NoValidRowsError) as error:
         raise SystemExit(f"carrel: {error}") from error

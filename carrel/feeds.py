@@ -1,13 +1,15 @@
 """The three usage feeds and a delivery of them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from carrel import rules
+from carrel.concurrency import concurrently
 from carrel.schema import BOOKINGS, LOANS, SESSIONS, Table
-from carrel.sources.parquet import read_table
+from carrel.sources.parquet import read_parquet
 
 
 @dataclass(frozen=True)
@@ -28,17 +30,39 @@ BOOKING_FEED = Feed(rules.ROOM, BOOKINGS, "booking_date", "booking_id", None, ru
 FEEDS = (LOAN_FEED, SESSION_FEED, BOOKING_FEED)
 
 
+def _session_sources(columns: Sequence[str]) -> dict[str, str]:
+    """The column that fills each session field, by the keywords that also map the headers of export files."""
+    sources = {}
+    for column in columns:
+        for rule in rules.SESSION_HEADER_RULES:
+            field = rules.STANDARD_SESSION_FIELDS[rule.standard_name]
+            if any(keyword in column.lower() for keyword in rule.keywords) and not (rule.once and field in sources):
+                sources[field] = column
+                break
+    return sources
+
+
 def _with_standard_names(rows: DataFrame | None, table: Table) -> DataFrame | None:
     if rows is None:
         return None
-    renames = {source: name for name, source in table.match(rows.columns).items() if source != name}
-    return rows.withColumnsRenamed(renames) if renames else rows
+    sources = table.match(rows.columns)
+    if table is SESSIONS:
+        sources |= _session_sources(rows.columns)
+    elif table is BOOKINGS:
+        sources = {"duration_hours": column for column in rows.columns if column.lower() == "duration"} | sources
+    renames = {source: name for name, source in sources.items() if name not in rows.columns}
+    if not renames:
+        return rows
+    # Spark ignores case in names, so a column that lost to another would make its standard name ambiguous.
+    outdone = [column for column in rows.columns if column not in renames and column.lower() in renames.values()]
+    return rows.drop(*outdone).withColumnsRenamed(renames)
 
 
 class Delivery:
     """Rows of one, two or all three feeds that are to be loaded together.
 
-    Columns are recognised in any naming style, so ``StudentID`` is ``student_id``.
+    Columns are recognised in any naming style, so ``StudentID`` is ``student_id``. Those of sessions are also
+    recognised by keyword, as ``AccessDate`` or ``Downloads``, and a booking's hours may be called ``Duration``.
     """
 
     def __init__(
@@ -51,9 +75,12 @@ class Delivery:
             raise ValueError("A delivery needs at least one of loans, sessions and bookings")
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Delivery":
-        """The three feed tables of a Parquet folder."""
-        return cls(*(read_table(spark, folder, feed.table) for feed in FEEDS))
+    def read(cls, spark: SparkSession, folder: str, *only: Table) -> "Delivery":
+        """The feed tables of a Parquet folder, all three or ``only`` some, with the columns that their files have."""
+        tables = only or [feed.table for feed in FEEDS]
+        readers = (partial(read_parquet, spark, folder, table.name, merge_schemas=True) for table in tables)
+        found = dict(zip(tables, concurrently(spark, *readers)))
+        return cls(*(found.get(feed.table) for feed in FEEDS))
 
     def __iter__(self) -> Iterator[tuple[Feed, DataFrame]]:
         """Each delivered feed with its rows."""

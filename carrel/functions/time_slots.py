@@ -9,6 +9,8 @@ _CLOCK_HOUR = "(0?[1-9]|1[0-2])(AM|PM)"
 _HOUR_RANGE = rf"\A{_CLOCK_HOUR}-{_CLOCK_HOUR}\z"
 NOON = 12
 EVENING = 18
+UNKNOWN_SLOT = "UNKNOWN"
+_NAMED_SLOTS = {"morning": ("MORNING", "AM"), "afternoon": ("AFTERNOON", "PM"), "evening": ("EVENING", "NIGHT")}
 
 
 def _hour(time_slot: Column | str, group: int) -> Column:
@@ -32,8 +34,15 @@ def day_part(time_slot: Column | str) -> Column:
     """``morning``, ``afternoon``, ``evening`` or ``unknown``. A range goes by its start."""
     name, start = F.upper(trimmed(time_slot)), start_hour(time_slot)
     return (
-        F.when(name.isin("MORNING", "AM") | (start < NOON), "morning")
-        .when(name.isin("AFTERNOON", "PM") | (start < EVENING), "afternoon")
-        .when(name.isin("EVENING", "NIGHT") | start.isNotNull(), "evening")
+        F.when(name.isin(*_NAMED_SLOTS["morning"]) | (start < NOON), "morning")
+        .when(name.isin(*_NAMED_SLOTS["afternoon"]) | (start < EVENING), "afternoon")
+        .when(name.isin(*_NAMED_SLOTS["evening"]) | start.isNotNull(), "evening")
         .otherwise("unknown")
     )
+
+
+def slot_name(time_slot: Column | str) -> Column:
+    """A named slot, or a range of hours without leading zeros, in upper case. Anything else is ``UNKNOWN``."""
+    name = F.upper(trimmed(time_slot))
+    is_named = name.isin(*(slot for slots in _NAMED_SLOTS.values() for slot in slots))
+    return F.when(is_named | (name.rlike(_HOUR_RANGE) & ~name.rlike("^0|-0")), name).otherwise(UNKNOWN_SLOT)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel import rules
@@ -118,7 +118,7 @@ def remap_purged_rooms(spark: SparkSession, location: str) -> DataFrame:
         targets = survivors.select(F.col("room_key").alias("canonical_key"), F.col("room_key").alias("new_key"))
 
         def choose(used: DataFrame) -> DataFrame:
-            homeless = used.join(survivors, "room_key", "left_anti")
+            homeless = used.where(F.col("room_key") != rules.UNKNOWN_ROOM).join(survivors, "room_key", "left_anti")
             spelled_out = homeless.withColumn("canonical_key", canonical_room_key("room_key"))
             return lookup(spelled_out, targets, "canonical_key").fillna({"new_key": rules.UNKNOWN_ROOM})
 
@@ -162,3 +162,57 @@ def merge_departments(spark: SparkSession, location: str, spellings: DataFrame)
         )
         moves = _move_facts(changes, "department_key", lambda used: used.join(strays, "department_key"))
     return moves.join(strays, "department_key").select("spelling", "department_name", "facts", "total_quantity")
+
+
+def _latest_loan_departments(warehouse: Warehouse, unknown_key: int | None) -> DataFrame:
+    """``new_key`` for each student and day with a booking under ``Unknown``: that of their latest loan elsewhere.
+
+    Facts are first reduced to one row per student and day, so the window sees no more rows than the calendar has.
+    """
+    is_unknown = F.col("department_key") == F.lit(unknown_key)
+    wants = F.col("is_booking") & is_unknown
+    offers = ~F.col("is_booking") & F.col("is_loan") & ~is_unknown
+    usage = warehouse.usage("is_booking", "is_loan", "full_date", "department_name", "student_id")
+    is_dated = F.col("date_key") != date_key(F.lit(rules.STAND_IN_DATE))
+    days = (
+        usage.where((wants | offers) & is_dated & (F.col("student_id") != rules.UNKNOWN_STUDENT))
+        .groupBy("student_key", "date_key", "full_date")
+        .agg(F.min(F.when(offers, F.col("department_key"))).alias("offered"), F.bool_or(wants).alias("wanted"))
+    )
+    # A day can have two keys. The window's default frame takes in all rows of the current day.
+    so_far = Window.partitionBy("student_key").orderBy("full_date")
+    offer = F.when(F.col("offered").isNotNull(), F.struct(-F.unix_date("full_date"), "offered"))
+    traced = days.withColumn("new_key", F.min(offer).over(so_far)["offered"])
+    return traced.where(F.col("wanted") & F.col("new_key").isNotNull()).select("student_key", "date_key", "new_key")
+
+
+def backfill_booking_departments(spark: SparkSession, location: str) -> DataFrame:
+    """Move bookings from ``Unknown`` to the department under which their student last borrowed, by that day.
+
+    Only facts with a real day, student and department count, and of a day's departments that with the smallest key.
+    Returns, by department and room, the ``bookings``, how many were ``backfilled``, and their ``total_minutes``.
+    """
+    with TableStore(spark, location).transaction() as changes:
+        warehouse = Warehouse(changes)
+        unknown = warehouse.dimension(DEPARTMENTS).where(F.col("department_name") == rules.UNKNOWN_DEPARTMENT)
+        unknown_key = unknown.agg(F.min("department_id")).first()[0]
+        student_day = F.struct("student_key", "date_key").alias("student_day")
+        new_keys = materialize(_latest_loan_departments(warehouse, unknown_key).select(student_day, "new_key"))
+        unfiled = F.col("room_key").isNotNull() & F.col("department_key").eqNullSafe(unknown_key)
+
+        def traced(facts: DataFrame) -> DataFrame:
+            return lookup(facts.where(unfiled).select("*", student_day), new_keys, "student_day")
+
+        def move(facts: DataFrame) -> DataFrame:
+            filed = traced(facts).withColumn("department_key", F.coalesce("new_key", "department_key"))
+            return facts.where(~unfiled).unionByName(filed.select(*facts.columns))
+
+        moved = materialize(traced(warehouse.facts).groupBy("load_id", "new_key", "room_key").count().dropna())
+        _rewrite_loads(changes, moved, move)
+    rooms = Warehouse(changes).totals("department_key", "room_key").where(F.col("room_key").isNotNull())
+    both = union_all([rooms, moved.withColumnRenamed("new_key", "department_key")])
+    return both.groupBy("department_key", "room_key").agg(
+        F.sum("facts").alias("bookings"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("backfilled"),
+        F.sum("minutes").alias("total_minutes"),
+    )

@@ -1,37 +1,27 @@
 """Taking over a star schema that has so far been kept in a relational database."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from carrel.concurrency import concurrently
 from carrel.operators.frames import default_missing_columns
-from carrel.schema import DATES, DEPARTMENTS, FACTS, RESOURCES, STAR_TABLES, STUDENTS, Table
-from carrel.sources.jdbc import DatabaseTable
+from carrel.schema import STAR_TABLES, Table
+from carrel.sources.jdbc import Database
 from carrel.sources.store import TableStore
 from carrel.warehouse import Warehouse
 
 IMPORTED_LOAD_ID = 0
 
-# The numeric column that each table's read is split by. Rooms have none and come over one connection.
-_SPLIT_COLUMNS = {
-    FACTS: "student_key",
-    STUDENTS: "student_key",
-    DATES: "date_key",
-    DEPARTMENTS: "department_id",
-    RESOURCES: "resource_key",
-}
 
-
-def import_warehouse(spark: SparkSession, url: str, options: Mapping[str, str], location: str) -> Warehouse:
+def import_warehouse(spark: SparkSession, source: Database, location: str) -> Warehouse:
     """Copy the six tables, keys and all, into a new warehouse. Facts that have no load id become load 0."""
     with TableStore(spark, location).transaction() as changes:
         if changes.tables:
             raise FileExistsError(f"{location} already holds tables")
 
         def copy(table: Table) -> None:
-            rows = DatabaseTable(url, table.name, options).read_as(spark, table, _SPLIT_COLUMNS.get(table))
+            rows = source.table(table.name).read_as(spark, table)
             changes.replace(table, table.adopt(default_missing_columns(rows, {"load_id": IMPORTED_LOAD_ID})))
 
         concurrently(spark, *(partial(copy, table) for table in STAR_TABLES))

@@ -1,7 +1,8 @@
 """Load and repair jobs over a folder that holds the feed tables and a stored warehouse.
 
 The folder is only read. A job that changes the warehouse works on a clone of it at ``output``, which
-shares the stored files; without ``output`` it writes to scratch space.
+shares the stored files; without ``output`` it writes to scratch space. Where a load finds no valid row, the job
+logs an error and returns no facts.
 """
 
 from collections.abc import Callable
@@ -15,13 +16,25 @@ from carrel import rules
 from carrel.feeds import Delivery
 from carrel.functions.dates import is_before
 from carrel.operators.frames import union_all
-from carrel.plans import audit, calendar, dimensions, extracts, facts, load, maintenance, upkeep
+from carrel.plans import audit, calendar, dimensions, extracts, facts, load, maintenance, publishing, upkeep
 from carrel.plans.current_loans import merge_loans
 from carrel.quality.spellings import conform_departments
 from carrel.reports.publish import export_dashboards
-from carrel.schema import BOOKINGS, DATES, DEPARTMENTS, FACTS, LOANS, RESOURCES, ROOMS, SESSIONS, STUDENTS, Table
-from carrel.sources.embedded import embedded_table
-from carrel.sources.jdbc import DatabaseTable
+from carrel.schema import (
+    BOOKINGS,
+    DATES,
+    DEPARTMENTS,
+    FACTS,
+    LOANS,
+    RESOURCES,
+    ROOMS,
+    SESSIONS,
+    STUDENTS,
+    TIME_SLOTS,
+    Table,
+)
+from carrel.sources.embedded import embedded_database
+from carrel.sources.jdbc import Database, DatabaseTable
 from carrel.sources.parquet import read_table, write_table
 from carrel.sources.scratch import output_folder
 from carrel.sources.store import Snapshot, TableStore, Transaction
@@ -30,6 +43,7 @@ from carrel.warehouse import Warehouse
 TERM_STARTS = (date(2025, 5, 1), date(2025, 9, 1))
 MID_YEAR = date(2025, 7, 1)
 SOURCE_DEPARTMENTS = rules.LoadPolicy(source_departments=True)
+WITH_TIME_SLOTS = rules.LoadPolicy(time_slots=True)
 FEWEST_STAND_INS = rules.LoadPolicy(rules.RECOVERY_DATE_FORMATS, source_departments=True)
 
 
@@ -40,7 +54,7 @@ def _working_copy(spark: SparkSession, data_dir: str, output: str | None) -> Tab
 def load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the three feeds into the stored warehouse and return the new facts."""
     location = _working_copy(spark, data_dir, output).location
-    return load.load_warehouse(spark, Delivery.read(spark, data_dir), location).readable_facts
+    return load.load_warehouse(spark, Delivery.read(spark, data_dir), location, allow_empty=True).readable_facts
 
 
 def _students_by_arrival(states: list[Snapshot]) -> DataFrame:
@@ -72,7 +86,7 @@ def load_warehouse_incremental(spark: SparkSession, data_dir: str, output: str |
 def load_warehouse_with_options(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load an empty warehouse with both options on and return its usage by department and month."""
     delivery, location = Delivery.read(spark, data_dir), output_folder(spark, output)
-    warehouse = load.load_warehouse(spark, delivery, location, load_id=1, policy=FEWEST_STAND_INS).warehouse
+    warehouse = load.load_warehouse(spark, delivery, location, 1, FEWEST_STAND_INS, allow_empty=True).warehouse
     labels = ("department_name", "year", "month")
     months = warehouse.usage(*labels).groupBy(*labels)
     return months.agg(
@@ -85,7 +99,7 @@ def load_warehouse_with_options(spark: SparkSession, data_dir: str, output: str
 def first_load_to_dashboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create a warehouse from the feeds alone, export both dashboards and return the daily one."""
     folder = output_folder(spark, output)
-    load.load_warehouse(spark, Delivery.read(spark, data_dir), f"{folder}/warehouse", load_id=1)
+    load.load_warehouse(spark, Delivery.read(spark, data_dir), f"{folder}/warehouse", load_id=1, allow_empty=True)
     return export_dashboards(spark, f"{folder}/warehouse", f"{folder}/dashboards")["operational_dashboard"]
 
 
@@ -108,14 +122,14 @@ def repair_dim_date(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def load_dim_student(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the new students of the loan and booking feeds and return the dimension."""
-    delivery = Delivery(loans=read_table(spark, data_dir, LOANS), bookings=read_table(spark, data_dir, BOOKINGS))
+    delivery = Delivery.read(spark, data_dir, LOANS, BOOKINGS)
     step = partial(dimensions.extend_students, delivery=delivery)
     return _after(_working_copy(spark, data_dir, output), step, STUDENTS)
 
 
 def load_dim_room(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Purge junk rooms, add the rooms of the booking feed and return the dimension."""
-    step = partial(dimensions.rebuild_rooms, bookings=read_table(spark, data_dir, BOOKINGS))
+    step = partial(dimensions.rebuild_rooms, bookings=Delivery.read(spark, data_dir, BOOKINGS).bookings)
     return _after(_working_copy(spark, data_dir, output), step, ROOMS)
 
 
@@ -126,11 +140,20 @@ def load_dim_resource(spark: SparkSession, data_dir: str, output: str | None = N
 
 def load_dim_department(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add ``Unknown`` and the departments that loans and sessions name, and return the dimension."""
-    delivery = Delivery(loans=read_table(spark, data_dir, LOANS), sessions=read_table(spark, data_dir, SESSIONS))
+    delivery = Delivery.read(spark, data_dir, LOANS, SESSIONS)
     step = partial(dimensions.extend_departments, delivery=delivery, policy=SOURCE_DEPARTMENTS)
     return _after(_working_copy(spark, data_dir, output), step, DEPARTMENTS)
 
 
+def load_dim_time_slot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the bookings with their time slots, and return each slot with the new facts and minutes in it."""
+    delivery, location = Delivery.read(spark, data_dir, BOOKINGS), _working_copy(spark, data_dir, output).location
+    result = load.load_warehouse(spark, delivery, location, policy=WITH_TIME_SLOTS, allow_empty=True)
+    used = result.warehouse.with_facts(result.facts).totals("time_slot_key")
+    slots = result.warehouse.dimension(TIME_SLOTS).join(used, "time_slot_key", "left").fillna(0, ["facts", "minutes"])
+    return slots.select(*TIME_SLOTS.columns, "facts", F.col("minutes").alias("total_minutes"))
+
+
 def _facts_only(store: TableStore, delivery: Delivery) -> DataFrame:
     """Fill the fact table from one delivery, adding no members. Skipped rows are quarantined and counted by reason."""
     with store.transaction() as changes:
@@ -140,19 +163,19 @@ def _facts_only(store: TableStore, delivery: Delivery) -> DataFrame:
 
 def book_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build a fact for each loan against the dimensions as they are stored."""
-    delivery = Delivery(loans=read_table(spark, data_dir, LOANS))
+    delivery = Delivery.read(spark, data_dir, LOANS)
     return _facts_only(_working_copy(spark, data_dir, output), delivery)
 
 
 def digital_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build an anonymous fact for each session against the dimensions as they are stored."""
-    delivery = Delivery(sessions=read_table(spark, data_dir, SESSIONS))
+    delivery = Delivery.read(spark, data_dir, SESSIONS)
     return _facts_only(_working_copy(spark, data_dir, output), delivery)
 
 
 def room_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build a fact for each booking against the dimensions as they are stored."""
-    delivery = Delivery(bookings=read_table(spark, data_dir, BOOKINGS))
+    delivery = Delivery.read(spark, data_dir, BOOKINGS)
     return _facts_only(_working_copy(spark, data_dir, output), delivery)
 
 
@@ -181,7 +204,12 @@ def denormalize_facts(spark: SparkSession, data_dir: str, output: str | None = N
 def publish_facts_to_database(spark: SparkSession, data_dir: str, target: DatabaseTable | None = None) -> DataFrame:
     """Append the stored facts to a relational table, by default an embedded one, and total what arrived."""
     stored = Warehouse.open(spark, data_dir).facts
-    return extracts.publish_facts(stored, target or embedded_table(spark, FACTS.name))
+    return publishing.publish_facts(stored, target or embedded_database(spark).table(FACTS.name))
+
+
+def publish_star_to_database(spark: SparkSession, data_dir: str, target: Database | None = None) -> DataFrame:
+    """Publish dimensions and facts to a relational database, by default an embedded one, and total them by member."""
+    return publishing.publish_star(spark, data_dir, target or embedded_database(spark))
 
 
 def audit_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,11 +239,18 @@ def rekey_serial_dates(spark: SparkSession, data_dir: str, output: str | None =
 
 def merge_department_spellings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the facts filed under stray spellings onto their real departments and list the moves."""
-    store, feeds = _working_copy(spark, data_dir, output), Delivery.read(spark, data_dir)
-    spellings = conform_departments(feeds.loans, feeds.sessions, store.snapshot().read(DEPARTMENTS))
+    store, feeds = _working_copy(spark, data_dir, output), Delivery.read(spark, data_dir, LOANS, SESSIONS)
+    spellings = conform_departments(
+        LOANS.project(feeds.loans), SESSIONS.project(feeds.sessions), store.snapshot().read(DEPARTMENTS)
+    )
     return maintenance.merge_departments(spark, store.location, spellings)
 
 
+def backfill_booking_departments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """File bookings under the department that their student last borrowed under, and total them by it and room."""
+    return maintenance.backfill_booking_departments(spark, _working_copy(spark, data_dir, output).location)
+
+
 def store_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the daily totals that let most reports skip the fact table, and return them."""
     return upkeep.store_daily_totals(spark, _working_copy(spark, data_dir, output).location)

@@ -8,12 +8,13 @@ def usage_rows(
     bookings: str = "room_bookings",
     layouts: clean.Layouts = clean.STANDARD,
     session_layouts: clean.Layouts = clean.STANDARD,
+    loans: str = "book_transactions",
 ) -> str:
     """All three feeds, with their raw columns beside the cleaned ones."""
     return f"""
     SELECT *, 'book' AS feed, {clean.date_key("checkout_date", layouts)} AS date_key, 'RES-BOOK' AS resource_id,
            0::BIGINT AS minutes, 1::BIGINT AS quantity, 'Book Transaction' AS fact_purpose
-    FROM book_transactions
+    FROM {loans}
     UNION ALL BY NAME
     SELECT *, 'digital' AS feed, {clean.date_key("usage_date", session_layouts)} AS date_key,
            {clean.resource("resource_type")} AS resource_id,
@@ -248,7 +249,7 @@ FROM fact_library_usage JOIN dim_date USING (date_key) WHERE old_date_key <> new
 """
 
 ROOM_MOVES = f"""
-WITH survivors AS (SELECT room_key {_SURVIVING_ROOMS})
+WITH survivors AS (SELECT room_key {_SURVIVING_ROOMS} UNION SELECT 'R-UNKNOWN')
 SELECT room_key AS old_room_key,
        if({clean.room("room_key")} IN (FROM survivors), {clean.room("room_key")}, 'R-UNKNOWN') AS new_room_key,
        count(*) AS facts, sum(duration_minutes)::BIGINT AS total_minutes
@@ -268,3 +269,61 @@ SELECT DISTINCT ON (transaction_id) * FROM book_transactions
 ORDER BY recorded_at DESC, return_date DESC, student_id DESC, book_isbn DESC, checkout_date DESC,
          department DESC, book_category DESC
 """
+
+MEMBER_TOTALS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS dimension, member_key, label, count(quantity) AS facts,
+           coalesce(sum(quantity), 0)::BIGINT AS total_quantity,
+           coalesce(sum(quantity) FILTER (purpose = 'Digital Usage'), 0)::BIGINT AS digital_quantity
+    FROM (SELECT {key}::VARCHAR AS member_key, {label}::VARCHAR AS label FROM {table} UNION ALL SELECT NULL, NULL)
+    LEFT JOIN (SELECT if({column} IN (SELECT {key} FROM {table}), {column}::VARCHAR, NULL) AS used, quantity, purpose
+               FROM fact_library_usage) ON used IS NOT DISTINCT FROM member_key
+    GROUP BY ALL
+    """
+    for column, table, key, label in [
+        ("date_key", "dim_date", "date_key", "full_date"),
+        ("student_key", "dim_student", "student_key", "student_id"),
+        ("department_key", "dim_department", "department_id", "department_name"),
+        ("resource_key", "dim_resource", "resource_key", "resource_type"),
+        ("room_key", "dim_room", "room_key", "room_number"),
+    ]
+)
+
+TIME_SLOT_USE = f"""
+WITH hours AS (
+    SELECT hour::INT AS hour, (hour + 11) % 12 + 1 || if(hour < 12, 'AM', 'PM') AS name FROM range(24) AS t (hour)
+), slots (slot_name, day_part, start_hour, end_hour) AS (
+    SELECT a.name || '-' || b.name, ['morning', 'afternoon', 'evening'][1 + (a.hour >= 12)::INT + (a.hour >= 18)::INT],
+           a.hour, b.hour
+    FROM hours a, hours b
+    UNION ALL
+    SELECT *, NULL, NULL FROM (VALUES ('MORNING', 'morning'), ('AM', 'morning'), ('AFTERNOON', 'afternoon'),
+                                      ('PM', 'afternoon'), ('EVENING', 'evening'), ('NIGHT', 'evening'))
+), booked AS (
+    SELECT coalesce(slot_name, 'UNKNOWN') AS slot_name, coalesce(day_part, 'unknown') AS day_part, start_hour, end_hour,
+           if(is_endless, NULL, minutes) AS minutes
+    FROM ({usage_rows()}) LEFT JOIN slots ON slot_name = upper({clean.trimmed("time_slot")}) WHERE feed = 'room'
+    UNION ALL SELECT 'UNKNOWN', 'unknown', NULL, NULL, NULL
+)
+SELECT (row_number() OVER (ORDER BY slot_name <> 'UNKNOWN', slot_name))::INT AS time_slot_key, *
+FROM (SELECT * EXCLUDE (minutes), count(minutes) AS facts, coalesce(sum(minutes), 0)::BIGINT AS total_minutes
+      FROM booked GROUP BY ALL)
+"""
+
+BACKFILLED_BOOKINGS = """
+WITH facts AS (
+    SELECT f.*, full_date, department_name = 'Unknown' AS is_unknown,
+           full_date NOTNULL AND student_id <> 'UNKNOWN' AND date_key <> 20240101 AS is_traceable
+    FROM fact_library_usage f LEFT JOIN dim_date USING (date_key) LEFT JOIN dim_student USING (student_key)
+    LEFT JOIN dim_department ON department_key = department_id
+), bookings AS (
+    SELECT *, (SELECT first(loan.department_key ORDER BY loan.full_date DESC, loan.department_key) FROM facts loan
+               WHERE loan.student_key = booking.student_key AND loan.full_date <= booking.full_date
+                 AND loan.room_key ISNULL AND loan.purpose = 'Book Transaction' AND loan.is_traceable
+                 AND NOT loan.is_unknown AND booking.is_traceable AND booking.is_unknown) AS new_key
+    FROM facts booking WHERE room_key NOTNULL
+)
+SELECT coalesce(new_key, department_key) AS department_key, room_key, count(*) AS bookings,
+       count(new_key) AS backfilled, sum(duration_minutes)::BIGINT AS total_minutes
+FROM bookings GROUP BY 1, 2
+"""

@@ -3,10 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrel.concurrency import concurrently
-from carrel.schema import DAILY_GRAIN, DAILY_TOTALS, DIMENSIONS, FACTS
-from carrel.sources.store import TableStore
+from carrel.schema import ALL_DIMENSIONS, DAILY_GRAIN, DAILY_TOTALS, FACTS
+from carrel.sources.store import TableStore, Transaction
 from carrel.warehouse import Warehouse, totals_part
 
 
@@ -30,14 +31,24 @@ def store_daily_totals(spark: SparkSession, location: str) -> DataFrame:
     return Warehouse(changes).totals(*DAILY_GRAIN)
 
 
-def compact_warehouse(spark: SparkSession, location: str, include_facts: bool = False) -> None:
-    """Rewrite the dimensions, and on request the facts, as one part each.
+def compact_dimensions(changes: Transaction, most_parts: int = 1) -> None:
+    """Rewrite as one part each dimension that has more than ``most_parts``. Every load may add one."""
+    scattered = (dimension.table for dimension in ALL_DIMENSIONS if len(changes.parts(dimension.table)) > most_parts)
+    concurrently(
+        changes.spark, *(partial(changes.replace, table, changes.read(table).hint("rebalance")) for table in scattered)
+    )
 
-    Every load adds parts, so a warehouse that is loaded often reads faster after this.
+
+def compact_warehouse(spark: SparkSession, location: str, include_facts: bool = False) -> Warehouse:
+    """Rewrite the dimensions, and on request the facts, as one part each, and return the warehouse.
+
+    The facts are dealt by year into files of Spark's advisory partition size, so a large year is shared by many
+    tasks. They keep their load ids, and repeating one still replaces that load alone. Readers see the old files
+    until the commit.
     """
     with TableStore(spark, location).transaction() as changes:
-        tables = {dimension.table: changes.read(dimension.table).hint("rebalance") for dimension in DIMENSIONS}
-        if include_facts:
-            tables[FACTS] = Warehouse(changes).facts
-        scattered = {table: rows for table, rows in tables.items() if len(changes.parts(table)) > 1}
-        concurrently(spark, *(partial(changes.replace, table, rows) for table, rows in scattered.items()))
+        compact_dimensions(changes)
+        if include_facts and changes.parts(FACTS):
+            by_year = Warehouse(changes).facts.withColumn("year", F.floor(F.col("date_key") / 10_000))
+            changes.replace(FACTS, by_year.hint("rebalance", "year"))
+    return Warehouse(changes)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 BOOK, DIGITAL, ROOM = "book", "digital", "room"
 
@@ -62,6 +63,32 @@ ABSENT_SESSION_COLUMNS = {
 }
 ABSENT_BOOKING_COLUMNS = {"room_number": UNKNOWN_ROOM, "duration_hours": "1.0", "purpose": "Study"}
 
+# The standard names of the session columns and the fields that they fill.
+STANDARD_SESSION_FIELDS = {
+    "Date": "usage_date",
+    "ResourceType": "resource_type",
+    "DownloadCount": "download_count",
+    "Duration_Minutes": "duration_minutes",
+}
+
+
+class HeaderRule(NamedTuple):
+    """A lower-cased name that contains a keyword gets the standard name, if ``once`` only while it is free."""
+
+    standard_name: str
+    keywords: tuple[str, ...]
+    once: bool = False
+
+
+# In order of precedence. A repeated ResourceType column holds the real type and overrides the first.
+SESSION_HEADER_RULES = (
+    HeaderRule("Date", ("date",), once=True),
+    HeaderRule("ResourceType", ("resourcetype_1",)),
+    HeaderRule("ResourceType", ("resource",), once=True),
+    HeaderRule("DownloadCount", ("download", "count")),
+    HeaderRule("Duration_Minutes", ("duration", "minute")),
+)
+
 # Layouts that read every date the feeds are known to send: the session feed puts the month first.
 RECOVERY_DATE_FORMATS = {
     BOOK: ALL_DATE_FORMATS,
@@ -72,14 +99,16 @@ RECOVERY_DATE_FORMATS = {
 
 @dataclass(frozen=True)
 class LoadPolicy:
-    """Options that keep facts off the stand-in members. Both are off by default.
+    """Options that keep facts off the stand-in members. All are off by default.
 
     ``date_formats`` maps a feed's name to the layouts tried for it instead of the standard ones.
     ``source_departments`` files loans and sessions under the department they name instead of ``Unknown``.
+    ``time_slots`` keeps the dimension ``dim_time_slot`` and gives each booking the key of its slot.
     """
 
     date_formats: Mapping[str, Sequence[str]] = field(default_factory=dict)
     source_departments: bool = False
+    time_slots: bool = False
 
     def __post_init__(self) -> None:
         strangers = sorted(set(self.date_formats) - {BOOK, DIGITAL, ROOM})

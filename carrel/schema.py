@@ -18,10 +18,14 @@ LOCAL_TIME = T.TimestampNTZType()
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name together with the schema it is read and written with."""
+    """A table's name together with the schema it is read and written with.
+
+    A table that is ``filed_by`` a yyyyMMdd column is stored sorted by it, with files of its own for each year.
+    """
 
     name: str
     schema: T.StructType
+    filed_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -57,9 +61,9 @@ def _bare(column: str) -> str:
     return column.replace("_", "").lower()
 
 
-def declare(name: str, /, **columns: T.DataType) -> Table:
+def declare(name: str, /, filed_by: str | None = None, **columns: T.DataType) -> Table:
     """A table of nullable columns, in the order given."""
-    return Table(name, T.StructType([T.StructField(column, kind) for column, kind in columns.items()]))
+    return Table(name, T.StructType([T.StructField(column, kind) for column, kind in columns.items()]), filed_by)
 
 
 LOANS = declare(
@@ -99,6 +103,7 @@ BOOKING_LINES = declare("room_booking_lines", file_name=TEXT, line_no=LONG, line
 
 FACTS = declare(
     "fact_library_usage",
+    filed_by="date_key",
     date_key=LONG,
     student_key=LONG,
     department_key=LONG,
@@ -141,6 +146,7 @@ RESOURCES = declare(
     publication_year=INT,
 )
 ROOMS = declare("dim_room", room_key=TEXT, room_number=TEXT, room_description=TEXT, capacity=INT, is_active=INT)
+TIME_SLOTS = declare("dim_time_slot", time_slot_key=INT, slot_name=TEXT, day_part=TEXT, start_hour=INT, end_hour=INT)
 
 QUARANTINED_ROWS = declare(
     "quarantined_rows",
@@ -189,15 +195,17 @@ DIMENSIONS = (
     Dimension(ROOMS, "room_key", "room_key", "room_key"),
 )
 STAR_TABLES = (FACTS, *(dimension.table for dimension in DIMENSIONS))
+# A warehouse has time slots only if a load asked for them.
+ALL_DIMENSIONS = (Dimension(TIME_SLOTS, "time_slot_key", "time_slot_key", "slot_name"), *DIMENSIONS)
 
 
 def dimension_of(table: Table) -> Dimension:
-    return next(dimension for dimension in DIMENSIONS if dimension.table is table)
+    return next(dimension for dimension in ALL_DIMENSIONS if dimension.table is table)
 
 
 def owner_of(attribute: str) -> Dimension:
     """The dimension that has the attribute."""
-    for dimension in DIMENSIONS:
+    for dimension in ALL_DIMENSIONS:
         if attribute in dimension.table.columns and attribute != dimension.key:
             return dimension
     raise ValueError(f"No dimension has the attribute {attribute!r}")

@@ -11,9 +11,15 @@ _A_CENTURY = "36500d"
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader for a stream of files. By default Spark would skip files a week older than the newest."""
+    """A reader for a stream of files, which takes a backlog in bounded batches and skips no file for its age.
+
+    Without ``files_per_batch``, a batch has about as many bytes as give each core one full split.
+    """
     reader = spark.readStream.option("maxFileAge", _A_CENTURY)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return reader.option("maxBytesPerTrigger", split_bytes * spark.sparkContext.defaultParallelism)
 
 
 class Folder:
@@ -38,6 +44,18 @@ class Folder:
     def names(self) -> list[str]:
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The path below this folder and the size of every file, in subfolders too."""
+        waiting = [("", self._path)]
+        while waiting:
+            prefix, folder = waiting.pop()
+            for status in self._files.listStatus(folder):
+                name = prefix + (path := status.getPath()).getName()
+                if status.isDirectory():
+                    waiting.append((f"{name}/", path))
+                else:
+                    yield name, status.getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self.child(name)))
         try:

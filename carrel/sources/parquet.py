@@ -1,9 +1,14 @@
 """Plain Parquet tables: ``<folder>/<table name>.parquet`` is one file or a folder of files."""
 
+from collections.abc import Sequence
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 
+from carrel.operators.frames import union_all
 from carrel.schema import Table
 from carrel.sources.folders import arriving_files
+from carrel.sources.literals import no_rows
 
 
 def file_name(table_name: str) -> str:
@@ -15,18 +20,33 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{folder}/{file_name(table.name)}")
 
 
-def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with the columns that its files have."""
-    return spark.read.parquet(f"{folder}/{file_name(name)}")
+def read_parquet(spark: SparkSession, folder: str, name: str, merge_schemas: bool = False) -> DataFrame:
+    """Read a table with the columns of its first file, or with those of all its files."""
+    return spark.read.parquet(f"{folder}/{file_name(name)}", mergeSchema=merge_schemas)
+
+
+def is_plain(table: Table, path: str) -> bool:
+    """Whether ``path`` is a plain table, whose subfolders may stand for columns. Those of a store's parts do not."""
+    return path.endswith(f"/{file_name(table.name)}")
+
 
+def read_folders(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of plain tables and parts of a store."""
+    kinds = groupby(sorted(paths, key=lambda path: is_plain(table, path)), lambda path: is_plain(table, path))
+    scans = [spark.read.schema(table.schema).parquet(*alike, recursiveFileLookup=not plain) for plain, alike in kinds]
+    return union_all(scans) if scans else no_rows(spark, table)
 
-def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of the files that it has and gains."""
+
+def stream_folder(spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A plain table or a part of a store as a stream of the files that it has and gains."""
     reader = arriving_files(spark, files_per_batch).schema(table.schema)
+    folder, _, name = path.rpartition("/")
     # A stream must name a folder or a pattern; the braces make a pattern that fits a single file too.
-    return reader.parquet(f"{folder}/{{{file_name(table.name)}}}")
+    return reader.parquet(f"{folder}/{{{name}}}", recursiveFileLookup=not is_plain(table, path))
+
+
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    return stream_folder(spark, table, f"{folder}/{file_name(table.name)}", files_per_batch)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

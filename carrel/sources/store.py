@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from carrel.schema import STAR_TABLES, Table
 from carrel.sources.folders import Folder
-from carrel.sources.literals import no_rows
-from carrel.sources.parquet import file_name
+from carrel.sources.parquet import file_name, read_folders
 
 BASE_PART = "base"
 
@@ -53,7 +52,7 @@ class Snapshot:
         """The whole table or those of the named parts that exist. A table never written is empty."""
         stored = self.parts(table)
         paths = [stored[part] for part in (stored if parts is None else parts) if part in stored]
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table)
+        return read_folders(self.spark, table, paths)
 
 
 class Transaction(Snapshot):
@@ -82,6 +81,10 @@ class Transaction(Snapshot):
         """Take all but the named parts out of the table. Earlier versions keep theirs."""
         self.tables[table.name] = {part: path for part, path in self.parts(table).items() if part in parts}
 
+    def rename(self, table: Table, part: str, new_name: str) -> None:
+        """Give a part another name, replacing any part of that name."""
+        self._link(table, new_name, self.parts(table).pop(part))
+
     def clear(self, table: Table) -> None:
         self.keep(table, ())
 
@@ -112,6 +115,11 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
         path = self._folder.child(f"{table.name}/{self.version:06d}-{uuid.uuid4().hex[:12]}")
+        if table.filed_by:
+            # Each task sorts its own rows. A shuffle by day would send all those of the stand-in date to one task.
+            partition_by += ("year",)
+            dated = rows.withColumn("year", F.floor(F.col(table.filed_by) / 10_000))
+            rows = dated.sortWithinPartitions(*partition_by, table.filed_by)
         rows.write.partitionBy(*partition_by).parquet(path)
         return path
 

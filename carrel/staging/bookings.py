@@ -11,6 +11,7 @@ from carrel import rules
 from carrel.functions.numbers import is_infinite, parse_number
 from carrel.operators.joins import sized
 from carrel.schema import DOUBLE, TEXT, declare
+from carrel.sources.text_files import TextFiles
 from carrel.staging import exports
 
 STAGED_BOOKINGS = declare(
@@ -51,12 +52,12 @@ def _unquoted(cell: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _layouts(files: TextFiles) -> DataFrame:
     def position(field: str) -> Column:
         found = (F.nullif(F.array_position("names", name), F.lit(0)) for name in SOURCE_COLUMNS[field])
         return F.coalesce(*found).cast("int").alias(exports.position_column(field))
 
-    headers = exports.file_headers(lines).withColumn("names", F.transform(_split("header"), _unquoted))
+    headers = files.headers.withColumn("names", F.transform(_split("header"), _unquoted))
     return headers.select("file_name", "header_no", F.size("names").alias("width"), *map(position, SOURCE_COLUMNS))
 
 
@@ -66,7 +67,7 @@ def _text(field: str) -> Column:
     return exports.unless_absent(field, value, rules.ABSENT_BOOKING_COLUMNS.get(field, rules.MISSING_TEXT))
 
 
-def stage_bookings(lines: DataFrame) -> DataFrame:
+def stage_bookings(files: TextFiles) -> DataFrame:
     """One row per data line, with ``NULL`` for missing cells. Rejected lines carry a ``reason``."""
     quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
     reason = (
@@ -75,11 +76,11 @@ def stage_bookings(lines: DataFrame) -> DataFrame:
         .when(is_infinite(F.col("duration_hours")), rules.BAD_HOURS)
     )
     parsed = (
-        exports.data_lines(lines, sized(_layouts(lines)))
+        exports.data_lines(files.lines, sized(_layouts(files)))
         .withColumn("cells", _split("line_text"))
         .withColumns({field: _unquoted(exports.raw_cell(field)) for field in SOURCE_COLUMNS})
         .withColumns({field: _text(field) for field in SOURCE_COLUMNS})
         .withColumn("duration_hours", F.coalesce(parse_number("duration_hours"), F.lit(0.0)))
         .withColumn("reason", reason)
     )
-    return exports.staged_or_rejected(parsed, rules.ROOM, SOURCE_COLUMNS)
+    return exports.with_hidden_files(exports.staged_or_rejected(parsed, rules.ROOM, SOURCE_COLUMNS), files, rules.ROOM)

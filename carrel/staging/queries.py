@@ -6,29 +6,32 @@ Jobs that write take an ``output`` folder; without one they write to scratch spa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.rules import DIGITAL
 from carrel.schema import BOOKING_LINES, QUARANTINED_LINES, SESSION_LINES, Table
 from carrel.sources.folders import Folder
 from carrel.sources.parquet import file_name, read_table, write_table
 from carrel.sources.scratch import output_folder
 from carrel.sources.store import TableStore
-from carrel.sources.text_files import read_lines
+from carrel.sources.text_files import TextFiles, read_files
 from carrel.staging.bookings import STAGED_BOOKINGS, stage_bookings
+from carrel.staging.exports import with_hidden_files
 from carrel.staging.session_headers import SEPARATOR, describe_headers
 from carrel.staging.sessions import STAGED_SESSIONS, scan_session_lines, stage_sessions
 
 
-def _export_lines(spark: SparkSession, folder: str, archive: Table) -> DataFrame:
-    """The numbered lines of the exports: the folder's archive table if it has one, else its UTF-8 files."""
+def _export_files(spark: SparkSession, folder: str, archive: Table) -> TextFiles:
+    """The exports: the folder's archive table if it has one, else its UTF-8 files."""
     if Folder(spark, folder).has(file_name(archive.name)):
-        return read_table(spark, folder, archive)
-    return read_lines(spark, folder)
+        return TextFiles.of_lines(read_table(spark, folder, archive))
+    return read_files(spark, folder)
 
 
 def scan_digital_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the session exports into text cells, flag broken lines and quarantine the long ones."""
-    scanned = scan_session_lines(_export_lines(spark, data_dir, SESSION_LINES))
-    long_lines = QUARANTINED_LINES.project(scanned.where(F.col("reason").isNotNull()))
-    write_table(long_lines, output_folder(spark, output), QUARANTINED_LINES.name)
+    files = _export_files(spark, data_dir, SESSION_LINES)
+    scanned = scan_session_lines(files)
+    rejected = with_hidden_files(scanned.where(F.col("reason").isNotNull()), files, DIGITAL)
+    write_table(QUARANTINED_LINES.project(rejected), output_folder(spark, output), QUARANTINED_LINES.name)
     return scanned.select(
         "file_name",
         F.array_join("cells", SEPARATOR).alias("cells"),
@@ -39,7 +42,7 @@ def scan_digital_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def resolve_digital_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each session export's columns map to the standard ones."""
-    return describe_headers(_export_lines(spark, data_dir, SESSION_LINES))
+    return describe_headers(_export_files(spark, data_dir, SESSION_LINES))
 
 
 def _store_staged(rows: DataFrame, table: Table, output: str | None) -> DataFrame:
@@ -51,9 +54,9 @@ def _store_staged(rows: DataFrame, table: Table, output: str | None) -> DataFram
 
 def stage_digital_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the session exports as one typed staging table and quarantine their rejected lines."""
-    return _store_staged(stage_sessions(_export_lines(spark, data_dir, SESSION_LINES)), STAGED_SESSIONS, output)
+    return _store_staged(stage_sessions(_export_files(spark, data_dir, SESSION_LINES)), STAGED_SESSIONS, output)
 
 
 def stage_room_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the booking exports as one staging table and quarantine their rejected lines."""
-    return _store_staged(stage_bookings(_export_lines(spark, data_dir, BOOKING_LINES)), STAGED_BOOKINGS, output)
+    return _store_staged(stage_bookings(_export_files(spark, data_dir, BOOKING_LINES)), STAGED_BOOKINGS, output)

@@ -1,7 +1,7 @@
 """The streams run over the tables of a folder until they have caught up.
 
 Run again with the same ``output``, a job resumes and takes only the files that are new. Without ``output``
-it starts afresh in scratch space.
+it starts afresh in scratch space. A backlog is taken in batches of one split per core.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from carrel import rules
 from carrel.feeds import FEEDS, Delivery
 from carrel.plans.extracts import source_feed
-from carrel.reports.dashboards import DAILY_DASHBOARD
-from carrel.schema import BOOKINGS, FACTS, LOANS, SESSIONS, STUDENTS
+from carrel.schema import BOOKINGS, LOANS, SESSIONS, STUDENTS
 from carrel.sources.parquet import stream_table
 from carrel.sources.scratch import output_folder
 from carrel.streaming import loading, watches
+from carrel.streaming.dashboard import follow_warehouse
 from carrel.streaming.sink import caught_up
 from carrel.warehouse import Warehouse
 
@@ -34,10 +34,8 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_operational_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the stored facts into the daily dashboard."""
-    location, facts = output_folder(spark, output), stream_table(spark, data_dir, FACTS)
-    stream = loading.keep_dashboard_current(facts, Warehouse.open(spark, data_dir), location)
-    return caught_up(spark, stream, location).read(DAILY_DASHBOARD).drop("change")
+    """Stream the warehouse's facts into the daily dashboard, correcting it for loads that were replaced or dropped."""
+    return follow_warehouse(Warehouse.open(spark, data_dir), output_folder(spark, output)).drop("change")
 
 
 def stream_dedupe_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,4 +56,4 @@ def stream_library_visits(spark: SparkSession, data_dir: str, output: str | None
     """Stream the loan records into each student's visits to the desk."""
     location = output_folder(spark, output)
     stream = watches.track_visits(stream_table(spark, data_dir, LOANS), location)
-    return caught_up(spark, stream, location).read(watches.VISITS)
+    return watches.current_visits(caught_up(spark, stream, location))

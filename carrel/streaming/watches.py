@@ -1,51 +1,56 @@
 """Streams that watch a feed as it arrives. None has a watermark, so no row is dropped for being late.
 
-State that grows with the rows is kept in the output table, of which a batch reads only the time range
-that it covers, rather than in Spark's state store.
+State that grows with the rows is kept in the output table, of which a batch reads only the days that it
+is about, rather than in Spark's state store.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carrel.functions.dates import local_time, parse_date
+from carrel.functions.dates import parse_date
 from carrel.functions.members import is_valid_student_id
-from carrel.operators.frames import value_range
+from carrel.operators.joins import lookup, sized
 from carrel.operators.spans import merge_spans
-from carrel.operators.upsert import Period, PeriodicTable
+from carrel.operators.time_log import TimeLog, stretches_between
+from carrel.operators.upsert import PeriodicTable
 from carrel.schema import BOOKINGS, LOCAL_TIME, LONG, TEXT, Table, declare
 from carrel.sources.scratch import materialize
-from carrel.sources.store import Transaction, new_part_name
+from carrel.sources.store import Snapshot, Transaction
 from carrel.streaming.sink import start_stream
 
 DISTINCT_BOOKINGS = Table("distinct_bookings", BOOKINGS.schema)
 FEED_LATENESS = declare("feed_lateness", hour_start=LOCAL_TIME, sessions=LONG, undated=LONG, late=LONG, postdated=LONG)
 VISITS = declare("visits", student_id=TEXT, visit_start=LOCAL_TIME, visit_end=LOCAL_TIME, records=LONG)
+ABSORBED_VISITS = Table("absorbed_visits", VISITS.schema)
 
 VISIT_GAP = timedelta(minutes=30)
 
+_BOOKING_LOG = TimeLog(DISTINCT_BOOKINGS, "recorded_at", "recorded_at")
+_VISIT_LOG, _ABSORBED_LOG = (TimeLog(table, "visit_start", "visit_end") for table in (VISITS, ABSORBED_VISITS))
+
 
 def drop_redelivered_bookings(bookings: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Append to ``DISTINCT_BOOKINGS`` each row that does not equal an earlier one in every column.
 
-    Copies share their ``recorded_at``. Each part is named after the latest one in it, so a batch opens only
-    the parts that reach into its own time, however long the stream has run.
+    Copies share their ``recorded_at``, so a batch reads only its own days, and of those shuffles only the rows with
+    one of its own times, however long the stream has run and however late a copy comes.
     """
     recorded_at = F.col("recorded_at")
-    time = F.coalesce(recorded_at, local_time(date.min.isoformat()))
+    # In a struct, null equals null.
+    moment = F.struct(recorded_at).alias("moment")
 
     def append_new(changes: Transaction, batch: DataFrame) -> None:
-        first, last = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-        if first is None:
-            return
-        recent = changes.read(DISTINCT_BOOKINGS, [part for part in changes.parts(DISTINCT_BOOKINGS) if part >= first])
-        seen = recent.where(recorded_at.between(local_time(first), local_time(last)) | recorded_at.isNull())
+        seen = _BOOKING_LOG.during(changes, stretches_between(batch, recorded_at, recorded_at))
+        if not seen.isEmpty():
+            moments = sized(batch.select(moment).distinct())
+            seen = lookup(seen.select("*", moment), moments, "moment", "left_semi").drop("moment")
         # Grouping both sides together combines copies before the shuffle, which an anti-join would not.
         both = batch.withColumn("is_new", F.lit(True)).unionByName(seen.withColumn("is_new", F.lit(False)))
         distinct = both.groupBy(*BOOKINGS.columns).agg(F.bool_and("is_new").alias("is_new"))
-        changes.put(DISTINCT_BOOKINGS, f"{last} {new_part_name()}", distinct.where("is_new"))
+        _BOOKING_LOG.append(changes, distinct.where("is_new"))
 
     return start_stream(bookings, location, DISTINCT_BOOKINGS.name, append_new, every)
 
@@ -74,29 +79,32 @@ def watch_lateness(sessions: DataFrame, location: str, every: str | None = None)
     return start_stream(hourly, location, FEED_LATENESS.name, store, every, output_mode="update")
 
 
+def current_visits(snapshot: Snapshot) -> DataFrame:
+    """The visits that ``track_visits`` has stored, without those that a later record made part of a longer one."""
+    return snapshot.read(VISITS).join(snapshot.read(ABSORBED_VISITS), VISITS.columns, "left_anti")
+
+
 def track_visits(
-    loans: DataFrame,
-    location: str,
-    gap: timedelta = VISIT_GAP,
-    period: Period = Period.MONTH,
-    every: str | None = None,
+    loans: DataFrame, location: str, gap: timedelta = VISIT_GAP, every: str | None = None
 ) -> StreamingQuery:
-    """Group each student's desk records into ``VISITS``, which a pause longer than ``gap`` ends.
+    """Group each student's desk records into visits, which a pause longer than ``gap`` ends. See ``current_visits``.
 
-    A late record may extend a stored visit or join two of them into one. A batch rewrites the periods that
-    it can affect, so a busy stream should use ``Period.DAY``.
+    A late record may extend a stored visit or join two of them into one. Nothing is rewritten for that: a batch
+    merges only the visits of its own students on its own days, appends the longer ones and notes those they absorb.
     """
+    time = F.col("visit_start")
 
     def absorb(changes: Transaction, batch: DataFrame) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            return merge_spans(stored.unionByName(batch), *VISITS.columns, gap)
-
-        touched = batch
-        if changes.has(VISITS):
-            earliest, latest = value_range(batch, "visit_start")
-            in_reach = (F.col("visit_end") >= earliest - F.lit(gap)) & (F.col("visit_start") <= latest + F.lit(gap))
-            touched = batch.unionByName(changes.read(VISITS).where(in_reach))
-        PeriodicTable(VISITS, "visit_start", period).rewrite(changes, touched, merge)
+        days = stretches_between(batch, time - F.lit(gap), time + F.lit(gap))
+        stored, absorbed = (log.during(changes, days) for log in (_VISIT_LOG, _ABSORBED_LOG))
+        if stored.isEmpty():
+            _VISIT_LOG.append(changes, merge_spans(batch, *VISITS.columns, gap))
+            return
+        of_students = lookup(stored, sized(batch.select("student_id").distinct()), "student_id", "left_semi")
+        before = materialize(of_students.join(absorbed, VISITS.columns, "left_anti"))
+        after = materialize(merge_spans(before.unionByName(batch), *VISITS.columns, gap))
+        _VISIT_LOG.append(changes, after.join(before, VISITS.columns, "left_anti"))
+        _ABSORBED_LOG.append(changes, before.join(after, VISITS.columns, "left_anti"))
 
     # A record on its own is a visit of no length.
     records = loans.where(is_valid_student_id(F.col("student_id"))).select(

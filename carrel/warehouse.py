@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial, reduce
+from itertools import groupby
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,17 +10,18 @@ from pyspark.sql import functions as F
 
 from carrel import rules
 from carrel.concurrency import concurrently
-from carrel.operators.frames import union_all, value_range
+from carrel.operators.frames import union_all
 from carrel.operators.joins import JoinKey, broadcast_if_small, lookup
 from carrel.schema import (
+    ALL_DIMENSIONS,
     DAILY_GRAIN,
     DAILY_TOTALS,
-    DIMENSIONS,
     FACT_KINDS,
     FACTS,
     LOAD_AUDIT,
     QUARANTINED_ROWS,
     STAR_TABLES,
+    TIME_SLOTS,
     Dimension,
     Table,
     dimension_of,
@@ -103,7 +105,7 @@ class Warehouse:
 
     def create_views(self) -> None:
         """Make this state's tables available to ``spark.sql`` under their own names."""
-        for table in (*STAR_TABLES, QUARANTINED_ROWS, LOAD_AUDIT):
+        for table in (*STAR_TABLES, TIME_SLOTS, QUARANTINED_ROWS, LOAD_AUDIT):
             rows = self.facts if table is FACTS else self.snapshot.read(table)
             rows.createOrReplaceTempView(table.name)
 
@@ -117,6 +119,15 @@ class Warehouse:
         parts = self.snapshot.parts(FACTS)
         return [int(part.removeprefix(_LOAD_PART_PREFIX)) for part in parts if part != BASE_PART]
 
+    @property
+    def is_separate_load(self) -> Column:
+        """Whether ``load_id`` is one of ``separate_loads``. Their longest run, such as a stream's, is a range."""
+        numbered = groupby(enumerate(sorted(self.separate_loads)), lambda entry: entry[1] - entry[0])
+        runs = [[load_id for _, load_id in run] for _, run in numbered] or [[]]
+        longest, *others = sorted(runs, key=len, reverse=True)
+        in_others = F.col("load_id").isin([load_id for run in others for load_id in run])
+        return F.col("load_id").between(longest[0], longest[-1]) | in_others if longest else in_others
+
     @property
     def base_facts(self) -> DataFrame:
         return self._facts_in([BASE_PART])
@@ -153,7 +164,7 @@ class Warehouse:
         required, named = _by_owner(attributes), _by_owner([*attributes, *optional])
         rows = self.facts
         # Rooms and students may need a shuffle, so they come first, while the rows are still narrow.
-        for dimension in reversed(DIMENSIONS):
+        for dimension in reversed(ALL_DIMENSIONS):
             if dimension in named:
                 members = self.members(dimension.table, *named[dimension])
                 how = "inner" if dimension in required else "left"
@@ -190,8 +201,12 @@ class Warehouse:
             members = self.members(dimension.table, *names)
             if conditions := [F.col(name) == fixed[name] for name in names if name in fixed]:
                 members = members.where(reduce(and_, conditions))
+            if conditions and dimension.fact_key == FACTS.filed_by:
                 # The join implies this filter, but only a filter lets the fact scan skip row groups.
-                usage = usage.where(F.col(dimension.fact_key).between(*value_range(members, dimension.fact_key)))
+                # As a minimum and a maximum, the two ends would become one subquery that no scan can use.
+                keys = members.select(dimension.fact_key)
+                ends = (keys.orderBy(order(dimension.fact_key)).limit(1).scalar() for order in (F.asc, F.desc))
+                usage = usage.where(F.col(dimension.fact_key).between(*ends))
             usage = usage.join(broadcast_if_small(members), dimension.fact_key)
         return usage
 
@@ -219,4 +234,4 @@ class Warehouse:
             return self.snapshot.read(table, by_fact_part.values())
         base = self.snapshot.read(table, [by_fact_part[BASE_PART]])
         others = self.snapshot.read(table, (name for part, name in by_fact_part.items() if part != BASE_PART))
-        return base.where(~F.col("load_id").isin(self.separate_loads)).unionByName(others)
+        return base.where(~self.is_separate_load).unionByName(others)

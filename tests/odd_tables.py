@@ -59,6 +59,16 @@ def _members(table: schema.Table, *rows: tuple) -> list[dict]:
 _DAYS = [date(2023, 1, 5), date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 4), date(2024, 2, 29)]
 _DAYS += [date(2024, 10, 5), date(2025, 3, 1), date(2025, 3, 2), date(2025, 3, 4)]
 
+NESTED_FILES = {
+    "day=1/usage.csv": ["Downloads", "2"],
+    "day=2/usage.csv": ["Minutes", "50"],
+    "feb/usage.csv": ["Minutes;Downloads", "40;3"],
+    "feb/late/empty.csv": [],
+    "_c.csv": ["Downloads", "7"],
+    ".old/d.csv": ["Downloads", "8"],
+    "_SUCCESS": [],
+}
+
 SESSION_FILES = {
     "usual.csv": [
         '"Date;""UserType"";""ResourceType"";""Faculty"";""DownloadCount"";""Duration_Minutes"""',

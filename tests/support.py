@@ -48,6 +48,7 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
     """Write export files with Windows line ends and return their folder."""
     folder.mkdir(exist_ok=True)
     for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     return str(folder)
 
@@ -118,3 +119,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result: DataFrame, table: Table) -> int:
+    """Run ``result`` and count the rows that it takes from a table's files. Skipped row groups give none."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    own = (scan for scan in scans if "parquet" in scan.nodeName() and table.name in scan.relation().inputFiles()[0])
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)

@@ -2,14 +2,13 @@
 
 import json
 import shlex
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from carrel import Warehouse, schema
 from carrel.cli import main
-from carrel.sources.embedded import embedded_table
+from carrel.sources.embedded import embedded_database
 from carrel.sources.literals import literal_rows
 from carrel.sources.parquet import read_table
 from tests.rows import booking, loan, session
@@ -44,7 +43,7 @@ def test_a_doubled_load_is_repaired_and_the_dashboard_published(carrel, tmp_path
 
 
 def test_files_are_loaded_with_the_chosen_options(spark, carrel, tmp_path, location):
-    loans = embedded_table(spark, schema.LOANS.name)
+    loans = embedded_database(spark).table(schema.LOANS.name)
     loans.append(literal_rows(spark, schema.LOANS, [loan(checkout_date="5-Mar-2025", department=" Law ")]))
     sessions = write_files(tmp_path / "sessions", {"a.csv": ["Date", "03/04/2025"]})
     bookings = write_files(tmp_path / "bookings", {})
@@ -59,12 +58,12 @@ def test_files_are_loaded_with_the_chosen_options(spark, carrel, tmp_path, locat
 
 
 def test_a_relational_warehouse_is_imported_and_answers_sql(spark, carrel, odd_dir, location):
-    database = embedded_table(spark, schema.FACTS.name)
+    database = embedded_database(spark)
     originals = {table: read_table(spark, odd_dir, table).drop("load_id") for table in schema.STAR_TABLES}
     for table, rows in originals.items():
-        replace(database, name=table.name).append(rows)
+        database.table(table.name).append(rows)
 
-    carrel(f"import --url {database.url} --warehouse {location}")
+    carrel(f"import --url {database.url} --connections 3 --warehouse {location}")
 
     imported = Warehouse.open(spark, location).snapshot
     for table, rows in originals.items():
@@ -73,6 +72,11 @@ def test_a_relational_warehouse_is_imported_and_answers_sql(spark, carrel, odd_d
     assert "|0S1 " in carrel(f"sql --warehouse {location} '{query}'")
 
 
+def test_a_load_without_a_valid_row_fails(carrel, empty_dir, location):
+    with pytest.raises(SystemExit, match="no valid row"):
+        carrel(f"load --feeds {empty_dir} --warehouse {location}")
+
+
 def test_upkeep_of_a_mistyped_location_is_an_error(carrel, location):
     with pytest.raises(SystemExit, match="no warehouse"):
         carrel(f"compact --warehouse {location}")

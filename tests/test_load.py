@@ -3,23 +3,27 @@
 import json
 import re
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from carrel import Delivery, TableStore, Warehouse, load_from_files, load_warehouse, schema
+from carrel import Delivery, LoadPolicy, TableStore, Warehouse, load_from_files, load_warehouse, schema
 from carrel.plans import queries, sql
 from carrel.plans.calendar import audit_calendar, build_calendar, repair_calendar
 from carrel.plans.facts import build_facts, check_delivery, split_checked
-from carrel.plans.load import prepare_dimensions
+from carrel.plans.load import NoValidRowsError, prepare_dimensions
 from carrel.plans.upkeep import compact_warehouse
+from carrel.reports.olap import dice_by_category_year
 from carrel.rules import CALENDAR_START
-from carrel.sources.embedded import embedded_table
+from carrel.sources.embedded import embedded_database
 from carrel.sources.literals import literal_rows
+from carrel.sources.parquet import write_table
 from carrel.sources.scratch import materialize
 from tests.rows import booking, calendar_day, fact, loan, session
-from tests.support import assert_matches_sql, frame, plan_of, rows_of, write_files, write_tables
+from tests.support import assert_matches_sql, frame, plan_of, rows_of, rows_scanned, write_files, write_tables
 
 
 def deliver(spark, loans=(), sessions=(), bookings=()):
@@ -116,7 +120,8 @@ def test_a_load_gives_the_same_facts_when_no_dimension_can_be_broadcast(spark, n
 
 
 def test_building_facts_neither_shuffles_them_nor_calls_python_while_the_dimensions_are_small(spark, sample_dir):
-    plan = plan_of(build_facts(TableStore(spark, sample_dir).snapshot(), Delivery.read(spark, sample_dir), load_id=1))
+    facts, _ = build_facts(TableStore(spark, sample_dir).snapshot(), Delivery.read(spark, sample_dir), load_id=1)
+    plan = plan_of(facts)
     assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
     assert "Python" not in plan and "SinglePartition" not in plan
 
@@ -139,8 +144,64 @@ def test_a_feed_may_use_other_naming_styles_and_types(spark, location):
     assert rows_of(result.quarantined, "source_id", "reason") == [(2, "bad_hours")]
 
 
+def test_stored_feeds_are_read_by_the_columns_that_they_really_have(spark, tmp_path, location):
+    feeds = {
+        schema.LOANS: frame(spark, "StudentID int, CheckoutDate string", [(17, "2025-03-03")]),
+        schema.SESSIONS: frame(spark, "Date string, Update string, Resource string", [("2025-03-04", "x", "journal")]),
+        schema.BOOKINGS: frame(spark, "BookingDate string, Duration string", [("2025-3-5", "3"), ("2025-3-6", None)]),
+    }
+    for table, rows in feeds.items():
+        write_table(rows, str(tmp_path), table.name)
+    facts = load_warehouse(spark, Delivery.read(spark, str(tmp_path)), location).readable_facts
+    assert rows_of(facts.drop("department_name")) == [
+        ("book", 20250303, "17", "RES-BOOK", None, 0, 1, "Book Transaction"),
+        ("digital", 20250304, "UNKNOWN", "RES-JOURNAL", None, 30, 1, "Digital Usage"),
+        ("room", 20250305, "UNKNOWN", None, "R-UNKNOWN", 180, 0, "Study"),
+        ("room", 20250306, "UNKNOWN", None, "R-UNKNOWN", 0, 0, "Study"),
+    ]
+
+
+def test_a_load_without_a_valid_row_is_an_error_and_replaces_nothing(spark, location):
+    load_warehouse(spark, deliver(spark, bookings=[booking(), booking(duration_hours="inf")]), location, load_id=1)
+    with pytest.raises(NoValidRowsError, match="Load 1") as refusal:
+        load_warehouse(spark, deliver(spark, bookings=[booking(booking_id=2, duration_hours="inf")]), location, 1)
+    assert (refusal.value.result.facts.count(), refusal.value.result.counts["room"]["bad_hours"]) == (0, 1)
+    warehouse = Warehouse.open(spark, location)
+    assert rows_of(warehouse.facts, "load_id", "duration_minutes") == [(1, 120)]
+    assert rows_of(warehouse.snapshot.read(schema.QUARANTINED_ROWS), "source_id") == [(1,), (2,)]
+
+
+def test_fact_files_hold_only_facts_and_a_question_about_one_year_skips_the_others(spark, location):
+    day = F.when(F.col("id") % 5 > 0, F.format_string("202%d-0%d-01", F.col("id") % 5, 1 + F.col("id") % 9))
+    sessions = spark.range(0, 1000, numPartitions=2).select(day.alias("usage_date"))
+    warehouse = load_warehouse(spark, Delivery(sessions=sessions), location).warehouse
+    files = [pq.ParquetFile(path).read() for path in Path(location, schema.FACTS.name).rglob("*.parquet")]
+    keys = [file["date_key"].to_pylist() for file in files]
+    assert all(file.column_names == schema.FACTS.columns for file in files)
+    assert all(days == sorted(days) and days[0] // 10_000 == days[-1] // 10_000 for days in keys)
+    assert sum(20240101 in days for days in keys) == 2
+    assert rows_scanned(dice_by_category_year(warehouse, year=2022), schema.FACTS) == 200
+
+    compacted = compact_warehouse(spark, location, include_facts=True)
+    assert (len(files), len(compacted.facts.inputFiles())) == (8, 4)
+    assert rows_scanned(dice_by_category_year(compacted, year=2022), schema.FACTS) == 200
+
+
+def test_later_loads_add_only_absent_time_slots_and_keep_their_keys(spark, location):
+    for slots in (["pm ", "11PM-1AM"], ["09AM-11AM", "PM", "Evening"]):
+        delivery = deliver(spark, [loan()], bookings=[booking(time_slot=slot) for slot in slots])
+        warehouse = load_warehouse(spark, delivery, location, policy=LoadPolicy(time_slots=True)).warehouse
+    assert rows_of(warehouse.dimension(schema.TIME_SLOTS)) == [
+        (1, "UNKNOWN", "unknown", None, None),
+        (2, "11PM-1AM", "evening", 23, 1),
+        (3, "PM", "afternoon", None, None),
+        (4, "EVENING", "evening", None, None),
+    ]
+    assert rows_of(warehouse.usage("slot_name"), "time_slot_key", "facts") == [(1, 1), (2, 1), (3, 2), (4, 1)]
+
+
 def test_loading_a_database_table_and_export_files(spark, tmp_path, location):
-    loans = embedded_table(spark, "loans")
+    loans = embedded_database(spark).table("loans")
     loans.append(frame(spark, "TransactionID int, StudentID string, CheckoutDate date", [(1, "S1", date(2025, 3, 3))]))
     # The last line of each file is broken on purpose.
     sessions = write_files(tmp_path / "sessions", {"a.csv": ['"Date;""Hits count"""', '"3/3/2025;""4"""', "1;2;3"]})
@@ -196,13 +257,13 @@ class TestChecksAgainstSparseDimensions:
 
     def test_a_fact_takes_the_oldest_key_of_its_student_and_the_stand_in_for_its_room(self, spark, snapshot, tmp_path):
         stored = write_tables(tmp_path, {schema.DEPARTMENTS: [{"department_id": 4, "department_name": "Unknown"}]})
-        built = build_facts(TableStore(spark, stored).snapshot(), deliver(spark, bookings=[booking()]), load_id=1)
-        assert rows_of(built, "student_key", "department_key", "room_key", "reason") == [(3, 4, "R-UNKNOWN", None)]
+        facts, _ = build_facts(TableStore(spark, stored).snapshot(), deliver(spark, bookings=[booking()]), load_id=1)
+        assert rows_of(facts, "student_key", "department_key", "room_key") == [(3, 4, "R-UNKNOWN")]
 
     def test_no_fact_is_built_without_the_unknown_department(self, spark, snapshot):
-        built = build_facts(snapshot, deliver(spark, bookings=[booking()]), load_id=1)
-        assert rows_of(built, "reason") == [("no_department",)]
-        assert built.where("raw_record IS NULL").count() == 0
+        facts, rejected = build_facts(snapshot, deliver(spark, bookings=[booking()]), load_id=1)
+        assert (facts.count(), rows_of(rejected, "reason")) == (0, [("no_department",)])
+        assert rejected.where("raw_record IS NULL").count() == 0
 
 
 @pytest.mark.parametrize(("days", "status"), [(0, "incomplete"), (9000, "incomplete"), (9001, "healthy")])

@@ -99,8 +99,11 @@ def test_filters_and_column_pruning_reach_the_fact_scan(spark, sample_dir):
     assert "ReadSchema: struct<resource_key:bigint,quantity:bigint,purpose:string>" in plan
 
 
-def test_a_slice_narrows_the_fact_scan_by_key_range(spark, sample_dir):
-    assert "GreaterThanOrEqual(resource_key" in plan_of(olap.slice_by_category(Warehouse.open(spark, sample_dir)))
+def test_a_dice_runs_no_job_until_its_rows_are_wanted(spark, sample_dir):
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    olap.dice_by_category_year(Warehouse.open(spark, sample_dir))
+    assert jobs_so_far() == before
 
 
 def test_reports_on_a_summarized_warehouse_skip_the_fact_table(spark, small_dir):

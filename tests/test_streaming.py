@@ -1,21 +1,35 @@
 """Streams end with the batch answer whatever the arrival order, the batch sizes and the restarts."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from carrel import Delivery, Warehouse, schema
+from carrel import Delivery, Warehouse, load_warehouse, schema
+from carrel.operators.time_log import TimeLog, stretches_between
+from carrel.plans.maintenance import drop_load
+from carrel.plans.upkeep import compact_warehouse
+from carrel.reports.dashboards import daily_kpis
 from carrel.reports.sql import DAILY_FIGURES
+from carrel.sources.literals import literal_rows
 from carrel.sources.parquet import stream_table
 from carrel.sources.store import TableStore
 from carrel.staging import sql as staging_sql
 from carrel.staging.sessions import STAGED_SESSIONS
 from carrel.streaming import loading, queries, sql, watches
 from carrel.streaming.sink import caught_up
-from tests.odd_tables import ODD_TABLES, SESSION_FILES
-from tests.rows import booking, loan
-from tests.support import assert_matches_sql, rows_of, write_files, write_rows, write_tables
+from tests.odd_tables import NESTED_FILES, ODD_TABLES, SESSION_FILES
+from tests.rows import booking, calendar_day, fact, loan
+from tests.support import (
+    assert_matches_sql,
+    put_loads,
+    rows_of,
+    rows_scanned,
+    settings,
+    write_files,
+    write_rows,
+    write_tables,
+)
 
 STREAMS = {
     queries.stream_load_warehouse: sql.FACTS_PER_STUDENT,
@@ -70,7 +84,7 @@ def test_a_batch_that_was_not_committed_is_done_again(spark, monkeypatch, tmp_pa
     run_and_die(monkeypatch, run, after_commit=False)
     snapshot = run()
     assert snapshot.version == 3
-    assert_matches_sql(snapshot.read(watches.VISITS), data_dir, sql.DESK_VISITS)
+    assert_matches_sql(watches.current_visits(snapshot), data_dir, sql.DESK_VISITS)
 
 
 def test_a_running_load_takes_new_files_and_keeps_the_keys_it_gave_out(spark, tmp_path, location):
@@ -135,3 +149,84 @@ def test_export_files_are_staged_once_each_as_they_land(spark, monkeypatch, tmp_
         ("unrelated.csv", 1, 1, 1, 30),
         ("usual.csv", 6, 1, 14, 100),
     ]
+
+
+def test_nested_hidden_and_empty_files_each_get_one_row_of_the_ledger(spark, tmp_path, location):
+    for files in (NESTED_FILES, {"alone.csv": []}):
+        folder = write_files(tmp_path / "landing", files)
+        snapshot = caught_up(spark, loading.stage_arriving_sessions(spark, folder, location), location)
+    assert rows_of(snapshot.read(loading.FILE_LEDGER)) == [
+        (".old/d.csv", 0, 1, 0, 0),
+        ("_c.csv", 0, 1, 0, 0),
+        ("alone.csv", 1, 0, 0, 0),
+        ("day=1/usage.csv", 1, 0, 2, 30),
+        ("day=2/usage.csv", 1, 0, 1, 50),
+        ("feb/late/empty.csv", 1, 0, 0, 0),
+        ("feb/usage.csv", 1, 0, 3, 40),
+    ]
+
+
+def test_the_dashboard_follows_loads_as_they_come_stop_are_replaced_and_go(spark, tmp_path, location):
+    facts = [fact(quantity=5), fact(load_id=2, date_key=20240103)]
+    tables = {schema.FACTS: facts, schema.DATES: [calendar_day(date(2024, 1, 2))]}
+    store = TableStore(spark, write_tables(tmp_path / "warehouse", tables))
+
+    def usage_by_day():
+        streamed = queries.stream_operational_dashboard(spark, store.location, location)
+        assert rows_of(streamed) == rows_of(daily_kpis(Warehouse(store.snapshot())))
+        return {row.full_date.day: row.total_usage for row in streamed.collect()}
+
+    assert usage_by_day() == {2: 5}
+    # This load also repairs the calendar, which brings the stored fact of the third to light.
+    loans = literal_rows(spark, schema.LOANS, [loan(checkout_date="2025-03-09")])
+    load_warehouse(spark, Delivery(loans), store.location)
+    assert usage_by_day() == {2: 5, 3: 1, 9: 1}
+    with pytest.raises(PowerCut), store.transaction() as changes:
+        changes.put(schema.FACTS, "load-4", literal_rows(spark, schema.FACTS, [fact(load_id=4)]))
+        raise PowerCut
+    put_loads(store, fact(load_id=1, quantity=7), fact(load_id=3, date_key=20240108))
+    assert usage_by_day() == {2: 7, 3: 1, 8: 1}
+    drop_load(spark, store.location, 2)
+    assert usage_by_day() == {2: 7, 8: 1}
+    compact_warehouse(spark, store.location, include_facts=True)
+    assert usage_by_day() == {2: 7, 8: 1}
+
+
+@pytest.mark.parametrize("job", [queries.stream_load_warehouse, queries.stream_operational_dashboard])
+def test_a_backlog_is_taken_in_several_batches_and_whole(spark, monkeypatch, tmp_path, location, job):
+    monkeypatch.setattr(loading, "MOST_DIMENSION_PARTS", 1)
+    for half in range(2):
+        data_dir = arrive(tmp_path / "data", f"half_{half}", slice(half, None, 2))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(4000 // spark.sparkContext.defaultParallelism)}):
+        result = job(spark, data_dir, location)
+    assert_matches_sql(result, data_dir, STREAMS[job])
+    snapshot = TableStore(spark, location).snapshot()
+    assert [batch for mark, batch in snapshot.marks.items() if mark.endswith("last_batch")] == [1]
+    assert len(snapshot.parts(schema.STUDENTS)) <= 1
+
+
+def test_a_late_record_writes_only_the_visit_that_it_changes(spark, tmp_path, location):
+    start = datetime(2025, 1, 1, 12)
+    history = [loan(student_id=f"S{n % 9}", recorded_at=start + timedelta(days=n // 9)) for n in range(270)]
+    for name, rows in enumerate([history, [loan(student_id="S3", recorded_at=start + timedelta(minutes=5))]]):
+        before = TableStore(spark, location).snapshot().parts(watches.VISITS)
+        write_rows(tmp_path / "book_transactions.parquet" / f"{name}.parquet", schema.LOANS, rows)
+        assert queries.stream_library_visits(spark, str(tmp_path), location).count() == 270
+    after = TableStore(spark, location).snapshot()
+    assert before.items() < after.parts(watches.VISITS).items()
+    added = after.read(watches.VISITS, after.parts(watches.VISITS).keys() - before.keys())
+    assert rows_of(added) == [("S3", start, start + timedelta(minutes=5), 2)]
+
+
+def test_a_batch_with_an_old_and_a_new_row_reads_only_those_two_days(spark, no_broadcast, location):
+    def on_days(*days):
+        rows = [booking(recorded_at=datetime(2025, 1, day, 23, 59)) for day in days]
+        return literal_rows(spark, schema.BOOKINGS, rows)
+
+    log, batch = TimeLog(watches.DISTINCT_BOOKINGS, "recorded_at", "recorded_at"), on_days(2, 28)
+    with TableStore(spark, location).transaction() as changes:
+        for first in (1, 11, 26):
+            log.append(changes, on_days(*range(first, first + 5)))
+    nearby = log.during(changes, stretches_between(batch, batch.recorded_at, batch.recorded_at))
+    assert rows_of(nearby) == rows_of(batch)
+    assert len({Path(file).parent for file in nearby.inputFiles()}) == rows_scanned(nearby, log.table) == 2
