@@ -75,6 +75,7 @@ class LeakSearch:
         covered = np.convolve(found, np.ones(TERM_WORDS)) > 0
         question, answer = np.split(covered, [self._question_words[item]])
         question_alone = question.mean() if len(question) >= MIN_QUESTION_WORDS else 0.0
-        if max(covered.mean(), question_alone) < self._min_overlap or covered.sum() < min(MIN_QUESTION_WORDS, len(covered)):
+        is_enough = max(covered.mean(), question_alone) >= self._min_overlap
+        if not is_enough or covered.sum() < min(MIN_QUESTION_WORDS, len(covered)):
             return None
         return tuple(part.mean() if len(part) else None for part in (question, answer))

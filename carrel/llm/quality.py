@@ -189,7 +189,7 @@ def score_quality(
     text_col: str = "text",
     keep_from: float = 0.5,
 ) -> DataFrame:
-    """For every row: its id, ``score``, ``keep``, and the ``text_score``, ``host_quality`` and ``path_quality`` behind it.
+    """For every row: its id, ``score``, ``keep``, and their grounds ``text_score``, ``host_quality``, ``path_quality``.
 
     Null texts, hosts and paths are empty ones, so rows without a host form one site. Null ids pass through, repeated
     rows each count, and an empty table gives no rows.

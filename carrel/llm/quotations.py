@@ -90,7 +90,7 @@ def _answered_messages(fingerprints: DataFrame) -> DataFrame:
 
 
 def _chain_positions(replies: DataFrame) -> DataFrame:
-    """``conversation`` and ``position`` of each first reply, by doubling the reach of a pointer until it finds the start.
+    """``conversation`` and ``position`` of each first reply, by doubling a pointer's reach until it finds the start.
 
     Only one reply continues a message, so the joins have no repeated keys however popular a message is.
     """

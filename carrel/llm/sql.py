@@ -11,7 +11,8 @@ WINDOW copies AS (PARTITION BY content)
 
 NEAR_COPIES = rf"""
 WITH RECURSIVE sets AS (
-    SELECT doc_id, if(len(words) < 2, words, list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]))
+    SELECT doc_id,
+           if(len(words) < 2, words, list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]))
            AS shingles
     FROM (SELECT doc_id, regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents)
 ), members AS (

@@ -1,4 +1,4 @@
-"""A sparse linear model of toxicity over words and word stems, with counterfactual logit pairing (Garg et al., 2019)."""
+"""A sparse linear model of toxicity over words and stems, with counterfactual logit pairing (Garg et al., 2019)."""
 
 from dataclasses import dataclass
 from typing import NamedTuple

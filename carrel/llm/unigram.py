@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carrel.llm.arrays import binaries, bounds_of, bytes_of, lists, ranges
+from carrel.llm.arrays import binaries, bounds_of, bytes_of, lists
 from carrel.llm.trie import NO_VALUE, DoubleArrayTrie
 
 WHITESPACE_MARKER = "▁"

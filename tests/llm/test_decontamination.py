@@ -19,9 +19,10 @@ LONG_ITEM = prose("item", 700)
 
 
 def benchmark(spark, **options):
-    items = [(1, QUESTION, ANSWER), (1, QUESTION, ANSWER), (2, " ".join(LONG_ITEM), None), (3, None, None), (4, "ba", "")]
+    items = [(1, QUESTION, ANSWER)] * 2 + [(2, " ".join(LONG_ITEM), None), (3, None, None), (4, "ba", "")]
     items += [(5, "图书馆的阅览室在哪一层楼", "三楼")]
-    return Benchmark(with_clashing_columns(frame(spark, "item_id int, question string, answer string", items)), **options)
+    rows = frame(spark, "item_id int, question string, answer string", items)
+    return Benchmark(with_clashing_columns(rows), **options)
 
 
 def padded(text, words=300):

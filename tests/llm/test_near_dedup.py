@@ -23,7 +23,8 @@ def shingle_set(text, width):
 
 def all_pairs_verdicts(rows, width):
     sets = {doc_id: shingle_set(text, width) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    pairs = combinations(filter(sets.get, sets), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     smallest = {doc_id: min(group) for group in brute_force.components(links) for doc_id in group}
     return sorted((n, len(sets[n]), smallest.get(n, n), smallest.get(n, n) == n) for n in sets)
 

@@ -33,7 +33,10 @@ def model_file(path, scored_pieces, byte_fallback=True):
 
     entries = [("<unk>", 0, UNKNOWN), *((f"<0x{value:02X}>", 0, BYTE) for value in range(256 * byte_fallback))]
     entries += [(piece, score, NORMAL) for piece, score in scored_pieces.items()]
-    vocabulary = (field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for text, score, kind in entries)
+    vocabulary = (
+        field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for text, score, kind in entries
+    )
     trainer = field(2, b"\x18\x01\x98\x02" + bytes([byte_fallback]))
     path.write_bytes(b"".join(vocabulary) + trainer + field(3, field(1, b"identity") + b"\x18\x01\x20\x00"))
     return str(path)
@@ -44,7 +47,7 @@ def test_the_trie_finds_every_key_at_every_position():
     keys = {bytes(draw.choices(b"\x00ab\xff", k=draw.randint(1, 6))): n for n in range(300)}
     data = bytes(draw.choices(b"\x00ab\xffc", k=500))
     found = DoubleArrayTrie(keys).matches(np.frombuffer(data, np.uint8), np.full(500, 500))
-    matches = {(end - length, end, n) for length, (ends, numbers) in enumerate(found, 1) for end, n in zip(ends, numbers)}
+    matches = {(end - length, end, n) for length, of_length in enumerate(found, 1) for end, n in zip(*of_length)}
     spans = ((start, end) for end in range(501) for start in range(max(end - 6, 0), end))
     assert matches == {(start, end, keys[data[start:end]]) for start, end in spans if data[start:end] in keys}
 
@@ -99,5 +102,6 @@ def test_decoding_a_column_of_odd_ids(spark, model):
     (the,) = model.encode(pa.array(["the"]))[0].as_py()
     lone_lead_byte = 3 + 0xC3
     rows = frame(spark, "ids array<int>", zip([None, [], [1, the, the, 2], [-1, 0, None, 99_999], [lone_lead_byte]]))
-    decoded = rows.select(pieces.decode(F.col("ids"), model), pieces.decode(pieces.encode(F.lit(" a▁b "), model), model))
+    round_trip = pieces.decode(pieces.encode(F.lit(" a▁b "), model), model)
+    decoded = rows.select(pieces.decode(F.col("ids"), model), round_trip)
     assert decoded.collect() == [(text, " a▁b ") for text in ("", "", "the the", "\ufffd" * 4, "\ufffd")]

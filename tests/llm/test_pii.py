@@ -1,4 +1,4 @@
-"""Personal data against Python's regular expressions and hand-worked cases. All people, numbers and keys are made up."""
+"""Personal data against Python's patterns and hand-worked cases. All people, numbers and keys are made up."""
 
 import hashlib
 import random
@@ -76,13 +76,16 @@ def test_the_classifier_adds_what_labelers_support_and_leaves_lookalikes(spark):
     }
     texts = list(expected)
     found = find_personal_data(documents(spark, enumerate(texts))).collect()
-    assert {texts[n]: [(span.kind, texts[n][span.start : span.end]) for span in spans] for n, spans in found} == expected
+    for n, spans in found:
+        assert [(span.kind, texts[n][span.start : span.end]) for span in spans] == expected.pop(texts[n])
+    assert not expected
 
 
 def test_expectation_maximisation_recovers_the_labelers_reliabilities():
     draw, reliabilities = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.55])
     truth = np.where(draw.random(20_000) < 0.3, 1, -1)
-    votes = truth[:, None] * np.where(draw.random((20_000, 4)) < reliabilities, 1, -1) * (draw.random((20_000, 4)) < 0.8)
+    opinions = truth[:, None] * np.where(draw.random((20_000, 4)) < reliabilities, 1, -1)
+    votes = opinions * (draw.random((20_000, 4)) < 0.8)
     model = fit_label_model(votes, np.ones(20_000))
     assert model.reliabilities == pytest.approx(reliabilities, abs=0.02)
     assert np.mean((model.posteriors > 0.5) == (truth > 0)) > np.mean((votes.sum(axis=1) > 0) == (truth > 0))

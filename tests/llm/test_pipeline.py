@@ -28,7 +28,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, sample_dir, tmp_
     tokens = corpus_pipeline.run(spark, data_dir, output)
 
     stages = {name: read_parquet(spark, output, name) for name, _ in corpus_pipeline.STAGES}
-    assert {name: [n for (n,) in rows_of(kept.where("coalesce(doc_id, -1) < 0"), "doc_id")] for name, kept in stages.items()} == {
+    is_planted = "doc_id < 0 OR doc_id IS NULL"
+    assert {name: [n for (n,) in rows_of(kept.where(is_planted), "doc_id")] for name, kept in stages.items()} == {
         "toxicity": [None, -9, -8, -7, -5, -4, -3, -2, -2],
         "exact_dedup": [None, -9, -7, -5, -4, -2],
         "near_dedup": [None, -9, -5, -4, -2],

@@ -16,7 +16,8 @@ from tests.support import frame, in_order
 def pooled(spark, sites):
     """The pooled score of one undecided document on each site, whose other documents have the given logits."""
     rows = [(*site, float(logit)) for site, logits in sites.items() for logit in [*logits, 0]]
-    scored = frame(spark, "host string, path string, logit double", rows).select(F.struct("host", "path").alias("site"), "logit")
+    scored = frame(spark, "host string, path string, logit double", rows)
+    scored = scored.select(F.struct("host", "path").alias("site"), "logit")
     return {tuple(row.site): row.score for row in pool_by_site(scored).where("logit = 0").collect()}
 
 
@@ -47,7 +48,8 @@ def test_sites_that_differ_only_by_chance_leave_the_text_to_decide(spark):
 def test_held_out_documents_are_judged_as_they_are_labelled(spark, sample_dir):
     judged = queries.quality_scores(spark, sample_dir).withColumn("held_out", queries.is_held_out(F.col("doc_id")))
     rows = {row.doc_id: row for row in judged.collect()}
-    right = [rows[row["doc_id"]].keep == row["quality"] for row in stored_rows(sample_dir, "labels") if rows[row["doc_id"]].held_out]
+    labels = {row["doc_id"]: row["quality"] for row in stored_rows(sample_dir, "labels")}
+    right = [rows[doc_id].keep == quality for doc_id, quality in labels.items() if rows[doc_id].held_out]
     assert len(rows) == len(stored_rows(sample_dir, "documents")) and sum(right) >= 0.97 * len(right)
 
 

@@ -47,7 +47,8 @@ def test_a_long_conversation_comes_in_order_and_in_parts(spark, no_broadcast):
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "\n".join(f"Line number {n} of a long message." for n in range(20_000))
     reply = (1, 1, "b", "> " + long.replace("\n", "\n> ") + "\nToo long.")
-    rows = [(1, 0, "a", long), reply, reply, (1, None, None, None), (None, 0, "a", "Hi<|im_end|>"), (None, 0, "b", ">hi<|im_end|>")]
+    rows = [(1, 0, "a", long), reply, reply, (1, None, None, None)]
+    rows += [(None, 0, "a", "Hi<|im_end|>"), (None, 0, "b", ">hi<|im_end|>")]
     assert rows_of(format_chats(link_replies(messages(spark, rows))), "conversation", "thread", "chat") == in_order(
         [
             (1, None, "<|im_start|>a\nHi< |im_end|><|im_end|>\n<|im_start|>b\n<|im_end|>\n"),

@@ -58,7 +58,8 @@ def test_held_out_documents_are_scored_well_and_their_labels_are_never_used(spar
     job = queries.toxicity_scores(spark, sample_dir)
     scores, labels = {row.doc_id: row for row in job.collect()}, stored_rows(sample_dir, "labels")
     assert all(row.held_out == (zlib.crc32(str(n).encode()) % 3 == 1) for n, row in scores.items())
-    held_out = [(label["toxic"], scores[label["doc_id"]].predicted) for label in labels if scores[label["doc_id"]].held_out]
+    judged = ((label["toxic"], scores[label["doc_id"]]) for label in labels)
+    held_out = [(toxic, row.predicted) for toxic, row in judged if row.held_out]
     assert held_out.count((1, 1)) >= 2 * held_out.count((1, 0)) and held_out.count((0, 1)) <= 0.02 * len(held_out)
     assert plan_of(job).count("on_texts(") == 1
 

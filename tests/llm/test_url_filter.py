@@ -39,7 +39,9 @@ def witten_bell(urls, order, min_count):
 
     def chance(context, symbol):
         shorter, seen = chance(context[1:], symbol) if context else 1 / 256, followers[context]
-        return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen)) if seen.total() >= min_count else shorter
+        if seen.total() < min_count:
+            return shorter
+        return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen))
 
     return lambda url: sum(math.log(chance(*gram)) for gram in grams(url)) / len(grams(url))
 

@@ -73,7 +73,7 @@ def test_foreign_records_come_back_byte_for_byte_and_equal_payloads_are_stored_o
 
 
 def test_small_payloads_null_ids_repeats_and_a_hot_payload(spark, no_broadcast, location):
-    rows = [(1, "u", "ab"), (2, "u", "ab"), (None, "u", "abc"), (3, "u", "abc"), *((n, "u", "abc") for n in range(3, 900))]
+    rows = [(1, "u", "ab"), (2, "u", "ab"), *((n, "u", "abc") for n in [None, 3, *range(3, 900)])]
     archive = archive_pages(pages(spark, rows), location, min_revisit_bytes=3)
     responses = [(1, 2, "response", None), (2, 2, "response", None), (3, 3, "response", None)]
     assert rows_of(list_captures(archive.records()), "page_id", "payload_bytes", "record_type", "refers_to") == (
