@@ -1,4 +1,4 @@
-"""A BM25 inverted index with block-max WAND (Ding and Suel, 2011) that finds all entries above a fixed score."""
+"""A BM25 inverted index with block-max WAND (Ding and Suel, 2011) that finds all entries above their thresholds."""
 
 from bisect import bisect_left
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ K1, B = 1.2, 0.75
 BLOCK_POSTINGS = 32
 
 _EXHAUSTED = 2**31
+_ROUNDING = 1e-6
 
 
 @dataclass(slots=True)
@@ -26,25 +27,36 @@ class _Cursor:
     maximum: float
 
 
+def _weakest_runs(weights: np.ndarray, sizes: np.ndarray, run: int) -> np.ndarray:
+    """For each of consecutive groups of weights, the smallest sum of ``run`` in a row; infinite if it is shorter."""
+    running, counts = np.concatenate([[0], np.cumsum(weights)]), np.maximum(sizes - run + 1, 0)
+    starts, weakest = ranges(bounds_of(sizes)[:-1], counts), np.full(len(sizes), np.inf)
+    np.minimum.at(weakest, owners_of(counts), running[starts + run] - running[starts])
+    return weakest
+
+
 class Bm25Index:
     """Entries given as term hashes, ``sizes[i]`` of them for entry ``i``.
 
-    An entry's weights are divided by its score for itself, so a score is the share of the entry that a query has,
-    and one threshold suits long and short entries alike.
+    An entry's threshold is ``min_share`` of its score for itself, or less if that is needed for any ``run`` of its
+    terms in a row to find it. Its weights are divided by that threshold, so that all entries are sought above 1.
     """
 
-    def __init__(self, hashes: np.ndarray, sizes: np.ndarray) -> None:
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, min_share: float, run: int) -> None:
         self.terms = HashIndex(hashes)
         count = max(len(sizes), 1)
-        postings, frequency = np.unique(self.terms.find(hashes)[1] * count + owners_of(sizes), return_counts=True)
+        uses = self.terms.find(hashes)[1] * count + owners_of(sizes)
+        postings, posting_of_use, frequency = np.unique(uses, return_inverse=True, return_counts=True)
         terms, entries = np.divmod(postings, count)
         lengths = np.bincount(terms, minlength=len(self.terms))
         rarity = np.log1p((count - lengths + 0.5) / (lengths + 0.5))
         relative_size = sizes[entries] * count / max(len(hashes), 1)
         weights = rarity[terms] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_size))
+        weakest_run = _weakest_runs((weights / frequency)[posting_of_use], sizes, run)
+        self.thresholds = np.minimum(min_share * np.bincount(entries, weights), weakest_run) * (1 - _ROUNDING)
 
         self.bounds, self.entries = bounds_of(lengths), entries.astype(np.int32)
-        self.weights = weights / np.bincount(entries, weights)[entries]
+        self.weights = weights / self.thresholds[entries]
         self.maxima = np.maximum.reduceat(self.weights, self.bounds[:-1])
         blocks = -(-lengths // BLOCK_POSTINGS)
         block_starts = np.repeat(self.bounds[:-1], blocks) + BLOCK_POSTINGS * ranges(np.zeros_like(blocks), blocks)
@@ -58,12 +70,12 @@ class Bm25Index:
         fields = self.entries[starts], starts, ends, *blocks, self.maxima[terms]
         return list(map(_Cursor, *(field.tolist() for field in fields)))
 
-    def search(self, terms: np.ndarray, threshold: float) -> dict[int, float]:
-        """Every entry that scores at least the positive ``threshold`` for distinct term numbers, with its score."""
+    def search(self, terms: np.ndarray) -> dict[int, float]:
+        """Every entry that reaches its threshold for a query of distinct term numbers, with its BM25 score."""
         entries, weights = memoryview(self.entries), memoryview(self.weights)
         block_lasts, block_maxima = memoryview(self._block_lasts), memoryview(self._block_maxima)
         cursors, found = self._cursors(terms), {}
-        while (pivot := _pivot(cursors, threshold)) < _EXHAUSTED:
+        while (pivot := _pivot(cursors)) < _EXHAUSTED:
             leading = [cursor for cursor in cursors if cursor.entry <= pivot]
             # Up to ``horizon``, no entry can score more than the blocks that the pivot falls into allow.
             bound, horizon = 0.0, cursors[len(leading)].entry if len(leading) < len(cursors) else _EXHAUSTED
@@ -71,26 +83,26 @@ class Bm25Index:
                 cursor.block = bisect_left(block_lasts, pivot, cursor.block, cursor.end_block)
                 if cursor.block < cursor.end_block:
                     bound, horizon = bound + block_maxima[cursor.block], min(horizon, block_lasts[cursor.block] + 1)
-            if bound < threshold:
+            if bound < 1:
                 target = horizon
             elif leading[0].entry < pivot:
                 target = pivot
             else:
                 target = pivot + 1
-                if (score := sum(weights[cursor.position] for cursor in leading)) >= threshold:
-                    found[pivot] = score
+                if (score := sum(weights[cursor.position] for cursor in leading)) >= 1:
+                    found[pivot] = score * float(self.thresholds[pivot])
             for cursor in leading:
                 cursor.position = bisect_left(entries, target, cursor.position, cursor.end)
                 cursor.entry = entries[cursor.position] if cursor.position < cursor.end else _EXHAUSTED
         return found
 
 
-def _pivot(cursors: list[_Cursor], threshold: float) -> int:
+def _pivot(cursors: list[_Cursor]) -> int:
     """Sort the cursors and give the first entry for which those at or before it could reach the threshold."""
     cursors.sort(key=attrgetter("entry"))
     bound = 0.0
     for cursor in cursors:
         bound += cursor.maximum
-        if bound >= threshold:
+        if bound >= 1:
             return cursor.entry
     return _EXHAUSTED

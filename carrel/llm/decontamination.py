@@ -26,8 +26,10 @@ class Benchmark:
 
     A passage retrieves an item with ``min_score`` of the BM25 score that the item has for itself. That is a leak if
     ``min_overlap`` of the words of the whole item, or of its question, recur nearby in runs of three, and at least
-    eight words do. Case and punctuation are ignored. A null question or answer is empty, an item of fewer than three
-    words is never found, and a repeated item counts once.
+    eight words do. Any ``verbatim_words`` in a row are retrieved too, and are a leak however long the item is.
+
+    Case and punctuation are ignored. A null question or answer is empty, an item of fewer than three words is never
+    found, and a repeated item counts once.
     """
 
     items: DataFrame
@@ -36,6 +38,7 @@ class Benchmark:
     answer_col: str | None = "answer"
     min_score: float = 0.25
     min_overlap: float = 0.5
+    verbatim_words: int = 13
     shard_bytes: int = 8 * 2**20
 
     def shards(self) -> Iterator[tuple[DataFrame, LeakSearch]]:
@@ -51,7 +54,7 @@ class Benchmark:
             ids = table.select(["item_id"]).append_column("item", [range(len(table))])
             schema = items.select("item_id", F.lit(0).cast("long").alias("item")).schema
             questions, answers = (table[name].combine_chunks() for name in ("question", "answer"))
-            search = LeakSearch(questions, answers, self.min_score, self.min_overlap)
+            search = LeakSearch(questions, answers, self.min_score, self.min_overlap, self.verbatim_words)
             yield items.sparkSession.createDataFrame(ids, schema), search
 
 

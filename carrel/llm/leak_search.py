@@ -12,8 +12,8 @@ from carrel.llm.words import Words
 
 # The index terms are runs of this many words. Single words are shared by all texts of a language.
 TERM_WORDS = 3
-# Items are indexed in segments of up to this many terms. Passages are twice as long and overlap by half, so a
-# copied segment always lies whole in one of them.
+# Items are indexed in overlapping segments that start at most this many terms apart. Passages are twice as long and
+# overlap by half, so that many copied terms always lie together in one of them.
 SEGMENT_TERMS = 64
 # A shorter question is no leak without its answer.
 MIN_QUESTION_WORDS = 8
@@ -25,8 +25,10 @@ _LEAK = pa.struct({"item": pa.int64(), **dict.fromkeys(("bm25", "question_overla
 class LeakSearch:
     """An index of items, which are numbered in the order given."""
 
-    def __init__(self, questions: pa.Array, answers: pa.Array, min_score: float, min_overlap: float) -> None:
-        self._min_score, self._min_overlap = min_score, min_overlap
+    def __init__(
+        self, questions: pa.Array, answers: pa.Array, min_score: float, min_overlap: float, verbatim_words: int
+    ) -> None:
+        self._min_overlap, self._verbatim_terms = min_overlap, max(verbatim_words - TERM_WORDS + 1, 1)
         self._question_words = Words.alphanumeric(questions).counts
         words = Words.alphanumeric(pc.binary_join_element_wise(questions, answers, " "))
         self._hashes, counts = words.shingles(TERM_WORDS)
@@ -38,9 +40,10 @@ class LeakSearch:
         parts = -(-lengths // SEGMENT_TERMS)
         stretch, part = owners_of(parts), ranges(np.zeros_like(parts), parts)
         starts, ends = (lengths[stretch] * (part + step) // parts[stretch] for step in (0, 1))
+        ends = np.minimum(ends + self._verbatim_terms - 1, lengths[stretch])
         self._item_of_segment = stretch % max(len(questions), 1)
         segment_terms = self._hashes[ranges(self._bounds[self._item_of_segment] + starts, ends - starts)]
-        self._index = Bm25Index(segment_terms, ends - starts)
+        self._index = Bm25Index(segment_terms, ends - starts, min_score, self._verbatim_terms)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each whole text, the items that it gives away."""
@@ -63,9 +66,9 @@ class LeakSearch:
         # WAND's first step for all passages at once: most have no pivot, as their terms' maxima fall short.
         running = np.concatenate([[0], np.cumsum(self._index.maxima[terms])])
         hits = defaultdict(list)
-        for passage in np.flatnonzero(running[lasts] - running[firsts] >= self._min_score - 1e-6):
+        for passage in np.flatnonzero(running[lasts] - running[firsts] >= 1):
             query = np.unique(terms[firsts[passage] : lasts[passage]])
-            for segment, score in self._index.search(query, self._min_score).items():
+            for segment, score in self._index.search(query).items():
                 hits[int(texts[passage]), int(self._item_of_segment[segment])].append((int(offsets[passage]), score))
         return hits
 
@@ -76,6 +79,8 @@ class LeakSearch:
         question, answer = np.split(covered, [self._question_words[item]])
         question_alone = question.mean() if len(question) >= MIN_QUESTION_WORDS else 0.0
         is_enough = max(covered.mean(), question_alone) >= self._min_overlap
-        if not is_enough or covered.sum() < min(MIN_QUESTION_WORDS, len(covered)):
+        longest_run = np.diff(np.flatnonzero(np.concatenate([[True], ~found, [True]]))).max() - 1
+        is_mostly_there = is_enough and covered.sum() >= min(MIN_QUESTION_WORDS, len(covered))
+        if not is_mostly_there and longest_run < self._verbatim_terms:
             return None
         return tuple(part.mean() if len(part) else None for part in (question, answer))

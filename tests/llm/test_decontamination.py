@@ -5,11 +5,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carrel.llm import bm25, queries
 from carrel.llm.arrays import mix
 from carrel.llm.decontamination import Benchmark, drop_contaminated, flag_contamination
+from carrel.llm.leak_search import LeakSearch
 from tests.llm.corpora import documents, prose, stored_rows, with_clashing_columns
 from tests.support import frame, in_order, rows_of
 
@@ -34,7 +36,7 @@ def test_wand_finds_exactly_the_entries_that_exhaustive_scoring_does(monkeypatch
     monkeypatch.setattr(bm25, "BLOCK_POSTINGS", 4)
     draw = np.random.default_rng(1)
     entries = [mix(draw.zipf(1.3, size).astype(np.uint64) % 200) for size in draw.integers(1, 30, 200)]
-    index = bm25.Bm25Index(np.concatenate(entries), np.array(list(map(len, entries))))
+    index = bm25.Bm25Index(np.concatenate(entries), np.array(list(map(len, entries))), threshold, run=30)
     holders, usual = Counter(term for entry in entries for term in set(entry)), np.mean(list(map(len, entries)))
 
     def weight(term, uses, size):
@@ -45,9 +47,16 @@ def test_wand_finds_exactly_the_entries_that_exhaustive_scoring_does(monkeypatch
     for size in range(0, 100, 3):
         terms = draw.choice(len(index.terms), size, replace=False)
         asked = set(index.terms.hashes[terms])
-        scores = [sum(entry[term] for term in entry.keys() & asked) / sum(entry.values()) for entry in weights]
-        expected = {entry: score for entry, score in enumerate(scores) if score >= threshold}
-        assert index.search(terms, threshold) == pytest.approx(expected)
+        scores = [sum(entry[term] for term in entry.keys() & asked) for entry in weights]
+        expected = {n: score for n, score in enumerate(scores) if score >= threshold * sum(weights[n].values())}
+        assert index.search(terms) == pytest.approx(expected)
+
+
+def test_any_thirteen_words_of_a_long_item_are_a_leak_and_twelve_are_not():
+    search = LeakSearch(pa.array([" ".join(LONG_ITEM), QUESTION]), pa.array(["", ANSWER]), 0.25, 0.5, verbatim_words=13)
+    for words in (12, 13):
+        texts = ["x " * start + " ".join(LONG_ITEM[start : start + words]) + " x" for start in range(701 - words)]
+        assert {len(leaks) for leaks in search.leaks(pa.array(texts))} == {words - 12}
 
 
 @pytest.mark.parametrize("shard_bytes", [2**20, 3000])
