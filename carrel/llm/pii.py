@@ -59,11 +59,10 @@ def _by_kind(test: Callable[[SpanKind], Column | None]) -> Column:
 
 
 def _locate(candidates: DataFrame) -> DataFrame:
-    """Add up gaps and values to offsets in code points, and run each kind's check."""
+    """Add up the gaps and lengths of each text's candidates to offsets. Later steps reuse this one shuffle."""
     so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("gap") + F.length("value")).over(so_far)
-    passes = _by_kind(lambda kind: kind.check and kind.check(F.col("value")))
-    return candidates.withColumns({"start": end - F.length("value"), "end": end, "passes": passes})
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far)
+    return candidates.repartition("row").withColumns({"start": end - F.col("length"), "end": end})
 
 
 def _follows(words: str) -> Column:
@@ -102,8 +101,10 @@ def _with_evidence(candidates: DataFrame) -> DataFrame:
         F.col("before").rlike(r"[:=]\W*$"),
         F.col("before").rlike(r"(?:^|[.!?\n])\s*$"),
     ]
-    voted = candidates.withColumn("votes", F.array(*votes.values()))
-    return voted.withColumn("features", F.array(*features).cast("array<int>")).drop("value", "gap", "before")
+    passes = _by_kind(lambda kind: kind.check and kind.check(F.col("value")))
+    checked = candidates.withColumns({"passes": passes, "length": F.length("value")})
+    voted = checked.withColumn("votes", F.array(*votes.values()))
+    return voted.withColumn("features", F.array(*features).cast("array<int>")).drop("value", "before")
 
 
 def _train_span_classifier(candidates: DataFrame) -> Column:
@@ -137,11 +138,12 @@ def find_personal_data(
     Certain spans are all there; a learned one needs ``threshold`` and must not overlap a certain one. Null and empty
     texts have no spans. Null ids and repeated rows pass through, and an empty table gives no rows.
     """
-    candidates = materialize(_with_evidence(_locate(_propose(ids_and_texts(docs, id_col, text_col)))))
+    # Stored before any shuffle, the row numbers stay the same when a lost task is run again.
+    candidates = materialize(_with_evidence(_propose(ids_and_texts(docs, id_col, text_col))))
     learned = F.col("kind") >= len(CERTAIN_KINDS)
     certain = ~learned & F.coalesce("passes", F.lit(True))
     classifier = _train_span_classifier(candidates.where(certain | learned))
-    judged = candidates.withColumns({"certain": certain, "probability": classifier})
+    judged = _locate(candidates.withColumns({"certain": certain, "probability": classifier}).drop("votes", "features"))
     accepted = F.col("certain") | (learned & (F.col("probability") >= threshold) & ~_overlaps_certain_span())
     span = F.when(accepted, F.struct("start", "kind", "end", "certain", "probability")).alias("span")
     in_order = F.sort_array(F.collect_list("span"))
