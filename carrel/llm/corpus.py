@@ -46,5 +46,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     not used. Copies count once, so that a much-copied text cannot pass for a pattern; where labels disagree, 1 wins.
     """
     known = labels.toDF("id", "label").dropna().groupBy("id").agg(F.max(F.col("label").cast("int")).alias("label"))
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    # Thinned out first, the task that takes the limit gets a bounded number of rows however many labels there are.
+    lot, share = F.xxhash64("id") / 2.0**64 + 0.5, (2 * max_rows + 100) / max(known.count(), 1)
+    chosen = known.where(lot <= share).orderBy(lot, "id").limit(max_rows)
     return texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("label").alias("label"))

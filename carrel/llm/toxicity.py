@@ -100,7 +100,8 @@ def _as_entries(matrix: SparseRows) -> pa.Array:
 
 def _as_matrix(entries: pa.ChunkedArray) -> SparseRows:
     columns, values = (field.to_numpy() for field in pc.list_flatten(entries).flatten())
-    return SparseRows(len(entries), pc.list_parent_indices(entries).to_numpy(), columns, values)
+    rows = pc.list_parent_indices(entries).to_numpy()
+    return SparseRows(len(entries), rows.astype(np.int64), columns.astype(np.int64), values.astype(np.float64))
 
 
 def _examples(texts: pa.Array, rough: ToxicityModel, groups: Sequence[Sequence[str]]) -> pa.Array:
