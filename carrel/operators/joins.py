@@ -58,8 +58,8 @@ class JoinKey:
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         # Twice as many slices as needed, because some of them hash to the same partition.
         spread = F.ceil(share * partitions * 2).cast("int").alias("spread")
-        hottest = counts.orderBy(F.desc("count")).limit(HOT_VALUES).select("hot_value", spread)
-        return materialize(hottest.where(F.col("spread") > 1))
+        hot = counts.select("hot_value", spread).where(F.col("spread") > 1)
+        return materialize(hot.orderBy(F.desc("spread")).limit(HOT_VALUES))
 
 
 def _with_spread(rows: DataFrame, key: JoinKey) -> DataFrame:
