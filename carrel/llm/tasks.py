@@ -1,6 +1,7 @@
 """Running NumPy code on a text column inside Spark's tasks, a bounded number of bytes at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -19,7 +20,6 @@ from carrel.sources.scratch import application_folder
 SLICE_BYTES = 2 * 2**20
 
 _PACKAGE = Path(__file__).parents[1]
-_SHIPPED_ARCHIVE = "carrel-tasks.zip"
 _supplied_applications: set[str] = set()
 
 
@@ -32,9 +32,9 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, application_folder(spark))
-    folder.create_file(_SHIPPED_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.child(_SHIPPED_ARCHIVE))
+    folder, name = Folder(spark, application_folder(spark)), f"carrel-{uuid.uuid4().hex}.zip"
+    folder.create_file(name, content.getvalue())
+    context.addPyFile(folder.child(name))
     _supplied_applications.add(context.applicationId)
 
 
