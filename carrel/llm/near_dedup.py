@@ -7,11 +7,10 @@
 3. On a list that still holds several groups, the blocks of those outside the main group are compared with all of the
    list's blocks. So every two documents on a list end up either connected or compared, and no list is ever cut.
 
-Comparing means estimating the similarity from the sketch of the union, then testing the full sets. A task sees at most
-two blocks and gives one link per document, never the pairs.
+Comparing means estimating the similarity from the sketch of the union, then testing the full sets. A task sees about
+two blocks at a time and gives one link per document, never the pairs.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,27 +129,36 @@ def _link_at_home(blocks: DataFrame, texts: DataFrame, resemblance: Resemblance)
     return blocks.join(merged.select(F.col("group").alias("id"), F.col("merged").alias("group")).distinct(), "id")
 
 
-def _unsettled_entries(grouped: DataFrame) -> DataFrame:
-    """The entries of lists that span several groups and blocks, with ``outside`` for those not in the main group."""
+def _on_unsettled_lists(grouped: DataFrame) -> DataFrame:
+    """The documents on ``lists`` that span several groups and blocks, and whether they are ``outside`` the main one."""
     entries = _on_lists(grouped)
     varied = (F.min("group") != F.max("group")) & (F.min("block") != F.max("block"))
     lists = entries.groupBy("list").agg(_of_most_typical("group").alias("main"), varied.alias("varied"))
     unsettled = lookup(entries, materialize(lists.where("varied").drop("varied")), "list", "inner")
-    outside = (F.col("group") != F.col("main")).alias("outside")
-    return unsettled.select("list", "id", "weight", "home", "group", outside)
+    entry = F.struct("list", (F.col("group") != F.col("main")).alias("outside"))
+    return unsettled.groupBy("id", "weight", "home", "group").agg(F.collect_list(entry).alias("lists"))
 
 
-def _link_across_blocks(entries: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """``tile`` and ``block``, such that a block with an outsider on a list shares a tile with each block on that list.
+
+    The lighter block of a pair visits the heavier, which receives as many visitors at a time as fit a block.
+    """
+    lists = F.array_distinct(F.flatten(F.collect_list("lists"))).alias("lists")
+    summaries = blocks.groupBy("block").agg(F.sum("weight").alias("weight"), lists)
+    present = summaries.select(F.struct("weight", "block").alias("one"), F.inline("lists"))
+    pairs = present.where("outside").select("list", F.col("one").alias("other")).join(present, "list")
+    visitor, host = F.least("one", "other"), F.greatest("one", "other")["block"]
+    visits = pairs.select(visitor["block"], visitor["weight"], host).toDF("id", "weight", "host").distinct()
+    tiles = _in_blocks(materialize(visits), F.col("host")).withColumnRenamed("block", "tile")
+    return tiles.select("tile", F.explode(F.array("id", "host")).alias("block")).distinct()
+
+
+def _link_across_blocks(unsettled: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Links between the groups on unsettled lists. Blocks are dealt anew, so that the few outsiders sit together."""
-    documents = entries.select("id", "weight", "home", "group").distinct()
-    blocks = materialize(_in_blocks(documents, F.xxhash64("home", F.col("group") == F.col("home"))))
-    present = entries.join(blocks.select("id", "block"), "id").groupBy("list", "block").agg(F.max("outside").alias("any"))
-    visiting = present.where("any").select("list", F.col("block").alias("visitor"))
-    tile = F.array_distinct(F.sort_array(F.array("visitor", "block"))).alias("tile")
-    tiles = visiting.join(present, "list").select(tile).distinct()
-    seats = tiles.select(F.xxhash64("tile").alias("tile"), F.explode("tile").alias("block")).join(blocks, "block")
-    merged = _compare(seats.select("tile", "id", "group", F.lit(False).alias("leads")), texts, resemblance)
-    return merged.select("group", "merged").distinct()
+    blocks = materialize(_in_blocks(unsettled, F.xxhash64("home", F.col("group") == F.col("home"))))
+    seats = _meetings(blocks).join(blocks, "block").select("tile", "id", "group", F.lit(False).alias("leads"))
+    return _compare(seats, texts, resemblance).select("group", "merged").distinct()
 
 
 def _components(texts: DataFrame, sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -161,7 +169,7 @@ def _components(texts: DataFrame, sketches: DataFrame, resemblance: Resemblance)
     candidate_texts = materialize(wanted.distinct().withColumn("text", F.make_valid_utf8("text")))
     grouped = materialize(_link_at_home(_in_blocks(candidates, F.xxhash64("home")), candidate_texts, resemblance))
     links = copies.union(grouped.select("id", "group"))
-    if not (unsettled := materialize(_unsettled_entries(grouped))).isEmpty():
+    if not (unsettled := materialize(_on_unsettled_lists(grouped))).isEmpty():
         links = links.union(_link_across_blocks(unsettled, candidate_texts, resemblance))
     members = connected_components(links.where(F.col("id") != F.col("group"))).withColumnRenamed("node", "id")
     smallest = materialize(members.groupBy("component").agg(F.min("id").alias("component_id")))
