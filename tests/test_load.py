@@ -126,6 +126,14 @@ def test_building_facts_neither_shuffles_them_nor_calls_python_while_the_dimensi
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
+def test_a_prepared_warehouse_looks_for_rejects_only_among_the_bookings(spark, odd_dir, location):
+    delivery = Delivery.read(spark, odd_dir)
+    with TableStore(spark, location).transaction() as changes:
+        prepare_dimensions(changes, delivery)
+    _, rejected = build_facts(changes, delivery, load_id=1)
+    assert [Path(file).stem for file in rejected.inputFiles()] == [schema.BOOKINGS.name]
+
+
 def test_columns_that_a_feed_lacks_take_their_defaults(spark, location):
     bare = frame(spark, "note string", [("x",)])
     facts = load_warehouse(spark, Delivery(bare, bare, bare), location).readable_facts
