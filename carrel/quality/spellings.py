@@ -82,7 +82,7 @@ def _borrower_links(loans: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("loans"))
     ).where(F.col("form") != _UNKNOWN_FORM)
     totals = uses.groupBy("student_id").agg(F.sum("loans").alias("all_loans")).where(F.col("all_loans") > 1)
-    reach = uses.groupBy("form").agg(F.count("*").alias("reach"))
+    reach = uses.groupBy("form").agg(F.struct(F.count("*").alias("students"), F.sum("loans")).alias("reach"))
     habits = lookup(lookup(uses, sized(totals), "student_id", "inner"), sized(reach), "form")
     homes = materialize(
         habits.where(F.col("loans") / F.col("all_loans") >= HABIT_SHARE)
