@@ -15,10 +15,10 @@ from carrel.llm.quality import score_quality, train_quality_model
 from carrel.llm.sketches import Resemblance
 from carrel.llm.toxicity import REJECTION_SCORE, toxicity_score, train_toxicity_model
 from carrel.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from carrel.llm.warc import read_warc, write_warc
+from carrel.llm.warc import read_warc
 from carrel.llm.web_archive import archive_pages, list_captures
 from carrel.sources.parquet import read_parquet
-from carrel.sources.scratch import output_folder, short_lived_shuffles
+from carrel.sources.scratch import output_folder
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 URL_RULES = (
@@ -90,9 +90,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_captures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages, rebuild their records as WARC files, and list the captures that those files hold."""
     folder = output_folder(spark, output)
-    with short_lived_shuffles(spark):
-        archive = archive_pages(read_parquet(spark, data_dir, "pages"), f"{folder}/archive")
-        write_warc(archive.records(), f"{folder}/warc")
+    archive_pages(read_parquet(spark, data_dir, "pages"), f"{folder}/archive").export(f"{folder}/warc")
     return list_captures(read_warc(spark, f"{folder}/warc"))
 
 

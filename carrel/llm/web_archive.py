@@ -1,8 +1,7 @@
 """A content-addressed web archive: each payload once under its SHA-256, and the exact record headers beside them.
 
-An archive is a folder with two Parquet tables. Joining them gives the records back byte for byte, ready for
-``warc.write_warc``. Digests are verified both ways: storing compares the bytes of payloads that share one, and
-reading hashes every payload again.
+An archive is a folder with two Parquet tables. Joining them gives the records back byte for byte. Digests are verified
+both ways: storing compares the bytes of payloads that share one, and reading hashes every payload again.
 """
 
 from datetime import UTC, datetime
@@ -11,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.llm.corpus import text_of
-from carrel.llm.warc import base32_sha1, header_block, warc_field
+from carrel.llm.warc import base32_sha1, header_block, warc_field, write_warc
 from carrel.operators.joins import lookup
 from carrel.sources.parquet import file_name, read_parquet
-from carrel.sources.scratch import materialize
+from carrel.sources.scratch import materialize, short_lived_shuffles
+
+# The payloads lie in this many subfolders, by digest.
+SHELVES = 4
 
 _HEADERS, _PAYLOADS = "headers", "payloads"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -24,27 +26,47 @@ def _sha256(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
+def _shelf(digest: Column) -> Column:
+    return F.pmod(F.hash(digest), F.lit(SHELVES))
+
+
+def _read_payloads(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema("sha256 binary, payload binary, shelf int").parquet(f"{location}/{file_name(_PAYLOADS)}")
+
+
+def _joined(headers: DataFrame, payloads: DataFrame) -> DataFrame:
+    digest, payload = F.col("sha256"), F.col("payload")
+    damaged = F.raise_error(F.concat(F.lit("The archive has no sound payload for "), F.hex(digest)))
+    verified = F.when(digest.isNull(), F.lit(b"")).when(_sha256(payload) == digest, payload).otherwise(damaged)
+    return lookup(headers, payloads.drop("shelf"), "sha256").withColumn("payload", verified).drop("sha256")
+
+
 class WebArchive:
     """The archive at one location."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.headers = read_parquet(spark, location, _HEADERS)
-        self.payloads = read_parquet(spark, location, _PAYLOADS)
+        self.headers, self.payloads = read_parquet(spark, location, _HEADERS), _read_payloads(spark, location)
 
     def records(self) -> DataFrame:
         """The stored rows with their ``payload`` again. A missing or altered payload is an error."""
-        digest, payload = F.col("sha256"), F.col("payload")
-        damaged = F.raise_error(F.concat(F.lit("The archive has no sound payload for "), F.hex(digest)))
-        verified = F.when(digest.isNull(), F.lit(b"")).when(_sha256(payload) == digest, payload).otherwise(damaged)
-        return lookup(self.headers, self.payloads, "sha256").withColumn("payload", verified).drop("sha256")
+        return _joined(self.headers, self.payloads)
+
+    def export(self, folder: str) -> None:
+        """Write all ``records`` as WARC files, a shelf at a time, so that the join needs disk for only one shelf."""
+        with short_lived_shuffles(self.headers.sparkSession):
+            for shelf in range(SHELVES):
+                headers = self.headers.where(_shelf(F.coalesce("sha256", "header")) == shelf)
+                write_warc(_joined(headers, self.payloads.where(F.col("shelf") == shelf)), f"{folder}/{shelf}")
 
 
 def _store(headers: DataFrame, payloads: DataFrame, location: str) -> WebArchive:
     """The headers are written last, so an archive that can be opened is complete."""
     spark = headers.sparkSession
-    distinct = payloads.distinct().select(_sha256(F.col("payload")).alias("sha256"), "payload")
-    distinct.write.parquet(f"{location}/{file_name(_PAYLOADS)}", compression="zstd")
-    if not read_parquet(spark, location, _PAYLOADS).groupBy("sha256").count().where("count > 1").isEmpty():
+    distinct = payloads.distinct().withColumn("sha256", _sha256(F.col("payload")))
+    with short_lived_shuffles(spark):
+        shelved = distinct.withColumn("shelf", _shelf(F.col("sha256")))
+        shelved.write.parquet(f"{location}/{file_name(_PAYLOADS)}", partitionBy="shelf", compression="zstd")
+    if not _read_payloads(spark, location).groupBy("sha256").count().where("count > 1").isEmpty():
         raise ValueError(f"Different payloads in {location} have the same SHA-256")
     headers.write.parquet(f"{location}/{file_name(_HEADERS)}", compression="zstd")
     return WebArchive(spark, location)
