@@ -16,6 +16,7 @@ JOBS = (
     queries.quality_scores,
     queries.personal_data,
     queries.benchmark_leaks,
+    queries.thread_chats,
     queries.warc_captures,
     queries.sentencepiece_tokens,
 )

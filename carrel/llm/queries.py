@@ -12,6 +12,7 @@ from carrel.llm.near_dedup import find_near_copies
 from carrel.llm.pii import find_personal_data
 from carrel.llm.pii_kinds import CERTAIN_KINDS
 from carrel.llm.quality import score_quality, train_quality_model
+from carrel.llm.quotations import format_chats, link_replies
 from carrel.llm.sketches import Resemblance
 from carrel.llm.toxicity import REJECTION_SCORE, toxicity_score, train_toxicity_model
 from carrel.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -117,3 +118,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the test items that it gives away."""
     return flag_contamination(read_parquet(spark, data_dir, "documents"), read_benchmark(spark, data_dir))
+
+
+def thread_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chats in a table of mail or forum threads whose replies quote what they answer."""
+    return format_chats(link_replies(read_parquet(spark, data_dir, "conversations")))

@@ -1,5 +1,6 @@
 """Linking replies by their quotes. The messages are made up for these tests."""
 
+from carrel.llm.queries import thread_chats
 from carrel.llm.quotations import format_chats, link_replies
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, in_order, rows_of
@@ -59,5 +60,5 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     )
 
 
-def test_no_messages_give_no_chats(spark):
-    assert format_chats(link_replies(messages(spark, []))).collect() == []
+def test_no_messages_give_no_chats(spark, empty_corpus):
+    assert thread_chats(spark, empty_corpus).collect() == []
