@@ -4,6 +4,7 @@ Abuse often names its target, so a plain classifier learns the names. Here every
 in which the identity terms of its sentences are swapped, and a change of score between the two is penalised.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -34,8 +35,6 @@ IDENTITY_TERMS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 REJECTION_SCORE = 0.7
-# A term is a candidate if it is more frequent in toxic texts by this G statistic, which chance gives one in a thousand.
-MIN_EVIDENCE = 10.83
 
 _ENTRIES = "array<struct<column: int, value: float>>"
 
@@ -72,7 +71,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rough_model(sample: DataFrame, max_terms: int) -> ToxicityModel:
-    """The terms whose presence speaks most clearly for toxicity, each weighed on its own as in naive Bayes."""
+    """The terms whose presence speaks most clearly for toxicity, each weighed on its own as in naive Bayes.
+
+    A larger sample has more terms that could stand out by chance, so the G statistic that a term needs grows with it.
+    """
     size, toxic_size = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < toxic_size < size:
         return ToxicityModel(HashIndex(np.zeros(0, np.uint64)), np.zeros(2))
@@ -86,7 +88,8 @@ def _rough_model(sample: DataFrame, max_terms: int) -> ToxicityModel:
     apart = log_likelihood(toxic, texts) + log_likelihood(toxic_size - toxic, size - texts)
     evidence = F.when(toxic / texts > toxic_size / size, 2 * (apart - log_likelihood(F.lit(toxic_size), F.lit(size))))
     log_ratio = F.log((toxic + 1) / (toxic_size + 2)) - F.log((texts - toxic + 1) / (size - toxic_size + 2))
-    telling = counts.agg(evidence.alias("evidence"), log_ratio.alias("weight")).where(F.col("evidence") >= MIN_EVIDENCE)
+    weighed = counts.agg(evidence.alias("evidence"), log_ratio.alias("weight"))
+    telling = weighed.where(F.col("evidence") >= 2 * math.log(size))
     best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
     terms = np.array([row.term for row in best], np.int64).view(np.uint64)
     return ToxicityModel(HashIndex(terms), np.array([*(best[place].weight for place in np.argsort(terms)), 0, 0]))
