@@ -1,25 +1,34 @@
 """Bottom-k sketches of shingle sets (Broder, 1997), what they promise, and the exact test behind them."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache, cached_property
-from math import ceil, comb
+from functools import cached_property
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 
-from carrel.llm.arrays import bounds_of, lists
+from carrel.llm.arrays import bounds_of, lists, owners_of
 from carrel.llm.words import Words
 
 SKETCH = "struct<n_shingles: long, sketch: array<long>>"
 
-_UNUSED = np.iinfo(np.int64).max
+_LISTS_PER_PRODUCT = 4096
 
 
-def _least_likely_count(chances: Sequence[float], risk: float) -> int:
-    """The largest count that is undercut with a probability of at most ``risk``."""
-    return int(np.searchsorted(np.cumsum(chances), risk, "right"))
+def overlaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For every two of a few sets, given end to end, on how many of the values' inverted lists they meet."""
+    order = np.argsort(values)
+    lengths = np.unique(values, return_counts=True)[1]
+    holders, lengths = owners_of(sizes)[order][np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
+    counts, bounds = np.zeros((len(sizes), len(sizes)), np.int64), bounds_of(lengths)
+    for first, last in pairwise([*range(0, len(lengths), _LISTS_PER_PRODUCT), len(lengths)]):
+        members = np.zeros((len(sizes), last - first), np.float32)
+        members[holders[bounds[first] : bounds[last]], owners_of(lengths[first:last])] = 1
+        counts += (members @ members.T).astype(np.int64)
+    np.fill_diagonal(counts, sizes)
+    return counts
 
 
 @dataclass(frozen=True)
@@ -43,7 +52,7 @@ class Resemblance:
 
     @cached_property
     def _exact_threshold(self) -> Fraction:
-        return Fraction(str(self.threshold))
+        return Fraction(self.threshold).limit_denominator(10**6)
 
     @cached_property
     def values_per_list(self) -> int:
@@ -74,14 +83,17 @@ class Resemblance:
             if size <= threshold * (self.sketch_size - 1):
                 least.append(ceil(size * (1 - run * (1 - threshold))))
             else:
-                least.append(max(_least_likely_count(chances.sum(axis=0), self.miss_risk), 1))
+                least.append(max(int(np.searchsorted(chances.sum(axis=0).cumsum(), self.miss_risk, "right")), 1))
         return least
 
     @cached_property
     def _least_estimate(self) -> float:
-        size, chance = self.sketch_size, self.threshold
-        chances = [comb(size, hits) * chance**hits * (1 - chance) ** (size - hits) for hits in range(size + 1)]
-        return _least_likely_count(chances, self.miss_risk) / size
+        """What the estimate for a near copy reaches but for ``miss_risk``, by the Chernoff bound."""
+        if self.threshold == 1:
+            return 1.0
+        share, truth = np.linspace(0, self.threshold, 1001)[1:], self.threshold
+        divergence = share * np.log(share / truth) + (1 - share) * np.log((1 - share) / (1 - truth))
+        return share[np.exp(-self.sketch_size * divergence) <= self.miss_risk].max(initial=0.0)
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The number of each text's distinct shingles, and their smallest hashes in order."""
@@ -95,48 +107,39 @@ class Resemblance:
         sketches = lists(np.concatenate(kept), np.minimum(sizes, self.sketch_size))
         return pa.StructArray.from_arrays([sizes, sketches], ["n_shingles", "sketch"])
 
-    def estimate(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For each row of ``others``, the share of the sketch of its union with ``sketch`` that is in both."""
-        merged = np.sort(np.hstack([np.broadcast_to(sketch, others.shape), others]))
-        used, repeated = merged != _UNUSED, np.zeros(merged.shape, bool)
-        repeated[:, 1:] = merged[:, 1:] == merged[:, :-1]
-        rank = np.cumsum(used & ~repeated, axis=1, dtype=np.int32)
-        in_both = np.count_nonzero(used & repeated & (rank <= self.sketch_size), axis=1)
-        return in_both / np.clip(rank[:, -1], 1, self.sketch_size)
+    def estimates(self, texts: pa.Array) -> np.ndarray:
+        """For every two texts, the share of the sketch of their union that is in both their own sketches.
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[skipped:] for skipped in range(min(self.shingle_words, len(words))))))
+        The union's sketch has the values of either, up to where the first of the two was cut off.
+        """
+        sketches = self.sketch(texts).field("sketch")
+        values, sizes = sketches.values.to_numpy(), np.diff(sketches.offsets)
+        each = np.split(values, bounds_of(sizes))[1:-1]
+        cut_offs = np.array([own[-1] if len(own) == self.sketch_size else np.iinfo(np.int64).max for own in each])
+        below_cut_off = np.array([own.searchsorted(cut_offs, "right") for own in each])
+        in_both = overlaps(values, sizes)
+        return in_both / np.maximum(below_cut_off + below_cut_off.T - in_both, 1)
+
+    def are_near_copies(self, texts: pa.Array) -> np.ndarray:
+        """For every two texts, the verdict of their full sets of shingles. No hash takes part."""
+        number_of, sets = {}, []
+        for text in texts.cast(pa.binary()).to_pylist():
+            words = text.lower().split()
+            shingles = set(zip(*(words[skipped:] for skipped in range(min(self.shingle_words, len(words))))))
+            sets.append(np.array([number_of.setdefault(shingle, len(number_of)) for shingle in shingles], np.int64))
+        sizes, (numerator, denominator) = np.array(list(map(len, sets))), self._exact_threshold.as_integer_ratio()
+        in_both = overlaps(np.concatenate(sets), sizes)
+        return (in_both > 0) & (in_both * denominator >= (sizes[:, None] + sizes - in_both) * numerator)
 
     def connect(self, texts: pa.Array, groups: np.ndarray) -> np.ndarray:
         """Merge the numbered ``groups`` of a few texts wherever two are near copies. The smaller number wins.
 
-        Sketches rule out most pairs, and the rest are tested on their full sets of shingles, likeliest first,
-        unless they are connected already.
+        Only the texts that the sketches pair with one of another group are tested in full.
         """
-        sketched = self.sketch(texts)
-        sizes = sketched.field("n_shingles").to_numpy()
-        sketches = np.full((len(texts), self.sketch_size), _UNUSED)
-        sketches[np.arange(self.sketch_size) < sizes[:, None]] = sketched.field("sketch").values.to_numpy()
-        numerator, denominator = self._exact_threshold.as_integer_ratio()
-        groups, bit_of = groups.copy(), {}
-
-        @cache
-        def full_set(text: int) -> int:
-            bits = [bit_of.setdefault(shingle, len(bit_of)) for shingle in self.shingles(texts[text].as_py().encode())]
-            present = np.zeros(len(bit_of), bool)
-            present[bits] = True
-            return int.from_bytes(np.packbits(present, bitorder="little").tobytes(), "little")
-
-        def linked(one: int, other: int) -> bool:
-            common = (full_set(one) & full_set(other)).bit_count()
-            return common > 0 and common * denominator >= (full_set(one) | full_set(other)).bit_count() * numerator
-
-        for text in range(1, len(texts)):
-            apart = np.flatnonzero(groups[:text] != groups[text])
-            estimates = self.estimate(sketches[text], sketches[apart])
-            likeliest_first = np.argsort(-estimates, kind="stable")[: np.sum(estimates >= self._least_estimate)]
-            for other in apart[likeliest_first].tolist():
-                if groups[other] != groups[text] and linked(text, other):
-                    groups[groups == max(groups[text], groups[other])] = min(groups[text], groups[other])
+        likely = (self.estimates(texts) >= self._least_estimate) & (groups[:, None] != groups)
+        suspects, groups = np.flatnonzero(likely.any(axis=0)), groups.copy()
+        if len(suspects):
+            for linked in self.are_near_copies(texts.take(suspects)):
+                if len(joined := np.unique(groups[suspects[linked]])) > 1:
+                    groups[np.isin(groups, joined)] = joined[0]
         return groups

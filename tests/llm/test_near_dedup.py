@@ -78,9 +78,7 @@ def test_the_union_sketch_estimates_the_similarity():
     resemblance, estimates = Resemblance(shingle_words=1), []
     for trial in range(100):
         words = [f"t{trial}w{n}" for n in range(1000)]
-        sketches = resemblance.sketch(pa.array([" ".join(words[:900]), " ".join(words[100:])])).field("sketch")
-        one, other = np.array(sketches.to_pylist())
-        estimates.append(resemblance.estimate(one, other[None])[0])
+        estimates.append(resemblance.estimates(pa.array([" ".join(words[:900]), " ".join(words[100:])]))[0, 1])
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.015)
     assert np.std(estimates) == pytest.approx(0.04, abs=0.01)
 
