@@ -20,8 +20,7 @@ from carrel.llm.sketches import SKETCH, Resemblance
 from carrel.llm.tasks import map_texts
 from carrel.operators.components import connected_components
 from carrel.operators.joins import broadcast_if_small, lookup
-from carrel.sources.parquet import write_parquet
-from carrel.sources.scratch import materialize, scratch_folder, short_lived_scratch, short_lived_shuffles
+from carrel.sources.scratch import keeps_only_its_result, materialize, short_lived_shuffles
 
 # A block has about this many documents. A longer document counts as several.
 BLOCK_DOCUMENTS = 128
@@ -85,6 +84,10 @@ def _on_lists(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("list", F.explode("lists")).drop("lists")
 
 
+def _all_lists() -> Column:
+    return F.array_distinct(F.flatten(F.collect_list("lists"))).alias("lists")
+
+
 def _with_homes(candidates: DataFrame) -> DataFrame:
     """Add ``home``, and keep only the lists and documents that still meet another."""
     entries = _on_lists(candidates)
@@ -129,9 +132,17 @@ def _link_at_home(blocks: DataFrame, texts: DataFrame, resemblance: Resemblance)
     return blocks.join(merged.select(F.col("group").alias("id"), F.col("merged").alias("group")).distinct(), "id")
 
 
-def _on_unsettled_lists(grouped: DataFrame) -> DataFrame:
-    """The documents on ``lists`` that span several groups and blocks, and whether they are ``outside`` the main one."""
-    entries = _on_lists(grouped)
+def _party() -> Column:
+    """A name for the documents of one group within one block. They act as one, with all their lists."""
+    return F.xxhash64("block", "group")
+
+
+def _unsettled_parties(grouped: DataFrame) -> DataFrame:
+    """The parties on ``lists`` that span several groups and blocks, and whether they are ``outside`` the main group."""
+    parties = grouped.groupBy(_party().alias("id"), "home", "block", "group").agg(
+        F.sum("weight").alias("weight"), F.max("typicality").alias("typicality"), _all_lists()
+    )
+    entries = _on_lists(materialize(parties))
     varied = (F.min("group") != F.max("group")) & (F.min("block") != F.max("block"))
     lists = entries.groupBy("list").agg(_of_most_typical("group").alias("main"), varied.alias("varied"))
     unsettled = lookup(entries, materialize(lists.where("varied").drop("varied")), "list", "inner")
@@ -144,8 +155,7 @@ def _meetings(blocks: DataFrame) -> DataFrame:
 
     The lighter block of a pair visits the heavier, which receives as many visitors at a time as fit a block.
     """
-    lists = F.array_distinct(F.flatten(F.collect_list("lists"))).alias("lists")
-    summaries = blocks.groupBy("block").agg(F.sum("weight").alias("weight"), lists)
+    summaries = blocks.groupBy("block").agg(F.sum("weight").alias("weight"), _all_lists())
     present = summaries.select(F.struct("weight", "block").alias("one"), F.inline("lists"))
     pairs = present.where("outside").select("list", F.col("one").alias("other")).join(present, "list")
     visitor, host = F.least("one", "other"), F.greatest("one", "other")["block"]
@@ -154,10 +164,12 @@ def _meetings(blocks: DataFrame) -> DataFrame:
     return tiles.select("tile", F.explode(F.array("id", "host")).alias("block")).distinct()
 
 
-def _link_across_blocks(unsettled: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Links between the groups on unsettled lists. Blocks are dealt anew, so that the few outsiders sit together."""
-    blocks = materialize(_in_blocks(unsettled, F.xxhash64("home", F.col("group") == F.col("home"))))
-    seats = _meetings(blocks).join(blocks, "block").select("tile", "id", "group", F.lit(False).alias("leads"))
+def _link_blocks(parties: DataFrame, grouped: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Links between the groups of unsettled ``parties``. Those that did not join their home share new blocks."""
+    family = F.when(F.col("group") == F.col("home"), F.col("id")).otherwise(F.xxhash64("home"))
+    blocks = materialize(_in_blocks(parties, family))
+    members = grouped.select(_party().alias("party"), "id", "group", F.lit(False).alias("leads"))
+    seats = members.join(blocks.select(F.col("id").alias("party"), "block"), "party").join(_meetings(blocks), "block")
     return _compare(seats, texts, resemblance).select("group", "merged").distinct()
 
 
@@ -169,13 +181,23 @@ def _components(texts: DataFrame, sketches: DataFrame, resemblance: Resemblance)
     candidate_texts = materialize(wanted.distinct().withColumn("text", F.make_valid_utf8("text")))
     grouped = materialize(_link_at_home(_in_blocks(candidates, F.xxhash64("home")), candidate_texts, resemblance))
     links = copies.union(grouped.select("id", "group"))
-    if not (unsettled := materialize(_on_unsettled_lists(grouped))).isEmpty():
-        links = links.union(_link_across_blocks(unsettled, candidate_texts, resemblance))
+    if not (unsettled := materialize(_unsettled_parties(grouped))).isEmpty():
+        links = links.union(_link_blocks(unsettled, grouped, candidate_texts, resemblance))
     members = connected_components(links.where(F.col("id") != F.col("group"))).withColumnRenamed("node", "id")
     smallest = materialize(members.groupBy("component").agg(F.min("id").alias("component_id")))
     return lookup(members, smallest, "component").drop("component")
 
 
+@keeps_only_its_result
+def _verdicts(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    sketches = materialize(_sketch(texts, resemblance))
+    components = _components(texts, sketches.where(F.col("id").isNotNull()), resemblance)
+    component = F.coalesce("component_id", "id")
+    return sketches.join(components, "id", "left").select(
+        "id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
+    )
+
+
 def find_near_copies(
     docs: DataFrame, resemblance: Resemblance = STANDARD_RESEMBLANCE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -185,16 +207,8 @@ def find_near_copies(
     text is empty and linked with nothing. Rows that share an id are one document and get the same verdict. A row
     without an id is linked with nothing and kept. An empty table gives no rows.
     """
-    spark, texts = docs.sparkSession, ids_and_texts(docs, id_col, text_col)
-    result_folder = scratch_folder(spark)
-    with short_lived_scratch(spark), short_lived_shuffles(spark):
-        sketches = materialize(_sketch(texts, resemblance))
-        components = _components(texts, sketches.where(F.col("id").isNotNull()), resemblance)
-        component = F.coalesce("component_id", "id")
-        verdicts = sketches.join(components, "id", "left").select(
-            "id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
-        )
-        return write_parquet(verdicts, result_folder).withColumnRenamed("id", id_col)
+    with short_lived_shuffles(docs.sparkSession):
+        return _verdicts(ids_and_texts(docs, id_col, text_col), resemblance).withColumnRenamed("id", id_col)
 
 
 def drop_near_copies(
