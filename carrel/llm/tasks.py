@@ -17,8 +17,11 @@ from carrel.sources.folders import Folder
 from carrel.sources.scratch import application_folder
 
 # Working arrays take some tens of times the text that they describe.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+# Spark's default of 64 MiB for an Arrow batch is held several times over, outside the heap and in Python.
+BATCH_BYTES = 8 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
 
@@ -48,12 +51,16 @@ def slices(sizes: pa.Array) -> Iterator[slice]:
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``function`` makes of arrays of whole texts.
 
-    It sees null as the empty text, and U+FFFD in place of bytes that are not UTF-8.
+    It sees null as the empty text, and U+FFFD in place of bytes that are not UTF-8. A session that has not chosen
+    a size for Arrow batches is given ``BATCH_BYTES``.
     """
-    ship_package(SparkSession.active())
+    ship_package(spark := SparkSession.active())
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(pc.binary_length(texts))])
+        results = pa.concat_arrays([function(texts[rows]) for rows in slices(pc.binary_length(texts))])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return on_texts(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
