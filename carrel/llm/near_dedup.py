@@ -119,7 +119,8 @@ def _compare(seats: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Da
         return tile.select(["group", "leads"]).append_column("merged", groups.dictionary.take(merged))
 
     id_type = seats.schema["group"].dataType.simpleString()
-    seated = seats.join(texts, "id").select("tile", "group", "leads", "text")
+    # Tiles differ in size. Ranges give each task about as many rows, whereas a hash may give one several large tiles.
+    seated = seats.join(texts, "id").select("tile", "group", "leads", "text").repartitionByRange("tile")
     return seated.groupBy("tile").applyInArrow(merge, f"group {id_type}, leads boolean, merged {id_type}")
 
 
