@@ -4,7 +4,7 @@ Each message is cut into passages by quote level. Passages and their sentences a
 quote still fits after it was wrapped anew or shortened, and quoted ones are joined to the message that wrote them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.llm.corpus import text_of
@@ -16,7 +16,10 @@ from carrel.sources.scratch import materialize
 # A shorter sentence is too common to show where it was quoted from, unless it is a whole passage.
 MIN_SENTENCE_CHARS = 16
 UNKNOWN_ROLE = "unknown"
+# Messages are worked on in stretches of this many, so neither a huge thread nor a stock phrase fills one task.
+STRETCH_MESSAGES = 4096
 
+_SAME_WORDS = ("digest", "thread")
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$"
 
@@ -61,7 +64,7 @@ def _passages(parsed: DataFrame) -> DataFrame:
 
 
 def _fingerprints(passages: DataFrame) -> DataFrame:
-    """``digest`` and ``chars`` of each passage and of its longer sentences. Digests differ from thread to thread."""
+    """``digest`` and ``chars`` of each passage and of its longer sentences, with a hash in place of ``thread``."""
 
     def normalized(text: Column) -> Column:
         return F.trim(F.regexp_replace(F.lower(text), r"[\s\p{Z}\p{P}]+", " "))
@@ -69,22 +72,49 @@ def _fingerprints(passages: DataFrame) -> DataFrame:
     sentences = F.transform(F.split("passage", r"(?<=[.!?])\s+"), normalized)
     telling = F.filter(sentences, lambda sentence: F.length(sentence) >= MIN_SENTENCE_CHARS)
     units = passages.select("*", F.explode(F.array_append(telling, normalized(F.col("passage")))).alias("unit"))
-    digest = F.unhex(F.md5(F.concat_ws("\n", "unit", F.col("thread").cast("string"))))
-    return units.where(F.col("unit") != "").select(
-        "message", "level", digest.alias("digest"), F.length("unit").alias("chars")
-    )
+    hashes = F.xxhash64("thread").alias("thread"), F.xxhash64("thread", "unit").alias("digest")
+    return units.where(F.col("unit") != "").select("message", "level", *hashes, F.length("unit").alias("chars"))
+
+
+def _stretch() -> Column:
+    return F.floor(F.col("message") / STRETCH_MESSAGES)
+
+
+def _author() -> Column:
+    return F.when(F.col("level") == 0, F.col("message"))
+
+
+def _trace_within_stretches(fingerprints: DataFrame) -> DataFrame:
+    """Give quoted words the last earlier message of their ``stretch`` that wrote them as ``source``, and add them up.
+
+    Written words, and quoted ones without such a source, keep their ``digest`` for the search across stretches.
+    """
+    placed = fingerprints.withColumn("stretch", _stretch()).repartition("stretch")
+    in_order = Window.partitionBy(*_SAME_WORDS, "stretch").orderBy("message", F.desc("level"))
+    last_author = F.max(_author()).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    traced = placed.withColumn("source", F.when(F.col("level") > 0, last_author))
+    digest = F.when(F.col("source").isNull(), F.col("digest")).alias("digest")
+    return traced.groupBy("stretch", "thread", "message", "level", "source", digest).agg(F.sum("chars").alias("chars"))
+
+
+def _trace_across_stretches(unsourced: DataFrame) -> DataFrame:
+    """The quotes among ``unsourced``, with their ``source`` in an earlier stretch. Each stretch counts as one row."""
+    quotes = unsourced.where("level > 0")
+    sought = lookup(unsourced, materialize(quotes.select("digest").distinct()), "digest", "left_semi")
+    ends = sought.groupBy(*_SAME_WORDS, "stretch").agg(F.max(_author()).alias("source"))
+    earlier = Window.partitionBy(*_SAME_WORDS).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return quotes.join(ends.withColumn("source", F.max("source").over(earlier)), [*_SAME_WORDS, "stretch"])
 
 
 def _answered_messages(fingerprints: DataFrame) -> DataFrame:
     """``message`` and ``reply_to``: of the earlier messages that it quotes least deeply, the one it quotes most.
 
-    Words that several messages wrote are credited to the last of them, or to the first if the last comes too late.
+    Words that several messages wrote are credited to the last of them before the quote.
     """
-    written = fingerprints.where("level = 0").groupBy("digest")
-    authors = materialize(written.agg(F.min("message").alias("first"), F.max("message").alias("last")))
-    source = F.when(F.col("last") < F.col("message"), F.col("last")).otherwise(F.col("first"))
-    quotes = lookup(fingerprints.where("level > 0"), authors, "digest", "inner").withColumn("source", source)
-    amounts = quotes.where("source < message").groupBy("message", "level", "source").agg(F.sum("chars").alias("chars"))
+    nearby = materialize(_trace_within_stretches(fingerprints))
+    distant = _trace_across_stretches(nearby.where("source is null").drop("source"))
+    quotes = nearby.unionByName(distant).where("source is not null")
+    amounts = quotes.groupBy("message", "level", "source").agg(F.sum("chars").alias("chars"))
     best = F.max_by("source", F.struct(-F.col("level"), "chars", "source"))
     return amounts.groupBy("message").agg(best.alias("reply_to"))
 

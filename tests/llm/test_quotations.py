@@ -1,5 +1,10 @@
 """Linking replies by their quotes. The messages are made up for these tests."""
 
+import random
+
+import pytest
+
+from carrel.llm import quotations
 from carrel.llm.queries import thread_chats
 from carrel.llm.quotations import format_chats, link_replies
 from tests.llm.corpora import with_clashing_columns
@@ -45,6 +50,28 @@ def test_a_long_conversation_comes_in_order_and_in_parts(spark, no_broadcast):
     assert parts[1].chat == "<|im_start|>a\nMessage 28<|im_end|>\n<|im_start|>b\nMessage 29<|im_end|>\n"
 
 
+def linked_by_brute_force(posts):
+    """``message``, ``reply_to``, ``conversation`` and ``position`` for sorted (thread, quoted words, own words)."""
+    last_author, places, continued, linked = {}, {}, {None}, []
+    for message, (thread, quoted, own) in enumerate(posts, 1):
+        source = last_author.get((thread, quoted))
+        places[message] = (message, 0) if source in continued else (places[source][0], places[source][1] + 1)
+        continued.add(source)
+        last_author[thread, own] = message
+        linked.append((message, source, *places[message]))
+    return linked
+
+
+@pytest.mark.parametrize("stretch", [7, quotations.STRETCH_MESSAGES])
+def test_words_that_many_wrote_are_credited_to_the_last_writer_before_the_quote(spark, monkeypatch, stretch):
+    monkeypatch.setattr(quotations, "STRETCH_MESSAGES", stretch)
+    chance, phrases = random.Random(0), ["Thanks"] * 6 + [f"Phrase {number}" for number in range(12)]
+    posts = [(thread, chance.choice(phrases), chance.choice(phrases)) for thread in range(3) for _ in range(80)]
+    rows = [(thread, turn, "user", f"> {quoted}\n{own}") for turn, (thread, quoted, own) in enumerate(posts)]
+    linked = link_replies(messages(spark, chance.sample(rows, len(rows))))
+    assert rows_of(linked, "message", "reply_to", "conversation", "position") == in_order(linked_by_brute_force(posts))
+
+
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "\n".join(f"Line number {n} of a long message." for n in range(20_000))
     reply = (1, 1, "b", "> " + long.replace("\n", "\n> ") + "\nToo long.")
