@@ -11,7 +11,7 @@ from carrel.llm.corpus import text_of
 from carrel.operators.frames import computed_once
 from carrel.operators.joins import lookup
 from carrel.operators.numbering import number_rows
-from carrel.sources.scratch import materialize
+from carrel.sources.scratch import keeps_only_its_result, materialize, short_lived_shuffles
 
 # A shorter sentence is too common to show where it was quoted from, unless it is a whole passage.
 MIN_SENTENCE_CHARS = 16
@@ -22,6 +22,8 @@ STRETCH_MESSAGES = 4096
 _SAME_WORDS = ("digest", "thread")
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$"
+# Any run of white space and punctuation but a single space, which is most of them and needs no replacing.
+_SEPARATORS = r"[\s\p{Z}\p{P}](?:[\s\p{Z}\p{P}]++|(?<! ))"
 
 
 def _parse_lines(messages: DataFrame) -> DataFrame:
@@ -33,9 +35,11 @@ def _parse_lines(messages: DataFrame) -> DataFrame:
 
     def is_content(line: Column, index: Column) -> Column:
         following = F.greatest(*(F.get("lines", index + step)["level"] for step in (1, 2)), F.lit(0))
-        return ~((following > line["level"]) & line["body"].rlike(_ATTRIBUTION))
+        announces = (following > line["level"]) & F.rtrim(line["body"], F.lit(" \t\v\f")).endswith(":")
+        return ~(announces & line["body"].rlike(_ATTRIBUTION))
 
-    parsed = messages.withColumn("lines", F.transform(F.split("text", r"\r\n?|\n"), parse)).drop("text")
+    text = F.when(F.col("text").contains("\r"), F.regexp_replace("text", r"\r\n?", "\n")).otherwise(F.col("text"))
+    parsed = messages.withColumn("lines", F.transform(F.split(text, "\n"), parse)).drop("text")
     return computed_once(computed_once(parsed).withColumn("lines", F.filter("lines", is_content)))
 
 
@@ -67,11 +71,12 @@ def _fingerprints(passages: DataFrame) -> DataFrame:
     """``digest`` and ``chars`` of each passage and of its longer sentences, with a hash in place of ``thread``."""
 
     def normalized(text: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(text), r"[\s\p{Z}\p{P}]+", " "))
+        return F.trim(F.regexp_replace(F.lower(text), _SEPARATORS, " "))
 
-    sentences = F.transform(F.split("passage", r"(?<=[.!?])\s+"), normalized)
-    telling = F.filter(sentences, lambda sentence: F.length(sentence) >= MIN_SENTENCE_CHARS)
-    units = passages.select("*", F.explode(F.array_append(telling, normalized(F.col("passage")))).alias("unit"))
+    sentences = F.array_remove(F.transform(F.split("passage", r"[.!?]\s"), normalized), "").alias("sentences")
+    divided = computed_once(passages.select("message", "thread", "level", sentences))
+    telling = F.filter("sentences", lambda sentence: F.length(sentence) >= MIN_SENTENCE_CHARS)
+    units = divided.withColumn("unit", F.explode(F.array_append(telling, F.array_join("sentences", " "))))
     hashes = F.xxhash64("thread").alias("thread"), F.xxhash64("thread", "unit").alias("digest")
     return units.where(F.col("unit") != "").select("message", "level", *hashes, F.length("unit").alias("chars"))
 
@@ -119,13 +124,26 @@ def _answered_messages(fingerprints: DataFrame) -> DataFrame:
     return amounts.groupBy("message").agg(best.alias("reply_to"))
 
 
+def _skip_runs(first_replies: DataFrame) -> DataFrame:
+    """Point each reply at the ``conversation`` before its run of replies in a row, which is ``position`` steps back."""
+    in_order = Window.partitionBy("stretch").orderBy("message")
+    opens_run = ~F.col("reply_to").eqNullSafe(F.lag("message").over(in_order))
+    placed = first_replies.withColumn("stretch", _stretch()).withColumns(
+        {"place": F.row_number().over(in_order).cast("long"), "opens_run": opens_run}
+    )
+    opening = F.max(F.when(F.col("opens_run"), F.struct("place", "reply_to")))
+    runs = placed.withColumn("opening", opening.over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    steps = F.col("place") - F.col("opening.place") + 1
+    return runs.select(F.col("opening.reply_to").alias("conversation"), "message", steps.alias("position"))
+
+
 def _chain_positions(replies: DataFrame) -> DataFrame:
     """``conversation`` and ``position`` of each first reply, by doubling a pointer's reach until it finds the start.
 
-    Only one reply continues a message, so the joins have no repeated keys however popular a message is.
+    Only one reply continues a message, so a join key is shared by at most one run however popular a message is.
     """
-    first_replies = replies.groupBy(F.col("reply_to").alias("conversation")).agg(F.min("message").alias("message"))
-    chains = materialize(first_replies.withColumns({"position": F.lit(1).cast("long"), "done": F.lit(False)}))
+    first_replies = replies.groupBy("reply_to").agg(F.min("message").alias("message"))
+    chains = materialize(_skip_runs(first_replies).withColumn("done", F.lit(False)))
     while not (going := chains.where("not done")).isEmpty():
         ahead = chains.select(F.col("message").alias("conversation"), F.struct(*chains.columns).alias("ahead"))
         jumped = going.join(ahead, "conversation", "left").select(
@@ -138,6 +156,13 @@ def _chain_positions(replies: DataFrame) -> DataFrame:
     return chains.drop("done")
 
 
+@keeps_only_its_result
+def _places(parsed: DataFrame) -> DataFrame:
+    """``reply_to`` of each reply, with its ``conversation`` and ``position`` if it continues one."""
+    replies = materialize(_answered_messages(_fingerprints(_passages(parsed))))
+    return replies.join(_chain_positions(replies), "message", "left")
+
+
 def link_replies(
     messages: DataFrame,
     thread_col: str = "conv_id",
@@ -160,12 +185,12 @@ def link_replies(
         messages[role_col].cast("string").alias("role"),
         text_of(messages, text_col).alias("text"),
     )
-    numbered = number_rows(rows, ["thread", F.asc_nulls_last("turn"), "role", F.xxhash64("text")], "message").rows
-    parsed = _parse_lines(numbered)
-    replies = materialize(_answered_messages(materialize(_fingerprints(_passages(parsed)))))
+    order = ["thread", F.asc_nulls_last("turn"), "role", F.xxhash64("text")]
+    with short_lived_shuffles(messages.sparkSession):
+        parsed = _parse_lines(number_rows(rows, order, "message").rows)
+        places = _places(parsed)
     unquoted = parsed.select("thread", "turn", "role", _own_text().alias("text"), "message")
-    placed = unquoted.join(replies, "message", "left").join(_chain_positions(replies), "message", "left")
-    return placed.select(
+    return unquoted.join(places, "message", "left").select(
         *unquoted.columns,
         "reply_to",
         F.coalesce("conversation", "message").alias("conversation"),
