@@ -12,10 +12,11 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.llm.tasks import SLICE_BYTES, ship_package
+from carrel.llm.tasks import SLICE_BYTES, ship_package, slices
 from carrel.sources.folders import Folder
 
 CRLF = "\r\n"
@@ -101,26 +102,32 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(_parse_files, schema)
 
 
-def write_warc(records: DataFrame, folder: str, compression_level: int = 3) -> None:
+def _members_without_last_byte(records: pa.Array, compression_level: int) -> bytes:
+    members = b"".join(zlib.compress(record, compression_level, _GZIP_CONTAINER) for record in records.to_pylist())
+    # That byte is the top of the last length. Where it is not zero, from 16 MiB on, an empty member follows.
+    return (members + zlib.compress(b"", wbits=_GZIP_CONTAINER) if members[-1] else members)[:-1]
+
+
+def write_warc(records: DataFrame, folder: str, compression_level: int = 3, packs_per_file: int = 256) -> None:
     """Write records to ``.warc.gz`` files in a new folder, each record as a gzip member of its own.
 
+    Records are packed about a mebibyte at a time, or more if one is larger. A task starts a new file after
+    ``packs_per_file`` packs, so the files stay small enough for ``read_warc`` however large a partition is.
+
     Spark's text writer puts the bytes on disk, so that lost tasks leave no half files on any file system. It ends
-    every row with a separator, which is made to be the zero byte that closes a gzip member.
+    every pack with a separator, which is made to be the zero byte that closes a gzip member.
     """
     spark = records.sparkSession
     ship_package(spark)
 
-    def member_without_last_byte(record: bytes) -> bytes:
-        member = zlib.compress(record, compression_level, _GZIP_CONTAINER)
-        # That byte is the top of the length. Where it is not zero, from 16 MiB on, an empty member follows.
-        return (member + zlib.compress(b"", wbits=_GZIP_CONTAINER) if member[-1] else member)[:-1]
-
-    @F.arrow_udf("binary")
-    def compress(whole_records: pa.Array) -> pa.Array:
-        return pa.array((member_without_last_byte(record.as_py()) for record in whole_records), pa.binary())
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for rows in slices(pc.binary_length(batch["record"])):
+                yield pa.record_batch({"pack": [_members_without_last_byte(batch["record"][rows], compression_level)]})
 
     whole = F.concat(*(F.coalesce(part, F.lit(b"")) for part in ("header", "payload")), F.lit(BLANK_LINE))
-    records.select(compress(whole).cast("string")).write.text(folder, compression="none", lineSep="\0")
+    packs = records.select(whole.alias("record")).mapInArrow(pack, "pack binary").select(F.col("pack").cast("string"))
+    packs.write.option("maxRecordsPerFile", packs_per_file).text(folder, compression="none", lineSep="\0")
     written = Folder(spark, folder)
     for name in written.names():
         if name.endswith(".txt"):

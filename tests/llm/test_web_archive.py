@@ -72,6 +72,19 @@ def test_foreign_records_come_back_byte_for_byte_and_equal_payloads_are_stored_o
     assert sorted(filter(None, gzip_members(tmp_path / "out"))) == sorted(records)
 
 
+def test_a_large_partition_is_written_as_several_files_of_whole_records(spark, tmp_path):
+    records = [record("resource", b"%03d" % n * 20_000, "text/plain") for n in range(120)]
+    parts = list(parse_records(io.BytesIO(b"".join(records))))
+    one_partition = frame(spark, "header binary, payload binary", parts).coalesce(1)
+
+    write_warc(one_partition, str(tmp_path / "out"), packs_per_file=2)
+
+    contents = [gzip.decompress(path.read_bytes()) for path in sorted((tmp_path / "out").glob("*.warc.gz"))]
+    assert b"".join(contents) == b"".join(records)
+    assert len(contents) > 3 and max(map(len, contents)) <= 2 * (2**20 + len(records[0]))
+    assert rows_of(read_warc(spark, str(tmp_path / "out")), "header", "payload") == parts
+
+
 def test_small_payloads_null_ids_repeats_and_a_hot_payload(spark, no_broadcast, location):
     rows = [(1, "u", "ab"), (2, "u", "ab"), *((n, "u", "abc") for n in [None, 3, *range(3, 900)])]
     archive = archive_pages(pages(spark, rows), location, min_revisit_bytes=3)
