@@ -17,6 +17,7 @@ from carrel.plans.dimensions import rebuild_rooms, without_junk_rooms
 from carrel.schema import DATES, DEPARTMENTS, DIMENSIONS, FACTS, ROOMS, Dimension
 from carrel.sources.literals import no_rows
 from carrel.sources.scratch import materialize
+from carrel.sources.splits import in_sortable_partitions
 from carrel.sources.store import BASE_PART, TableStore, Transaction
 from carrel.warehouse import Warehouse, load_part
 
@@ -64,7 +65,11 @@ def _rewrite_loads(changes: Transaction, affected: DataFrame, change: Transform)
     parts = {load_part(load_id): warehouse.facts_of(load_id) for load_id in separate}
     if load_ids - separate:
         parts[BASE_PART] = warehouse.base_facts
-    concurrently(changes.spark, *(partial(changes.put, FACTS, part, change(rows)) for part, rows in parts.items()))
+
+    def rewrite(part: str) -> None:
+        changes.put(FACTS, part, change(in_sortable_partitions(parts[part], FACTS.filed_by)))
+
+    concurrently(changes.spark, *(partial(rewrite, part) for part in parts))
 
 
 def drop_load(spark: SparkSession, location: str, load_id: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carrel.concurrency import concurrently
 from carrel.schema import ALL_DIMENSIONS, DAILY_GRAIN, DAILY_TOTALS, FACTS
+from carrel.sources.splits import in_sortable_partitions
 from carrel.sources.store import TableStore, Transaction
 from carrel.warehouse import Warehouse, totals_part
 
@@ -49,6 +50,8 @@ def compact_warehouse(spark: SparkSession, location: str, include_facts: bool =
     with TableStore(spark, location).transaction() as changes:
         compact_dimensions(changes)
         if include_facts and changes.parts(FACTS):
-            by_year = Warehouse(changes).facts.withColumn("year", F.floor(F.col("date_key") / 10_000))
+            # Rebalancing cannot divide the rows of a year that come from one task.
+            facts = in_sortable_partitions(Warehouse(changes).facts, FACTS.filed_by)
+            by_year = facts.withColumn("year", F.floor(F.col("date_key") / 10_000))
             changes.replace(FACTS, by_year.hint("rebalance", "year"))
     return Warehouse(changes)
