@@ -7,6 +7,7 @@ from carrel.operators.frames import union_all
 from carrel.operators.joins import JoinKey, lookup
 from carrel.operators.numbering import number_rows
 from carrel.sources.scratch import materialize
+from carrel.sources.splits import small_splits
 
 
 def row_hash(columns: list[str]) -> Column:
@@ -42,8 +43,10 @@ def find_replays(rows: DataFrame, batch: str) -> DataFrame:
     decided = []
     while True:
         grouped = undecided.withColumns({"original": F.min(batch).over(alike), "size": F.count("*").over(alike)})
-        suspects = materialize(grouped.where(F.col("size") > 1))
-        differing = materialize(_differing(rows, key, suspects.select(batch, "original")))
+        # A task counts the copies of all its rows in memory, and a whole split may belong to a suspect.
+        with small_splits(rows.sparkSession):
+            suspects = materialize(grouped.where(F.col("size") > 1))
+            differing = materialize(_differing(rows, key, suspects.select(batch, "original")))
         decided.append(suspects.join(differing, batch, "left_anti"))
         if differing.isEmpty():
             break

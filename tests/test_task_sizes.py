@@ -7,9 +7,11 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from carrel import Warehouse, schema
+from carrel.operators.replays import find_replays
 from carrel.plans import maintenance, upkeep
 from carrel.sources.splits import MOST_ROWS_PER_TASK, SPLIT_BYTES, small_splits
 from tests.rows import calendar_day, fact
@@ -84,3 +86,17 @@ def test_splits_stay_small_until_the_last_block_ends_even_by_an_error(spark, own
             assert spark.conf.get(SPLIT_SETTING) == str(within)
             raise KeyboardInterrupt
         assert spark.conf.get(SPLIT_SETTING) == own
+
+
+def test_removing_a_replay_sorts_a_small_split_at_a_time(spark, full_splits, tmp_path):
+    kept = [*bulky_facts(), fact(load_id=2)]
+    location = stored(tmp_path, [*kept, fact(load_id=3)], {})
+    maintenance.remove_replayed_loads(spark, location)
+    assert_written_in_shares(spark, location, kept)
+
+
+def test_replays_are_compared_a_small_split_at_a_time(spark, full_splits, tmp_path):
+    location = stored(tmp_path, [*bulky_facts(), *bulky_facts(load_id=2)], {})
+    from_small_split = F.assert_true(F.col("_metadata.file_block_length") <= SPLIT_BYTES).isNull()
+    facts = Warehouse.open(spark, location).facts.where(from_small_split)
+    assert rows_of(find_replays(facts, "load_id")) == [(2, 1)]
