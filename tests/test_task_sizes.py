@@ -15,7 +15,7 @@ from carrel.operators.replays import find_replays
 from carrel.plans import maintenance, upkeep
 from carrel.sources.splits import MOST_ROWS_PER_TASK, SPLIT_BYTES, small_splits
 from tests.rows import calendar_day, fact
-from tests.support import in_order, rows_of, settings, write_tables
+from tests.support import frame, in_order, rows_of, settings, write_tables
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 FACT_SCHEMA = to_arrow_schema(schema.FACTS.schema)
@@ -100,3 +100,10 @@ def test_replays_are_compared_a_small_split_at_a_time(spark, full_splits, tmp_pa
     from_small_split = F.assert_true(F.col("_metadata.file_block_length") <= SPLIT_BYTES).isNull()
     facts = Warehouse.open(spark, location).facts.where(from_small_split)
     assert rows_of(find_replays(facts, "load_id")) == [(2, 1)]
+
+
+def test_merging_departments_sorts_a_small_split_at_a_time(spark, full_splits, tmp_path):
+    departments = [{"department_id": key, "department_name": name} for key, name in enumerate(["Law", "law"], start=1)]
+    location = stored(tmp_path, bulky_facts(department_key=2), {schema.DEPARTMENTS: departments})
+    maintenance.merge_departments(spark, location, frame(spark, "spelling string, department_id bigint", [("law", 1)]))
+    assert_written_in_shares(spark, location, bulky_facts(department_key=1))
