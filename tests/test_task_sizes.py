@@ -107,3 +107,9 @@ def test_merging_departments_sorts_a_small_split_at_a_time(spark, full_splits, t
     location = stored(tmp_path, bulky_facts(department_key=2), {schema.DEPARTMENTS: departments})
     maintenance.merge_departments(spark, location, frame(spark, "spelling string, department_id bigint", [("law", 1)]))
     assert_written_in_shares(spark, location, bulky_facts(department_key=1))
+
+
+def test_remapping_rooms_sorts_a_small_split_at_a_time(spark, full_splits, tmp_path):
+    location = stored(tmp_path, bulky_facts(room_key="Room 7"), {schema.ROOMS: [{"room_key": "R7"}]})
+    maintenance.remap_purged_rooms(spark, location)
+    assert_written_in_shares(spark, location, bulky_facts(room_key="R7"))
