@@ -22,6 +22,7 @@ from carrel.operators.components import connected_components
 from carrel.operators.frames import union_all
 from carrel.operators.joins import broadcast_if_small, lookup, sized
 from carrel.sources.scratch import materialize
+from carrel.sources.splits import small_splits
 
 # A form is a habit of a student if it is on this share of their loans. Shared accounts have no habits.
 HABIT_SHARE = 0.2
@@ -178,10 +179,13 @@ def conform_departments(loans: DataFrame, sessions: DataFrame, departments: Data
     A group is named after its most used stored spelling, or its most used spelling if none is stored;
     ``department_id`` is then null. ``loans`` and ``sessions`` count the rows with this very spelling.
     """
-    spellings = materialize(_spellings(loans, sessions, departments))
     uses = F.sum(F.col("loans") + F.col("sessions")).alias("uses")
-    forms = materialize(spellings.groupBy("form").agg((F.count("stored_id") > 0).alias("is_stored"), uses))
-    grouped = lookup(spellings, materialize(_groups(forms, loans)), "form", "inner")
+    # These steps hold or sort every pair of student and spelling in a task's split.
+    with small_splits(loans.sparkSession):
+        spellings = materialize(_spellings(loans, sessions, departments))
+        forms = materialize(spellings.groupBy("form").agg((F.count("stored_id") > 0).alias("is_stored"), uses))
+        groups = materialize(_groups(forms, loans))
+    grouped = lookup(spellings, groups, "form", "inner")
     preference = F.struct(F.col("stored_id").isNull(), -(F.col("loans") + F.col("sessions")), "stored_id", "spelling")
     name = F.when(F.col("form") == _UNKNOWN_FORM, rules.UNKNOWN_DEPARTMENT).otherwise(named_department("spelling"))
     names = grouped.groupBy("group").agg(

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from carrel import Warehouse, schema
 from carrel.operators.replays import find_replays
 from carrel.plans import maintenance, upkeep
+from carrel.quality.spellings import conform_departments
 from carrel.sources.splits import MOST_ROWS_PER_TASK, SPLIT_BYTES, small_splits
 from tests.rows import calendar_day, fact
 from tests.support import frame, in_order, rows_of, settings, write_tables
@@ -109,6 +110,17 @@ def test_merging_departments_sorts_a_small_split_at_a_time(spark, full_splits, t
     assert_written_in_shares(spark, location, bulky_facts(department_key=1))
 
 
+def test_spellings_are_matched_a_small_split_at_a_time(spark, full_splits, tmp_path):
+    # The student ids are made-up noise, which fills three small splits.
+    borrowed = [{"student_id": row["purpose"], "department": "law"} for row in bulky_facts()]
+    pq.write_table(pa.Table.from_pylist(borrowed), tmp_path / "loans.parquet", row_group_size=100, compression="none")
+    from_small_split = F.assert_true(F.col("_metadata.file_block_length") <= SPLIT_BYTES).isNull()
+    loans = spark.read.parquet(str(tmp_path / "loans.parquet")).where(from_small_split)
+    departments = frame(spark, "department_id bigint, department_name string", [(1, "Law")])
+    conformed = conform_departments(loans, frame(spark, "faculty string", [("Law",)]), departments)
+    assert rows_of(conformed) == [("Law", "Law", 1, 0, 1), ("law", "Law", 1, len(borrowed), 0)]
+
+
 def test_remapping_rooms_sorts_a_small_split_at_a_time(spark, full_splits, tmp_path):
     location = stored(tmp_path, bulky_facts(room_key="Room 7"), {schema.ROOMS: [{"room_key": "R7"}]})
     maintenance.remap_purged_rooms(spark, location)
