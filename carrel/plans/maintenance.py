@@ -11,13 +11,13 @@ from carrel.concurrency import concurrently
 from carrel.functions.dates import date_key
 from carrel.functions.members import canonical_room_key
 from carrel.operators.frames import union_all
-from carrel.operators.joins import lookup, sized
+from carrel.operators.joins import JoinKey, lookup, sized
 from carrel.operators.replays import find_fragments, find_replays
 from carrel.plans.dimensions import rebuild_rooms, without_junk_rooms
 from carrel.schema import DATES, DEPARTMENTS, DIMENSIONS, FACTS, ROOMS, Dimension
 from carrel.sources.literals import no_rows
 from carrel.sources.scratch import materialize
-from carrel.sources.splits import in_sortable_partitions
+from carrel.sources.splits import JOINED_ROWS_PER_TASK, in_sortable_partitions, small_splits
 from carrel.sources.store import BASE_PART, TableStore, Transaction
 from carrel.warehouse import Warehouse, load_part
 
@@ -72,6 +72,11 @@ def _rewrite_loads(changes: Transaction, affected: DataFrame, change: Transform)
     concurrently(changes.spark, *(partial(rewrite, part) for part in parts))
 
 
+def _lookup_in_shares(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A ``lookup`` for facts on their way to a write, which keeps a task's share small even if it has to shuffle."""
+    return lookup(facts, table, JoinKey(facts, key, JOINED_ROWS_PER_TASK), how)
+
+
 def drop_load(spark: SparkSession, location: str, load_id: int) -> None:
     """Replace one load's facts by none, which rewrites no file. Its members, quarantine and audit stay."""
     with TableStore(spark, location).transaction() as changes:
@@ -89,7 +94,7 @@ def remove_replayed_loads(spark: SparkSession, location: str) -> DataFrame:
         warehouse = Warehouse(changes)
         loads = warehouse.totals("load_id").select("load_id", "facts", F.col("quantity").alias("total_quantity"))
         replays = materialize(find_replays(warehouse.facts, "load_id"))
-        _rewrite_loads(changes, replays, lambda facts: lookup(facts, replays, "load_id", "left_anti"))
+        _rewrite_loads(changes, replays, lambda facts: _lookup_in_shares(facts, replays, "load_id", "left_anti"))
     return loads.join(replays, "load_id", "left")
 
 
@@ -98,7 +103,8 @@ def _move_facts(changes: Transaction, key: str, choose: Transform) -> DataFrame:
 
     ``choose`` gets the totals per key and load, and returns those to be moved with a column ``new_key``.
     """
-    affected = materialize(choose(Warehouse(changes).totals(key, "load_id").where(F.col(key).isNotNull())))
+    with small_splits(changes.spark):
+        affected = materialize(choose(Warehouse(changes).totals(key, "load_id").where(F.col(key).isNotNull())))
     moves = affected.groupBy(key, "new_key").agg(
         F.sum("facts").alias("facts"),
         F.sum("quantity").alias("total_quantity"),
@@ -107,7 +113,7 @@ def _move_facts(changes: Transaction, key: str, choose: Transform) -> DataFrame:
     new_keys = sized(moves.select(key, "new_key"))
 
     def move(facts: DataFrame) -> DataFrame:
-        return lookup(facts, new_keys, key).withColumn(key, F.coalesce("new_key", key))
+        return _lookup_in_shares(facts, new_keys, key).withColumn(key, F.coalesce("new_key", key))
 
     _rewrite_loads(changes, affected, move)
     return moves
@@ -206,7 +212,7 @@ def backfill_booking_departments(spark: SparkSession, location: str) -> DataFram
         unfiled = F.col("room_key").isNotNull() & F.col("department_key").eqNullSafe(unknown_key)
 
         def traced(facts: DataFrame) -> DataFrame:
-            return lookup(facts.where(unfiled).select("*", student_day), new_keys, "student_day")
+            return _lookup_in_shares(facts.where(unfiled).select("*", student_day), new_keys, "student_day")
 
         def move(facts: DataFrame) -> DataFrame:
             filed = traced(facts).withColumn("department_key", F.coalesce("new_key", "department_key"))

@@ -125,3 +125,17 @@ def test_remapping_rooms_sorts_a_small_split_at_a_time(spark, full_splits, tmp_p
     location = stored(tmp_path, bulky_facts(room_key="Room 7"), {schema.ROOMS: [{"room_key": "R7"}]})
     maintenance.remap_purged_rooms(spark, location)
     assert_written_in_shares(spark, location, bulky_facts(room_key="R7"))
+
+
+def test_remapping_rooms_by_a_shuffle_adds_tasks_as_the_facts_grow(spark, no_broadcast, tmp_path):
+    count, cells = MOST_ROWS_PER_TASK * 3 // 4, fact(room_key="Room 7")
+    columns = {field.name: pa.repeat(pa.scalar(cells.get(field.name), field.type), count) for field in FACT_SCHEMA}
+    facts = pa.table({**columns, "student_key": pa.array(range(count))}, FACT_SCHEMA)
+    pq.write_table(facts, tmp_path / f"{schema.FACTS.name}.parquet")
+    location = write_tables(tmp_path, {schema.ROOMS: [{"room_key": "R7"}]})
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        maintenance.remap_purged_rooms(spark, location)
+    warehouse = Warehouse.open(spark, location)
+    moved = warehouse.facts.groupBy("room_key").agg(F.count("*"), F.sum("student_key"))
+    assert rows_of(moved) == [("R7", count, sum(range(count)))]
+    assert most_rows_in_a_file(warehouse) < count * 0.75
